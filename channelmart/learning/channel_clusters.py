@@ -40,7 +40,8 @@ def cluster_channels(posts: DataFrame, clusters: int = 4, min_posts: int = MIN_P
     spreads = ordered.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]).first()
     scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(FEATURES, spreads, strict=True)]
     points = ordered.withColumn("features", array_to_vector(F.array(*scaled)))
-    starts = [KMeans(k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, seed=seed) for seed in SEEDS]
-    models = run_together(posts.sparkSession, *[partial(start.fit, points) for start in starts])
+    # The block solver fails when there are fewer distinct points than clusters.
+    start = partial(KMeans, k=clusters, predictionCol="cluster_no", maxIter=MAX_ITERATIONS, solver="row")
+    models = run_together(posts.sparkSession, *[partial(start(seed=seed).fit, points) for seed in SEEDS])
     best = min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
     return best.transform(points).drop("features")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import text
 from channelmart.learning.saved_models import save_model
+from channelmart.learning.vocabulary import common_words, with_words
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
 from channelmart.sources.scratch import temporary_table
@@ -44,8 +45,8 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS) -> To
     most likely words.
     """
     spark = posts.sparkSession
-    worded = posts.select(*FACT_KEY, text.words(F.col("message_text")).alias("words"))
-    vocabulary = _vocabulary(worded)
+    worded = with_words(posts).select(*FACT_KEY, F.filter("words", text.is_term).alias("words"))
+    vocabulary = common_words(worded, VOCABULARY_SIZE, MAX_POST_SHARE * posts.count())
     described = [(NO_TOPIC, "no topic", [])]
     if not vocabulary:
         weight = F.lit(None).cast("double").alias("topic_weight")
@@ -67,15 +68,6 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS) -> To
     return Topics(publish(dimension.coalesce(1), f"{location}/dim_topics"), assignments)
 
 
-def _vocabulary(worded: DataFrame) -> list[str]:
-    """The words that most posts use, leaving out short words, numbers and those that are everywhere."""
-    word = F.col("word")
-    counts = worded.select(F.explode(F.array_distinct("words")).alias("word")).where(text.is_term(word))
-    counts = counts.groupBy(word).count()
-    telling = counts.where(F.col("count").between(2, MAX_POST_SHARE * worded.count()))
-    return [row.word for row in telling.orderBy(F.desc("count"), word).limit(VOCABULARY_SIZE).collect()]
-
-
 def _strongest_topics(scored: DataFrame) -> DataFrame:
     weights = F.col("weights")
     strongest = F.nullif(F.array_max(weights), F.lit(0.0))

@@ -2,18 +2,18 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.functions import text
 from channelmart.learning.saved_models import report_accuracy, save_model
+from channelmart.learning.vocabulary import common_words, with_words
 from channelmart.operators.skew import latest_per_key
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
 
-HASHED_WORDS = 2**17
+VOCABULARY_SIZE = 10_000
 
 
 def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
@@ -38,25 +38,26 @@ def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str)
 
 
 def train_topic_model(examples: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes on hashed words of ``message_text`` to ``label_topic``; None without examples.
+    """Fit naive Bayes from the words of ``message_text`` to ``label_topic``; None without examples.
 
-    Training is one pass of counting, so it needs no vocabulary and every rerun gives the same model.
+    Training only counts, so every rerun gives the same model.
     """
     if examples.isEmpty():
         return None
-    indexer = StringIndexer(inputCol="label_topic", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
-    bayes = NaiveBayes().fit(hashing.transform(_with_words(indexer.transform(examples))))
+    worded = with_words(examples)
+    indexing = StringIndexer(inputCol="label_topic", outputCol="label", stringOrderType="alphabetAsc")
+    indexer, vocabulary = run_together(
+        examples.sparkSession, lambda: indexing.fit(examples), lambda: common_words(worded, VOCABULARY_SIZE)
+    )
+    # Without common words, a vocabulary of one impossible word leaves the choice to the topics' frequencies.
+    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
+    bayes = NaiveBayes().fit(counter.transform(indexer.transform(worded)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels)
-    return PipelineModel([hashing, bayes, naming])
+    return PipelineModel([counter, bayes.setRawPredictionCol("").setProbabilityCol(""), naming])
 
 
 def predict_topics(posts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_topic`` to rows with a ``message_text``."""
     if model is None:
         return posts.withColumn("predicted_topic", F.lit(None).cast("string"))
-    return model.transform(_with_words(posts)).select(*posts.columns, "predicted_topic")
-
-
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("words", text.words(F.col("message_text")))
+    return model.transform(with_words(posts)).select(*posts.columns, "predicted_topic")

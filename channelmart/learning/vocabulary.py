@@ -1,0 +1,20 @@
+"""Choosing the words that a text model knows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from channelmart.functions import text
+
+# A word seen in a single post cannot say anything about another.
+MIN_POSTS = 2
+
+
+def with_words(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("words", text.words(F.col("message_text")))
+
+
+def common_words(worded: DataFrame, size: int, max_posts: float = float("inf")) -> list[str]:
+    """The ``size`` words that most posts use, among those in at most ``max_posts``. Ties go by spelling."""
+    counts = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count").between(MIN_POSTS, max_posts)).orderBy(F.desc("count"), "word").limit(size)
+    return [row.word for row in common.collect()]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from channelmart.errors import require_between
 from channelmart.functions import dates
+from channelmart.functions.origins import fetch_origin
 from channelmart.functions.paths import PICTURE_ROOT, picture_path
-from channelmart.operators.lake_records import fetch_origin
 from channelmart.operators.skew import Lookup, latest_per_key, top_per_group, with_previous, with_running_sum
 from channelmart.schemas import POST_KEY
 

@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank of each ``node`` as ``rank``, which sums to 1. Edges need a ``weight``.
 
     Nodes without edges share their rank evenly. That even share is fixed during a pass, which lets several

@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.dates import parse_iso_timestamp
+from channelmart.functions.evaluation import once
 from channelmart.functions.json_values import has_value, json_type, parse_document, strictly_as
+from channelmart.functions.origins import file_origin
 from channelmart.functions.paths import is_json_file
 from channelmart.operators.skew import latest_per_key
-from channelmart.schemas import MAX_LENGTHS, ORIGIN, POST_KEY
+from channelmart.schemas import MAX_LENGTHS, POST_KEY
 from channelmart.sources.scratch import materialize
 
 # The fields of a record and the types that they must have in JSON.
@@ -42,16 +44,6 @@ FIELD_TYPES = {
 EXPECTED_FIELDS = (*FIELD_TYPES, "_raw")
 
 
-def file_origin(element_no: Column) -> Column:
-    """The origin of a record in a file: later files win, then later paths, then later elements."""
-    return F.struct(F.lit(False), "modified_at", F.lit(0), "file_path", element_no).cast(ORIGIN)
-
-
-def fetch_origin() -> Column:
-    """The origin of a fetched record, which beats any record in a file."""
-    return F.struct(F.lit(True), "fetched_at", "fetch_id", F.lit(""), F.lit(0)).cast(ORIGIN)
-
-
 def unpack(files: DataFrame, exact_text: bool = False) -> DataFrame:
     """The entries of the ``.json`` files among ``files``.
 
@@ -82,7 +74,7 @@ def unpack(files: DataFrame, exact_text: bool = False) -> DataFrame:
         "element_no",
         element.alias("element"),
         record_text.alias("record_text"),
-        file_origin(F.col("element_no")).alias("origin"),
+        file_origin("modified_at", "element_no").alias("origin"),
     )
 
 
@@ -120,8 +112,8 @@ def with_typed_fields(entries: DataFrame) -> DataFrame:
     }
     is_accepted = F.col("reject_reason").isNull() & F.col("element_no").isNotNull()
     return (
-        entries.withColumn("given", F.try_variant_get("element", "$", f"struct<{wanted}>"))
-        .withColumn("typed", F.struct(*conversions))
+        entries.withColumn("given", once(F.try_variant_get("element", "$", f"struct<{wanted}>")))
+        .withColumn("typed", once(F.struct(*conversions)))
         .withColumn("reject_reason", reason)
         .withColumns({name: F.when(is_accepted, value) for name, value in values.items()})
         .drop("given", "typed", "element")

@@ -16,14 +16,18 @@ MIN_RENAME_POSTS = 3
 def copy_rings(posts: DataFrame, min_length: int = MIN_ADVERT_LENGTH) -> DataFrame:
     """Group channels that post identical long texts, directly or through others.
 
-    A ring is named after its least channel, and a channel that shares nothing is a ring of its own.
+    A ring is named after its least channel, and a channel that shares nothing is a ring of its own. Each user
+    of a text is tied only to the least of them, so a text in n channels gives n ties instead of n squared.
     """
     adverts = posts.where(F.col("message_length") >= min_length)
-    sharing = materialize(_sharing(adverts.select("channel_name", fingerprint(F.col("message_text")).alias("item"))))
+    uses = adverts.select(F.col("channel_name").alias("source"), fingerprint(F.col("message_text")).alias("text"))
+    uses = materialize(uses.distinct())
+    hubs = uses.groupBy("text").agg(F.min("source").alias("target"), F.count("*").alias("users")).where("users > 1")
+    sharing = materialize(Lookup(hubs, ["text"]).join_to(uses).groupBy("source", "target").count())
     members = graphs.connected_components(sharing.where(F.col("source") != F.col("target")))
     rings = members.groupBy("component").agg(F.min("node").alias("ring_name"), F.count("*").alias("ring_size"))
     linked = Lookup(rings, ["component"]).join_to(members).withColumnRenamed("node", "channel_name")
-    shared = sharing.groupBy(F.col("source").alias("channel_name")).agg(F.sum("items").alias("shared_texts"))
+    shared = sharing.groupBy(F.col("source").alias("channel_name")).agg(F.sum("count").alias("shared_texts"))
     return (
         posts.select("channel_name")
         .distinct()
@@ -57,20 +61,16 @@ def channel_history(raw_messages: DataFrame, fetches: DataFrame, min_posts: int
     """The channel dimension with effective dates: one row per name, and one ``channel_id`` across renames.
 
     The tables carry no channel id, but a renamed channel's old posts are collected again under its new name.
-    So names are one channel if at least ``min_posts`` posts with equal id, time and text appear under both.
-    A name is valid from its first sighting until the first sighting of the next. ``channel_key`` joins to the
-    facts, and ``channel_id`` is the key of the channel's first name.
+    So one name follows another if at least ``min_posts`` posts, with equal id, time and text, are next seen
+    under it. A name is valid from its first sighting until the first sighting of the next. ``channel_key``
+    joins to the facts, and ``channel_id`` is the key of the channel's first name.
     """
     stored = raw_messages.select(
         "channel_name", "message_id", "message_date", "message_text", F.coalesce("loaded_at", "message_date")
     )
     fetched = fetches.select("channel_name", "message_id", "posted_at", "message_text", "fetched_at")
     sightings = fetched.union(stored).withColumnRenamed("fetched_at", "seen_at").dropna(subset="posted_at")
-
-    post = fingerprint(F.concat_ws("|", "message_id", "posted_at", "message_text")).alias("item")
-    sharing = _sharing(sightings.where(F.col("message_text") != "").select("channel_name", post))
-    renames = sharing.where((F.col("source") != F.col("target")) & (F.col("items") >= min_posts))
-    components = graphs.connected_components(renames).withColumnRenamed("node", "channel_name")
+    components = graphs.connected_components(_renames(sightings, min_posts)).toDF("channel_name", "component")
 
     names = sightings.groupBy("channel_name").agg(
         F.min("seen_at").alias("valid_from"), F.max("seen_at").alias("last_seen_at")
@@ -100,12 +100,10 @@ def channel_history(raw_messages: DataFrame, fetches: DataFrame, min_posts: int
     )
 
 
-def _sharing(holdings: DataFrame) -> DataFrame:
-    """Tie each channel that holds a shared ``item`` to the item's least channel, which may be itself.
-
-    An item in n channels thus gives n ties instead of n squared. ``items`` counts the items behind a tie.
-    """
-    distinct = materialize(holdings.distinct())
-    hubs = distinct.groupBy("item").agg(F.min("channel_name").alias("target"), F.count("*").alias("holders"))
-    shared = Lookup(hubs.where(F.col("holders") > 1).drop("holders"), ["item"]).join_to(distinct)
-    return shared.groupBy(F.col("channel_name").alias("source"), "target").agg(F.count("*").alias("items"))
+def _renames(sightings: DataFrame, min_posts: int) -> DataFrame:
+    """The pairs of an old and a new name between which enough posts have moved."""
+    post = fingerprint(F.concat_ws("|", "message_id", "posted_at", "message_text")).alias("post")
+    firsts = sightings.where(F.col("message_text") != "").groupBy(post, "channel_name").agg(F.min("seen_at").alias("at"))
+    moves = with_previous(materialize(firsts), ["post"], ["at", "channel_name"], ["at", "channel_name"])
+    pairs = moves.where(F.col("previous.at") < F.col("at")).select("previous.channel_name", "channel_name")
+    return pairs.toDF("source", "target").groupBy("source", "target").count().where(F.col("count") >= min_posts)

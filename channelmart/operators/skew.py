@@ -4,14 +4,12 @@ One channel, post or text can dominate a table, so nothing here sends a whole gr
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmart.sources import storage
-from channelmart.sources.scratch import materialize, write_scratch
+from channelmart.sources.scratch import write_scratch
 
 SALTS = 256
 MAX_CUT_BITS = 16
@@ -144,16 +142,13 @@ class Lookup:
         """Join with ``facts`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        hot_keys = F.broadcast(self._hot_keys(facts))
-        # Salting by task spreads even rows that are copies. Null keys match nothing, so any salt will do.
-        needs_salt = reduce(or_, [F.col(key).isNull() for key in self.keys], F.col("is_hot"))
-        salt = F.when(needs_salt, F.spark_partition_id() % SALTS).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("is_hot"), SALTS - 1).otherwise(0)))
-        salted = facts.join(hot_keys, self.keys, "left").withColumn("salt", salt).drop("is_hot")
-        copies = self.rows.join(hot_keys, self.keys, "left").withColumn("salt", every_salt).drop("is_hot")
+        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(facts))
+        # Salting by task spreads even rows that are copies of each other.
+        salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+        copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        counts = facts.groupBy(*self.keys).count().where(F.col("count") > SALTS)
-        most_frequent = counts.orderBy(F.desc("count"), *self.keys).limit(MAX_HOT_KEYS)
-        return materialize(most_frequent.select(*self.keys, F.lit(True).alias("is_hot")))
+    def _hot_hashes(self, facts: DataFrame) -> list[int]:
+        """The hashes of the most frequent keys, from a sketch of fixed size. A miss costs time, never rows."""
+        sketch = F.call_function("approx_top_k", F.xxhash64(*self.keys), F.lit(MAX_HOT_KEYS))
+        return facts.agg(sketch["item"]).first()[0]

@@ -30,7 +30,7 @@ def catch_up(
     finished = [date.fromisoformat(name.removesuffix(".json")) for name in storage.child_names(spark, log_folder)]
 
     run = F.col("run_date")
-    is_waiting = run.between(first_run or date.min, last_run or date.max) & ~run.isin(finished)
+    is_waiting = run.between(first_run or run, last_run or run) & ~run.isin(finished)
     waiting = fetches.select("*", fetch_operators.run_date()).where(is_waiting)
     latest = fetch_operators.latest_fetches(waiting, per=["run_date"])
     rows = fetch_operators.as_raw_messages(latest, utc_now()).select(*table.schema.names, run)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import dates
+from channelmart.functions.origins import fetch_origin
 from channelmart.functions.paths import PICTURE_ROOT, channel_folder
 from channelmart.operators import fetches as fetch_operators
 from channelmart.operators import lake_records
@@ -59,7 +60,7 @@ def fetched_records(
         dates.day_of(F.coalesce("posted_at", "fetched_at")).cast("string").alias("lake_date"),
         channel_folder(F.col("channel_name")).alias("folder"),
         "message_id",
-        lake_records.fetch_origin().alias("origin"),
+        fetch_origin().alias("origin"),
         fetch_operators.record_json(fetch_operators.lake_record(picture_root)).alias("record_text"),
         "channel_name",
     )

@@ -81,7 +81,7 @@ def refresh_warehouse(
 
     def load_detections() -> Counts:
         rows = detections_csv(spark, locations.detections_csv).read()
-        return loading.load_picture_rows(rows, ["image_path", "file_path"], warehouse.raw_detections, run_time)
+        return loading.load_picture_rows(rows, warehouse.raw_detections, run_time)
 
     def build_image_mart() -> Counts:
         ignore_failed_checks = not options.stop_on_failed_checks

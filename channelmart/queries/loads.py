@@ -109,7 +109,7 @@ def upsert_detections(spark: SparkSession, data_dir: str, output_dir: str | None
     """The raw detection table after upserting an outside detector's recorded boxes, the latest winning."""
     table = inputs.warehouse(spark, data_dir, output_dir, "raw_detections").raw_detections
     rows = pictures.detection_rows(read_table(spark, data_dir, "image_boxes"))
-    loading.load_picture_rows(rows, ["detected_at", "file_path"], table, RUN_TIME)
+    loading.load_picture_rows(rows, table, RUN_TIME, seen_at="detected_at")
     return table.read().drop("origin")
 
 

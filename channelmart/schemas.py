@@ -38,7 +38,7 @@ MAX_LENGTHS = {"channel_name": 255, "image_path": 500, "detected_class": 100, "i
 
 # Where a record came from. Of two records with one key, the one with the greater origin wins.
 ORIGIN = """STRUCT<is_fetch: BOOLEAN, seen_at: TIMESTAMP_NTZ, fetch_id: BIGINT,
-    file_path: STRING, element_no: INT>"""
+    file_path: STRING, position: BIGINT>"""
 
 POST_LABELS = "label_id BIGINT, message_id BIGINT, channel_name STRING, fold STRING, topic STRING"
 

@@ -49,6 +49,7 @@ class Table:
         self._declared_schema = schema
         self._file_format = file_format
         self._options = options or {}
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -100,10 +101,13 @@ class Table:
         return part
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some parts. Parts never change, so their files are listed only once."""
         if not parts:
             return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.format(self._file_format).options(**self._options).schema(self.schema)
-        return reader.load([self.part_path(part) for part in parts]).select(*self.schema.names)
+        if tuple(parts) not in self._listed:
+            reader = self.spark.read.format(self._file_format).options(**self._options).schema(self.schema)
+            self._listed[tuple(parts)] = reader.load([self.part_path(part) for part in parts]).select(*self.schema.names)
+        return self._listed[tuple(parts)]
 
     def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
         """Make ``parts`` the table. Fails if anything else was committed since ``after``."""
@@ -181,6 +185,7 @@ class KeyedTable(Table):
         """
         parts = self.version().parts
         shared = [name for name in self.key if name in keys.columns]
+        keys = keys.select(*shared).distinct()
         if len(parts) < 2:
             return self.read_parts(parts).join(keys, shared, "left_semi").where(self._live)
         numbered = [self.read_parts([part]).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts)]

@@ -65,6 +65,6 @@ def _share(state: Column, sign: int) -> Column:
 
 
 def _add_to_stored(deltas: DataFrame, activity: KeyedTable) -> DataFrame:
-    stored = activity.lookup(deltas.select(*_DAY_KEY).distinct()).select(*deltas.columns)
+    stored = activity.lookup(deltas).select(*deltas.columns)
     days = deltas.union(stored).groupBy(*_DAY_KEY).agg(*[F.sum(name).alias(name) for name in TOTALS])
     return days.withColumn("avg_views_per_message", F.when(F.col("message_count") > 0, views_per_message()))

@@ -1,13 +1,17 @@
 """Landing folders, and running a job over their batches so that each takes effect once."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelmart.sources import storage
-from channelmart.sources.tables import KeyedTable
+from channelmart import schemas
+from channelmart.functions.paths import is_json_file, is_picture_file
+from channelmart.sources import files, storage
+from channelmart.sources.tables import KeyedTable, Table
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -17,16 +21,38 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def watch_lake(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Land the JSON files that are new or rewritten under ``root``, and return the landing folder's stream."""
+    files.as_text_files(_new_files(spark, root, folder, is_json_file)).write.mode("append").parquet(folder)
+    return read_landing(spark, folder, schemas.LAKE_FILES)
+
+
+def watch_pictures(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Land the pictures that are new or rewritten under ``root``, and return the landing folder's stream."""
+    _new_files(spark, root, folder, is_picture_file).write.mode("append").parquet(folder)
+    return read_landing(spark, folder, schemas.IMAGE_FILES)
+
+
+def _new_files(spark: SparkSession, root: str, folder: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """Spark's file stream would overlook a file that is rewritten in place, so the time is part of the key."""
+    storage.make_folder(spark, folder)
+    landed = spark.read.schema("file_path STRING, modified_at TIMESTAMP_NTZ").parquet(folder)
+    present = files.list_files(spark, root).where(is_wanted(F.col("file_path")))
+    return files.load_contents(present.join(landed, landed.columns, "left_anti"), root)
+
+
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
     """Backfill a stream from a stored table: deal its rows into a landing folder, to be read in batches.
 
     A folder that has been filled before is left as it is, so that a replay can be resumed.
     """
     spark = rows.sparkSession
-    if not storage.child_names(spark, folder):
-        rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.mode("append").parquet(folder)
-    files = len(storage.child_names(spark, folder))
-    return read_landing(spark, folder, rows.schema.toDDL(), -(-files // batches))
+    landing = Table(spark, folder, rows.schema)
+    if not landing.exists():
+        landing.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+    landed = landing.part_path(landing.version().parts[0])
+    files_per_batch = math.ceil(len(storage.child_names(spark, landed)) / batches)
+    return read_landing(spark, landed, rows.schema.toDDL(), files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ def _changed_runs(events: DataFrame, runs: KeyedTable) -> DataFrame:
         F.count("*").alias("message_count"),
         F.lit(True).alias("is_new"),
     )
-    stored = runs.lookup(events.select("channel_name").distinct()).withColumn("is_new", F.lit(False))
+    stored = runs.lookup(events.select("channel_name")).withColumn("is_new", F.lit(False))
 
     start = F.col("burst_start")
     in_time = Window.partitionBy("channel_name").orderBy(start, "is_new")

@@ -52,7 +52,7 @@ def track_image_engagement(
     )
 
     def handle(batch: Batch) -> None:
-        known = sides.lookup(batch.rows.select("image_path").distinct())
+        known = sides.lookup(batch.rows.select("image_path"))
         latest = batch.rows.unionByName(known).groupBy(*_SIDE_KEY)
         with temporary_table(latest.agg(F.max("post").alias("post"), F.max("result").alias("result"))) as touched:
             batch.upsert_once(pairs, _pair_up(touched))

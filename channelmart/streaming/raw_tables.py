@@ -10,7 +10,7 @@ from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
 from channelmart.functions.paths import is_picture_file
 from channelmart.operators import pictures
-from channelmart.operators.lake_records import file_origin, unpack
+from channelmart.operators.lake_records import unpack
 from channelmart.plans import loading
 from channelmart.sources.warehouse import RawDetections, RawMessages
 from channelmart.streaming.batches import Batch, process_available
@@ -48,10 +48,9 @@ def detect_new_pictures(
 
     def handle(batch: Batch) -> None:
         if not batch.is_in(table):
-            arrived = batch.rows.where(is_picture_file(F.col("file_path")))
-            arrived = arrived.select("file_path", file_origin(F.lit(0)).alias("origin"), "content")
+            arrived = batch.rows.where(is_picture_file(F.col("file_path"))).drop("byte_count")
             rows = pictures.detection_rows(detect(arrived, model, min_confidence), min_confidence)
             upsert = partial(table.upsert_newer, order="origin", marks=batch.marks)
-            loading.load_picture_rows(rows, ["origin"], table, loaded_at or utc_now(), upsert)
+            loading.load_picture_rows(rows, table, loaded_at or utc_now(), "modified_at", "problem", upsert)
 
     process_available(files, checkpoint, handle)

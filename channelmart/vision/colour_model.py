@@ -7,17 +7,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from channelmart.vision.inference import Box, Model
-
-MAX_CLASSES = 10_000
+from channelmart.vision.inference import Box, Model, collect_classes
 
 
 def colour_model(object_classes: DataFrame) -> Model:
     """The model for a table of ``class_id``, ``class_name`` and ``rgb``."""
-    classes = object_classes.select("class_id", "class_name", "rgb").limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"a colour model takes at most {MAX_CLASSES} classes")
-    return Model(partial(ColourDetector, [tuple(row) for row in classes]))
+    return Model(partial(ColourDetector, collect_classes(object_classes.select("class_id", "class_name", "rgb"))))
 
 
 class ColourDetector:

@@ -13,6 +13,8 @@ from channelmart import schemas
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.vision.decoding import decode_bitmap
 
+MAX_CLASSES = 10_000
+
 
 class Box(NamedTuple):
     """A detected object. ``bbox`` is x1, y1, x2, y2 in pixels from the top left."""
@@ -34,6 +36,14 @@ class Model(NamedTuple):
     decode: Callable[[bytes], np.ndarray] = decode_bitmap
 
 
+def collect_classes(object_classes: DataFrame) -> list[tuple]:
+    """The rows of a model's class table, which travel to every task and so must be few."""
+    classes = object_classes.limit(MAX_CLASSES + 1).collect()
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"a model takes at most {MAX_CLASSES} classes")
+    return [tuple(row) for row in classes]
+
+
 def detect(pictures: DataFrame, model: Model, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Replace each picture's ``content`` by its ``boxes`` above the threshold, ordered by class.
 

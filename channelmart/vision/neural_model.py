@@ -4,14 +4,14 @@ The network takes one RGB picture as ``[1, 3, side, side]`` floats from 0 to 1,
 ``[1, 4 + classes, candidates]``: each candidate's centre, width and height, then a score per class.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from channelmart.vision.decoding import any_format_decoder
-from channelmart.vision.inference import Box, Model
+from channelmart.vision.inference import Box, Model, collect_classes
 
 MAX_WEIGHT_BYTES = 1 << 30
 INPUT_SIDE = 640
@@ -20,13 +20,14 @@ MAX_OVERLAP = 0.7
 
 
 def neural_model(
-    spark: SparkSession,
     weights_path: str,
-    class_names: Sequence[str],
+    object_classes: DataFrame,
     input_side: int = INPUT_SIDE,
     decode: Callable[[bytes], np.ndarray] | None = None,
 ) -> Model:
     """The model for an ONNX file, which is sent to each executor once. By default Pillow decodes pictures."""
+    spark = object_classes.sparkSession
+    class_names = dict(collect_classes(object_classes.select("class_id", "class_name")))
     file = spark.read.format("binaryFile").load(weights_path)
     if file.select("length").first()[0] > MAX_WEIGHT_BYTES:
         raise ValueError(f"{weights_path} is larger than {MAX_WEIGHT_BYTES} bytes")
@@ -46,7 +47,7 @@ def neural_model(
 class NeuralDetector:
     """Fits a picture into the network's input, and maps the best distinct candidates back to its pixels."""
 
-    def __init__(self, session: Any, class_names: Sequence[str], input_side: int = INPUT_SIDE):
+    def __init__(self, session: Any, class_names: Mapping[int, str], input_side: int = INPUT_SIDE):
         self._session = session
         self._class_names = class_names
         self._side = input_side
