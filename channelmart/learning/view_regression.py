@@ -30,11 +30,13 @@ def fit_log_views(raw_messages: DataFrame, raw_detections: DataFrame) -> DataFra
         "is_weekend": dates.is_weekend(marts.post_day()),
         "log_length": F.log1p("message_length"),
     }
-    variables = [value.cast("double") for value in (*features.values(), F.log1p("views"))]
+    values = {name: value.cast("double") for name, value in features.items()} | {"log_views": F.log1p("views")}
+    variables = list(values)
     cells = list(combinations_with_replacement(range(len(variables)), 2))
     moments = [(F.covar_pop(variables[i], variables[j]) * F.count("*")).alias(f"cell_{i}_{j}") for i, j in cells]
     per_channel = (
         posts.join(people.select(*POST_KEY, "image_category"), list(POST_KEY), "left")
+        .withColumns(values)
         .groupBy("channel_name")
         .agg(F.count("*").alias("posts"), *moments)
     )

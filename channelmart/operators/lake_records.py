@@ -6,7 +6,7 @@ has no elements, so that a single pass accounts for every file and record. Entri
 ``file_path``, ``modified_at``
     The file.
 ``file_status``
-    ``loaded``, ``invalid_json`` or ``not_array``.
+    ``loaded``, or why nothing in the file can be used, such as ``invalid_json`` or ``not_array``.
 ``element_no``
     The position in the array, from 0; null for an entry that stands for a file.
 ``element``, ``record_text``
@@ -30,6 +30,8 @@ from channelmart.operators.skew import latest_per_key
 from channelmart.schemas import MAX_LENGTHS, POST_KEY
 from channelmart.sources.scratch import materialize
 
+ENTRY_COLUMNS = ("file_path", "modified_at", "file_status", "element_no", "element", "record_text", "origin")
+
 # The fields of a record and the types that they must have in JSON.
 FIELD_TYPES = {
     "message_id": "bigint",
@@ -44,11 +46,10 @@ FIELD_TYPES = {
 EXPECTED_FIELDS = (*FIELD_TYPES, "_raw")
 
 
-def unpack(files: DataFrame, exact_text: bool = False) -> DataFrame:
-    """The entries of the ``.json`` files among ``files``.
+def unpack(files: DataFrame, with_text: bool = False) -> DataFrame:
+    """The entries of the ``.json`` files among ``files``; ``record_text`` is null unless asked for.
 
-    A variant sorts its fields and prints ``12.0`` as ``12``. Jobs that copy records ask for ``exact_text``,
-    which costs a second parse and keeps each record's field order and number types.
+    The text takes a second parse, because printing the variant would sort fields and turn ``12.0`` into ``12``.
     """
     # JSON allows a name twice in an object, the last one counting. Spark has only a session switch for that.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -62,20 +63,19 @@ def unpack(files: DataFrame, exact_text: bool = False) -> DataFrame:
         .when(F.col("element").isNull(), "not_array")
         .otherwise("loaded")
     )
-    texts = F.from_json("content", "array<string>") if exact_text else F.array().cast("array<string>")
+    texts = F.from_json("content", "array<string>") if with_text else F.array().cast("array<string>")
     items = F.posexplode_outer(F.arrays_zip("element", "text")).alias("element_no", "item")
-    file_columns = ["file_path", "modified_at", "file_status"]
-    exploded = parsed.withColumns({"file_status": status, "text": texts}).select(*file_columns, items)
-    # The exact text of a string element has lost its quotes, so only objects use theirs.
+    exploded = parsed.withColumns({"file_status": status, "text": texts}).select("*", items)
+    # The second parse strips the quotes from a string element, so only objects use its text.
     element = F.col("item.element")
     record_text = F.coalesce(F.when(is_object(element), F.col("item.text")), F.to_json(element))
-    return exploded.select(
-        *file_columns,
-        "element_no",
-        element.alias("element"),
-        record_text.alias("record_text"),
-        file_origin("modified_at", "element_no").alias("origin"),
-    )
+    return exploded.withColumns(
+        {
+            "element": element,
+            "record_text": F.when(F.lit(with_text), record_text),
+            "origin": file_origin("modified_at", "element_no"),
+        }
+    ).select(*ENTRY_COLUMNS)
 
 
 def is_object(element: Column) -> Column:
@@ -99,7 +99,8 @@ def with_typed_fields(entries: DataFrame) -> DataFrame:
     mistyped = [has_value(given[name]) & typed[name].isNull() for name in FIELD_TYPES if name != "message_date"]
     too_long = [F.length(typed[name]) > MAX_LENGTHS[name] for name in ("channel_name", "image_path")]
     reason = (
-        F.when(F.col("element_no").isNull(), F.nullif(F.col("file_status"), F.lit("loaded")))
+        F.when(F.col("file_status") != "loaded", F.col("file_status"))
+        .when(F.col("element_no").isNull(), None)
         .when(given.isNull(), "not_object")
         .when(~has_value(given["message_id"]) | ~has_value(given["channel_name"]), "missing_key")
         .when(reduce(or_, mistyped), "bad_value")
@@ -126,9 +127,10 @@ def winning_records(typed_entries: DataFrame) -> DataFrame:
 
 
 def load_counts() -> list[Column]:
-    """Aggregates of typed entries: ``files_processed``, ``messages_loaded`` and ``errors``."""
+    """Aggregates of typed entries: collectors' ``files_processed``, ``messages_loaded`` and ``errors``."""
+    opens_file = ~F.col("origin.is_fetch") & (F.coalesce("element_no", F.lit(0)) == 0)
     return [
-        F.count_if(F.coalesce("element_no", F.lit(0)) == 0).alias("files_processed"),
+        F.count_if(opens_file).alias("files_processed"),
         F.count("message_id").alias("messages_loaded"),
         F.count("reject_reason").alias("errors"),
     ]

@@ -8,7 +8,7 @@ from channelmart.functions.paths import is_json_file
 from channelmart.operators import lake_records
 from channelmart.session import run_together
 from channelmart.sources import files
-from channelmart.sources.lake import MessageLake, with_place
+from channelmart.sources.lake import LANDED, MessageLake
 from channelmart.sources.scratch import temporary_table
 from channelmart.sources.tables import Table, publish_json
 
@@ -19,20 +19,20 @@ def compacted_lake(spark: SparkSession, location: str) -> Table:
 
 
 def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataFrame:
-    """Copy every record of the lake, repeats and mistyped fields included, and describe each written day.
+    """Copy every record of the collectors' files, repeats and mistyped fields included, and describe each day.
 
     The sources stay untouched. Files and elements that give no record are listed under ``left_out`` in the
     output, with a reason.
     """
-    landed = MessageLake(spark, lake_root).landed_folder
     path = F.col("file_path")
-    strays = files.list_files(spark, lake_root).where(~is_json_file(path) & ~path.startswith(f"{landed}/"))
-    entries = with_place(lake_records.unpack(files.read_json_files(spark, lake_root, landed), exact_text=True))
-    reason = F.coalesce("left_out", F.when(F.col("element_no").isNull(), "no_elements"))
+    strays = files.list_files(spark, lake_root, skip=LANDED).where(~is_json_file(path))
+    # A record without a key is still a record, and is copied.
+    reason = F.coalesce(F.nullif("left_out", F.lit("missing_key")), F.when(F.col("element_no").isNull(), "no_elements"))
+    entries = MessageLake(spark, lake_root).collector_entries().withColumn("reason", reason)
 
     table = compacted_lake(spark, output_path)
     part = table.new_part()
-    with temporary_table(entries.select(path, "element_no", "lake_date", "record_text", reason.alias("reason"))) as rows:
+    with temporary_table(entries.select(path, "element_no", "lake_date", "record_text", "reason")) as rows:
         line = wrap_record(F.col("record_text"), path.alias("source_path"), "element_no")
         lines = rows.where(F.col("reason").isNull()).select("lake_date", line.alias("line"))
         left_out = rows.dropna(subset="reason").drop("lake_date")

@@ -24,13 +24,14 @@ def land_posts(
     limit: int = POSTS_PER_CHANNEL,
     collector_files: str | None = None,
     picture_root: str = PICTURE_ROOT,
+    inspect_whole_lake: bool = True,
 ) -> dict[str, int]:
     """Merge each run's newest posts per channel into the lake, and return the overall counts.
 
-    Only the folders that the posts fall into are read and replaced. Their unreadable files and keyless
-    records stay where they are and are listed in ``landed/left_out``; ``landed/summary`` gets the counts per
-    channel and overall. Records carry their precedence, so landing the same posts again changes nothing.
-    See ``MessageLake`` for ``collector_files``.
+    Only the folders that the posts fall into are replaced. Unreadable files and keyless records stay where
+    they are and are listed in ``landed/left_out``; without ``inspect_whole_lake``, other folders are not even
+    read. ``landed/summary`` gets the counts per channel and overall. Records carry their precedence, so landing
+    the same posts again changes nothing. See ``MessageLake`` for ``collector_files``.
     """
     spark = fetches.sparkSession
     lake = MessageLake(spark, lake_root, collector_files)
@@ -38,17 +39,18 @@ def land_posts(
     folders = incoming.groupBy(*FOLDER_KEY).agg(F.min("channel_name").alias("channel_name"))
     with (
         temporary_table(folders) as touched,
-        temporary_table(lake.collector_entries(touched).drop("element")) as collected,
-        temporary_table(merge_records(incoming, collected, lake.landed_records(touched))) as merged,
+        temporary_table(lake.collector_entries(None if inspect_whole_lake else touched).drop("element")) as collected,
     ):
+        present = collected.join(touched, list(FOLDER_KEY), "left_semi"), lake.landed_records(touched)
         left_out = collected.where(F.col("left_out").isNotNull())
         listed = left_out.select("file_path", "element_no", F.col("left_out").alias("reason"), "record_text")
-        lake.replace_folders(merged)
-        _, summary = run_together(
-            spark,
-            lambda: publish_json(listed, f"{lake.landed_folder}/left_out"),
-            lambda: publish_json(_summary(merged, left_out, touched), f"{lake.landed_folder}/summary"),
-        )
+        with temporary_table(merge_records(incoming, *present)) as merged:
+            lake.replace_folders(merged)
+            _, summary = run_together(
+                spark,
+                lambda: publish_json(listed, f"{lake.landed_folder}/left_out"),
+                lambda: publish_json(_summary(merged, left_out, touched), f"{lake.landed_folder}/summary"),
+            )
     return summary.where("is_overall").drop("channel_name", "is_overall").first().asDict()
 
 
@@ -80,7 +82,7 @@ def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
 
 
 def _summary(merged: DataFrame, left_out: DataFrame, touched: DataFrame) -> DataFrame:
-    """Counts over the touched folders, per channel and in one overall row."""
+    """Counts over the touched folders per channel, and an overall row that has the errors of other folders too."""
     records = merged.withColumn("element", F.try_parse_json("record_text")).select(
         lake_records.field("channel_name").alias("channel_name"),
         F.col("was_fetched").cast("int").alias("fetched_messages"),
@@ -88,7 +90,7 @@ def _summary(merged: DataFrame, left_out: DataFrame, touched: DataFrame) -> Data
         F.lit(1).alias("total_messages"),
         (F.col("was_fetched") & lake_records.field("image_path").isNotNull()).cast("int").alias("images"),
     )
-    errors = left_out.groupBy(*FOLDER_KEY).agg(F.count("*").alias("errors")).join(touched, list(FOLDER_KEY))
+    errors = left_out.groupBy(*FOLDER_KEY).agg(F.count("*").alias("errors")).join(touched, list(FOLDER_KEY), "left")
     # A row of nothing, so that there is an overall row even when no post arrived.
     seed = merged.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("errors"))
     counted = records.unionByName(errors.drop(*FOLDER_KEY), True).unionByName(seed, True)

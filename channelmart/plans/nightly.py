@@ -61,14 +61,16 @@ def refresh_warehouse(
 
     def land_posts() -> Counts:
         fetches = read_parquet(spark, locations.exported_posts, schemas.CHANNEL_POSTS)
+        selection = options.channels, options.posts_per_channel
+        # The next step reads the whole lake and quarantines whatever is wrong in it.
         return landing.land_posts(
-            fetches, locations.lake_root, options.channels, options.posts_per_channel, locations.collector_files
+            fetches, locations.lake_root, *selection, locations.collector_files, inspect_whole_lake=False
         )
 
     def load_messages() -> Counts:
         lake = MessageLake(spark, locations.lake_root, locations.collector_files)
         counts = loading.load_entries(lake.current_entries(), warehouse.raw_messages, run_time)
-        return {name: counts[name] for name in ("messages_loaded", "errors")}
+        return {"messages_loaded": counts["messages_loaded"], "errors": counts["errors"]}
 
     def build_message_marts() -> Counts:
         report = builds.build_message_marts(warehouse, now=run_time, message_identity=options.message_identity)

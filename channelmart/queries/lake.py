@@ -80,7 +80,7 @@ GROUP BY lake_date, folder HAVING bool_or(any_new)"""
 
 def read_message_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the lake's JSON arrays with its place, type and text, before any validation."""
-    elements = _entries(spark, data_dir).where(F.col("element_no").isNotNull())
+    elements = _entries(spark, data_dir, with_text=True).where(F.col("element_no").isNotNull())
     kind = json_type(F.col("element")).alias("json_type")
     return elements.select("file_path", "modified_at", "element_no", kind, "record_text")
 
@@ -168,5 +168,5 @@ SELECT lake_date, count(DISTINCT file_path) AS source_files, count(*) AS records
 FROM elements WHERE lake_date IS NOT NULL AND json_type(record) = 'OBJECT' GROUP BY lake_date"""
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_records.unpack(read_json_files(spark, table_path(data_dir, "lake_files")))
+def _entries(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
+    return lake_records.unpack(read_json_files(spark, table_path(data_dir, "lake_files")), with_text)

@@ -1,16 +1,17 @@
-"""Reading a tree of files as rows, with both the listing and the reading done by tasks.
+"""Trees of many small files, listed, read and written by tasks.
 
-Spark's own file sources do not suit these trees: they skip empty files and names that start with ``_``,
-which channel folders can have, and they hold the whole listing in one process.
+Spark's own file sources do not suit these trees. They skip empty files and names that start with ``_``, which
+channel folders can have, and they list, and after a write rename, every file from one process.
 
 A root that ends in ``.parquet`` is a *packed* tree: a table with one row per file.
 """
 
-import os
-from collections.abc import Callable, Iterable, Iterator
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -26,8 +27,11 @@ from channelmart.sources.scratch import materialize
 
 FAN_OUT_LEVELS = 2
 ENTRIES_PER_BATCH = 10_000
+LINES_PER_FILE = 10_000
 BYTES_PER_BATCH = 16 << 20
 BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as reading this many bytes.
+OPENING_COST = 64 << 10
 
 _ENTRIES = "name STRING, is_folder BOOLEAN, modified_at TIMESTAMP_NTZ, byte_count BIGINT"
 
@@ -45,26 +49,35 @@ def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``byte_count`` of files at any depth; none if root is missing."""
-    if is_packed(root):
-        return _read_packed(spark, root, schemas.IMAGE_FILES).drop("content")
+def list_files(spark: SparkSession, root: str, skip: str | None = None) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``byte_count`` of files at any depth; none if the root is missing.
+
+    ``skip`` names a folder directly under the root that is not entered.
+    """
+    if _is_table(spark, root):
+        return _read_table(spark, root, schemas.IMAGE_FILES).drop("content")
     entries = literal_rows(spark, [("", True, None, 0)], _ENTRIES)
     for level in range(FAN_OUT_LEVELS + 1):
+        if level:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "name")
         open_folders = partial(_open_folders, storage.uri(spark, root), level == FAN_OUT_LEVELS)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism if level else 1, "name")
-        entries = entries.mapInPandas(open_folders, _ENTRIES)
+        entries = entries.mapInPandas(open_folders, _ENTRIES).where(F.col("name") != f"/{skip or ''}")
     file_path = F.concat(F.lit(root.rstrip("/")), "name").alias("file_path")
     return materialize(entries.select(file_path, "modified_at", "byte_count"))
 
 
-def load_contents(listing: DataFrame, root: str) -> DataFrame:
-    """Add the binary ``content`` to rows of ``list_files``. Files that have vanished since are left out."""
-    spark = listing.sparkSession
-    total_bytes = listing.agg(F.sum("byte_count")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    read = partial(_read_files, storage.uri(spark, root), len(root.rstrip("/")))
-    return listing.repartition(tasks, "file_path").mapInPandas(read, schemas.IMAGE_FILES)
+def list_pictures(spark: SparkSession, root: str) -> DataFrame:
+    return list_files(spark, root).where(is_picture_file(F.col("file_path")))
+
+
+def read_pictures(spark: SparkSession, root: str) -> DataFrame:
+    """The picture files under a root, empty ones included, shaped as ``schemas.IMAGE_FILES``."""
+    return _read_tree(spark, root, schemas.IMAGE_FILES, is_picture_file(F.col("file_path")))
+
+
+def read_json_files(spark: SparkSession, root: str, skip: str | None = None) -> DataFrame:
+    """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``; see ``list_files`` for ``skip``."""
+    return as_text_files(_read_tree(spark, root, schemas.LAKE_FILES, is_json_file(F.col("file_path")), skip))
 
 
 def as_text_files(files: DataFrame) -> DataFrame:
@@ -73,49 +86,62 @@ def as_text_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", "modified_at", content.alias("content"))
 
 
-def list_pictures(spark: SparkSession, root: str) -> DataFrame:
-    return list_files(spark, root).where(is_picture_file(F.col("file_path")))
+def load_contents(listing: DataFrame, root: str, may_vanish: bool = True) -> DataFrame:
+    """Add the binary ``content`` to rows with a ``file_path`` under the root and its ``byte_count``.
 
+    A file that is gone by now is left out if it ``may_vanish``, and fails the job otherwise.
+    """
+    spark = listing.sparkSession
+    work = listing.agg(F.sum(F.col("byte_count") + OPENING_COST)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
+    read = partial(_read_files, storage.uri(spark, root), len(root.rstrip("/")), may_vanish)
+    return listing.repartition(tasks, "file_path").mapInPandas(read, f"{listing.schema.toDDL()}, content BINARY")
 
-def read_pictures(spark: SparkSession, root: str) -> DataFrame:
-    """The picture files under a root, empty ones included, in the shape of ``schemas.IMAGE_FILES``."""
-    return _read_tree(spark, root, schemas.IMAGE_FILES, is_picture_file)
 
+def write_lines(rows: DataFrame, root: str) -> DataFrame:
+    """Describe writing each ``line`` to new files in its ``directory`` below the root, in the rows' order.
 
-def read_json_files(spark: SparkSession, root: str, skip_folder: str | None = None) -> DataFrame:
-    """The ``.json`` files under a root but not under ``skip_folder``, shaped as ``schemas.LAKE_FILES``."""
+    Rows must be sorted by their other columns within each partition. The result has those columns, and the
+    ``file_name`` and ``byte_count`` of each file. The files are written when it is computed. Every attempt of a
+    task uses names of its own, so the result never lists a file that a lost task left unfinished.
+    """
+    labels = rows.drop("line", "directory").columns
+    arranged = rows.select(*labels, "directory", F.col("line").cast("binary"))
+    schema = f"{arranged.drop('line').schema.toDDL()}, file_name STRING, byte_count BIGINT"
+    return arranged.mapInPandas(partial(_write_files, storage.uri(rows.sparkSession, root)), schema)
 
-    def is_wanted(path: Column) -> Column:
-        return is_json_file(path) & ~path.startswith(f"{skip_folder}/") if skip_folder else is_json_file(path)
 
-    files = _read_tree(spark, root, schemas.LAKE_FILES, is_wanted)
-    return files if is_packed(root) else as_text_files(files)
+def _read_tree(spark: SparkSession, root: str, schema: str, is_wanted: Column, skip: str | None = None) -> DataFrame:
+    if _is_table(spark, root):
+        return _read_table(spark, root, schema, spread=True).where(is_wanted)
+    return load_contents(list_files(spark, root, skip).where(is_wanted), root)
 
 
-def _read_tree(spark: SparkSession, root: str, packed_schema: str, is_wanted: Callable) -> DataFrame:
-    wanted = is_wanted(F.col("file_path"))
-    if is_packed(root):
-        return _read_packed(spark, root, packed_schema, spread=True).where(wanted)
-    return load_contents(list_files(spark, root).where(wanted), root)
+def _is_table(spark: SparkSession, root: str) -> bool:
+    """A missing root counts as an empty table."""
+    return is_packed(root) or not storage.exists(spark, root)
 
 
-def _read_packed(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    if storage.exists(spark, path):
-        return read_parquet(spark, path, schema, spread)
-    return literal_rows(spark, [], schema)
+def _read_table(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    return read_parquet(spark, path, schema, spread) if storage.exists(spark, path) else literal_rows(spark, [], schema)
 
 
 def _connect(root_uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
 
 
+def _in_lists(items: Iterator, size: int) -> Iterator[list]:
+    while some := list(islice(items, size)):
+        yield some
+
+
 def _open_folders(root_uri: str, recursive: bool, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each folder by its entries, or by all the files below it if ``recursive``."""
     file_system, root = _connect(root_uri)
 
     def entries_of(folder: str) -> Iterator[_Entry]:
         for info in file_system.get_file_info(fs.FileSelector(root + folder, allow_not_found=True)):
-            name = f"{folder}/{os.path.basename(info.path)}"
+            name = f"{folder}/{posixpath.basename(info.path)}"
             if info.is_file:
                 yield _Entry(name, False, info.mtime.astimezone(UTC).replace(tzinfo=None), info.size)
             elif info.type == fs.FileType.Directory:
@@ -123,12 +149,14 @@ def _open_folders(root_uri: str, recursive: bool, batches: Iterable[pd.DataFrame
 
     for batch in batches:
         yield batch[~batch["is_folder"]]
-        found = (entry for folder in batch["name"][batch["is_folder"]] for entry in entries_of(folder))
-        while entries := list(islice(found, ENTRIES_PER_BATCH)):
+        found = chain.from_iterable(map(entries_of, batch["name"][batch["is_folder"]]))
+        for entries in _in_lists(found, ENTRIES_PER_BATCH):
             yield pd.DataFrame(entries).astype({"modified_at": "datetime64[us]"})
 
 
-def _read_files(root_uri: str, root_length: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_files(
+    root_uri: str, root_length: int, may_vanish: bool, batches: Iterable[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     file_system, root = _connect(root_uri)
 
     def content_of(file_path: str) -> bytes | None:
@@ -136,8 +164,28 @@ def _read_files(root_uri: str, root_length: int, batches: Iterable[pd.DataFrame]
             with file_system.open_input_file(root + file_path[root_length:]) as stream:
                 return stream.read()
         except FileNotFoundError:
-            return None
+            if may_vanish:
+                return None
+            raise
 
     for batch in batches:
         for _, files in batch.groupby(batch["byte_count"].cumsum() // BYTES_PER_BATCH):
             yield files.assign(content=files["file_path"].map(content_of)).dropna(subset="content")
+
+
+def _write_files(root_uri: str, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    file_system, root = _connect(root_uri)
+
+    def write(directory: str, lines: list[bytes]) -> tuple[str, int]:
+        name = f"{uuid.uuid4().hex}.jsonl"
+        file_system.create_dir(f"{root}/{directory}")
+        with file_system.open_output_stream(f"{root}/{directory}/{name}") as stream:
+            return name, stream.write(b"\n".join(lines) + b"\n")
+
+    rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+    written = (
+        (*labels, directory, *write(directory, lines))
+        for (*labels, directory), run in groupby(rows, key=lambda row: row[:-1])
+        for lines in _in_lists((row[-1] for row in run), LINES_PER_FILE)
+    )
+    return map(pd.DataFrame, _in_lists(written, ENTRIES_PER_BATCH))

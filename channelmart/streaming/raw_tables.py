@@ -28,7 +28,7 @@ def ingest_lake_files(
     def handle(batch: Batch) -> None:
         if not batch.is_in(table):
             upsert = partial(table.upsert_newer, order="origin", marks=batch.marks)
-            loading.load_entries(unpack(batch.rows), table, loaded_at or utc_now(), upsert)
+            loading.load_entries(unpack(batch.rows, with_text=True), table, loaded_at or utc_now(), upsert)
 
     process_available(files, checkpoint, handle)
 

@@ -1,13 +1,14 @@
 """Landing, loading and compacting a lake of real files. The damaged files are made up."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
 from channelmart.plans import catch_up, compaction, landing, loading
 from channelmart.queries import lake as lake_queries
-from channelmart.sources import storage
+from channelmart.sources import files, storage
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.tables import Table
 from channelmart.sources.warehouse import WHOLE_FILE, RawMessages
@@ -57,7 +58,7 @@ def test_landing_merges_with_the_lake_and_keeps_what_it_cannot_read(spark, tmp_p
     assert sorted(row["reason"] for row in stored_json(tmp_path / "landed/left_out")) == ["invalid_json", "missing_key"]
     assert {row["channel_name"] for row in stored_json(tmp_path / "landed/summary")} == {"*a*", "alpha", None}
 
-    (file,) = tmp_path.glob("landed/data/*/lake_date=2025-07-01/folder=_a_/part-*")
+    (file,) = tmp_path.glob("landed/records/2025-07-01/_a_/*.jsonl")
     written = [json.loads(line)["record"] for line in file.read_text(encoding="utf-8").splitlines()]
     assert [entry["message_id"] for entry in written] == [1, 2, 9]
     assert written[1]["image_path"] == "data/raw/images/_a_/2.jpg"
@@ -80,13 +81,44 @@ def test_a_stopped_landing_changes_nothing_and_a_rerun_finishes_it(spark, tmp_pa
     second = frame(spark, "channel_posts", [fetch(8, 1, message_text="second"), fetch(1, 2, message_text="stale")])
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "commit", stop_when(Table.commit, lambda table, *_: table.location.endswith("folders")))
+        patch.setattr(Table, "commit", stop_when(Table.commit, lambda table, *_: table.location.endswith("/files")))
         landing.land_posts(second, root)
     assert texts_in(spark, root) == before
 
     landing.land_posts(second, root)
     assert texts_in(spark, root) == before | {("2025-07-01", "alpha", 1): "second"}
     assert MessageLake(spark, root).landed_records().count() == 3
+    assert MessageLake(spark, root).unused_files().count() == 2
+
+
+def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lake(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 7)
+    ids = [n * 100_000 for n in range(60)]
+    fetches = [fetch(n, n) for n in reversed(ids)] + [fetch(-1, 1, ".."), fetch(-2, 1, "a\0b")]
+    landing.land_posts(frame(spark, "channel_posts", fetches), str(tmp_path))
+
+    written = tmp_path.glob("landed/records/2025-07-01/alpha/*")
+    ranges = sorted([json.loads(line)["message_id"] for line in file.read_text().splitlines()] for file in written)
+    assert [n for part in ranges for n in part] == ids and max(map(len, ranges)) == 7
+    assert {file.parent.parent.name for file in tmp_path.rglob("*.jsonl")} == {"2025-07-01"}
+    assert {folder for _, folder, _ in texts_in(spark, str(tmp_path))} == {"alpha", "..", "a\0b"}
+
+
+def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
+    landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1)]), str(tmp_path / "lake"))
+    shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.jsonl"))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        landing.land_posts(frame(spark, "channel_posts", [fetch(2, 2)]), str(tmp_path / "damaged"))
+
+
+def test_a_load_after_a_landing_sees_each_record_once(spark, tmp_path):
+    root = write_tree(tmp_path / "lake", {"2025-07-01/alpha.json": [record(1, views=1), record(2, views=2.0), record(3)]})
+    landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1, views=9, fetched="2020-01-01")]), root)
+    table = RawMessages(spark, str(tmp_path / "raw"))
+    report = loading.load_lake(root, table, NOW)
+    assert values(table.read(), "message_id", "views") == [(1, 9), (3, None)]
+    assert values(table.quarantine.read(), "reject_reason") == ["bad_value"]
+    assert (report["files_processed"], report["messages_loaded"], report["errors"]) == (1, 3, 1)
 
 
 def test_the_limit_keeps_each_runs_greatest_ids(spark):
