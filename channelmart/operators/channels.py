@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from channelmart.functions import dates
 from channelmart.operators.activity import totals, views_per_message
 from channelmart.operators.marts import post_day
-from channelmart.operators.skew import Lookup, exact_median, with_running_sum
+from channelmart.operators.skew import Lookup, exact_median, task_salt, with_running_sum
 from channelmart.sources.scratch import materialize
 
 CHANNEL = ["channel_name"]
 SHARE_BLOCKS = 4096
-# An estimated quantile lies within 1 / PERCENTILE_ACCURACY of its true rank.
-PERCENTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact for smaller groups, and otherwise within about 0.07% of the true rank.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def engagement(posts: DataFrame) -> DataFrame:
@@ -115,11 +115,20 @@ def view_outliers(posts: DataFrame, min_deviations: float = 10) -> DataFrame:
 
 
 def view_percentiles(posts: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Estimated quantiles of views per channel, and over all posts in a row with a null channel."""
-    estimates = F.percentile_approx("views", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
-    return posts.rollup("channel_name").agg(
-        F.count("*").alias("message_count"),
-        *[estimates[position].alias(f"views_p{percent}") for position, percent in enumerate(percents)],
+    """Estimated quantiles of views per channel, and over all posts in a row with a null channel.
+
+    Sketches are merged in two levels, so that no task gets one from every other.
+    """
+    slices = (
+        posts.select("channel_name", "views", task_salt().alias("salt"))
+        .groupingSets([["salt", "channel_name"], ["salt"]], "salt", "channel_name")
+        .agg(F.count("*").alias("posts"), F.kll_sketch_agg_bigint("views", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit([percent / 100 for percent in percents]))
+    return slices.groupBy("channel_name").agg(
+        F.sum("posts").alias("message_count"),
+        *[estimates[position].cast("int").alias(f"views_p{percent}") for position, percent in enumerate(percents)],
     )
 
 

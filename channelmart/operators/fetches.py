@@ -164,7 +164,7 @@ def text_versions(fetches: DataFrame) -> DataFrame:
     distinct = fetches.select(*POST_KEY, *FETCH_ORDER, F.coalesce(text, F.lit("")).alias("message_text"))
     distinct = distinct.dropDuplicates([*POST_KEY, *FETCH_ORDER])
     is_edit = ~text.eqNullSafe(F.col("previous.message_text"))
-    flagged = with_previous(distinct, POST_KEY, FETCH_ORDER, ["message_text"])
+    flagged = with_previous(distinct, POST_KEY, FETCH_ORDER, ["message_text"], positions=fetches)
     numbered = with_running_sum(flagged.withColumn("edits", is_edit.cast("int")), POST_KEY, FETCH_ORDER, "edits")
 
     # The first fetch of a version is also sent to the version before it, which it ends.
@@ -191,7 +191,7 @@ def view_growth(fetches: DataFrame) -> DataFrame:
     readings = usable.groupBy(*POST_KEY, "fetched_at").agg(
         F.max_by("posted_at", "fetch_id").alias("posted_at"), F.max_by("views", "fetch_id").alias("views")
     )
-    pairs = with_previous(readings, POST_KEY, ["fetched_at"], ["fetched_at", "posted_at", "views"])
+    pairs = with_previous(readings, POST_KEY, ["fetched_at"], ["fetched_at", "posted_at", "views"], positions=usable)
     earlier = F.col("previous")
     age = dates.seconds_between(earlier["posted_at"], earlier["fetched_at"])
     steps = pairs.where(earlier.isNotNull()).select(

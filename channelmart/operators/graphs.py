@@ -77,18 +77,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def _spread_rank(start: DataFrame, links: DataFrame, even_share: float) -> DataFrame:
-    floor = start.select("node", "slices", F.col("rank").alias("before"), F.lit(even_share).alias("rank"))
+    """The ranks after one pass, with those at its start as ``before``."""
+    own = start.select("node", "slices", F.col("rank").alias("before"), F.lit(even_share).alias("rank"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    gift = [F.col("target"), F.lit(None), F.lit(None), F.col("rank") * F.col("share")]
+    sums = [F.max("slices").alias("slices"), F.max("before").alias("before"), F.sum("rank").alias("rank")]
     ranks = start
     for _ in range(STEPS_PER_PASS):
-        copies = ranks.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        passed_on = copies.join(links, ["node", "slice"]).select(
-            F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("rank")
-        )
-        ranks = (
-            floor.unionByName(passed_on, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("slices").alias("slices"), F.max("before").alias("before"), F.sum("rank").alias("rank"))
-        )
+        received = ranks.select("*", every_slice).join(links, ["node", "slice"]).select(*gift)
+        ranks = own.union(received).groupBy("node").agg(*sums)
     return ranks
 
 

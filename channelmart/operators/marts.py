@@ -62,6 +62,11 @@ def stage_messages(raw_messages: DataFrame) -> DataFrame:
     return raw_messages.where(STAGING_FILTER).selectExpr(*STAGING_COLUMNS)
 
 
+def staging_sql(raw_table: str) -> str:
+    """``stage_messages`` as a query on a table in the catalog."""
+    return f"SELECT {', '.join(STAGING_COLUMNS)} FROM {raw_table} WHERE {STAGING_FILTER}"
+
+
 def channel_dimension(staged: DataFrame) -> DataFrame:
     """One row per exact channel name. Posts outside the calendar count here, though not in the fact."""
     channels = staged.groupBy("channel_name").agg(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmart.session import shuffle_partitions
 from channelmart.sources import storage
 from channelmart.sources.scratch import write_scratch
 
@@ -17,6 +18,11 @@ MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def task_salt() -> Column:
+    """A salt that spreads even rows that are copies, yet leaves each task one partial result per group."""
+    return F.spark_partition_id() % SALTS
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
@@ -25,7 +31,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1 in column ``rank``."""
+    """The first ``limit`` rows, numbered from 1 in column ``rank``. The window sees only those."""
     numbered = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(limit).select(numbered.alias(rank), "*")
 
@@ -39,24 +45,54 @@ def top_per_group(
     """
     in_slice = F.row_number().over(Window.partitionBy(*keys, "salt").orderBy(*order))
     in_group = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-    finalists = salted.withColumn(rank, in_slice).where(F.col(rank) <= limit).drop("salt", rank)
-    return finalists.withColumn(rank, in_group).where(F.col(rank) <= limit)
+    finalists = rows.withColumn("salt", task_salt()).withColumn(rank, in_slice).where(F.col(rank) <= limit)
+    return finalists.drop("salt").withColumn(rank, in_group).where(F.col(rank) <= limit)
+
+
+def frequent_values(rows: DataFrame, value: Column | str, limit: int) -> DataFrame:
+    """The most frequent values as ``item``, with an estimated ``count`` and the exact ``total`` of rows.
+
+    Tasks keep sketches of fixed size, which are merged in two levels; no value is shuffled. A count is off by
+    less than ``total / limit / 2``.
+    """
+    capacity = F.lit(6 * limit)
+    sketch = F.call_function("approx_top_k_accumulate", value, capacity).alias("sketch")
+    slices = rows.groupBy(task_salt()).agg(sketch, F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch")
+    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(limit))
+    # Spark cannot merge zero sketches. With a grouping key, tasks without any never try.
+    whole = slices.groupBy(F.lit("all")).agg(merged, F.sum("rows").alias("total"))
+    return whole.select(F.inline(estimates), "total")
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    positions: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the row before in the group, or null for its first row.
 
-    ``order`` must have no ties within a group. Large groups are cut into consecutive blocks, numbered in
-    the added column ``block``. The row at each cut also opens the next block, where it is dropped once it
-    has served as ``previous``, so no block needs to see another.
+    ``order`` must have no ties within a group. Large groups are cut into consecutive blocks, numbered in the
+    added column ``block``. The row at each cut also opens the next block, where it is dropped once it has served
+    as ``previous``, so no block needs to see another.
+
+    The cuts are chosen from ``positions`` if given: a cheaper table with the same keys and order values, such as
+    the one that the rows were deduplicated from.
     """
     position = F.struct(*order)
-    blocked = _with_blocks(rows, keys, position)
-    at_cut = F.get("cuts", F.col("block")) == position
-    shifts = F.when(at_cut, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), MAX_CUT_BITS)
+    cuts = _choose_cuts(rows if positions is None else positions, keys, position, most=2**bits - 1)
+
+    # A binary search for the number of cuts before the row.
+    blocked = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("block", F.lit(0))
+    for bit in reversed(range(bits)):
+        further = F.col("block") + 2**bit
+        is_past = F.get("cuts", further - 1) < position
+        blocked = blocked.withColumn("block", F.when(is_past, further).otherwise(F.col("block")))
+
+    shifts = F.when(F.get("cuts", F.col("block")) == position, F.lit([0, 1])).otherwise(F.lit([0]))
     previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "block").orderBy(*order))
     return (
         blocked.select(*rows.columns, "block", F.explode(shifts).alias("shift"))
@@ -67,27 +103,15 @@ def with_previous(
     )
 
 
-def _with_blocks(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Add each group's sorted ``cuts`` and, as ``block``, the number of them that lie before the row.
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column, most: int) -> DataFrame:
+    """Each group's sorted ``cuts``, at most ``most`` over all groups.
 
-    The cuts are the rows with the least hashes, a few per shuffle partition. A group therefore gets cuts in
-    proportion to its size, evenly spread, and a retried task finds the same ones.
+    Rows are chosen by hash, so a group gets cuts in proportion to its size, and a retried task finds the same.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((4 * partitions).bit_length(), MAX_CUT_BITS)
-    cuts = (
-        rows.select(*keys, position.alias("cut"))
-        .orderBy(F.xxhash64(*keys, "cut"), *keys, "cut")
-        .limit(2**bits - 1)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    )
-    blocked = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("block", F.lit(0))
-    for bit in reversed(range(bits)):
-        further = F.col("block") + 2**bit
-        is_past = F.get("cuts", further - 1) < position
-        blocked = blocked.withColumn("block", F.when(is_past, further).otherwise(F.col("block")))
-    return blocked
+    spacing = 2 * rows.count() // most + 1
+    chosen = rows.select(*keys, position.alias("cut")).where(F.xxhash64(*keys, "cut") % spacing == 0).distinct()
+    bounded = chosen.orderBy(*keys, "cut").limit(most)
+    return bounded.groupBy(*keys).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
 
 
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -142,13 +166,8 @@ class Lookup:
         """Join with ``facts`` on the left; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        is_hot = F.xxhash64(*self.keys).isin(self._hot_hashes(facts))
-        # Salting by task spreads even rows that are copies of each other.
-        salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+        key_hash = F.xxhash64(*[F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys])
+        is_hot = key_hash.isin([row.item for row in frequent_values(facts, key_hash, MAX_HOT_KEYS).collect()])
+        salted = facts.withColumn("salt", F.when(is_hot, task_salt()).otherwise(0))
         copies = self.rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
         return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
-
-    def _hot_hashes(self, facts: DataFrame) -> list[int]:
-        """The hashes of the most frequent keys, from a sketch of fixed size. A miss costs time, never rows."""
-        sketch = F.call_function("approx_top_k", F.xxhash64(*self.keys), F.lit(MAX_HOT_KEYS))
-        return facts.agg(sketch["item"]).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from channelmart.errors import require_between
 from channelmart.functions import dates, text
 from channelmart.operators.marts import post_day
-from channelmart.operators.skew import top_per_group, top_rows
+from channelmart.operators.skew import frequent_values, task_salt, top_per_group, top_rows
 from channelmart.sources.datasets import literal_rows
 
 MAX_TERMS = 100
@@ -134,8 +134,10 @@ def monthly_sketches(posts: DataFrame) -> DataFrame:
     """Per month, the exact number of term uses and a HyperLogLog ``sketch`` of the different terms."""
     return (
         term_uses(posts, dates.month_start(post_day()).alias("month"))
-        .groupBy("month")
+        .groupBy("month", task_salt())
         .agg(F.count("*").alias("occurrences"), F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"))
+        .groupBy("month")
+        .agg(F.sum("occurrences").alias("occurrences"), F.hll_union_agg("sketch").alias("sketch"))
         .select(F.date_format("month", "yyyy-MM").alias("period"), "occurrences", "sketch")
     )
 
@@ -151,15 +153,11 @@ def combine_sketches(sketches: DataFrame, *groups: str) -> DataFrame:
 def frequent_terms(posts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every term that makes up more than ``min_share`` of all uses, and none below half of that.
 
-    Each task keeps a frequent-items sketch of fixed size, so no term is shuffled. The sketch is sized to
-    keep its error under a quarter of ``min_share``, and terms are reported from three quarters of it.
+    The sketch is sized to keep its error under a quarter of ``min_share``, and terms are reported from three
+    quarters of it.
     """
     if not 0.0001 <= min_share <= 1:
         raise ValueError(f"min_share must be from 0.0001 to 1, not {min_share!r}")
-    candidates = math.ceil(2 / min_share)
-    summary = term_uses(posts).agg(
-        F.call_function("approx_top_k", "term", F.lit(candidates), F.lit(6 * candidates)).alias("estimates"),
-        F.count("*").alias("total_occurrences"),
-    )
-    estimates = summary.select(F.inline("estimates").alias("term", "occurrences"), "total_occurrences")
-    return estimates.where(F.col("occurrences") >= 0.75 * min_share * F.col("total_occurrences"))
+    estimates = frequent_values(term_uses(posts), "term", math.ceil(2 / min_share))
+    frequent = estimates.where(F.col("count") >= 0.75 * min_share * F.col("total"))
+    return frequent.toDF("term", "occurrences", "total_occurrences")

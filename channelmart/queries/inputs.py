@@ -1,5 +1,6 @@
 """Default parameters and the inputs that several queries share."""
 
+import zlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,6 @@ TODAY = date(2025, 6, 30)
 CHANNEL = "ZorvellaPharma"
 KEYWORD = "Zelvarin"
 
-# Keeps a query's catalog views apart from those of a production warehouse in the same metastore.
-NAMESPACE_PREFIX = "adhoc_"
-
 
 def staged(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     return marts.stage_messages(read_table(spark, data_dir, "raw_messages", spread))
@@ -40,7 +38,9 @@ def warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None, *raw_tables: str, facts_by_day: bool | None = None
 ) -> Warehouse:
     """A warehouse whose ``raw_tables`` start as the given ones, without copying them."""
-    opened = Warehouse(spark, output_folder(spark, output_dir), NAMESPACE_PREFIX, facts_by_day)
+    location = output_folder(spark, output_dir)
+    # The prefix keeps its views apart from those of other warehouses in the same catalog.
+    opened = Warehouse(spark, location, f"adhoc_{zlib.crc32(location.encode()):08x}_", facts_by_day)
     tables = {"raw_messages": opened.raw_messages, "raw_detections": opened.raw_detections}
     for name in raw_tables:
         tables[name].adopt(table_path(data_dir, name))

@@ -10,7 +10,7 @@ from channelmart.operators import activity, audits, marts, quality
 from channelmart.plans import builds, loading, nightly
 from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
-from channelmart.queries.inputs import NAMESPACE_PREFIX, RUN_TIME
+from channelmart.queries.inputs import RUN_TIME
 from channelmart.schemas import POST_KEY
 from channelmart.sources.datasets import read_table, table_path
 from channelmart.sources.scratch import output_folder
@@ -118,7 +118,7 @@ def materialize_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
     builds.publish_models(warehouse, quality.MESSAGE_MODELS)
     builds.publish_models(warehouse, quality.IMAGE_MODELS)
     names = ["raw.messages", "raw.detections", "staging.stg_messages", *(f"marts.{name}" for name in warehouse.marts)]
-    return quality.row_counts({name: spark.table(NAMESPACE_PREFIX + name) for name in names})
+    return quality.row_counts({name: spark.table(warehouse.namespace_prefix + name) for name in names})
 
 
 MATERIALIZE_TABLES_SQL = f"""

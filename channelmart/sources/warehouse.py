@@ -68,7 +68,7 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.calendar = calendar
-        self._prefix = namespace_prefix
+        self.namespace_prefix = namespace_prefix
         self._facts_by_day = facts_by_day
         self.raw_messages = RawMessages(spark, f"{location}/raw/messages")
         self.raw_detections = RawDetections(spark, f"{location}/raw/detections")
@@ -133,23 +133,21 @@ class Warehouse:
 
     def publish_views(self, models: Iterable[str]) -> None:
         """Point the catalog at the current raw tables and the given models, creating namespaces if absent."""
-        root = storage.qualified(self.spark, self.location).replace("'", "\\'")
+        prefix, root = self.namespace_prefix, storage.qualified(self.spark, self.location).replace("'", "\\'")
         for namespace in NAMESPACES:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._prefix}{namespace} LOCATION '{root}/{namespace}'")
-        views = {}
-        for name, table in (("messages", self.raw_messages), ("detections", self.raw_detections)):
-            if table.exists():
-                views[f"raw.{name}"] = table.view_sql([column for column in table.schema.names if column != "origin"])
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{namespace} LOCATION '{root}/{namespace}'")
+        views = {
+            f"raw.{name}": table.view_sql([column for column in table.schema.names if column != "origin"])
+            for name, table in (("messages", self.raw_messages), ("detections", self.raw_detections))
+            if table.exists()
+        }
         for name in models:
-            if name == "stg_messages":
-                views[f"staging.{name}"] = (
-                    f"SELECT {', '.join(marts.STAGING_COLUMNS)} "
-                    f"FROM {self._prefix}raw.messages WHERE {marts.STAGING_FILTER}"
-                )
-            else:
+            if name in self.marts:
                 views[f"marts.{name}"] = self.marts[name].view_sql()
+            else:
+                views[f"staging.{name}"] = marts.staging_sql(f"{prefix}raw.messages")
         for name, query in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._prefix}{name} AS {query}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {query}")
 
     def _uses_day_folders(self) -> bool:
         if self._facts_by_day is not None:

@@ -57,7 +57,7 @@ def _changed_runs(events: DataFrame, runs: KeyedTable) -> DataFrame:
         F.count("*").alias("message_count"),
         F.lit(True).alias("is_new"),
     )
-    stored = runs.lookup(events.select("channel_name")).withColumn("is_new", F.lit(False))
+    stored = _runs_near(events, runs).withColumn("is_new", F.lit(False))
 
     start = F.col("burst_start")
     in_time = Window.partitionBy("channel_name").orderBy(start, "is_new")
@@ -78,3 +78,15 @@ def _changed_runs(events: DataFrame, runs: KeyedTable) -> DataFrame:
         )
         .where(F.col("is_changed") & (F.col("opens") | ~F.col("is_new")))
     )
+
+
+def _runs_near(events: DataFrame, runs: KeyedTable) -> DataFrame:
+    """The stored runs that come within a pause of a day with a new event.
+
+    Runs only grow, so searching their earlier versions too is harmless, and saves merging the whole table.
+    """
+    pause = F.lit(MAX_PAUSE)
+    days = F.sequence(dates.day_of(F.col("burst_start") - pause), dates.day_of(F.col("burst_end") + pause))
+    event_days = events.select("channel_name", dates.day_of("posted_at").alias("day")).distinct()
+    versions = runs.read_parts(runs.version().parts).withColumn("day", F.explode(days))
+    return runs.lookup(versions.join(event_days, event_days.columns, "left_semi"))

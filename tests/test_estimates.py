@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from channelmart.operators import channels
 from channelmart.operators import terms as term_operators
 from channelmart.queries import analyses, shared_sql, terms
 from tests.builders import message, posts, values, write_tables
@@ -26,8 +27,11 @@ def test_distinct_terms_are_estimated_for_any_set_of_months(spark, data_dir, tmp
     assert values(two_months) == [(uses, pytest.approx(count, rel=0.05, abs=2))]
 
 
-def test_without_terms_only_the_overall_row_remains(spark, tmp_path):
-    assert values(terms.approx_term_count(spark, write_tables(tmp_path))) == [("all", 0, 0)]
+def test_without_posts_only_the_overall_term_count_remains(spark, tmp_path):
+    empty_dir = write_tables(tmp_path)
+    assert values(terms.approx_term_count(spark, empty_dir)) == [("all", 0, 0)]
+    assert values(terms.approx_frequent_terms(spark, empty_dir)) == []
+    assert values(analyses.approx_view_percentiles(spark, empty_dir)) == []
 
 
 def test_frequent_terms_keep_their_bounds(spark, data_dir):
@@ -54,3 +58,10 @@ def test_percentiles_are_views_near_the_true_rank(spark, data_dir):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             positions = range(bisect_left(groups[channel], estimate) + 1, bisect_right(groups[channel], estimate) + 1)
             assert any(abs(position - share * count) <= 0.002 * count + 1 for position in positions)
+
+
+def test_percentiles_of_a_group_larger_than_the_sketch(spark):
+    size = 300_000
+    scrambled = spark.range(size).selectExpr("'hot' AS channel_name", f"int(id * 7919 % {size}) + 1 AS views")
+    expected = [pytest.approx(share * size, abs=0.002 * size) for share in (0.5, 0.9, 0.99)]
+    assert values(channels.view_percentiles(scrambled)) == [(None, size, *expected), ("hot", size, *expected)]

@@ -166,3 +166,11 @@ def test_posts_and_results_pair_up_in_either_order(spark, tmp_path, stop_after_c
     results.add(result(1))
     stop_after_commit(track, "/image_engagement")
     assert track() == [(1, "lifestyle", 1), (2, "lifestyle", 2)]
+
+
+def test_a_burst_is_found_across_midnight_and_batches(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "channel_posts")
+    for number, posted in enumerate(["2025-07-01T23:50", "2025-07-02T00:04", "2025-07-02T00:18"]):
+        landing.add(fetch(number, number, posted=posted))
+        found = bursts.track_bursts(landing.stream, str(tmp_path / "out"))
+    assert values(found) == [("alpha", at("2025-07-01T23:50"), at("2025-07-02T00:18"), 3)]
