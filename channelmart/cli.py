@@ -31,7 +31,7 @@ OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "posts": {"required": True, "help": "Parquet table of exported posts"},
     "lake": {"required": True, "help": "root of the message lake"},
-    "pictures": {"required": True, "help": "root of the picture store"},
+    "pictures": {"required": True, "help": "picture store: a folder named images, with one folder per channel"},
     "csv": {"required": True, "help": "location of the detections CSV"},
     "classes": {"required": True, "help": "Parquet table of the detector's classes"},
     "weights": {"help": "ONNX detector to use instead of the colour model"},
@@ -98,6 +98,15 @@ def detect(arguments: Arguments) -> Any:
     return detection.detect_to_csv(get_spark(), arguments.pictures, model, arguments.csv, arguments.min_confidence)
 
 
+def detect_new(arguments: Arguments) -> Any:
+    """Analyse only the pictures that are new or changed since the last call, and upsert their detections."""
+    table = _warehouse(arguments).raw_detections
+    files = batches.watch_pictures(table.spark, arguments.pictures, f"{table.location}/landing")
+    checkpoint = f"{table.location}/checkpoint"
+    raw_tables.detect_new_pictures(files, _model(arguments), table, checkpoint, arguments.min_confidence, arguments.now)
+    return {"version": table.version().number}
+
+
 def load_detections(arguments: Arguments) -> Any:
     """Upsert detection CSV files into the raw detection table."""
     return loading.load_detection_csv(arguments.csv, _warehouse(arguments).raw_detections, arguments.now)
@@ -113,6 +122,11 @@ def build(arguments: Arguments) -> Any:
     return [result.asDict() for result in messages.rows.union(images.rows).collect()]
 
 
+def update(arguments: Arguments) -> Any:
+    """Replace only the days of the message fact that the loads since its last build touch."""
+    return {"days_replaced": builds.update_message_fact(_warehouse(arguments)).count()}
+
+
 def check(arguments: Arguments) -> Any:
     """Run all checks on the warehouse as it is."""
     report = builds.check_warehouse(
@@ -156,8 +170,10 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], Any], str]] = {
     "ingest": (ingest, "warehouse lake now"),
     "catch-up": (run_catch_up, "warehouse posts first-run last-run"),
     "detect": (detect, _DETECTION),
+    "detect-new": (detect_new, "warehouse pictures classes weights min-confidence now"),
     "load-detections": (load_detections, "warehouse csv now"),
     "build": (build, _CHECKS),
+    "update": (update, "warehouse"),
     "check": (check, _CHECKS),
     "top-terms": (top_terms, "warehouse top min-mentions"),
     "activity": (channel_activity, "warehouse channel period days-back now"),

@@ -42,9 +42,14 @@ def category_name(has_person: Column, has_product: Column) -> Column:
     )
 
 
-def confident_boxes(boxes: Column, min_confidence: float = MIN_CONFIDENCE) -> Column:
-    """The boxes with a confidence above the threshold and at most 1. Never null."""
-    kept = F.filter(boxes, lambda box: (box["confidence"] > min_confidence) & (box["confidence"] <= 1))
+def confident_boxes(boxes: Column, min_confidence: float = MIN_CONFIDENCE, with_corners: bool = False) -> Column:
+    """The boxes with a confidence above the threshold and at most 1. Never null.
+
+    Naming the fields lets a Parquet scan skip the corners, which are most of a box.
+    """
+    fields = ["class_id", "class_name", "confidence"] + (["bbox"] if with_corners else [])
+    slim = F.arrays_zip(*[boxes[field].alias(field) for field in fields])
+    kept = F.filter(slim, lambda box: (box["confidence"] > min_confidence) & (box["confidence"] <= 1))
     return F.coalesce(kept, F.array())
 
 

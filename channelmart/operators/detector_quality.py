@@ -46,9 +46,8 @@ def threshold_sweep(
 
 def box_accuracy(detections: DataFrame, labels: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Precision and recall per class over the pictures that somebody has outlined by hand."""
-    predictions = detections.select(
-        "file_path", F.filter(boxes.confident_boxes(F.col("boxes")), boxes.is_well_formed).alias("predicted")
-    )
+    confident = boxes.confident_boxes(F.col("boxes"), with_corners=True)
+    predictions = detections.select("file_path", F.filter(confident, boxes.is_well_formed).alias("predicted"))
     outlines = labels.where(F.col("drawn_boxes").isNotNull()).select(
         "file_path", F.filter("drawn_boxes", boxes.is_well_formed).alias("drawn")
     )

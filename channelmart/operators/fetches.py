@@ -93,29 +93,16 @@ def as_raw_messages(fetches: DataFrame, loaded_at: datetime) -> DataFrame:
 def newest_per_channel(
     fetches: DataFrame, limit: int = POSTS_PER_CHANNEL, channels: Sequence[str] | None = None
 ) -> DataFrame:
-    """The ``limit`` posts with the greatest ids in each channel, in their last state, with ``recency_rank``.
-
-    Ranking sees only the ids, so the texts are shuffled once.
-    """
-    require_between("limit", limit, 1)
-    chosen = of_channels(fetches, channels)
-    ids = chosen.select(*POST_KEY).distinct()
-    ranks = top_per_group(ids, ["channel_name"], [F.desc("message_id")], limit, "recency_rank")
-    return latest_fetches(chosen).join(ranks, list(POST_KEY))
+    """The ``limit`` posts with the greatest ids in each channel, in their last state, with ``recency_rank``."""
+    newest = latest_fetches(_with_greatest_ids(of_channels(fetches, channels), ["channel_name"], limit))
+    # By now a channel has at most ``limit`` rows.
+    by_recency = Window.partitionBy("channel_name").orderBy(F.desc("message_id"))
+    return newest.withColumn("recency_rank", F.row_number().over(by_recency))
 
 
 def within_run_limit(fetches: DataFrame, limit: int = POSTS_PER_CHANNEL) -> DataFrame:
-    """The fetches of each run's ``limit`` newest posts per channel, with their ``run_date``.
-
-    Only channels that reach the limit need a lowest id, so the fetches are filtered where they lie.
-    """
-    require_between("limit", limit, 1)
-    dated = fetches.select("*", run_date())
-    run = ["channel_name", "run_date"]
-    ranks = top_per_group(dated.select(*run, "message_id").distinct(), run, [F.desc("message_id")], limit, "rank")
-    lowest = ranks.where(F.col("rank") == limit).select(*run, F.col("message_id").alias("lowest_id"))
-    is_kept = F.col("lowest_id").isNull() | (F.col("message_id") >= F.col("lowest_id"))
-    return Lookup(lowest, run).join_to(dated, "left").where(is_kept).drop("lowest_id")
+    """The fetches of each run's ``limit`` newest posts per channel, with their ``run_date``."""
+    return _with_greatest_ids(fetches.select("*", run_date()), ["channel_name", "run_date"], limit)
 
 
 def picture_manifest(fetches: DataFrame, stored: DataFrame, picture_root: str = PICTURE_ROOT) -> DataFrame:
@@ -207,6 +194,19 @@ def view_growth(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _with_greatest_ids(fetches: DataFrame, group: list[str], limit: int) -> DataFrame:
+    """The fetches of each group's ``limit`` greatest ids.
+
+    Ranking sees only the ids, and gives a lowest id to each group that reaches the limit. The fetches are then
+    filtered where they lie, so the texts of older posts are never shuffled.
+    """
+    require_between("limit", limit, 1)
+    ranks = top_per_group(fetches.select(*group, "message_id").distinct(), group, [F.desc("message_id")], limit, "rank")
+    lowest = ranks.where(F.col("rank") == limit).select(*group, F.col("message_id").alias("lowest_id"))
+    is_kept = F.col("lowest_id").isNull() | (F.col("message_id") >= F.col("lowest_id"))
+    return Lookup(lowest, group).join_to(fetches, "left").where(is_kept).drop("lowest_id")
+
+
 def _with_is_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     paths = stored.select(F.col("file_path").alias("image_path"), F.lit(True).alias("is_stored"))
     return rows.join(paths, "image_path", "left").fillna({"is_stored": False})

@@ -103,7 +103,8 @@ def channel_history(raw_messages: DataFrame, fetches: DataFrame, min_posts: int
 def _renames(sightings: DataFrame, min_posts: int) -> DataFrame:
     """The pairs of an old and a new name between which enough posts have moved."""
     post = fingerprint(F.concat_ws("|", "message_id", "posted_at", "message_text")).alias("post")
-    firsts = sightings.where(F.col("message_text") != "").groupBy(post, "channel_name").agg(F.min("seen_at").alias("at"))
+    with_text = sightings.where(F.col("message_text") != "")
+    firsts = with_text.groupBy(post, "channel_name").agg(F.min("seen_at").alias("at"))
     moves = with_previous(materialize(firsts), ["post"], ["at", "channel_name"], ["at", "channel_name"])
     pairs = moves.where(F.col("previous.at") < F.col("at")).select("previous.channel_name", "channel_name")
     return pairs.toDF("source", "target").groupBy("source", "target").count().where(F.col("count") >= min_posts)

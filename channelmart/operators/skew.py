@@ -13,6 +13,8 @@ from channelmart.sources import storage
 from channelmart.sources.scratch import write_scratch
 
 SALTS = 256
+# Blocks between hashed cuts vary in size, so each partition needs many for its load to even out.
+CUTS_PER_PARTITION = 16
 MAX_CUT_BITS = 16
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -82,7 +84,7 @@ def with_previous(
     the one that the rows were deduplicated from.
     """
     position = F.struct(*order)
-    bits = min((4 * shuffle_partitions(rows.sparkSession)).bit_length(), MAX_CUT_BITS)
+    bits = min((CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length(), MAX_CUT_BITS)
     cuts = _choose_cuts(rows if positions is None else positions, keys, position, most=2**bits - 1)
 
     # A binary search for the number of cuts before the row.

@@ -61,7 +61,7 @@ def most_mentioned(
     winners = ranked.collect()
     uses = term_uses(posts, "channel_name").where(F.col("term").isin([winner.term for winner in winners]))
     channels = uses.distinct().groupBy("term").agg(F.sort_array(F.collect_list("channel_name")).alias("channels"))
-    named = literal_rows(posts.sparkSession, winners, ranked.schema).join(channels, "term")
+    named = channels.join(F.broadcast(literal_rows(posts.sparkSession, winners, ranked.schema)), "term")
     return named.select(*ranked.columns, "channels")
 
 

@@ -36,6 +36,8 @@ class CheckReport:
 def store_marts(warehouse: Warehouse, models: Sequence[str]) -> None:
     """Rebuild the marts among ``models`` side by side, each replacing its earlier build whole."""
     warehouse.raw_messages.create_if_absent()
+    if set(models) & set(IMAGE_MODELS):
+        warehouse.raw_detections.create_if_absent()
     built_from = {"raw_parts": warehouse.raw_messages.version().parts}
     parts = _write_marts(warehouse, {name: warehouse.derive(name) for name in models if name in warehouse.marts})
     _commit_marts(warehouse, parts, built_from)

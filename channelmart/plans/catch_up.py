@@ -1,6 +1,6 @@
 """Applying missed collection runs straight to the raw message table."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,13 +16,18 @@ RUN_LOG = "run_date DATE, inserted BIGINT, replaced BIGINT, table_rows BIGINT, t
 
 
 def catch_up(
-    fetches: DataFrame, table: RawMessages, first_run: date | None = None, last_run: date | None = None
+    fetches: DataFrame,
+    table: RawMessages,
+    first_run: date | None = None,
+    last_run: date | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Upsert each day's fetches in date order, each day exactly once, and return the whole run log.
 
     All waiting runs are prepared and counted in one pass, so the table is scanned once however many there
     are. They are then committed one by one. A run's log entry is part of its commit and is copied to the log
-    afterwards, so a run that stops in between is neither lost nor counted twice.
+    afterwards, so a run that stops in between is neither lost nor counted twice. A run always replaces the
+    stored rows, so separate calls should also be made in date order.
     """
     spark, log_folder = table.spark, f"{table.location}/runs"
     storage.make_folder(spark, log_folder)
@@ -33,7 +38,7 @@ def catch_up(
     is_waiting = run.between(first_run or run, last_run or run) & ~run.isin(finished)
     waiting = fetches.select("*", fetch_operators.run_date()).where(is_waiting)
     latest = fetch_operators.latest_fetches(waiting, per=["run_date"])
-    rows = fetch_operators.as_raw_messages(latest, utc_now()).select(*table.schema.names, run)
+    rows = fetch_operators.as_raw_messages(latest, loaded_at or utc_now()).select(*table.schema.names, run)
     part = table.new_part()
     rows.write.partitionBy("run_date").parquet(table.part_path(part))
 

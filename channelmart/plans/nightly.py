@@ -11,11 +11,13 @@ from channelmart import schemas
 from channelmart.errors import ChecksFailedError, StepFailedError
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import as_utc
+from channelmart.functions.paths import PICTURE_ROOT
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
 from channelmart.plans import builds, detection, landing, loading
 from channelmart.sources import storage
 from channelmart.sources.datasets import read_parquet
 from channelmart.sources.detections_csv import detections_csv
+from channelmart.sources.files import is_packed
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.warehouse import Warehouse
 from channelmart.vision.inference import Model
@@ -61,10 +63,15 @@ def refresh_warehouse(
 
     def land_posts() -> Counts:
         fetches = read_parquet(spark, locations.exported_posts, schemas.CHANNEL_POSTS)
-        selection = options.channels, options.posts_per_channel
-        # The next step reads the whole lake and quarantines whatever is wrong in it.
         return landing.land_posts(
-            fetches, locations.lake_root, *selection, locations.collector_files, inspect_whole_lake=False
+            fetches,
+            locations.lake_root,
+            options.channels,
+            options.posts_per_channel,
+            locations.collector_files,
+            picture_root=PICTURE_ROOT if is_packed(locations.picture_root) else locations.picture_root.rstrip("/"),
+            # The next step reads the whole lake and quarantines whatever is wrong in it.
+            inspect_whole_lake=False,
         )
 
     def load_messages() -> Counts:
@@ -86,8 +93,8 @@ def refresh_warehouse(
         return loading.load_picture_rows(rows, warehouse.raw_detections, run_time)
 
     def build_image_mart() -> Counts:
-        ignore_failed_checks = not options.stop_on_failed_checks
-        report = builds.build_image_mart(warehouse, run_time, options.message_identity, ignore_failed_checks)
+        # Whether failed checks stop the run was decided from its own log.
+        report = builds.build_image_mart(warehouse, run_time, options.message_identity, ignore_failed_checks=True)
         return {"checks": report.checks, "failed_checks": report.failed_checks}
 
     log = _RunLog(warehouse, run_time)

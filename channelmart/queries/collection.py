@@ -31,8 +31,8 @@ def latest_per_channel(
     spark: SparkSession, data_dir: str, limit: int = fetches.POSTS_PER_CHANNEL, channels: Sequence[str] | None = None
 ) -> DataFrame:
     """The newest posts of each channel, going by id, each in its last fetched state."""
-    newest = fetches.newest_per_channel(read_table(spark, data_dir, "channel_posts"), limit, channels)
-    return newest.select(
+    exported = read_table(spark, data_dir, "channel_posts").drop("media", "entities")
+    return fetches.newest_per_channel(exported, limit, channels).select(
         "channel_name", "message_id", "recency_rank", "fetch_id", "posted_at", "message_text", "views", "forwards"
     )
 

@@ -36,7 +36,7 @@ def catch_up_nightly_runs(
 ) -> DataFrame:
     """Apply each night's exported posts to the raw table in order, once each, and return the run log."""
     table = inputs.warehouse(spark, data_dir, output_dir, "raw_messages").raw_messages
-    return catch_up.catch_up(read_table(spark, data_dir, "channel_posts"), table, first_run, last_run)
+    return catch_up.catch_up(read_table(spark, data_dir, "channel_posts"), table, first_run, last_run, RUN_TIME)
 
 
 CATCH_UP_NIGHTLY_RUNS_SQL = """

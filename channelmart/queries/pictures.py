@@ -74,9 +74,8 @@ def detect_objects(
     stored = read_pictures(spark, table_path(data_dir, "image_files")).select("file_path", "content")
     found = detect(stored, model or inputs.model(spark, data_dir), min_confidence)
     corners = [F.col("bbox")[at].cast("int").alias(name) for at, name in enumerate(("x1", "y1", "x2", "y2"))]
-    return found.select("file_path", F.col("problem").isNull().alias("is_readable"), F.inline_outer("boxes")).select(
-        "file_path", "is_readable", F.col("class_id").cast("bigint"), "class_name", "confidence", *corners
-    )
+    objects = found.select("file_path", F.col("problem").isNull().alias("is_readable"), F.inline_outer("boxes"))
+    return objects.select("*", *corners).drop("bbox")
 
 
 DETECT_OBJECTS_SQL = f"""

@@ -22,7 +22,7 @@ from channelmart.sources.tables import JSON_OPTIONS, publish_json
 def top_terms(spark: SparkSession, data_dir: str, limit: int = 10, min_mentions: int = 1) -> DataFrame:
     """The most mentioned terms with their engagement and channels, without writing a report."""
     ranked = terms.most_mentioned(inputs.posts(spark, data_dir, spread=True), limit, min_mentions)
-    return ranked.withColumn("channels", F.array_join("channels", ";"))
+    return ranked.withColumn("channels", F.array_join("channels", ";")).orderBy("term_rank")
 
 
 TOP_TERMS_SQL = f"""

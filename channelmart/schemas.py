@@ -15,9 +15,9 @@ LAKE_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, content STRING"
 
 IMAGE_FILES = "file_path STRING, modified_at TIMESTAMP_NTZ, byte_count BIGINT, content BINARY"
 
-BOXES = "ARRAY<STRUCT<class_id: INT, class_name: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>"
-
-IMAGE_BOXES = f"file_path STRING, detected_at TIMESTAMP_NTZ, boxes {BOXES}"
+IMAGE_BOXES = """
+    file_path STRING, detected_at TIMESTAMP_NTZ,
+    boxes ARRAY<STRUCT<class_id: INT, class_name: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>"""
 
 DETECTION_LINES = "file_path STRING, line_no BIGINT, line_text STRING"
 

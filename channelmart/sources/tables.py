@@ -106,7 +106,8 @@ class Table:
             return literal_rows(self.spark, [], self.schema)
         if tuple(parts) not in self._listed:
             reader = self.spark.read.format(self._file_format).options(**self._options).schema(self.schema)
-            self._listed[tuple(parts)] = reader.load([self.part_path(part) for part in parts]).select(*self.schema.names)
+            rows = reader.load([self.part_path(part) for part in parts])
+            self._listed[tuple(parts)] = rows.select(*self.schema.names)
         return self._listed[tuple(parts)]
 
     def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:

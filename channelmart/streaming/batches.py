@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from channelmart import schemas
 from channelmart.functions.paths import is_json_file, is_picture_file
 from channelmart.sources import files, storage
+from channelmart.sources.lake import LANDED
 from channelmart.sources.tables import KeyedTable, Table
 
 
@@ -22,8 +23,8 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def watch_lake(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Land the JSON files that are new or rewritten under ``root``, and return the landing folder's stream."""
-    files.as_text_files(_new_files(spark, root, folder, is_json_file)).write.mode("append").parquet(folder)
+    """Land the collectors' files that are new or rewritten under ``root``, and return the landing folder's stream."""
+    files.as_text_files(_new_files(spark, root, folder, is_json_file, LANDED)).write.mode("append").parquet(folder)
     return read_landing(spark, folder, schemas.LAKE_FILES)
 
 
@@ -33,11 +34,13 @@ def watch_pictures(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return read_landing(spark, folder, schemas.IMAGE_FILES)
 
 
-def _new_files(spark: SparkSession, root: str, folder: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+def _new_files(
+    spark: SparkSession, root: str, folder: str, is_wanted: Callable[[Column], Column], skip: str | None = None
+) -> DataFrame:
     """Spark's file stream would overlook a file that is rewritten in place, so the time is part of the key."""
     storage.make_folder(spark, folder)
     landed = spark.read.schema("file_path STRING, modified_at TIMESTAMP_NTZ").parquet(folder)
-    present = files.list_files(spark, root).where(is_wanted(F.col("file_path")))
+    present = files.list_files(spark, root, skip).where(is_wanted(F.col("file_path")))
     return files.load_contents(present.join(landed, landed.columns, "left_anti"), root)
 
 

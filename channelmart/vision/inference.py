@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from channelmart import schemas
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.vision.decoding import decode_bitmap
 
 MAX_CLASSES = 10_000
 
+_RESULT = """
+    boxes ARRAY<STRUCT<class_id: BIGINT, class_name: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>,
+    problem STRING"""
+
 
 class Box(NamedTuple):
     """A detected object. ``bbox`` is x1, y1, x2, y2 in pixels from the top left."""
@@ -52,7 +55,7 @@ def detect(pictures: DataFrame, model: Model, min_confidence: float = MIN_CONFID
     """
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"min_confidence must be from 0 to 1, not {min_confidence!r}")
-    added = StructType.fromDDL(f"boxes {schemas.BOXES}, problem STRING")
+    added = StructType.fromDDL(_RESULT)
     added_fields = list(to_arrow_schema(added))
 
     def analyse(detector: Detector, content: bytes) -> tuple[list[Box], str | None]:

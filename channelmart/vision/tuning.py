@@ -37,9 +37,8 @@ def learn_colours(pictures: DataFrame, labels: DataFrame, base_classes: DataFram
         ),
     )
     best = F.array_max(overlaps)
-    votes = regions.groupBy(
-        F.col("class_id").alias("rgb"), F.when(best["overlap"] >= MIN_OVERLAP, best["class_id"]).alias("vote")
-    ).count()
+    vote = F.when(best["overlap"] >= MIN_OVERLAP, best["class_id"]).alias("vote")
+    votes = regions.groupBy(F.col("class_id").cast("int").alias("rgb"), vote).count()
     colours = votes.groupBy("rgb").agg(
         F.max_by("vote", "count").cast("bigint").alias("class_id"),
         F.max("count").alias("votes"),
@@ -52,9 +51,8 @@ def learn_colours(pictures: DataFrame, labels: DataFrame, base_classes: DataFram
     if base_classes is None:
         return learned
     base = base_classes.select("class_id", "class_name", "rgb").toDF("class_id", "base_name", "base_rgb")
-    return learned.join(base, "class_id", "full").select(
-        "class_id", F.coalesce("base_name", "class_name").alias("class_name"), F.coalesce("rgb", "base_rgb").alias("rgb")
-    )
+    name, colour = F.coalesce("base_name", "class_name"), F.coalesce("rgb", "base_rgb")
+    return learned.join(base, "class_id", "full").select("class_id", name.alias("class_name"), colour.alias("rgb"))
 
 
 def _every_region(pixels: np.ndarray, min_confidence: float) -> Iterator[Box]:

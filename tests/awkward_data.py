@@ -129,9 +129,11 @@ def _lake_files(chance: random.Random) -> list[Record]:
 
     def content() -> str:
         whole = json.dumps([element() for _ in range(chance.randrange(9))], ensure_ascii=chance.random() < 0.5)
-        return chance.choices([whole, whole[:-2], whole + " x", "", "null", '{"message_id": 1}'], [20, 1, 1, 1, 1, 1])[0]
+        contents = [whole, whole[:-2], whole + " x", "", "null", '{"message_id": 1}']
+        return chance.choices(contents, [20, 1, 1, 1, 1, 1])[0]
 
-    places = ["2025-07-01/{}.json"] * 4 + ["2025-06-30/{}.json", "2025-07-01/{}.json.tmp", "2025-07-01/{}.JSON", "{}.json"]
+    places = ["2025-07-01/{}.json"] * 4 + ["2025-06-30/{}.json"]
+    places += ["2025-07-01/{}.json.tmp", "2025-07-01/{}.JSON", "{}.json"]
     return [
         builders.lake_file(
             f"lake/c{number}/" + chance.choice(places).format(chance.choice(FOLDERS)),
@@ -153,7 +155,8 @@ def _pictures(chance: random.Random) -> list[Record]:
         damaged = [b"", b"<html>", whole[:53], whole[:-1], whole[:28] + b"\x08" + whole[29:]]
         return chance.choice(damaged) if chance.random() < 0.2 else whole
 
-    names = ["{}.jpg"] * 12 + ["{}.JPG", "{}.2.png", "0{}.webp", "+{}.gif", " {} .bmp", "{}.txt", ".jpg", "0.jpg", "9" * 20 + ".jpg"]
+    names = ["{}.jpg"] * 12 + ["{}.JPG", "{}.2.png", "0{}.webp", "+{}.gif", " {} .bmp"]
+    names += ["{}.txt", ".jpg", "0.jpg", "9" * 20 + ".jpg"]
     roots = ["data/raw/images/{}/"] * 12 + ["data\\raw\\images\\{}\\", "thumbs/{}/", "images/", "images/old/images/{}/"]
     paths = {
         chance.choice(roots).format(chance.choice(FOLDERS)) + chance.choice(names).format(chance.randrange(1, 25))
@@ -168,22 +171,27 @@ def _corners(chance: random.Random) -> list[float | None] | None:
     return chance.choice(faulty) if chance.random() < 0.15 else [x, y, x + 9, y + 9]
 
 
+def _with_nulls(chance: random.Random, items: list) -> list | None:
+    return chance.choice([items] * 6 + [None, [None, *items]])
+
+
 def _boxes(chance: random.Random, path: str) -> Record:
     confidences = [None, float("nan"), 1.5, -1.0, 0.1, 0.25, 0.4, 0.55, 0.69995, 0.9, 0.9, 1.0]
     boxes = [
         builders.box(chance.choice([0, 0, 39, 40, 79, None]), chance.choice(confidences), _corners(chance))
         for _ in range(chance.randrange(8))
     ]
-    return {"file_path": path, "detected_at": builders.NOW, "boxes": chance.choice([boxes] * 6 + [None, [None, *boxes]])}
+    return {"file_path": path, "detected_at": builders.NOW, "boxes": _with_nulls(chance, boxes)}
 
 
 def _label(chance: random.Random, path: str) -> Record:
-    drawn = [{"class_id": chance.choice([0, 0, 39, 5, None]), "bbox": _corners(chance)} for _ in range(chance.randrange(5))]
+    classes = [0, 0, 39, 5, None]
+    drawn = [{"class_id": chance.choice(classes), "bbox": _corners(chance)} for _ in range(chance.randrange(5))]
     return {
         "file_path": path,
         "fold": chance.choice(["train", "test"]),
         "category": chance.choice(CATEGORIES),
-        "drawn_boxes": chance.choice([drawn] * 6 + [None, [None, *drawn]]),
+        "drawn_boxes": _with_nulls(chance, drawn),
     }
 
 

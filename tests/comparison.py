@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's, and reading its plans."""
 
 import math
 import os
@@ -34,6 +34,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     return len(rows)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     """Check that two lists hold the same rows, floats being equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

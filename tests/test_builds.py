@@ -1,5 +1,7 @@
 """Checks, mart builds and the nightly run."""
 
+import os
+
 import pytest
 
 from channelmart.errors import ChecksFailedError, StepFailedError
@@ -9,7 +11,8 @@ from channelmart.sources.datasets import literal_rows
 from channelmart.sources.warehouse import Warehouse
 from channelmart.vision.colour_model import colour_model
 from tests import builders
-from tests.builders import BOTTLE, NOW, PERSON, fetch, frame, message, record, stop_when, values, write_tables, write_tree
+from tests.builders import BOTTLE, NOW, PERSON, fetch, frame, message, record, stop_when, values, write_tables
+from tests.comparison import physical_plan
 
 
 def warehouse_of(spark, tmp_path, messages, **options):
@@ -19,7 +22,8 @@ def warehouse_of(spark, tmp_path, messages, **options):
 
 
 def test_generic_checks_take_any_columns_and_ignore_nulls(spark):
-    child = literal_rows(spark, [(1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, None, "a"), (5, None, "a")], "id INT, x INT, y STRING")
+    rows = [(1, 1, "a"), (2, 1, "a"), (3, 2, "a"), (4, None, "a"), (5, None, "a")]
+    child = literal_rows(spark, rows, "id INT, x INT, y STRING")
     parent = literal_rows(spark, [(1, "a"), (1, "a"), (2, None)], "p INT, q STRING")
     assert values(quality.null_values(child, ["x", "y"], ["id"])) == [(4, "x"), (5, "x")]
     assert values(quality.repeated_values(child, ["x", "y"])) == [(1, "a", 2)]
@@ -60,7 +64,8 @@ def test_a_build_publishes_views_and_failed_checks_block_the_image_mart(spark, t
 def test_clean_marts_are_not_published_if_a_check_fails(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, [message(1), message(1, "beta"), message(2, views=-1, raw_data="{}")])
     builds.publish_clean_marts(warehouse, NOW)
-    assert values(warehouse.unpublished_messages.read(), "message_id", "raw_data", "outcome") == [(2, "{}", "negative_views")]
+    set_aside = warehouse.unpublished_messages.read()
+    assert values(set_aside, "message_id", "raw_data", "outcome") == [(2, "{}", "negative_views")]
 
     doubled = warehouse.raw_messages.read()
     warehouse.raw_messages.replace(doubled.union(doubled))
@@ -70,10 +75,14 @@ def test_clean_marts_are_not_published_if_a_check_fails(spark, tmp_path):
 
 
 def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_path):
-    stored = [message(1, date="2025-06-01", views=1), message(2, date="2025-06-02"), message(3, date="2025-06-03", views=3)]
+    stored = [message(1, views=1), message(2, date="2025-06-02"), message(3, date="2025-06-03", views=3)]
     warehouse = warehouse_of(spark, tmp_path, stored, facts_by_day=True)
     builds.store_marts(warehouse, ["fct_messages"])
-    moves = [fetch(1, 1, posted="2025-06-04", views=10), fetch(2, 2, posted=None), fetch(3, 1, "new", posted="2025-06-04")]
+    moves = [
+        fetch(1, 1, posted="2025-06-04", views=10),
+        fetch(2, 2, posted=None),
+        fetch(3, 1, "new", posted="2025-06-04"),
+    ]
     loading.load_fetches(frame(spark, "channel_posts", moves), warehouse.raw_messages, NOW)
 
     touched = builds.update_message_fact(warehouse)
@@ -83,8 +92,7 @@ def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_
 
     recent = activity.recent_posts(warehouse.posts(), builders.at("2025-06-05").date(), days_back=1)
     assert values(recent, "channel_name") == ["alpha", "new"]
-    scans = [line for line in recent._jdf.queryExecution().sparkPlan().toString().splitlines() if "date_key" in line]
-    assert any("PartitionFilters: [isnotnull(date_key" in line for line in scans)
+    assert "PartitionFilters: [isnotnull(date_key" in physical_plan(recent)
 
 
 @pytest.fixture
@@ -92,10 +100,11 @@ def night(spark, tmp_path):
     """The arguments of a nightly run on real folders. Two channels share an id, which fails a check."""
     exported = [fetch(1, 1, "*shop*", views=10, media=("photo", None)), fetch(2, 7, views=5, media=("photo", None))]
     picture = builders.bitmap(8, 8, (PERSON, 0, 0, 3, 3), (BOTTLE, 4, 4, 8, 8))
+    lake = {"2025-06-01/alpha.json": [record(1), record(None)], "2025-06-01/cut.json": "[", "loose.json": [record(2)]}
     locations = nightly.Locations(
         exported_posts=write_tables(tmp_path / "in", channel_posts=exported) + "/channel_posts.parquet",
-        lake_root=write_tree(tmp_path / "lake", {"2025-06-01/alpha.json": [record(1), record(None)]}),
-        picture_root=write_tree(tmp_path / "images", {"alpha/7.jpg": picture, "_shop_/1.jpg": picture}),
+        lake_root=builders.write_tree(tmp_path / "lake", lake),
+        picture_root=builders.write_tree(tmp_path / "images", {"alpha/7.jpg": picture, "_shop_/1.jpg": picture}),
         detections_csv=str(tmp_path / "csv"),
     )
     model = colour_model(frame(spark, "object_classes", builders.CLASSES))
@@ -110,8 +119,9 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
 
     report_only = nightly.Options(stop_on_failed_checks=False, retry_delay_seconds=0)
     failures = iter([True] * 4)
-    monkeypatch.setattr(landing, "land_posts", stop_when(landing.land_posts, lambda *_: True))
-    monkeypatch.setattr(detection, "detect_to_csv", stop_when(detection.detect_to_csv, lambda *_: next(failures, False)))
+    monkeypatch.setattr(landing, "land_posts", stop_when(landing.land_posts, lambda *_, **__: True))
+    flaky = stop_when(detection.detect_to_csv, lambda *_: next(failures, False))
+    monkeypatch.setattr(detection, "detect_to_csv", flaky)
     with pytest.raises(StepFailedError):
         nightly.refresh_warehouse(*night, report_only)
 
@@ -125,7 +135,9 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
         ("load_detections", "finished"),
         ("build_image_mart", "finished"),
     ]
-    assert log[1]["counts"] == {"messages_loaded": 3, "errors": 1}
-    assert values(warehouse.raw_messages.quarantine.read(), "reject_reason") == ["missing_key"]
+    assert log[1]["counts"] == {"messages_loaded": 3, "errors": 3}
+    reasons = values(warehouse.raw_messages.quarantine.read(), "reject_reason")
+    assert reasons == ["invalid_json", "missing_key", "no_day_folder"]
+    assert all(map(os.path.exists, values(warehouse.posts().where("has_image"), "image_path")))
     assert values(warehouse.images(), "channel_name", "image_category", "views") == [("alpha", "promotional", 5)]
     assert nightly.refresh_warehouse(*night, report_only) == log

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from channelmart import cli
-from tests.builders import BOTTLE, CLASSES, bitmap, record, write_tables, write_tree
+from channelmart.sources.warehouse import Warehouse
+from tests.builders import BOTTLE, CLASSES, bitmap, fetch, record, values, write_tables, write_tree
 
 
 @pytest.fixture
@@ -19,7 +20,10 @@ def run(spark, capsys):
 
 
 def test_files_become_reports(run, tmp_path):
-    records = [record(1, message_text="fresh syrup", views=7, image_path="1.jpg"), record(1, "beta", message_text="syrup")]
+    records = [
+        record(1, message_text="fresh syrup", views=7, image_path="1.jpg"),
+        record(1, "beta", message_text="syrup"),
+    ]
     lake = write_tree(tmp_path / "lake", {"2025-07-01/alpha.json": records})
     pictures = write_tree(tmp_path / "images", {"alpha/1.jpg": bitmap(4, 4, (BOTTLE, 0, 0, 2, 2))})
     classes = write_tables(tmp_path / "in", object_classes=CLASSES) + "/object_classes.parquet"
@@ -37,3 +41,23 @@ def test_files_become_reports(run, tmp_path):
     stats = run(f"visual-content {warehouse}")["stats"]
     assert stats["engagement_by_category"] == {"product_display": {"avg_views": 7.0, "avg_forwards": 0.0}}
     assert "no channel" in run(f"activity {warehouse} --channel gamma", expected_status=1)
+
+
+def test_a_nightly_run_is_followed_by_incremental_ones(spark, run, tmp_path):
+    tables = write_tables(tmp_path / "in", object_classes=CLASSES, channel_posts=[fetch(1, 1)])
+    warehouse, lake = f"--warehouse {tmp_path}/warehouse", f"--lake {tmp_path}/lake"
+    posts = f"--posts {tables}/channel_posts.parquet"
+    detector = f"--pictures {tmp_path}/images --classes {tables}/object_classes.parquet"
+    log = run(f"nightly {warehouse} {lake} {posts} {detector} --csv {tmp_path}/csv")
+    assert [entry["status"] for entry in log] == ["finished"] * 6
+
+    write_tree(tmp_path, {"lake/late.json": [record(2, date="2025-06-01")], "images/alpha/2.jpg": bitmap(1, 1)})
+    run(f"ingest {warehouse} {lake}")
+    run(f"detect-new {warehouse} {detector}")
+    assert run(f"update {warehouse}") == {"days_replaced": 1}
+    assert run(f"catch-up {warehouse} {posts}")[0]["table_rows"] == 2
+
+    stored = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert values(spark.table("marts.fct_messages"), "message_id") == [1, 2]
+    assert values(stored.raw_detections.read(), "message_id") == [2]
+    assert stored.raw_messages.quarantine.read().isEmpty()

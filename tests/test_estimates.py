@@ -44,7 +44,8 @@ def test_frequent_terms_keep_their_bounds(spark, data_dir):
 
 
 def test_frequent_terms_survive_a_flood_of_rare_ones(spark):
-    texts = [" ".join([f"rare{n}x{k}" for k in range(950)] + ["common"] + ["scarce"] * (n % 3 == 0)) for n in range(120)]
+    floods = [" ".join(f"rare{n}x{k}" for k in range(950)) for n in range(120)]
+    texts = [f"{flood} common" + " scarce" * (n % 3 == 0) for n, flood in enumerate(floods)]
     found = term_operators.frequent_terms(posts(spark, [message(n, message_text=text) for n, text in enumerate(texts)]))
     assert values(found) == [("common", pytest.approx(120, abs=57), 114_160)]
 

@@ -33,7 +33,8 @@ def test_iso_timestamps_are_read_as_utc(evaluate):
         "20240115T013000": at("2024-01-15T01:30"),
         "2025-03-09T02:30:00": at("2025-03-09T02:30"),
     }
-    junk = ["", "2024", "2024-01", "2024-0115", "2024-02-30", "2024-01-15T25:00", "2024-01-15\n", "15/01/2024", "1 2 3", None]
+    junk = ["", "2024", "2024-01", "2024-0115", "2024-02-30", "2024-01-15T25:00"]
+    junk += ["2024-01-15\n", "15/01/2024", "1 2 3", None]
     assert evaluate(dates.parse_iso_timestamp, [*expected, *junk]) == expected | dict.fromkeys(junk)
 
 
@@ -51,7 +52,8 @@ def test_a_document_is_exactly_one_json_value(evaluate):
 
 
 def test_json_values_are_not_converted_between_types(evaluate):
-    expected = {"12": 12, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", '"12"', "12.0", "1e1", "true", "null"])
+    expected = {"12": 12, "-2147483648": -(2**31)}
+    expected |= dict.fromkeys(["2147483648", '"12"', "12.0", "1e1", "true", "null"])
     assert evaluate(lambda value: json_values.strictly_as(F.parse_json(value), "int"), list(expected)) == expected
 
 
@@ -73,7 +75,8 @@ def test_a_very_long_quoted_line_is_split(evaluate):
 
 
 def test_scores_are_kept_to_four_places(evaluate):
-    numbers = {"0.69995": "0.7", "-0.00005": "-0.0001", "7.5e-1": "0.75", "+.5": "0.5", "0e99": "0", "1e-999999999": "0"}
+    numbers = {"0.69995": "0.7", "-0.00005": "-0.0001", "7.5e-1": "0.75", "+.5": "0.5"}
+    numbers |= {"0e99": "0", "1e-999999999": "0"}
     others = ["9.99995", "1e999999999", "83%", "NaN", "1d", "0x1", ".", ""]
     expected = {given: Decimal(score) for given, score in numbers.items()} | dict.fromkeys(others)
     assert evaluate(csv_fields.to_score, list(expected)) == expected

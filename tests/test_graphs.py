@@ -38,7 +38,8 @@ def test_page_rank_with_a_closed_cycle_and_sliced_sources(spark, monkeypatch):
     weights = np.zeros((8, 8))
     for source, target, weight in edges:
         weights[source, target] = weight
-    ranks = graphs.page_rank(spark.range(8).toDF("node"), literal_rows(spark, edges, "source LONG, target LONG, weight INT"))
+    links = literal_rows(spark, edges, "source LONG, target LONG, weight INT")
+    ranks = graphs.page_rank(spark.range(8).toDF("node"), links)
     assert [rank for _, rank in values(ranks)] == pytest.approx(exact_page_rank(weights), abs=1e-8)
 
 
@@ -77,6 +78,7 @@ def test_a_renamed_channel_keeps_one_identity(spark):
 
 def test_the_history_has_one_current_row_per_channel(spark, sample_dir):
     history = analyses.dim_channels_history(spark, sample_dir)
-    names = connect(sample_dir).sql("SELECT channel_name FROM raw_messages UNION SELECT channel_name FROM channel_posts")
+    every_name = "SELECT channel_name FROM raw_messages UNION SELECT channel_name FROM channel_posts"
+    names = connect(sample_dir).sql(every_name)
     assert values(history, "channel_name") == sorted(name for (name,) in names.fetchall())
     assert values(history.where("is_current"), "channel_id") == sorted(set(values(history, "channel_id")))

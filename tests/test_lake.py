@@ -19,7 +19,7 @@ from tests.comparison import connect
 
 def texts_in(spark, root):
     records = values(MessageLake(spark, root).records(), "lake_date", "folder", "message_id", "record_text")
-    return {(day, folder, message_id): json.loads(text).get("message_text") for day, folder, message_id, text in records}
+    return {tuple(key): json.loads(text).get("message_text") for *key, text in records}
 
 
 def stored_json(folder):
@@ -29,10 +29,11 @@ def stored_json(folder):
 
 
 def test_landing_merges_with_the_lake_and_keeps_what_it_cannot_read(spark, tmp_path):
+    collected = [record(1, "*a*", message_text="old"), record(9, message_text="kept"), {"views": 1}]
     root = write_tree(
         tmp_path,
         {
-            "c1/2025-07-01/_a_.json": [record(1, "*a*", message_text="old"), record(9, message_text="kept"), {"views": 1}],
+            "c1/2025-07-01/_a_.json": collected,
             "c2/2025-07-01/_a_.json": '[{"message_id": 3',
             "c1/2025-06-01/beta.json": [record(5, "beta", message_text="elsewhere")],
         },
@@ -75,7 +76,7 @@ def test_landing_merges_with_the_lake_and_keeps_what_it_cannot_read(spark, tmp_p
 
 def test_a_stopped_landing_changes_nothing_and_a_rerun_finishes_it(spark, tmp_path, monkeypatch):
     root = str(tmp_path)
-    first = [fetch(5, 1, message_text="first"), fetch(6, 2, message_text="newer"), fetch(7, 1, "beta", message_text="b")]
+    first = [fetch(5, 1, message_text="first"), fetch(6, 2, message_text="newer"), fetch(7, 1, "beta")]
     landing.land_posts(frame(spark, "channel_posts", first), root)
     before = texts_in(spark, root)
     second = frame(spark, "channel_posts", [fetch(8, 1, message_text="second"), fetch(1, 2, message_text="stale")])
@@ -112,7 +113,8 @@ def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
 
 
 def test_a_load_after_a_landing_sees_each_record_once(spark, tmp_path):
-    root = write_tree(tmp_path / "lake", {"2025-07-01/alpha.json": [record(1, views=1), record(2, views=2.0), record(3)]})
+    collected = [record(1, views=1), record(2, views=2.0), record(3)]
+    root = write_tree(tmp_path / "lake", {"2025-07-01/alpha.json": collected})
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1, views=9, fetched="2020-01-01")]), root)
     table = RawMessages(spark, str(tmp_path / "raw"))
     report = loading.load_lake(root, table, NOW)
@@ -122,7 +124,8 @@ def test_a_load_after_a_landing_sees_each_record_once(spark, tmp_path):
 
 
 def test_the_limit_keeps_each_runs_greatest_ids(spark):
-    fetches = [fetch(1, 10), fetch(2, 30), fetch(3, 30), fetch(4, 20), fetch(5, 5, fetched="2025-07-10"), fetch(6, 1, "b")]
+    fetches = [fetch(1, 10), fetch(2, 30), fetch(3, 30), fetch(4, 20)]
+    fetches += [fetch(5, 5, fetched="2025-07-10"), fetch(6, 1, "b")]
     kept = landing.fetched_records(frame(spark, "channel_posts", fetches), limit=2)
     assert values(kept, "origin.fetch_id") == [2, 3, 4, 5, 6]
 
@@ -212,6 +215,10 @@ def test_a_stopped_catch_up_counts_every_run_once(spark, tmp_path, monkeypatch,
         catch_up.catch_up(fetches, table)
 
     log = catch_up.catch_up(fetches, table, last_run=date(2025, 7, 11))
-    assert values(log) == [(date(2025, 7, 9), 1, 0, 1, 10), (date(2025, 7, 10), 1, 1, 2, 5), (date(2025, 7, 11), 0, 1, 2, 12)]
+    assert values(log) == [
+        (date(2025, 7, 9), 1, 0, 1, 10),
+        (date(2025, 7, 10), 1, 1, 2, 5),
+        (date(2025, 7, 11), 0, 1, 2, 12),
+    ]
     assert values(table.read(), "message_id", "views") == [(1, 7), (2, 5)]
     assert table.version().number == 3

@@ -42,8 +42,9 @@ def test_topics_are_accurate_and_the_saved_model_scores_alike(spark, sample_dir,
 def test_only_the_last_topic_of_a_train_post_is_learned(spark, tmp_path, first_fold, predicted):
     texts = ["pills", "cream", "!!!", "", None]
     raw = frame(spark, "raw_messages", [message(n, date=None, message_text=text) for n, text in enumerate(texts)])
-    given = [(0, "train", "advice"), (0, first_fold, "medicine"), (0, "train", None), (1, "test", "cosmetics"), (3, "train", "x")]
-    labels = [message(post) | {"label_id": n, "fold": fold, "topic": topic} for n, (post, fold, topic) in enumerate(given)]
+    given = [(0, "train", "advice"), (0, first_fold, "medicine"), (0, "train", None)]
+    given += [(1, "test", "cosmetics"), (3, "train", "x")]
+    labels = [message(post, label_id=n, fold=fold, topic=topic) for n, (post, fold, topic) in enumerate(given)]
     assert values(topics.classify_topics(raw, frame(spark, "post_labels", labels), str(tmp_path))) == [
         (0, "alpha", predicted, "medicine", first_fold),
         (1, "alpha", predicted, "cosmetics", "test"),
@@ -72,7 +73,8 @@ def test_every_picture_gets_a_row_whatever_its_boxes(spark, tmp_path, fold, pred
     lists = [[box(0, 0.9)], None, [], [None, box(None, float("nan"), None)]]
     boxes = frame(spark, "image_boxes", [{"file_path": str(n), "boxes": found} for n, found in enumerate(lists)])
     labels = frame(spark, "image_labels", [{"file_path": "0", "fold": fold, "category": "lifestyle"}])
-    assert values(picture_categories.learn_categories(boxes, labels, str(tmp_path)), "predicted_category") == [predicted] * 4
+    result = picture_categories.learn_categories(boxes, labels, str(tmp_path))
+    assert values(result, "predicted_category") == [predicted] * 4
 
 
 def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, sample_dir):

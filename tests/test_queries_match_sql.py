@@ -3,13 +3,14 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from channelmart import queries
 from channelmart.queries import warehouse
 from tests.builders import write_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 
 SHARED_SQL = {
     "fct_messages": warehouse.MESSAGE_FACT_SQL,
@@ -17,7 +18,7 @@ SHARED_SQL = {
     "fct_image_detections": warehouse.IMAGE_FACT_SQL,
     "build_image_mart": warehouse.IMAGE_FACT_SQL,
 }
-PAIRWISE_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def _queries_with_sql() -> dict:
@@ -33,13 +34,27 @@ def _queries_with_sql() -> dict:
 QUERIES = _queries_with_sql()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
+def _compare(spark, data_dir, name):
     query, sql = QUERIES[name]
     result = query(spark, data_dir)
-    assert assert_matches_sql(result, sql, data_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(operator in plan for operator in (*PAIRWISE_JOINS, "BatchEvalPython"))
+    return assert_matches_sql(result, sql, data_dir), physical_plan(result)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected queries' comparisons, run a few at a time because one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(_compare, spark, data_dir, name) for name in QUERIES if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    rows, plan = comparisons[name].result()
+    assert rows > 0
+    assert not any(operator in plan for operator in SLOW_OPERATORS)
 
 
 @pytest.mark.parametrize(

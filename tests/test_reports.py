@@ -18,8 +18,8 @@ TODAY = date(2024, 1, 30)
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    def post(message_id, channel, day, text, views, forwards, image_path=None):
-        return message(message_id, channel, day, message_text=text, views=views, forwards=forwards, image_path=image_path)
+    def post(message_id, channel, day, text, views, forwards, path=None):
+        return message(message_id, channel, day, message_text=text, views=views, forwards=forwards, image_path=path)
 
     def detection(message_id, channel, name, score, category, count):
         found = {"detected_class": name, "confidence_score": Decimal(score), "num_detections": count}

@@ -43,7 +43,8 @@ def test_top_per_group_equals_a_plain_window(rows, limit):
 
 
 def test_the_latest_row_wins_whole_even_with_nulls(spark):
-    versions = literal_rows(spark, [("a", 1, "old"), ("a", 2, None), ("b", 1, "only")], "key STRING, no INT, text STRING")
+    history = [("a", 1, "old"), ("a", 2, None), ("b", 1, "only")]
+    versions = literal_rows(spark, history, "key STRING, no INT, text STRING")
     assert values(skew.latest_per_key(versions, ["key"], ["no"])) == [("a", 2, None), ("b", 1, "only")]
 
 

@@ -85,7 +85,8 @@ def test_finished_pictures_are_not_analysed_again(spark, tmp_path, stop_after_co
         classes = frame(spark, "object_classes", [{"class_id": 0, "class_name": class_name, "rgb": PERSON}])
         raw_tables.detect_new_pictures(landing.stream, colour_model(classes), table, str(tmp_path / "checkpoint"))
 
-    landing.add(picture_file("images/a/1.jpg", picture), picture_file("images/a/2.jpg", b""), picture_file("3.jpg", picture))
+    landing.add(picture_file("images/a/1.jpg", picture), picture_file("images/a/2.jpg", b""))
+    landing.add(picture_file("3.jpg", picture), picture_file("3.jpg", picture))
     stop_after_commit(lambda: detect_as("first"), "raw")
     landing.add(picture_file("images/a/1.png", picture, "2025-07-01"), picture_file("images/a/4.jpg", picture))
     detect_as("second")

@@ -59,7 +59,7 @@ def test_a_broken_detector_fails_the_job(spark):
 
 def test_the_main_object_can_be_outside_the_category(spark):
     lists = [[box(0, 0.5), box(2, 0.9), box(39, 0.9)], [box(40, 0.9), box(0, 0.25)], None]
-    recorded = frame(spark, "image_boxes", [{"file_path": str(number), "boxes": boxes} for number, boxes in enumerate(lists)])
+    recorded = frame(spark, "image_boxes", [{"file_path": str(n), "boxes": boxes} for n, boxes in enumerate(lists)])
     assert values(pictures.summarize(recorded).drop("detected_at")) == [
         ("0", "class 2", 0.9, "promotional", 3),
         ("1", "class 40", 0.9, "other", 1),
@@ -87,7 +87,8 @@ def test_the_csv_is_standard_and_each_run_replaces_it(spark, model, tmp_path):
 
 
 def test_csv_files_load_with_rejects_set_aside(spark, tmp_path):
-    lines = ["header", "1,a,p,cup,0.5,other,1", "0,a,p,cup,0.5,other,1", '2,"a', "", " 1 , a ,,,0.69995,,2.0", "3, ,,,,"]
+    lines = ["header", "1,a,p,cup,0.5,other,1", "0,a,p,cup,0.5,other,1", '2,"a', ""]
+    lines += [" 1 , a ,,,0.69995,,2.0", "3, ,,,,"]
     path = write_tree(tmp_path, {"run.csv": "\r\n".join(lines)}) + "/run.csv"
     table = RawDetections(spark, str(tmp_path / "raw"))
     assert loading.load_detection_csv(str(tmp_path / "missing.csv"), table, NOW)["lines_read"] == 0
@@ -133,7 +134,8 @@ def test_box_matching_equals_a_plain_loop(spark, data_dir):
     def share(class_id, whole):
         return matched[class_id] / whole[class_id] if whole[class_id] else None
 
-    expected = [(c, predicted[c], drawn[c], matched[c], share(c, predicted), share(c, drawn)) for c in sorted(predicted + drawn)]
+    classes = sorted(predicted + drawn)
+    expected = [(c, predicted[c], drawn[c], matched[c], share(c, predicted), share(c, drawn)) for c in classes]
     assert matched and values(picture_queries.detector_accuracy(spark, data_dir)) == expected
 
 
@@ -145,8 +147,8 @@ def test_tuning_learns_from_the_train_fold_only(spark):
         {"file_path": "1.jpg", "fold": "test", "drawn_boxes": [(0, [0, 0, 4, 4])]},
         {"file_path": "2.jpg", "fold": "test", "drawn_boxes": [(0, [0, 0, 4, 4])]},
     ]
-    tables = [frame(spark, *table) for table in [("image_files", files), ("image_labels", labels), ("object_classes", CLASSES)]]
-    assert values(tuning.learn_colours(*tables)) == [
+    tables = {"image_files": files, "image_labels": labels, "object_classes": CLASSES}
+    assert values(tuning.learn_colours(*[frame(spark, name, rows) for name, rows in tables.items()])) == [
         (0, "person", PERSON),
         (2, "car", CAR),
         (39, "bottle", new_colour),
@@ -165,9 +167,17 @@ def test_the_tuned_detector_does_well_on_held_out_pictures(spark, sample_dir, tm
     assert matched / predicted > 0.8
 
 
+CLASS_NAMES = {0: "person", 1: "cart"}
+
 # Centre, width, height and two class scores per candidate, for an input of 32 by 32 pixels.
 CANDIDATES = np.array(
-    [[8, 16, 8, 8, 0.9, 0.1], [8, 16.5, 8, 8, 0.8, 0.1], [8, 16, 8, 8, 0.1, 0.5], [30, 16, 8, 8, 0.75, 0], [9, 9, 2, 2, 0.2, 0]],
+    [
+        [8, 16, 8, 8, 0.9, 0.1],
+        [8, 16.5, 8, 8, 0.8, 0.1],
+        [8, 16, 8, 8, 0.1, 0.5],
+        [30, 16, 8, 8, 0.75, 0],
+        [9, 9, 2, 2, 0.2, 0],
+    ],
     dtype=np.float32,
 ).T[np.newaxis]
 
@@ -177,7 +187,8 @@ def test_a_picture_is_centred_on_the_networks_input():
     session = SimpleNamespace(
         get_inputs=lambda: [SimpleNamespace(name="pixels")], run=lambda _, feed: feeds.append(feed) or [CANDIDATES]
     )
-    list(NeuralDetector(session, {0: "person", 1: "cart"}, 32)(decode_bitmap(bitmap(64, 32, (PERSON, 0, 0, 64, 32))), 0.25))
+    red = decode_bitmap(bitmap(64, 32, (PERSON, 0, 0, 64, 32)))
+    list(NeuralDetector(session, CLASS_NAMES, 32)(red, 0.25))
     canvas = feeds[0]["pixels"]
     assert (canvas.shape, canvas.dtype) == ((1, 3, 32, 32), np.float32)
     assert np.allclose(canvas[0, :, 8:24].mean(axis=(1, 2)), [1, 0, 0]) and np.allclose(canvas[0, :, :8], 114 / 255)
@@ -186,7 +197,7 @@ def test_a_picture_is_centred_on_the_networks_input():
 def test_an_onnx_network_runs_in_tasks(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "network.onnx").write_bytes(_constant_network(CANDIDATES))
-    classes = frame(spark, "object_classes", [{"class_id": 0, "class_name": "person"}, {"class_id": 1, "class_name": "cart"}])
+    classes = frame(spark, "object_classes", [{"class_id": n, "class_name": CLASS_NAMES[n]} for n in CLASS_NAMES])
     network = neural_model(str(tmp_path / "network.onnx"), classes, input_side=32, decode=decode_bitmap)
     found = detect(frame(spark, "image_files", [picture_file("a.jpg", bitmap(64, 32))]), network).first().boxes
     assert [(b.class_name, b.confidence, b.bbox) for b in found] == [
@@ -202,16 +213,19 @@ def _constant_network(output: np.ndarray) -> bytes:
     def varint(number):
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
+    def field(tag, value):
+        if isinstance(value, int):
+            return varint(tag << 3) + varint(value)
+        return varint(tag << 3 | 2) + varint(len(value)) + value
+
     def encode(*fields):
-        return b"".join(
-            varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-            for tag, value in fields
-        )
+        return b"".join(field(tag, value) for tag, value in fields)
 
     def floats_named(name):
         return encode((1, name), (2, encode((1, encode((1, 1))))))
 
     tensor = encode(*[(1, side) for side in output.shape], (2, 1), (8, b"stored"), (9, output.tobytes()))
     node = encode((1, b"stored"), (2, b"candidates"), (4, b"Identity"))
-    graph = encode((1, node), (2, b"graph"), (5, tensor), (11, floats_named(b"pixels")), (12, floats_named(b"candidates")))
+    ends = (11, floats_named(b"pixels")), (12, floats_named(b"candidates"))
+    graph = encode((1, node), (2, b"graph"), (5, tensor), *ends)
     return encode((1, 8), (7, graph), (8, encode((2, 13))))
