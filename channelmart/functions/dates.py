@@ -32,13 +32,12 @@ def parse_iso_timestamp(text: Column) -> Column:
 
     A plain cast would accept a bare year and would drop the offset.
     """
-    # The inserted zeros stand in for absent parts and are harmless before present ones.
-    parts = F.split(F.regexp_replace(text, _ISO_TIMESTAMP, "$1 $3 $4 0$5 0$6 0$7.$8 $9"), " ")
-    fields = [F.get(parts, position).try_cast("int") for position in range(5)]
-    seconds = F.substring(F.get(parts, 5), 1, len("0ss.ffffff")).try_cast("decimal(8,6)")
-    zone = F.rpad(F.translate(F.get(parts, 6), "Z:", ""), len("+hhmm"), "0").try_cast("int")
-    offset = F.make_dt_interval(hours=(zone / 100).cast("int"), mins=zone % 100)
-    return F.when(text.rlike(_ISO_TIMESTAMP), F.try_make_timestamp_ntz(*fields, seconds) - offset)
+    clock = F.rtrim(F.regexp_replace(text, _ISO_TIMESTAMP, "$1-$3-$4 $5:$6:$7.$8"), F.lit(" :."))
+    zone = F.translate(F.regexp_extract(text, _ISO_TIMESTAMP, 9), "Z:", "")
+    hhmm = F.rpad(zone, len("+hhmm"), "0").try_cast("int")
+    offset = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    local = F.when(text.rlike(_ISO_TIMESTAMP), clock.try_cast("timestamp_ntz"))
+    return F.when(text.endswith("+00:00"), local).otherwise(local - offset)
 
 
 def iso_text(timestamp: Column) -> Column:

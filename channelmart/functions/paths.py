@@ -12,6 +12,8 @@ UNSAFE_CHARACTERS = '<>:"/\\|?*'
 PICTURE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp", "gif", "webp")
 
 _PICTURE_NAME = rf"(?i)[^/\\]\.(?:{'|'.join(PICTURE_EXTENSIONS)})\z"
+_PICTURE_KEY = r"(?<![^/\\])images[/\\]([^/\\]*)[/\\]([^/\\]*)"
+_LAST_EXTENSION = r"(?!\A)\.[^.]+\z"
 _LAKE_FILE = r"/(\d{4}-\d\d-\d\d)/([^/]*)\.json\z"
 
 
@@ -32,13 +34,9 @@ def is_picture_file(file_path: Column) -> Column:
 
 def picture_key(file_path: Column) -> Column:
     """The ``folder`` and ``id_text`` that follow a path's first ``images`` segment, or null."""
-    segments = F.split(file_path, r"[/\\]")
-    position = F.array_position(segments, "images").cast("int")
-    key = F.struct(
-        F.get(segments, position).alias("folder"),
-        F.regexp_replace(F.get(segments, position + 1), r"(?s)(?<=.)\.[^.]+\z", "").alias("id_text"),
-    )
-    return F.when((position > 0) & (position + 2 <= F.size(segments)), key)
+    folder, name = (F.regexp_extract(file_path, _PICTURE_KEY, group) for group in (1, 2))
+    key = F.struct(folder.alias("folder"), F.regexp_replace(name, _LAST_EXTENSION, "").alias("id_text"))
+    return F.when(file_path.rlike(_PICTURE_KEY), key)
 
 
 def is_json_file(file_path: Column) -> Column:

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 MIN_TERM_LENGTH = 3
 
-# The look-behind keeps the search linear on long inner runs of white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MENTION = r"@([A-Za-z0-9_]+)"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove outer Unicode white space; Spark's ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """Remove outer Unicode white space; by default Spark trims plain spaces only."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def pieces(text: Column) -> Column:

@@ -8,10 +8,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.operators.skew import Lookup
+from channelmart.operators.skew import Lookup, broadcast_if_small
 from channelmart.sources.scratch import materialize
 
 STEPS_PER_PASS = 6
+MIN_TOLERANCE = 1e-12
 EDGES_PER_SLICE = 1_000_000
 
 
@@ -45,14 +46,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The weighted PageRank of each ``node`` as ``rank``, which sums to 1. Edges need a ``weight``.
 
-    Nodes without edges share their rank evenly. That even share is fixed during a pass, which lets several
-    steps run as one job; it only scales the solution, and every pass is scaled back to a sum of 1.
-    Iteration ends when a pass moves less than ``tolerance`` of all rank.
+    Besides what its edges bring, every node gets an even share of the undamped rank and of the rank of nodes
+    without edges. Ranks are counted in units of that share. A step is then "one, plus what the edges bring",
+    which needs no total, so several steps run as one job. Iteration ends when such a pass moves less than
+    ``tolerance`` of all rank.
     """
+    if not 0 <= damping < 1 or tolerance < MIN_TOLERANCE:
+        raise ValueError(f"ranks converge only for a damping below 1 and a tolerance of at least {MIN_TOLERANCE}")
     # The edges of a source with very many are dealt over slices, each of which gets a copy of its rank.
     slices = F.ceil(F.count("*") / EDGES_PER_SLICE).alias("slices")
     outgoing = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("total"), slices), ["source"])
-    links = materialize(
+    links = broadcast_if_small(
         outgoing.join_to(edges).select(
             F.col("source").alias("node"),
             F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"),
@@ -62,29 +66,31 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     sources = outgoing.rows.select(F.col("source").alias("node"), "slices")
     ranks = nodes.join(sources, "node", "left").withColumns({"rank": F.lit(1.0), "before": F.lit(0.0)})
+    rank = F.col("rank")
+    totals = [
+        F.count("*"),
+        F.sum(rank),
+        F.sum(F.when(F.col("slices").isNull(), rank).otherwise(0.0)),
+        F.sum(F.abs(rank - F.col("before"))),
+    ]
     while True:
         ranks = materialize(ranks)
-        size, total, stranded, moved = ranks.agg(
-            F.count("*"),
-            F.sum("rank"),
-            F.sum(F.when(F.col("slices").isNull(), F.col("rank")).otherwise(0.0)),
-            F.sum(F.abs(F.col("rank") - F.col("before"))),
-        ).first()
-        ranks = ranks.withColumn("rank", F.col("rank") / (total or 1.0))
-        if size == 0 or moved < tolerance:
-            return ranks.select("node", "rank")
-        ranks = _spread_rank(ranks, links, even_share=(1 - damping + damping * stranded / total) / size)
-
-
-def _spread_rank(start: DataFrame, links: DataFrame, even_share: float) -> DataFrame:
+        size, total, stranded, moved = ranks.agg(*totals).first()
+        if size == 0 or moved < tolerance * total:
+            return ranks.select("node", (rank / total).alias("rank"))
+        even_share = ((1 - damping) * total + damping * stranded) / size
+        ranks = _spread_rank(ranks.withColumn("rank", rank / even_share), links)
+
+
+def _spread_rank(start: DataFrame, links: DataFrame) -> DataFrame:
     """The ranks after one pass, with those at its start as ``before``."""
-    own = start.select("node", "slices", F.col("rank").alias("before"), F.lit(even_share).alias("rank"))
+    own = start.select("node", "slices", F.col("rank").alias("before"), F.lit(1.0).alias("rank"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    gift = [F.col("target"), F.lit(None), F.lit(None), F.col("rank") * F.col("share")]
+    as_own = [F.col("target"), F.lit(None), F.lit(None), F.col("rank") * F.col("share")]
     sums = [F.max("slices").alias("slices"), F.max("before").alias("before"), F.sum("rank").alias("rank")]
     ranks = start
     for _ in range(STEPS_PER_PASS):
-        received = ranks.select("*", every_slice).join(links, ["node", "slice"]).select(*gift)
+        received = ranks.select("*", every_slice).join(links, ["node", "slice"]).select(*as_own)
         ranks = own.union(received).groupBy("node").agg(*sums)
     return ranks
 

@@ -19,12 +19,14 @@ MAX_LIMIT = 100
 EXCERPT_LENGTH = 500
 
 MAX_INLINE_SEARCHES = 200
-ANCHOR_LENGTH = 4
+ANCHOR_LENGTH = 6
 
 # BM25: how soon repeats of a word stop counting, and how much long posts are discounted.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+_RANKING_COLUMNS = (*POST_KEY, "message_timestamp")
+
 
 def matching_posts(posts: DataFrame, query: str, channel_name: str | None = None) -> DataFrame:
     """The posts whose whole text contains ``query`` in any case; see ``wildcards``. No name means all channels."""
@@ -52,11 +54,7 @@ def match_searches(posts: DataFrame, searches: DataFrame, columns: Sequence[str]
     posts apart and hold no nulls. A few searches are all evaluated during one scan of the posts; more are
     joined to the posts that contain a short piece of their text.
     """
-    wanted = searches.select(
-        "request_id",
-        F.lower("search_text").alias("keyword"),
-        F.nullif(F.col("channel_name"), F.lit("")).alias("only_channel"),
-    )
+    wanted = searches.select("request_id", *_criteria())
     texts = posts.select(*columns, F.col("channel_name").alias("channel"), _lowered_text().alias("lowered"))
     few = wanted.limit(MAX_INLINE_SEARCHES + 1).collect()
     if len(few) <= MAX_INLINE_SEARCHES:
@@ -67,13 +65,18 @@ def match_searches(posts: DataFrame, searches: DataFrame, columns: Sequence[str]
 def answer_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's ``row_limit`` newest matches, with ``total_found``.
 
-    Matches are counted and ranked without their text, which is fetched for the winners only.
+    Equal searches are run once. Matches are counted and ranked without their text, which is fetched for the
+    winners only.
     """
-    matches = materialize(match_searches(posts, searches, [*POST_KEY, "message_timestamp"]))
-    totals = matches.groupBy("request_id").agg(F.count("*").alias("total_found"))
+    criteria = ["keyword", "scope"]
+    asked = searches.select("request_id", "row_limit", *_criteria())
+    distinct = asked.groupBy(*criteria).agg(F.min("request_id").alias("search_id"))
+    found = match_searches(posts, distinct.toDF("search_text", "channel_name", "request_id"), _RANKING_COLUMNS)
+    matches = materialize(found.withColumnRenamed("request_id", "search_id"))
+    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_found"))
     hits = (
-        top_per_group(matches, ["request_id"], _newest_first(), MAX_LIMIT, "hit_rank")
-        .join(totals.join(searches.select("request_id", "row_limit"), "request_id"), "request_id")
+        top_per_group(matches, ["search_id"], _newest_first(), MAX_LIMIT, "hit_rank")
+        .join(asked.join(distinct.join(totals, "search_id"), criteria), "search_id")
         .where(F.col("hit_rank") <= F.col("row_limit"))
     )
     shown = posts.select(*POST_KEY, "message_text").join(materialize(hits), list(POST_KEY))
@@ -118,16 +121,15 @@ def rank_by_relevance(posts: DataFrame, query: str, limit: int = DEFAULT_LIMIT)
 def _match_in_scan(texts: DataFrame, searches: Sequence[Row], columns: Sequence[str]) -> DataFrame:
     def id_if_matching(search: Row) -> Column:
         matches = wildcards.anywhere(search.keyword).matches(F.col("lowered"))
-        if search.only_channel is not None:
-            matches = (F.col("channel") == search.only_channel) & matches
-        return F.when(matches, search.request_id)
+        in_scope = F.col("channel") == search.scope if search.scope else F.lit(True)
+        return F.when(in_scope & matches, search.request_id)
 
     request_ids = F.array(*map(id_if_matching, searches)).cast("array<bigint>")
     return texts.select(F.explode(request_ids).alias("request_id"), *columns).dropna(subset="request_id")
 
 
 def _match_by_anchor(texts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Join on an anchor, a few characters that every match must contain, then test the whole pattern.
+    """Join on the scope and an anchor, a few characters that every match contains, then test the whole pattern.
 
     A search made of wildcards alone has the empty anchor, which every post has too.
     """
@@ -136,31 +138,37 @@ def _match_by_anchor(texts: DataFrame, searches: DataFrame, columns: Sequence[st
     def pattern_of(keywords: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(wildcards.anywhere, keywords), columns=wildcards.Pattern._fields)
 
-    compiled = searches.withColumn("pattern", pattern_of("keyword")).select(
-        "request_id", "only_channel", "pattern.*", F.left("pattern.literal", F.lit(ANCHOR_LENGTH)).alias("anchor")
+    compiled = searches.withColumn("pattern", pattern_of("keyword")).select("request_id", "scope", "pattern.*")
+    patterns = Lookup(compiled.withColumn("anchor", F.left("literal", F.lit(ANCHOR_LENGTH))), ["request_id"])
+    anchors = Lookup(patterns.rows.select("anchor").distinct(), ["anchor"])
+    lengths = [row[0] for row in anchors.rows.select(F.length("anchor")).distinct().collect()]
+    candidates = (
+        anchors.join_to(_stretches(texts, lengths), "left_semi")
+        .distinct()
+        .withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(""), "channel"))))
+        .join(patterns.rows, ["anchor", "scope"])
+        .select("request_id", *columns)
     )
-    patterns = Lookup(compiled, ["request_id"])
-    lengths = [row[0] for row in patterns.rows.select(F.length("anchor")).distinct().collect()]
+    fits_regex = F.col("regex").isNull() | F.regexp_like("lowered", F.col("regex"))
+    tested = patterns.join_to(candidates).join(texts, list(columns))
+    return tested.where(F.col("lowered").contains(F.col("literal")) & fits_regex).select("request_id", *columns)
+
 
-    characters = F.regexp_extract_all("lowered", F.lit("(?s)."), 0)
+def _stretches(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Replace each ``lowered`` text by all its stretches of the given lengths, as ``anchor``."""
     last_start = F.when(F.col("length") == 0, 1).otherwise(F.size("characters") - F.col("length") + 1)
-    grams = (
-        texts.select(*columns, characters.alias("characters"))
+    return (
+        texts.withColumn("characters", F.regexp_extract_all("lowered", F.lit("(?s)."), 0))
         .withColumn("length", F.explode(F.lit(lengths)))
         .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .select(*columns, F.array_join(F.slice("characters", "start", "length"), "").alias("anchor"))
+        .withColumn("anchor", F.array_join(F.slice("characters", "start", "length"), ""))
+        .drop("lowered", "characters", "length", "start")
     )
-    anchors = Lookup(patterns.rows.select("anchor").distinct(), ["anchor"])
-    anchored = anchors.join_to(grams, "left_semi").distinct()
-    candidates = anchored.join(patterns.rows.select("anchor", "request_id"), "anchor").drop("anchor")
 
-    is_match = (
-        (F.col("only_channel").isNull() | (F.col("only_channel") == F.col("channel")))
-        & F.col("lowered").contains(F.col("literal"))
-        & (F.col("regex").isNull() | F.regexp_like("lowered", F.col("regex")))
-    )
-    tested = patterns.join_to(candidates).join(texts, list(columns))
-    return tested.where(is_match).select("request_id", *columns)
+
+def _criteria() -> list[Column]:
+    """What a search looks for and where; the empty scope is all channels."""
+    return [F.lower("search_text").alias("keyword"), F.coalesce("channel_name", F.lit("")).alias("scope")]
 
 
 def _lowered_text() -> Column:

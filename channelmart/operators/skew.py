@@ -152,6 +152,17 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     return ranked.where(reaches_middle & starts_by_middle).groupBy(*keys).agg(median.alias("median"))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Write rows out, and have them broadcast in joins if they take at most ``MAX_BROADCAST_BYTES``."""
+    stored, is_small = _store_and_measure(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    stored, path = write_scratch(rows)
+    return stored, storage.size_in_bytes(rows.sparkSession, path) <= MAX_BROADCAST_BYTES
+
+
 class Lookup:
     """A table with one row per key, prepared for joining to facts whose keys may be skewed.
 
@@ -161,8 +172,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.rows, path = write_scratch(rows)
-        self.is_small = storage.size_in_bytes(rows.sparkSession, path) <= MAX_BROADCAST_BYTES
+        self.rows, self.is_small = _store_and_measure(rows)
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``facts`` on the left; ``how`` is inner, left, left_semi or left_anti."""

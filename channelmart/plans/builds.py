@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.dates import utc_now
 from channelmart.functions.keys import surrogate_key
-from channelmart.operators import marts, quality
+from channelmart.operators import audits, marts, quality
 from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
@@ -34,13 +34,17 @@ class CheckReport:
 
 
 def store_marts(warehouse: Warehouse, models: Sequence[str]) -> None:
-    """Rebuild the marts among ``models`` side by side, each replacing its earlier build whole."""
+    """Rebuild the marts among ``models``, each replacing its earlier build whole.
+
+    The message marts are written side by side. The image fact follows, since it reads the message fact.
+    """
     warehouse.raw_messages.create_if_absent()
-    if set(models) & set(IMAGE_MODELS):
-        warehouse.raw_detections.create_if_absent()
     built_from = {"raw_parts": warehouse.raw_messages.version().parts}
-    parts = _write_marts(warehouse, {name: warehouse.derive(name) for name in models if name in warehouse.marts})
-    _commit_marts(warehouse, parts, built_from)
+    names = [name for name in MESSAGE_MODELS if name in models and name in warehouse.marts]
+    _commit_marts(warehouse, _write_marts(warehouse, {name: warehouse.derive(name) for name in names}), built_from)
+    for name in set(IMAGE_MODELS) & set(models):
+        warehouse.raw_detections.create_if_absent()
+        _commit_marts(warehouse, {name: warehouse.write_mart(name, warehouse.derive(name))})
 
 
 def publish_models(warehouse: Warehouse, models: Sequence[str]) -> None:
@@ -114,14 +118,7 @@ def publish_clean_marts(warehouse: Warehouse, now: datetime | None = None) -> Da
     quarantine.commit(quarantine.version(), [set_aside])
     _commit_marts(warehouse, parts, {"raw_parts": None})
     warehouse.publish_views(parts)
-
-    names = drafts["dim_channels"].select("channel_key", "channel_name", F.lit("published").alias("outcome"))
-    published = drafts["fct_messages"].groupBy("channel_key").count().join(names, "channel_key")
-    counts = quarantine.read().groupBy("channel_name", "outcome").count().unionByName(published.drop("channel_key"))
-    per_outcome = [
-        F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name) for name in marts.OUTCOMES
-    ]
-    return counts.groupBy("channel_name").agg(F.sum("count").alias("raw_rows"), *per_outcome)
+    return audits.publication_outcomes(quarantine.read(), drafts["fct_messages"], drafts["dim_channels"])
 
 
 def update_message_fact(warehouse: Warehouse) -> DataFrame:

@@ -115,8 +115,7 @@ FROM images"""
 def materialize_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every layer to the catalog, and count the rows that a SQL user sees under each name."""
     warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections")
-    builds.publish_models(warehouse, quality.MESSAGE_MODELS)
-    builds.publish_models(warehouse, quality.IMAGE_MODELS)
+    builds.publish_models(warehouse, quality.ALL_MODELS)
     names = ["raw.messages", "raw.detections", "staging.stg_messages", *(f"marts.{name}" for name in warehouse.marts)]
     return quality.row_counts({name: spark.table(warehouse.namespace_prefix + name) for name in names})
 

@@ -114,12 +114,16 @@ class Table:
         """Make ``parts`` the table. Fails if anything else was committed since ``after``."""
         version = Version(after.number + 1, list(parts), {**after.marks, **(marks or {})})
         storage.create_json(self.spark, f"{self.location}/log", f"{version.number:010}.json", asdict(version))
+        self._listed = {listed: rows for listed, rows in self._listed.items() if set(listed) <= set(parts)}
 
     def size_in_bytes(self, parts: Sequence[str]) -> int:
         return sum(storage.size_in_bytes(self.spark, self.part_path(part)) for part in parts)
 
     def unused_parts(self) -> list[str]:
-        """Folders that the current version does not need: replaced parts and writes that never committed."""
+        """Folders that the current version does not need: replaced parts and writes that never committed.
+
+        A running job, or a view that was published earlier, may still be using them.
+        """
         used = {part.split("/")[1] for part in self.version().parts if part.startswith("data/")}
         names = storage.child_names(self.spark, f"{self.location}/data")
         return [f"{self.location}/data/{name}" for name in names if name not in used]
