@@ -26,6 +26,11 @@ class CategoryRule:
     def is_product(self, box: Column) -> Column:
         return box["class_id"].isin(*self.product_classes)
 
+    def best_confidences(self, boxes: Column) -> dict[str, Column]:
+        """The greatest confidence of a ``person`` and of a ``product``, 0 where there is none."""
+        kinds = {"person": self.is_person, "product": self.is_product}
+        return {kind: top_confidence(F.filter(boxes, is_of_kind)) for kind, is_of_kind in kinds.items()}
+
     def category(self, boxes: Column) -> Column:
         return category_name(F.exists(boxes, self.is_person), F.exists(boxes, self.is_product))
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmart.learning.training_data import in_stable_order
 from channelmart.operators.channels import content_habits
 from channelmart.session import run_together
 from channelmart.sources.scratch import materialize
@@ -15,7 +16,6 @@ FEATURES = ("image_share", "weekend_share", "avg_length", "avg_log_views")
 MIN_POSTS = 10
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
-CHANNELS_PER_TASK = 200_000
 
 
 def cluster_channels(posts: DataFrame, clusters: int = 4, min_posts: int = MIN_POSTS) -> DataFrame:
@@ -35,8 +35,7 @@ def cluster_channels(posts: DataFrame, clusters: int = 4, min_posts: int = MIN_P
     if size == 0:
         return channels.withColumn("cluster_no", F.lit(0))
 
-    # The starts are drawn by position, so the rows get a layout that does not depend on the input's.
-    ordered = channels.repartition(1 + size // CHANNELS_PER_TASK, "channel_name").sortWithinPartitions("channel_name")
+    ordered = in_stable_order(channels, "channel_name")
     spreads = ordered.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]).first()
     scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(FEATURES, spreads, strict=True)]
     points = ordered.withColumn("features", array_to_vector(F.array(*scaled)))

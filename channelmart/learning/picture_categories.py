@@ -1,23 +1,21 @@
 """Learning a picture's category from its detected boxes, in place of the fixed rule."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import boxes
 from channelmart.functions.boxes import DEFAULT_RULE
-from channelmart.learning.saved_models import report_accuracy, save_model
-from channelmart.session import run_together
+from channelmart.learning.saved_models import save_classifier
+from channelmart.learning.training_data import common_words, in_stable_order, word_counter
 from channelmart.sources.scratch import temporary_table
 
-# With so few levels the tree weighs every possible split, and its choice does not depend on a sample.
-CONFIDENCE_LEVELS = 20
-MAX_DEPTH = 4
-MIN_LEAF_PICTURES = 3
-SEED = 7
+CONFIDENCE_LEVELS = [0.0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5]
+MAX_FEATURES = 2000
+REGULARISATION = 0.001
+MAX_ITERATIONS = 40
 
 
 def learn_categories(detections: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
@@ -26,7 +24,6 @@ def learn_categories(detections: DataFrame, labels: DataFrame, model_path: str)
     The model is stored under ``model_path``, with its accuracy on the test fold beside the rule's. Without
     training pictures nothing is learned and every prediction is null.
     """
-    spark = detections.sparkSession
     pictures = detections.select("file_path", "boxes")
     judged = labels.dropna(subset="category").select("file_path", F.col("category").alias("label_category"), "fold")
     guesses = {
@@ -35,37 +32,42 @@ def learn_categories(detections: DataFrame, labels: DataFrame, model_path: str)
     }
     with temporary_table(pictures.join(judged, "file_path")) as labelled:
         model = train_category_model(labelled.where(F.col("fold") == "train"))
-        scored = predict_categories(labelled, model)
-        run_together(
-            spark,
-            lambda: report_accuracy(scored, "label_category", model_path, **guesses),
-            lambda: model and save_model(spark, model, model_path),
-        )
+        save_classifier(model, model_path, predict_categories(labelled, model), "label_category", **guesses)
     return predict_categories(pictures, model).drop("boxes").join(judged, "file_path", "left")
 
 
 def train_category_model(examples: DataFrame) -> PipelineModel | None:
-    """Fit a small decision tree from ``boxes`` to ``label_category``; None without examples."""
-    if examples.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    learner = DecisionTreeClassifier(maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF_PICTURES, seed=SEED)
-    tree = learner.fit(indexer.transform(examples).withColumn("features", _features()))
+    """Fit a logistic regression from ``boxes`` to ``label_category``; None without examples.
+
+    Pictures that look alike to the model become one weighted row first, which shrinks every iteration.
+    """
+    with temporary_table(_described(examples).groupBy("words", "label_category").count()) as patterns:
+        if patterns.isEmpty():
+            return None
+        indexing = StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc")
+        indexer, counter = indexing.fit(patterns), word_counter(common_words(_described(examples), MAX_FEATURES))
+        rows = counter.transform(indexer.transform(in_stable_order(patterns, "words", "label_category")))
+        regression = LogisticRegression(
+            weightCol="count", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
+        ).fit(rows)
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return PipelineModel([tree, naming])
+    return PipelineModel([counter, regression, naming])
 
 
 def predict_categories(pictures: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_category`` to rows with ``boxes``."""
     if model is None:
         return pictures.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(pictures.withColumn("features", _features())).select(*pictures.columns, "predicted_category")
+    return model.transform(_described(pictures)).select(*pictures.columns, "predicted_category")
 
 
-def _features() -> Column:
-    """The two highest confidences among people, among products and among all boxes."""
-    valid = boxes.confident_boxes(F.col("boxes"), 0.0)
-    kinds = [F.filter(valid, DEFAULT_RULE.is_person), F.filter(valid, DEFAULT_RULE.is_product), valid]
-    padding = F.array(F.lit(0.0), F.lit(0.0))
-    best_two = [F.slice(F.concat(F.sort_array(kind["confidence"], asc=False), padding), 1, 2) for kind in kinds]
-    return array_to_vector(F.transform(F.concat(*best_two), lambda confidence: F.ceil(confidence * CONFIDENCE_LEVELS)))
+def _described(pictures: DataFrame) -> DataFrame:
+    """Add ``words`` for a picture's confident classes and for the levels that its best person and product pass.
+
+    A word per class lets the model learn where people disagree with the rule about what is a product.
+    """
+    best = DEFAULT_RULE.best_confidences(boxes.confident_boxes(F.col("boxes"), 0.0))
+    levels = [F.when(F.col(kind) > level, f"{kind} above {level}") for kind in best for level in CONFIDENCE_LEVELS]
+    classes = boxes.confident_boxes(F.col("boxes"))["class_id"].cast("array<string>")
+    words = F.sort_array(F.array_compact(F.array_union(classes, F.array(*levels))))
+    return pictures.withColumns(best).withColumn("words", words)

@@ -1,10 +1,13 @@
 """Saving fitted models and their accuracy. A new model takes the place of the earlier one all at once."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from channelmart.session import run_together
 from channelmart.sources.tables import Table, publish_json
 
 
@@ -22,11 +25,16 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
     return PipelineModel.load(versions.part_path(versions.version().parts[0]))
 
 
-def report_accuracy(scored: DataFrame, label: str, location: str, **predictions: Column) -> DataFrame:
-    """Store and return one row with the size of the test fold and each prediction's accuracy on it."""
+def save_classifier(
+    model: PipelineModel | None, location: str, scored: DataFrame, label: str, **predictions: Column
+) -> None:
+    """Save a classifier, if one was learned, and the accuracy of each prediction on the test fold of ``scored``."""
     shares = [F.avg(guess.eqNullSafe(F.col(label)).cast("int")).alias(name) for name, guess in predictions.items()]
     accuracy = scored.where(F.col("fold") == "test").agg(F.count("*").alias("test_rows"), *shares)
-    return publish_json(accuracy, f"{location}/accuracy")
+    writes = [partial(publish_json, accuracy, f"{location}/accuracy")]
+    if model is not None:
+        writes.append(partial(save_model, scored.sparkSession, model, location))
+    run_together(scored.sparkSession, *writes)
 
 
 def _versions(spark: SparkSession, location: str) -> Table:

@@ -4,14 +4,13 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import text
 from channelmart.learning.saved_models import save_model
-from channelmart.learning.vocabulary import common_words, with_words
+from channelmart.learning.training_data import common_words, with_words, word_counter
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
 from channelmart.sources.scratch import temporary_table
@@ -53,7 +52,7 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS) -> To
         assigned = posts.select(*FACT_KEY, F.lit(NO_TOPIC).alias("topic_key"), weight)
         assignments = publish(assigned, f"{location}/message_topics")
     else:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+        counter = word_counter(vocabulary, binary=True)
         with temporary_table(counter.transform(worded).drop("words")) as counted:
             lda = LDA(k=topics, maxIter=ITERATIONS, learningOffset=1.0, seed=SEED).fit(counted)
             assignments, _ = run_together(

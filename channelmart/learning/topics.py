@@ -2,12 +2,12 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmart.learning.saved_models import report_accuracy, save_model
-from channelmart.learning.vocabulary import common_words, with_words
+from channelmart.learning.saved_models import save_classifier
+from channelmart.learning.training_data import common_words, with_words, word_counter
 from channelmart.operators.skew import latest_per_key
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
@@ -22,18 +22,13 @@ def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str)
     A post's label is its last one with a topic. The model and its accuracy on the test fold are stored under
     ``model_path``. Without training posts nothing is learned and every prediction is null.
     """
-    spark = raw_messages.sparkSession
     posts = raw_messages.where(F.col("message_text") != "").select(*POST_KEY, "message_text")
     final = latest_per_key(labels.dropna(subset="topic"), POST_KEY, ["label_id"])
     final = final.select(*POST_KEY, F.col("topic").alias("label_topic"), "fold")
     with temporary_table(posts.join(final, list(POST_KEY))) as labelled:
         model = train_topic_model(labelled.where(F.col("fold") == "train"))
         scored = predict_topics(labelled, model)
-        run_together(
-            spark,
-            lambda: report_accuracy(scored, "label_topic", model_path, accuracy=F.col("predicted_topic")),
-            lambda: model and save_model(spark, model, model_path),
-        )
+        save_classifier(model, model_path, scored, "label_topic", accuracy=F.col("predicted_topic"))
     return predict_topics(posts, model).drop("message_text").join(final, list(POST_KEY), "left")
 
 
@@ -49,8 +44,7 @@ def train_topic_model(examples: DataFrame) -> PipelineModel | None:
     indexer, vocabulary = run_together(
         examples.sparkSession, lambda: indexing.fit(examples), lambda: common_words(worded, VOCABULARY_SIZE)
     )
-    # Without common words, a vocabulary of one impossible word leaves the choice to the topics' frequencies.
-    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features")
+    counter = word_counter(vocabulary)
     bayes = NaiveBayes().fit(counter.transform(indexer.transform(worded)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels)
     return PipelineModel([counter, bayes.setRawPredictionCol("").setProbabilityCol(""), naming])

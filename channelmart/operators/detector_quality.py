@@ -18,12 +18,8 @@ def threshold_sweep(
 ) -> DataFrame:
     """Pictures and boxes per threshold and category, and how many pictures leave their usual category."""
     percents = sorted(set(percents))
-    valid = F.col("valid")
-    scores = detections.select(boxes.confident_boxes(F.col("boxes"), 0.0).alias("valid")).select(
-        valid["confidence"].alias("confidences"),
-        boxes.top_confidence(F.filter(valid, rule.is_person)).alias("person"),
-        boxes.top_confidence(F.filter(valid, rule.is_product)).alias("product"),
-    )
+    valid = detections.select(boxes.confident_boxes(F.col("boxes"), 0.0).alias("boxes"))
+    scores = valid.withColumns({"confidences": F.col("boxes.confidence"), **rule.best_confidences(F.col("boxes"))})
 
     def category_above(threshold: Column | float) -> Column:
         return boxes.category_name(F.col("person") > threshold, F.col("product") > threshold)

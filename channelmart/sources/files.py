@@ -8,7 +8,7 @@ A root that ends in ``.parquet`` is a *packed* tree: a table with one row per fi
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby, islice
@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart import schemas
@@ -72,12 +72,23 @@ def list_pictures(spark: SparkSession, root: str) -> DataFrame:
 
 def read_pictures(spark: SparkSession, root: str) -> DataFrame:
     """The picture files under a root, empty ones included, shaped as ``schemas.IMAGE_FILES``."""
-    return _read_tree(spark, root, schemas.IMAGE_FILES, is_picture_file(F.col("file_path")))
+    if _is_table(spark, root):
+        return _read_table(spark, root, schemas.IMAGE_FILES, spread=True).where(is_picture_file(F.col("file_path")))
+    return load_contents(list_pictures(spark, root), root)
+
 
+def read_json_files(
+    spark: SparkSession, root: str, skip: str | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``; see ``list_files`` for ``skip``.
 
-def read_json_files(spark: SparkSession, root: str, skip: str | None = None) -> DataFrame:
-    """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``; see ``list_files`` for ``skip``."""
-    return as_text_files(_read_tree(spark, root, schemas.LAKE_FILES, is_json_file(F.col("file_path")), skip))
+    ``choose`` narrows the files down by their paths before any is opened.
+    """
+    is_table = _is_table(spark, root)
+    found = _read_table(spark, root, schemas.LAKE_FILES, spread=True) if is_table else list_files(spark, root, skip)
+    found = found.where(is_json_file(F.col("file_path")))
+    chosen = choose(found) if choose else found
+    return as_text_files(chosen if is_table else load_contents(chosen, root))
 
 
 def as_text_files(files: DataFrame) -> DataFrame:
@@ -92,8 +103,8 @@ def load_contents(listing: DataFrame, root: str, may_vanish: bool = True) -> Dat
     A file that is gone by now is left out if it ``may_vanish``, and fails the job otherwise.
     """
     spark = listing.sparkSession
-    work = listing.agg(F.sum(F.col("byte_count") + OPENING_COST)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
+    work = None if listing.isStreaming else listing.agg(F.sum(F.col("byte_count") + OPENING_COST)).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
     read = partial(_read_files, storage.uri(spark, root), len(root.rstrip("/")), may_vanish)
     return listing.repartition(tasks, "file_path").mapInPandas(read, f"{listing.schema.toDDL()}, content BINARY")
 
@@ -105,18 +116,13 @@ def write_lines(rows: DataFrame, root: str) -> DataFrame:
     ``file_name`` and ``byte_count`` of each file. The files are written when it is computed. Every attempt of a
     task uses names of its own, so the result never lists a file that a lost task left unfinished.
     """
+    storage.make_folder(rows.sparkSession, root)
     labels = rows.drop("line", "directory").columns
     arranged = rows.select(*labels, "directory", F.col("line").cast("binary"))
     schema = f"{arranged.drop('line').schema.toDDL()}, file_name STRING, byte_count BIGINT"
     return arranged.mapInPandas(partial(_write_files, storage.uri(rows.sparkSession, root)), schema)
 
 
-def _read_tree(spark: SparkSession, root: str, schema: str, is_wanted: Column, skip: str | None = None) -> DataFrame:
-    if _is_table(spark, root):
-        return _read_table(spark, root, schema, spread=True).where(is_wanted)
-    return load_contents(list_files(spark, root, skip).where(is_wanted), root)
-
-
 def _is_table(spark: SparkSession, root: str) -> bool:
     """A missing root counts as an empty table."""
     return is_packed(root) or not storage.exists(spark, root)

@@ -24,9 +24,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path as a percent-encoded URI."""
+    """Where an existing path really lies, past any mount points, as a percent-encoded URI."""
     file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).toUri().toASCIIString()
+    return file_system.resolvePath(target).toUri().toASCIIString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

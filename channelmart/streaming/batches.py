@@ -5,11 +5,10 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart import schemas
-from channelmart.functions.paths import is_json_file, is_picture_file
+from channelmart.functions.paths import is_json_file
 from channelmart.sources import files, storage
 from channelmart.sources.lake import LANDED
 from channelmart.sources.tables import KeyedTable, Table
@@ -18,30 +17,29 @@ from channelmart.sources.tables import KeyedTable, Table
 def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in an append-only folder as a stream. By default all waiting files form one batch."""
     storage.make_folder(spark, folder)
-    reader = spark.readStream.schema(schema)
+    # Spark would otherwise ignore a file that lands with a time more than a week before the newest one's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def watch_lake(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Land the collectors' files that are new or rewritten under ``root``, and return the landing folder's stream."""
-    files.as_text_files(_new_files(spark, root, folder, is_json_file, LANDED)).write.mode("append").parquet(folder)
-    return read_landing(spark, folder, schemas.LAKE_FILES)
+    """The collectors' files under ``root`` as a stream. Each call notes the new or rewritten ones in ``folder``."""
+    listing = files.list_files(spark, root, skip=LANDED).where(is_json_file(F.col("file_path")))
+    return files.as_text_files(_watch(listing, root, folder))
 
 
 def watch_pictures(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Land the pictures that are new or rewritten under ``root``, and return the landing folder's stream."""
-    _new_files(spark, root, folder, is_picture_file).write.mode("append").parquet(folder)
-    return read_landing(spark, folder, schemas.IMAGE_FILES)
+    """The pictures under ``root`` as a stream. Each call notes the new or rewritten ones in ``folder``."""
+    return _watch(files.list_pictures(spark, root), root, folder)
 
 
-def _new_files(
-    spark: SparkSession, root: str, folder: str, is_wanted: Callable[[Column], Column], skip: str | None = None
-) -> DataFrame:
-    """Spark's file stream would overlook a file that is rewritten in place, so the time is part of the key."""
-    storage.make_folder(spark, folder)
-    landed = spark.read.schema("file_path STRING, modified_at TIMESTAMP_NTZ").parquet(folder)
-    present = files.list_files(spark, root, skip).where(is_wanted(F.col("file_path")))
-    return files.load_contents(present.join(landed, landed.columns, "left_anti"), root)
+def _watch(listing: DataFrame, root: str, folder: str) -> DataFrame:
+    """Spark's file stream would overlook a file that is rewritten in place, so a stream of listings is used."""
+    spark, schema = listing.sparkSession, listing.schema.toDDL()
+    noted = read_landing(spark, folder, schema)
+    unseen = listing.join(spark.read.schema(schema).parquet(folder), listing.columns, "left_anti")
+    unseen.write.mode("append").parquet(folder)
+    return files.load_contents(noted, root)
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -139,3 +139,13 @@ def test_discovered_topics_agree_with_labels_that_they_never_saw(spark, sample_d
 def test_posts_without_shared_words_have_no_topic(spark, tmp_path):
     found = topic_discovery.discover_topics(posts(spark, [message(1, message_text="alone")]), str(tmp_path))
     assert values(found.assignments, "topic_key") == values(found.dimension, "topic_key") == [topic_discovery.NO_TOPIC]
+
+
+def test_a_class_that_people_take_for_a_product_is_learned(spark):
+    def pictures(class_id, category):
+        return [{"file_path": category, "boxes": [box(class_id, 0.9)]}] * 5
+
+    examples = frame(spark, "image_boxes", pictures(40, "product_display") + pictures(2, "other"))
+    model = picture_categories.train_category_model(examples.withColumn("label_category", F.col("file_path")))
+    scored = picture_categories.predict_categories(examples.distinct(), model)
+    assert values(scored, "file_path", "predicted_category") == [("other",) * 2, ("product_display",) * 2]

@@ -26,7 +26,9 @@ class Landing:
         self.stream = batches.read_landing(spark, str(self._folder), schemas.INPUT_TABLES[name])
 
     def add(self, *rows):
-        pq.write_table(builders.arrow_table(self._name, rows), self._folder / f"{next(self._numbers)}.parquet")
+        file = self._folder / f"{next(self._numbers)}.parquet"
+        pq.write_table(builders.arrow_table(self._name, rows), file)
+        return file
 
 
 @pytest.fixture
@@ -56,7 +58,8 @@ def test_a_late_older_file_never_undoes_a_newer_one(spark, tmp_path, stop_after_
 
     landing.add(lake_file("new.json", [record(1, views=2)], "2025-07-08"), lake_file("cut.json", "["))
     stop_after_commit(ingest, "quarantine")
-    landing.add(lake_file("old.json", [record(1, views=1), record(2, views=1)], "2025-07-01"))
+    late = landing.add(lake_file("old.json", [record(1, views=1), record(2, views=1)], "2025-07-01"))
+    os.utime(late, (0, 0))
     ingest()
     assert values(table.read(), "message_id", "views") == [(1, 2), (2, 1)]
     assert values(table.quarantine.read(), "file_path") == ["cut.json"]
