@@ -10,6 +10,7 @@ from channelmart.functions import boxes
 from channelmart.functions.boxes import DEFAULT_RULE
 from channelmart.learning.saved_models import save_classifier
 from channelmart.learning.training_data import common_words, in_stable_order, word_counter
+from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
 
 CONFIDENCE_LEVELS = [0.0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5]
@@ -24,41 +25,44 @@ def learn_categories(detections: DataFrame, labels: DataFrame, model_path: str)
     The model is stored under ``model_path``, with its accuracy on the test fold beside the rule's. Without
     training pictures nothing is learned and every prediction is null.
     """
-    pictures = detections.select("file_path", "boxes")
+    pictures = _described(detections.select("file_path", "boxes"))
     judged = labels.dropna(subset="category").select("file_path", F.col("category").alias("label_category"), "fold")
-    guesses = {
-        "accuracy": F.col("predicted_category"),
-        "rule_accuracy": DEFAULT_RULE.category(boxes.confident_boxes(F.col("boxes"))),
-    }
-    with temporary_table(pictures.join(judged, "file_path")) as labelled:
-        model = train_category_model(labelled.where(F.col("fold") == "train"))
-        save_classifier(model, model_path, predict_categories(labelled, model), "label_category", **guesses)
-    return predict_categories(pictures, model).drop("boxes").join(judged, "file_path", "left")
+    by_rule = DEFAULT_RULE.category(boxes.confident_boxes(F.col("boxes"))).alias("rule_category")
+    with temporary_table(pictures.select("file_path", "words", by_rule).join(judged, "file_path")) as labelled:
+        model = _train(labelled.where(F.col("fold") == "train"))
+        guesses = {"accuracy": F.col("predicted_category"), "rule_accuracy": F.col("rule_category")}
+        save_classifier(model, model_path, _predict(labelled, model), "label_category", **guesses)
+    return _predict(pictures, model).drop("boxes", "words").join(judged, "file_path", "left")
 
 
-def train_category_model(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression from ``boxes`` to ``label_category``; None without examples.
+def predict_categories(pictures: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add a saved model's ``predicted_category`` to rows with ``boxes``."""
+    return _predict(_described(pictures), model).drop("words")
 
-    Pictures that look alike to the model become one weighted row first, which shrinks every iteration.
-    """
-    with temporary_table(_described(examples).groupBy("words", "label_category").count()) as patterns:
-        if patterns.isEmpty():
-            return None
-        indexing = StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc")
-        indexer, counter = indexing.fit(patterns), word_counter(common_words(_described(examples), MAX_FEATURES))
-        rows = counter.transform(indexer.transform(in_stable_order(patterns, "words", "label_category")))
-        regression = LogisticRegression(
-            weightCol="count", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
-        ).fit(rows)
+
+def _train(examples: DataFrame) -> PipelineModel | None:
+    """Fit a logistic regression. Pictures that look alike to it become one weighted row first."""
+    if examples.isEmpty():
+        return None
+    indexing = StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc")
+    indexer, vocabulary, patterns = run_together(
+        examples.sparkSession,
+        lambda: indexing.fit(examples),
+        lambda: common_words(examples, MAX_FEATURES),
+        lambda: in_stable_order(examples.groupBy("words", "label_category").count(), "words", "label_category"),
+    )
+    counter = word_counter(vocabulary)
+    regression = LogisticRegression(
+        weightCol="count", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
+    ).fit(counter.transform(indexer.transform(patterns)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
     return PipelineModel([counter, regression, naming])
 
 
-def predict_categories(pictures: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_category`` to rows with ``boxes``."""
+def _predict(described: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
-        return pictures.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(_described(pictures)).select(*pictures.columns, "predicted_category")
+        return described.withColumn("predicted_category", F.lit(None).cast("string"))
+    return model.transform(described).select(*described.columns, "predicted_category")
 
 
 def _described(pictures: DataFrame) -> DataFrame:
@@ -70,4 +74,4 @@ def _described(pictures: DataFrame) -> DataFrame:
     levels = [F.when(F.col(kind) > level, f"{kind} above {level}") for kind in best for level in CONFIDENCE_LEVELS]
     classes = boxes.confident_boxes(F.col("boxes"))["class_id"].cast("array<string>")
     words = F.sort_array(F.array_compact(F.array_union(classes, F.array(*levels))))
-    return pictures.withColumns(best).withColumn("words", words)
+    return pictures.withColumns(best).withColumn("words", words).drop(*best)

@@ -73,7 +73,7 @@ def summarize(
     return filtered.withColumns(summary).drop("boxes", "kept")
 
 
-def detection_rows(
+def csv_rows(
     detections: DataFrame, min_confidence: float = MIN_CONFIDENCE, rule: CategoryRule = DEFAULT_RULE
 ) -> DataFrame:
     """Turn a detector's output into the detection CSV's columns. The key is the path's, as text, or null."""

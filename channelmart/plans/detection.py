@@ -30,7 +30,7 @@ def detect_to_csv(
     """
     detections = detect(read_pictures(spark, picture_root).select("file_path", "content"), model, min_confidence)
     has_key, has_problem = F.col("message_id").isNotNull(), F.col("problem").isNotNull()
-    with temporary_table(pictures.detection_rows(detections, min_confidence, rule)) as rows:
+    with temporary_table(pictures.csv_rows(detections, min_confidence, rule)) as rows:
         problems = rows.select("file_path", F.when(has_key, F.col("problem")).otherwise("no_key").alias("problem"))
         tally = rows.agg(
             F.count_if(has_key).alias("pictures"),

@@ -12,6 +12,7 @@ from channelmart.errors import ChecksFailedError, StepFailedError
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import as_utc
 from channelmart.functions.paths import PICTURE_ROOT
+from channelmart.operators import detection_rows, lake_records
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
 from channelmart.plans import builds, detection, landing, loading
 from channelmart.sources import storage
@@ -75,8 +76,8 @@ def refresh_warehouse(
         )
 
     def load_messages() -> Counts:
-        lake = MessageLake(spark, locations.lake_root, locations.collector_files)
-        counts = loading.load_entries(lake.current_entries(), warehouse.raw_messages, run_time)
+        entries = MessageLake(spark, locations.lake_root, locations.collector_files).current_entries()
+        counts = loading.load_messages(lake_records.with_typed_fields(entries), warehouse.raw_messages, run_time)
         return {"messages_loaded": counts["messages_loaded"], "errors": counts["errors"]}
 
     def build_message_marts() -> Counts:
@@ -90,7 +91,7 @@ def refresh_warehouse(
 
     def load_detections() -> Counts:
         rows = detections_csv(spark, locations.detections_csv).read()
-        return loading.load_picture_rows(rows, warehouse.raw_detections, run_time)
+        return loading.load_detections(detection_rows.from_pictures(rows), warehouse.raw_detections, run_time)
 
     def build_image_mart() -> Counts:
         # Whether failed checks stop the run was decided from its own log.

@@ -83,7 +83,7 @@ FROM raw_messages"""
 
 def read_detections_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every acceptable line of the detection CSV files as typed fields, repeated keys included."""
-    lines = detection_rows.parse_lines(read_lines(spark, table_path(data_dir, "detection_lines")))
+    lines = detection_rows.from_lines(read_lines(spark, table_path(data_dir, "detection_lines")))
     return lines.where("reject_reason IS NULL").select("file_path", "line_no", *detection_rows.FIELDS)
 
 
@@ -108,8 +108,8 @@ WITH {sql.CSV_DETECTIONS}
 def upsert_detections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw detection table after upserting an outside detector's recorded boxes, the latest winning."""
     table = inputs.warehouse(spark, data_dir, output_dir, "raw_detections").raw_detections
-    rows = pictures.detection_rows(read_table(spark, data_dir, "image_boxes"))
-    loading.load_picture_rows(rows, table, RUN_TIME, seen_at="detected_at")
+    rows = pictures.csv_rows(read_table(spark, data_dir, "image_boxes"))
+    loading.load_detections(detection_rows.from_pictures(rows, seen_at="detected_at"), table, RUN_TIME)
     return table.read().drop("origin")
 
 

@@ -97,7 +97,7 @@ DETECT_IMAGES_TO_CSV_SQL = f"WITH {sql.DETECTED_PICTURES} SELECT {sql.DETECTION_
 def write_detections_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export an outside detector's recorded boxes as a detection CSV, and return what it holds."""
     table = detections_csv(spark, f"{output_folder(spark, output_dir)}/recorded_detections_csv")
-    table.replace(pictures.detection_rows(read_table(spark, data_dir, "image_boxes")).dropna(subset="message_id"))
+    table.replace(pictures.csv_rows(read_table(spark, data_dir, "image_boxes")).dropna(subset="message_id"))
     return table.read().fillna("", ["message_id", "channel_name"])
 
 

@@ -1,5 +1,6 @@
 """Keeping the raw tables current as lake files and pictures arrive."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -9,28 +10,20 @@ from pyspark.sql import functions as F
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
 from channelmart.functions.paths import is_picture_file
-from channelmart.operators import pictures
-from channelmart.operators.lake_records import unpack
+from channelmart.operators import detection_rows, lake_records, pictures
 from channelmart.plans import loading
 from channelmart.sources.warehouse import RawDetections, RawMessages
 from channelmart.streaming.batches import Batch, process_available
 from channelmart.vision.inference import Model, detect
 
 
-def ingest_lake_files(
-    files: DataFrame, table: RawMessages, checkpoint: str, loaded_at: datetime | None = None
-) -> None:
+def ingest_lake_files(files: DataFrame, table: RawMessages, checkpoint: str, loaded_at: datetime | None = None) -> None:
     """Upsert a stream of lake files by the rules of the full load.
 
     Rows remember which file they came from, so an older file that arrives late never undoes a newer one.
     """
-
-    def handle(batch: Batch) -> None:
-        if not batch.is_in(table):
-            upsert = partial(table.upsert_newer, order="origin", marks=batch.marks)
-            loading.load_entries(unpack(batch.rows, with_text=True), table, loaded_at or utc_now(), upsert)
-
-    process_available(files, checkpoint, handle)
+    typed = lake_records.with_typed_fields(lake_records.unpack(files, with_text=True))
+    _load_batches(typed, loading.load_messages, table, checkpoint, loaded_at)
 
 
 def detect_new_pictures(
@@ -45,12 +38,17 @@ def detect_new_pictures(
 
     Unreadable files and those whose path names no post are listed in the table's quarantine.
     """
+    found = detect(files.where(is_picture_file(F.col("file_path"))), model, min_confidence)
+    candidates = detection_rows.from_pictures(pictures.csv_rows(found, min_confidence), "modified_at", "problem")
+    _load_batches(candidates, loading.load_detections, table, checkpoint, loaded_at)
 
+
+def _load_batches(
+    stream: DataFrame, load: Callable, table: RawMessages | RawDetections, checkpoint: str, loaded_at: datetime | None
+) -> None:
     def handle(batch: Batch) -> None:
         if not batch.is_in(table):
-            arrived = batch.rows.where(is_picture_file(F.col("file_path"))).drop("byte_count")
-            rows = pictures.detection_rows(detect(arrived, model, min_confidence), min_confidence)
             upsert = partial(table.upsert_newer, order="origin", marks=batch.marks)
-            loading.load_picture_rows(rows, table, loaded_at or utc_now(), "modified_at", "problem", upsert)
+            load(batch.rows, table, loaded_at or utc_now(), upsert)
 
-    process_available(files, checkpoint, handle)
+    process_available(stream, checkpoint, handle)

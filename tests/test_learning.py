@@ -141,11 +141,13 @@ def test_posts_without_shared_words_have_no_topic(spark, tmp_path):
     assert values(found.assignments, "topic_key") == values(found.dimension, "topic_key") == [topic_discovery.NO_TOPIC]
 
 
-def test_a_class_that_people_take_for_a_product_is_learned(spark):
-    def pictures(class_id, category):
-        return [{"file_path": category, "boxes": [box(class_id, 0.9)]}] * 5
-
-    examples = frame(spark, "image_boxes", pictures(40, "product_display") + pictures(2, "other"))
-    model = picture_categories.train_category_model(examples.withColumn("label_category", F.col("file_path")))
-    scored = picture_categories.predict_categories(examples.distinct(), model)
-    assert values(scored, "file_path", "predicted_category") == [("other",) * 2, ("product_display",) * 2]
+def test_a_class_that_people_take_for_a_product_is_learned(spark, tmp_path):
+    judgements = [(40, "product_display"), (2, "other")] * 6
+    boxes = [{"file_path": str(n), "boxes": [box(class_id, 0.9)]} for n, (class_id, _) in enumerate(judgements)]
+    labels = [
+        {"file_path": str(n), "fold": "test" if n < 2 else "train", "category": category}
+        for n, (_, category) in enumerate(judgements)
+    ]
+    tables = frame(spark, "image_boxes", boxes), frame(spark, "image_labels", labels)
+    picture_categories.learn_categories(*tables, str(tmp_path))
+    assert reported_accuracy(tmp_path) == {"test_rows": 2, "accuracy": 1.0, "rule_accuracy": 0.5}
