@@ -132,7 +132,10 @@ UNION ALL SELECT 'marts.fct_image_detections', count(*) FROM images"""
 
 
 def incremental_fct_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the message fact by day, load the lake, and replace only the days that the load touches."""
+    """Store the message fact by day, load the lake, and replace only the days that the load touches.
+
+    Returns those days' rows and views before and after. A fact already stored in ``output_dir`` is the "before".
+    """
     warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", facts_by_day=True)
     if not warehouse.marts["fct_messages"].exists():
         builds.store_marts(warehouse, ["fct_messages"])

@@ -8,7 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from channelmart import queries
+from channelmart.operators import skew
 from channelmart.queries import warehouse
+from channelmart.sources.tables import KeyedTable
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -77,3 +79,41 @@ def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):
     query, sql = QUERIES[name]
     empty_dir = write_tables(tmp_path)
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_message_lake",
+        "link_images",
+        "check_relationships",
+        "image_coverage_audit",
+        "visual_reliance_outliers",
+        "engagement_outliers",
+        "copy_rings",
+    ],
+)
+def test_query_matches_its_sql_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    query, sql = QUERIES[name]
+    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "base_rewrite_share"),
+    [
+        ("catch_up_nightly_runs", 0),
+        ("incremental_ingest", 0),
+        ("stream_channel_activity", 1000),
+        ("stream_posting_bursts", 0),
+        ("stream_posting_bursts", 1000),
+        ("stream_image_engagement", 1000),
+    ],
+)
+def test_query_matches_its_sql_when_parts_merge_after_every_batch(
+    spark, awkward_dir, monkeypatch, name, base_rewrite_share
+):
+    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 1)
+    monkeypatch.setattr(KeyedTable, "BASE_REWRITE_SHARE", base_rewrite_share)
+    query, sql = QUERIES[name]
+    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0

@@ -8,7 +8,7 @@ import pytest
 
 from channelmart.errors import UnknownChannelError
 from channelmart.operators import reports as documents
-from channelmart.operators import requests, search
+from channelmart.operators import requests, search, skew
 from channelmart.queries import analyses, collection, inputs, quality, reports, warehouse
 from channelmart.sources.datasets import read_table
 from tests.builders import at, fetch, message, values, write_tables
@@ -158,9 +158,11 @@ def test_documents_agree_with_the_flat_queries(spark, sample_dir):
     assert visual["stats"]["image_categories"] == dict(values(reports.image_category_counts(spark, sample_dir)))
 
 
-def test_a_large_batch_of_searches_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("max_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_a_large_batch_of_searches_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch, max_bytes):
     posts = inputs.posts(spark, awkward_dir)
     searches = requests.saved_searches(read_table(spark, awkward_dir, "report_requests"))
     in_one_scan = values(search.match_searches(posts, searches, ["message_id", "channel_name"]))
     monkeypatch.setattr(search, "MAX_INLINE_SEARCHES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_bytes)
     assert values(search.match_searches(posts, searches, ["message_id", "channel_name"])) == in_one_scan != []
