@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from channelmart.session import shuffle_partitions
 from channelmart.sources import storage
@@ -18,6 +19,7 @@ CUTS_PER_PARTITION = 16
 MAX_CUT_BITS = 16
 MAX_HOT_KEYS = 1000
 MAX_BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 32
 
 
 def task_salt() -> Column:
@@ -153,21 +155,33 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Write rows out, and have them broadcast in joins if they take at most ``MAX_BROADCAST_BYTES``."""
+    """Write rows out, and have them broadcast in joins if they take at most ``MAX_BROADCAST_BYTES`` in memory."""
     stored, is_small = _store_and_measure(rows)
     return F.broadcast(stored) if is_small else stored
 
 
 def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
     stored, path = write_scratch(rows)
-    return stored, storage.size_in_bytes(rows.sparkSession, path) <= MAX_BROADCAST_BYTES
+    has_small_files = storage.size_in_bytes(rows.sparkSession, path) <= MAX_BROADCAST_BYTES
+    return stored, has_small_files and _decoded_bytes(stored) <= MAX_BROADCAST_BYTES
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    """About what rows take in a hash table. Small files prove nothing, since ordered keys compress to very little."""
+    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    for number, field in enumerate(rows.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(rows[number])).cast("long")
+        elif isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
+            size += 3 * F.zeroifnull(F.octet_length(rows[number].cast("string"))).cast("long")
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 class Lookup:
-    """A table with one row per key, prepared for joining to facts whose keys may be skewed.
+    """A table with few rows per key, prepared for joining to facts whose keys may be skewed.
 
-    The rows are written out and measured. Up to ``MAX_BROADCAST_BYTES`` they are broadcast, so the facts are
-    not shuffled at all. Beyond that the join shuffles, with the facts' most frequent keys salted.
+    The rows are written out and measured. Up to ``MAX_BROADCAST_BYTES``, once decoded, they are broadcast, so the
+    facts are not shuffled at all. Beyond that the join shuffles, with the facts' most frequent keys salted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):

@@ -21,14 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read Parquet with a declared schema.
-
-    Pass ``spread`` ahead of costly per-row work: an input too small to give every core a split is then
-    dealt out over all cores. Larger inputs are never shuffled.
-    """
+    """Read Parquet with a declared schema; pass ``spread`` to have it go through ``spread_over_cores``."""
     rows = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return spread_over_cores(rows) if spread else rows
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly per-row work, deal out an input too small to give every core a split. Others are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

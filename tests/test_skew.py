@@ -67,3 +67,9 @@ def test_a_lookup_joins_alike_whether_broadcast_or_salted(rows, monkeypatch, how
     lookup = skew.Lookup(names, ["key"])
     assert lookup.is_small == (max_bytes > 0)
     assert values(lookup.join_to(facts, how)) == values(facts.join(names, "key", how))
+
+
+def test_a_large_table_is_not_broadcast_however_well_it_compresses(spark):
+    many_rows = spark.range(2_000_000).withColumn("channel", F.lit("same"))
+    long_rows = spark.range(100).withColumn("text", F.repeat(F.lit("a"), 1 << 20))
+    assert [skew.Lookup(rows, ["id"]).is_small for rows in (many_rows, long_rows, many_rows.limit(1000))] == [0, 0, 1]
