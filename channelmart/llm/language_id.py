@@ -53,6 +53,8 @@ class Subwords:
         for step, buckets in enumerate(self.buckets):
             hashes = (hashes + np.roll(characters, -step)) * GOLDEN_GAMMA
             buckets[:] = ((hashes >> 64 - BUCKET_BITS) + 1) * (left > step)
+        # A mark alone is in every word of every script.
+        self.buckets[0, characters == 0] = 0
 
     def means(self, table: np.ndarray, chosen: np.ndarray | slice, bounds: np.ndarray) -> np.ndarray:
         """For each run of the ``chosen`` words, the mean over its n-grams of their columns in ``table``."""

@@ -26,6 +26,7 @@ MIN_EPOCHS, MIN_STEPS = 3, 600
 SIGNIFICANCE, SIGNIFICANCE_SPREAD = 11.0, 2.5
 # In texts longer than this, one salient term begins to count for less.
 TYPICAL_WORDS = 200
+MAX_ORDINARY_TOTAL = 20
 
 
 class ToxicityModel(NamedTuple):
@@ -39,15 +40,20 @@ class ToxicityModel(NamedTuple):
         return self.machine.predict(self.features(texts))
 
     def features(self, texts: pa.Array) -> SparseRows:
-        """Each text's known terms. Ordinary ones share a fixed norm, so that length alone makes no text toxic."""
+        """Each text's known terms, valued so that length alone makes no text toxic.
+
+        Ordinary terms share a bounded total, doubtful ones count by their density, and only the most salient keep
+        much of their value in a long text.
+        """
         words = Words.in_any_script(texts)
         hashes, owners = _hashed_terms(words)
         features = self.terms.get_indexer(hashes)
         entries, counts = np.unique((owners << 32 | features)[features >= 0], return_counts=True)
         owners, features = entries >> 32, entries.astype(np.int32)
         sizes = np.bincount(owners, minlength=len(texts))
-        emphasis = np.sqrt(counts) * ((1 + words.counts / TYPICAL_WORDS) ** -0.25)[owners]
-        values = np.maximum(self.salience[features] * emphasis, ((1 + sizes) ** -0.5)[owners])
+        salience, lengths = self.salience[features], (1 + words.counts / TYPICAL_WORDS).astype(np.float32)
+        ordinary = np.minimum((1 + sizes) ** -0.5, MAX_ORDINARY_TOTAL / (1 + sizes))
+        values = np.maximum(salience * np.sqrt(counts) * lengths[owners] ** (0.75 * salience - 1), ordinary[owners])
         return SparseRows(features, values.astype(np.float32), ragged.bounds_of(sizes))
 
 
