@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by what they do to the flow of text.
@@ -34,6 +34,15 @@ _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Comments, declarations and tags. Nothing backtracks, so broken markup costs no more time than sound markup.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>? |
+    <(?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+
 
 class Features(NamedTuple):
     """What the classifier knows of a block.
@@ -58,13 +67,13 @@ class Features(NamedTuple):
 
 
 class Element:
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent = tag, parent
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         hints = {tag, *map(str.lower, _HINT_WORDS.findall(_DESCRIBES_STATE.sub("", names)))}
         if tag in ("html", "body"):
             hints = set()
-        is_hidden = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        is_hidden = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         self.is_hidden = bool(is_hidden or (parent and parent.is_hidden))
         self.in_article = bool(hints & _ARTICLE_HINTS or (parent and parent.in_article))
         is_page_header = bool(hints & _HEADER_HINTS) and not self.in_article
@@ -88,11 +97,10 @@ class Block(NamedTuple):
         return self.words * (1 - self.link_density)
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Forgives what browsers forgive: end tags that are missing, stray, or in the wrong order."""
 
     def __init__(self):
-        super().__init__()
         self.elements = [Element("html", {}, None)]
         self.blocks: list[Block] = []
         self._current = self.elements[0]
@@ -102,20 +110,34 @@ class _BlockParser(HTMLParser):
         self._holder: Element | None = None
         self._link_words = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            at, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["slash"]:
+                self._start(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(markup["attributes"])})
+            if tag and (markup["slash"] or (tag != "a" and markup["attributes"].endswith("/"))):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._add_text(html[at:])
+        self._end_block()
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and tag != "br":
             while self._current.block_element.tag in ("p", *_ENDS.get(tag, ())):
                 self._close(self._current.block_element)
         if tag in _BLOCKS and not self._current.is_hidden:
-            self.end_block()
+            self._end_block()
         if tag not in _VOID:
-            self._current = Element(tag, attributes := dict(attrs), self._current)
+            self._current = Element(tag, attributes, self._current)
             self.elements.append(self._current)
             self._open[tag].append(self._current)
             if tag == "a" and "href" in attributes:
                 self._link = self._current
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self._link = None
         if self._open[tag]:
@@ -123,17 +145,17 @@ class _BlockParser(HTMLParser):
             if tag in _BLOCKS or element.is_hidden or element.block_element is self._current.block_element:
                 self._close(element)
         if tag in _BLOCKS and not self._current.is_hidden:
-            self.end_block()
+            self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if self._current.is_hidden:
+    def _add_text(self, written: str) -> None:
+        if self._current.is_hidden or not written:
             return
-        self._runs.append(data)
-        if data.strip():
+        self._runs.append(text := unescape(written))
+        if text.strip():
             self._holder = self._current.block_element if self._holder else self._current
-            self._link_words += len(data.split()) if self._link else 0
+            self._link_words += len(text.split()) if self._link else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._runs).split():
             self.blocks.append(Block(" ".join(words), len(words), min(self._link_words / len(words), 1), self._holder))
         self._runs, self._holder, self._link_words = [], None, 0
@@ -149,9 +171,7 @@ class _BlockParser(HTMLParser):
 def described_blocks(html: str) -> list[tuple[str, Features]]:
     """A page's visible blocks in order, with references decoded and white space collapsed, and their features."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
+    parser.read(html)
     blocks = parser.blocks
     _settle_elements(parser.elements, blocks)
     free = [block for block in blocks if not block.element.is_furniture]
