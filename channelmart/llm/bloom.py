@@ -21,7 +21,7 @@ class BloomFilter(NamedTuple):
     def of(cls, keys: DataFrame, count: int) -> Self:
         """A filter for about ``count`` well-mixed 64-bit hashes, which are a table's only column."""
         bits = 1 << min((BITS_PER_KEY * max(count, 1)).bit_length(), MAX_BITS_LOG2)
-        probes = [F.shiftrightunsigned(keys[0], shift) % bits for shift in _PROBE_SHIFTS]
+        probes = [F.shiftright(keys[0], shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS]
         filled = (
             keys.select(F.explode(F.array(*probes)).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("cell"))
