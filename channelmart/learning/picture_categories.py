@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from channelmart.functions import boxes
 from channelmart.functions.boxes import DEFAULT_RULE
 from channelmart.learning.saved_models import save_classifier
-from channelmart.learning.training_data import common_words, in_stable_order, word_counter
+from channelmart.learning.training_data import in_stable_order, word_counter
 from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
 
 CONFIDENCE_LEVELS = [0.0, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5]
-MAX_FEATURES = 2000
+FEATURE_BUCKETS = 1 << 14
 REGULARISATION = 0.001
 MAX_ITERATIONS = 40
 
@@ -45,13 +45,12 @@ def _train(examples: DataFrame) -> PipelineModel | None:
     if examples.isEmpty():
         return None
     indexing = StringIndexer(inputCol="label_category", outputCol="label", stringOrderType="alphabetAsc")
-    indexer, vocabulary, patterns = run_together(
+    indexer, patterns = run_together(
         examples.sparkSession,
         lambda: indexing.fit(examples),
-        lambda: common_words(examples, MAX_FEATURES),
         lambda: in_stable_order(examples.groupBy("words", "label_category").count(), "words", "label_category"),
     )
-    counter = word_counter(vocabulary)
+    counter = word_counter(FEATURE_BUCKETS)
     regression = LogisticRegression(
         weightCol="count", regParam=REGULARISATION, standardization=False, maxIter=MAX_ITERATIONS
     ).fit(counter.transform(indexer.transform(patterns)))

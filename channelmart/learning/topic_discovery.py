@@ -3,14 +3,15 @@
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import text
 from channelmart.learning.saved_models import save_model
-from channelmart.learning.training_data import common_words, with_words, word_counter
+from channelmart.learning.training_data import with_words, word_counter
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
 from channelmart.sources.scratch import temporary_table
@@ -18,15 +19,15 @@ from channelmart.sources.tables import publish
 
 FACT_KEY = ("message_id", "channel_key")
 TOPICS = 8
-VOCABULARY_SIZE = 2000
+WORD_BUCKETS = 1 << 15
 TOP_WORDS = 8
-ITERATIONS = 30
+ITERATIONS = 12
 SEED = 7
 
 # A word in a larger share of posts than this says nothing about their topic.
 MAX_POST_SHARE = 0.25
 
-# The key of posts without any word of the vocabulary.
+# The key of posts without any telling word.
 NO_TOPIC = 0
 
 
@@ -37,36 +38,50 @@ class Topics(NamedTuple):
     assignments: DataFrame
 
 
-def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS) -> Topics:
+def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS, buckets: int = WORD_BUCKETS) -> Topics:
     """Fit an LDA topic model and store it, ``dim_topics`` and ``message_topics`` under ``location``.
 
-    Every post is assigned its strongest topic, with that topic's weight in it. A topic is named after its
-    most likely words.
+    Words are hashed, so all of them count, and every iteration reads every post. Each post is assigned its
+    strongest topic, with that topic's weight in it. A topic is named after the words of its likeliest buckets.
     """
     spark = posts.sparkSession
-    worded = with_words(posts).select(*FACT_KEY, F.filter("words", text.is_term).alias("words"))
-    vocabulary = common_words(worded, VOCABULARY_SIZE, MAX_POST_SHARE * posts.count())
+    terms = with_words(posts).select(*FACT_KEY, F.array_distinct(F.filter("words", text.is_term)).alias("terms"))
     described = [(NO_TOPIC, "no topic", [])]
-    if not vocabulary:
-        weight = F.lit(None).cast("double").alias("topic_weight")
-        assigned = posts.select(*FACT_KEY, F.lit(NO_TOPIC).alias("topic_key"), weight)
-        assignments = publish(assigned, f"{location}/message_topics")
-    else:
-        counter = word_counter(vocabulary, binary=True)
-        with temporary_table(counter.transform(worded).drop("words")) as counted:
-            lda = LDA(k=topics, maxIter=ITERATIONS, learningOffset=1.0, seed=SEED).fit(counted)
-            assignments, _ = run_together(
-                spark,
-                lambda: publish(_strongest_topics(lda.transform(counted)), f"{location}/message_topics"),
-                lambda: save_model(spark, PipelineModel([counter, lda]), location),
-            )
-        for topic in lda.describeTopics(TOP_WORDS).collect():
-            words = [vocabulary[position] for position in topic.termIndices]
-            described.append((topic.topic + 1, " ".join(words[:3]), words))
+    with temporary_table(terms.select(F.explode("terms").alias("word")).groupBy("word").count()) as uses:
+        # There can be no more of these than a few times the words of an average post.
+        is_everywhere = F.col("count") > MAX_POST_SHARE * posts.count()
+        stop_words = [row.word for row in uses.where(is_everywhere).collect()]
+        if uses.where(~is_everywhere).isEmpty():
+            weight = F.lit(None).cast("double").alias("topic_weight")
+            assigned = posts.select(*FACT_KEY, F.lit(NO_TOPIC).alias("topic_key"), weight)
+            assignments = publish(assigned, f"{location}/message_topics")
+        else:
+            remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
+            counter = word_counter(buckets, binary=True)
+            with temporary_table(counter.transform(remover.transform(terms)).drop("terms", "words")) as counted:
+                lda = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=0.1, seed=SEED).fit(counted)
+                assignments, _, named = run_together(
+                    spark,
+                    lambda: publish(_strongest_topics(lda.transform(counted)), f"{location}/message_topics"),
+                    lambda: save_model(spark, PipelineModel([remover, counter, lda]), location),
+                    lambda: _named_topics(lda, counter, uses.where(~is_everywhere)),
+                )
+            described += named
     dimension = literal_rows(spark, described, "topic_key INT, topic_name STRING, top_words ARRAY<STRING>")
     return Topics(publish(dimension.coalesce(1), f"{location}/dim_topics"), assignments)
 
 
+def _named_topics(lda: LDAModel, counter: HashingTF, uses: DataFrame) -> list[tuple]:
+    """Each topic's key, name and top words. A bucket stands for the most used of the words that fall in it."""
+    likeliest = lda.describeTopics(TOP_WORDS).collect()
+    hashed = counter.transform(uses.withColumn("words", F.array("word")))
+    bucket = F.unwrap_udt("features")["indices"][0]
+    shown = hashed.where(bucket.isin([index for topic in likeliest for index in topic.termIndices]))
+    word_in = dict(shown.groupBy(bucket).agg(F.max(F.struct("count", "word"))["word"]).collect())
+    top_words = [[word_in[index] for index in topic.termIndices if index in word_in] for topic in likeliest]
+    return [(topic.topic + 1, " ".join(words[:3]), words) for topic, words in zip(likeliest, top_words, strict=True)]
+
+
 def _strongest_topics(scored: DataFrame) -> DataFrame:
     weights = F.col("weights")
     strongest = F.nullif(F.array_max(weights), F.lit(0.0))

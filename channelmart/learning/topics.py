@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.learning.saved_models import save_classifier
-from channelmart.learning.training_data import common_words, with_words, word_counter
+from channelmart.learning.training_data import with_words, word_counter
 from channelmart.operators.skew import latest_per_key
 from channelmart.schemas import POST_KEY
-from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
 
-VOCABULARY_SIZE = 10_000
+WORD_BUCKETS = 1 << 16
+# Most buckets are empty, so the usual smoothing of one per bucket would drown the counts.
+SMOOTHING = 0.3
 
 
 def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
@@ -32,7 +33,7 @@ def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str)
     return predict_topics(posts, model).drop("message_text").join(final, list(POST_KEY), "left")
 
 
-def train_topic_model(examples: DataFrame) -> PipelineModel | None:
+def train_topic_model(examples: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel | None:
     """Fit naive Bayes from the words of ``message_text`` to ``label_topic``; None without examples.
 
     Training only counts, so every rerun gives the same model.
@@ -41,11 +42,8 @@ def train_topic_model(examples: DataFrame) -> PipelineModel | None:
         return None
     worded = with_words(examples)
     indexing = StringIndexer(inputCol="label_topic", outputCol="label", stringOrderType="alphabetAsc")
-    indexer, vocabulary = run_together(
-        examples.sparkSession, lambda: indexing.fit(examples), lambda: common_words(worded, VOCABULARY_SIZE)
-    )
-    counter = word_counter(vocabulary)
-    bayes = NaiveBayes().fit(counter.transform(indexer.transform(worded)))
+    indexer, counter = indexing.fit(examples), word_counter(buckets)
+    bayes = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(indexer.transform(worded)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels)
     return PipelineModel([counter, bayes.setRawPredictionCol("").setProbabilityCol(""), naming])
 

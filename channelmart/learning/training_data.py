@@ -1,13 +1,11 @@
 """Preparing rows for the learners."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import text
 
-# A word seen in a single row cannot say anything about another.
-MIN_ROWS = 2
 ROWS_PER_TASK = 200_000
 
 
@@ -15,16 +13,9 @@ def with_words(posts: DataFrame) -> DataFrame:
     return posts.withColumn("words", text.words(F.col("message_text")))
 
 
-def common_words(worded: DataFrame, size: int, max_rows: float = float("inf")) -> list[str]:
-    """The ``size`` words that most rows use, among those in at most ``max_rows``. Ties go by spelling."""
-    counts = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count").between(MIN_ROWS, max_rows)).orderBy(F.desc("count"), "word").limit(size)
-    return [row.word for row in common.collect()]
-
-
-def word_counter(vocabulary: list[str], binary: bool = False) -> CountVectorizerModel:
-    """A stage from ``words`` to ``features``. Spark needs a vocabulary, so an empty one gets an impossible word."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "words", "features", binary=binary)
+def word_counter(buckets: int, binary: bool = False) -> HashingTF:
+    """A stage from ``words`` to ``features``. Hashing gives every word a bucket, however many words there are."""
+    return HashingTF(numFeatures=buckets, binary=binary, inputCol="words", outputCol="features")
 
 
 def in_stable_order(rows: DataFrame, *key: str) -> DataFrame:

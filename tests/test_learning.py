@@ -11,7 +11,7 @@ from channelmart.functions.keys import surrogate_key
 from channelmart.learning import channel_clusters, picture_categories, topic_discovery, topics, view_regression
 from channelmart.learning.saved_models import load_model
 from channelmart.queries import inputs, learning, shared_sql
-from channelmart.sources.datasets import read_table
+from channelmart.sources.datasets import literal_rows, read_table
 from tests.builders import box, frame, message, posts, values
 from tests.comparison import assert_matches_sql, connect
 
@@ -52,6 +52,14 @@ def test_only_the_last_topic_of_a_train_post_is_learned(spark, tmp_path, first_f
     ]
 
 
+def test_one_rare_word_among_very_many_decides_a_topic(spark):
+    common = " ".join(f"word{n}" for n in range(12_000))
+    rows = [(common, "advice"), (common, "medicine"), ("usual", "advice"), ("zzrare", "medicine")]
+    model = topics.train_topic_model(literal_rows(spark, rows, "message_text STRING, label_topic STRING"))
+    asked = literal_rows(spark, [("usual",), ("zzrare",)], "message_text STRING")
+    assert values(topics.predict_topics(asked, model)) == rows[2:]
+
+
 def test_picture_categories_are_accurate_and_ignore_test_labels(spark, sample_dir, tmp_path):
     result = learning.learn_image_categories(spark, sample_dir, str(tmp_path))
     accuracy = held_out_accuracy(result, "predicted_category", "label_category")
