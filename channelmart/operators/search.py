@@ -1,16 +1,16 @@
 """Finding posts by keyword: one search, a batch of saved searches, or by relevance."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 from operator import add, or_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from channelmart.errors import require_between
 from channelmart.functions import text, wildcards
-from channelmart.operators.skew import Lookup, top_per_group, top_rows
+from channelmart.operators.skew import top_per_group, top_rows
 from channelmart.schemas import POST_KEY
 from channelmart.sources.scratch import materialize
 
@@ -18,8 +18,7 @@ DEFAULT_LIMIT = 20
 MAX_LIMIT = 100
 EXCERPT_LENGTH = 500
 
-MAX_INLINE_SEARCHES = 200
-ANCHOR_LENGTH = 6
+SEARCHES_PER_SCAN = 200
 
 # BM25: how soon repeats of a word stop counting, and how much long posts are discounted.
 SATURATION = 1.2
@@ -50,35 +49,23 @@ def count_matches(matches: DataFrame) -> DataFrame:
 def match_searches(posts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``request_id`` and the post's ``columns`` for each search that a post matches.
 
-    ``searches`` has ``request_id``, ``search_text`` and an optional ``channel_name``. ``columns`` must tell
-    posts apart and hold no nulls. A few searches are all evaluated during one scan of the posts; more are
-    joined to the posts that contain a short piece of their text.
+    ``searches`` has ``request_id``, ``search_text`` and an optional ``channel_name``.
     """
-    wanted = searches.select("request_id", *_criteria())
-    texts = posts.select(*columns, F.col("channel_name").alias("channel"), _lowered_text().alias("lowered"))
-    few = wanted.limit(MAX_INLINE_SEARCHES + 1).collect()
-    if len(few) <= MAX_INLINE_SEARCHES:
-        return _match_in_scan(texts, few, columns)
-    return _match_by_anchor(texts, wanted, columns)
+    return reduce(DataFrame.union, _scans(posts, searches.select("request_id", *_criteria()), columns))
 
 
 def answer_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's ``row_limit`` newest matches, with ``total_found``.
 
-    Equal searches are run once. Matches are counted and ranked without their text, which is fetched for the
-    winners only.
+    Equal searches are run once. Tasks count their matches and keep only their newest, so even a search that
+    matches every post shuffles and stores few rows. Texts are fetched for the winners only.
     """
     criteria = ["keyword", "scope"]
     asked = searches.select("request_id", "row_limit", *_criteria())
-    distinct = asked.groupBy(*criteria).agg(F.min("request_id").alias("search_id"))
-    found = match_searches(posts, distinct.toDF("search_text", "channel_name", "request_id"), _RANKING_COLUMNS)
-    matches = materialize(found.withColumnRenamed("request_id", "search_id"))
-    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_found"))
-    hits = (
-        top_per_group(matches, ["search_id"], _newest_first(), MAX_LIMIT, "hit_rank")
-        .join(asked.join(distinct.join(totals, "search_id"), criteria), "search_id")
-        .where(F.col("hit_rank") <= F.col("row_limit"))
-    )
+    distinct = asked.groupBy(*criteria).agg(F.min("request_id").alias("request_id"))
+    answers = reduce(DataFrame.union, map(_count_and_rank, _scans(posts, distinct, _RANKING_COLUMNS)))
+    repeated = answers.join(distinct, "request_id").drop("request_id").join(asked, criteria)
+    hits = repeated.where(F.col("hit_rank") <= F.col("row_limit"))
     shown = posts.select(*POST_KEY, "message_text").join(materialize(hits), list(POST_KEY))
     return shown.select("request_id", "hit_rank", *POST_KEY, "message_timestamp", _excerpt(), "total_found")
 
@@ -118,6 +105,20 @@ def rank_by_relevance(posts: DataFrame, query: str, limit: int = DEFAULT_LIMIT)
     return top_rows(scored, [F.round("score", 9).desc(), "channel_name", "message_id"], limit, "hit_rank")
 
 
+def _scans(posts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The matches of each block of ``SEARCHES_PER_SCAN`` searches, which are tested while the posts are scanned."""
+    texts = posts.select(*columns, F.col("channel_name").alias("channel"), _lowered_text().alias("lowered"))
+    blocks = batched(searches.toLocalIterator(), SEARCHES_PER_SCAN)
+    yield _match_in_scan(texts, next(blocks, ()), columns)
+    yield from (_match_in_scan(texts, block, columns) for block in blocks)
+
+
+def _count_and_rank(matches: DataFrame) -> DataFrame:
+    totals = matches.groupBy("request_id").agg(F.count("*").alias("total_found"))
+    newest = top_per_group(matches, ["request_id"], _newest_first(), MAX_LIMIT, "hit_rank")
+    return materialize(newest.join(totals, "request_id"))
+
+
 def _match_in_scan(texts: DataFrame, searches: Sequence[Row], columns: Sequence[str]) -> DataFrame:
     def id_if_matching(search: Row) -> Column:
         matches = wildcards.anywhere(search.keyword).matches(F.col("lowered"))
@@ -128,44 +129,6 @@ def _match_in_scan(texts: DataFrame, searches: Sequence[Row], columns: Sequence[
     return texts.select(F.explode(request_ids).alias("request_id"), *columns).dropna(subset="request_id")
 
 
-def _match_by_anchor(texts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Join on the scope and an anchor, a few characters that every match contains, then test the whole pattern.
-
-    A search made of wildcards alone has the empty anchor, which every post has too.
-    """
-
-    @F.pandas_udf("literal STRING, regex STRING")
-    def pattern_of(keywords: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(wildcards.anywhere, keywords), columns=wildcards.Pattern._fields)
-
-    compiled = searches.withColumn("pattern", pattern_of("keyword")).select("request_id", "scope", "pattern.*")
-    patterns = Lookup(compiled.withColumn("anchor", F.left("literal", F.lit(ANCHOR_LENGTH))), ["request_id"])
-    anchors = Lookup(patterns.rows.select("anchor").distinct(), ["anchor"])
-    lengths = [row[0] for row in anchors.rows.select(F.length("anchor")).distinct().collect()]
-    candidates = (
-        anchors.join_to(_stretches(texts, lengths), "left_semi")
-        .distinct()
-        .withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(""), "channel"))))
-        .join(patterns.rows, ["anchor", "scope"])
-        .select("request_id", *columns)
-    )
-    fits_regex = F.col("regex").isNull() | F.regexp_like("lowered", F.col("regex"))
-    tested = patterns.join_to(candidates).join(texts, list(columns))
-    return tested.where(F.col("lowered").contains(F.col("literal")) & fits_regex).select("request_id", *columns)
-
-
-def _stretches(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Replace each ``lowered`` text by all its stretches of the given lengths, as ``anchor``."""
-    last_start = F.when(F.col("length") == 0, 1).otherwise(F.size("characters") - F.col("length") + 1)
-    return (
-        texts.withColumn("characters", F.regexp_extract_all("lowered", F.lit("(?s)."), 0))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .withColumn("anchor", F.array_join(F.slice("characters", "start", "length"), ""))
-        .drop("lowered", "characters", "length", "start")
-    )
-
-
 def _criteria() -> list[Column]:
     """What a search looks for and where; the empty scope is all channels."""
     return [F.lower("search_text").alias("keyword"), F.coalesce("channel_name", F.lit("")).alias("scope")]

@@ -59,7 +59,9 @@ def most_mentioned(
     eligible = (term_mentions(posts) if mentions is None else mentions).where(F.col("mention_count") >= min_mentions)
     ranked = top_rows(eligible, [F.desc("mention_count"), F.desc("total_views"), "term"], limit, "term_rank")
     winners = ranked.collect()
-    uses = term_uses(posts, "channel_name").where(F.col("term").isin([winner.term for winner in winners]))
+    wanted = F.lit([winner.term for winner in winners]).cast("array<string>")
+    used = F.array_intersect(text.pieces(F.col("message_text")), wanted)
+    uses = posts.select(F.explode(used).alias("term"), "channel_name")
     channels = uses.distinct().groupBy("term").agg(F.sort_array(F.collect_list("channel_name")).alias("channels"))
     named = channels.join(F.broadcast(literal_rows(posts.sparkSession, winners, ranked.schema)), "term")
     return named.select(*ranked.columns, "channels")

@@ -8,10 +8,10 @@ import pytest
 
 from channelmart.errors import UnknownChannelError
 from channelmart.operators import reports as documents
-from channelmart.operators import requests, search, skew
+from channelmart.operators import requests, search
 from channelmart.queries import analyses, collection, inputs, quality, reports, warehouse
 from channelmart.sources.datasets import read_table
-from tests.builders import at, fetch, message, values, write_tables
+from tests.builders import at, fetch, frame, message, values, write_tables
 
 TODAY = date(2024, 1, 30)
 
@@ -158,11 +158,22 @@ def test_documents_agree_with_the_flat_queries(spark, sample_dir):
     assert visual["stats"]["image_categories"] == dict(values(reports.image_category_counts(spark, sample_dir)))
 
 
-@pytest.mark.parametrize("max_bytes", [0, skew.MAX_BROADCAST_BYTES])
-def test_a_large_batch_of_searches_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch, max_bytes):
+def test_searches_give_the_same_answers_in_one_block_or_in_several(spark, awkward_dir, monkeypatch):
     posts = inputs.posts(spark, awkward_dir)
     searches = requests.saved_searches(read_table(spark, awkward_dir, "report_requests"))
-    in_one_scan = values(search.match_searches(posts, searches, ["message_id", "channel_name"]))
-    monkeypatch.setattr(search, "MAX_INLINE_SEARCHES", 0)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_bytes)
-    assert values(search.match_searches(posts, searches, ["message_id", "channel_name"])) == in_one_scan != []
+
+    def answers():
+        matches = search.match_searches(posts, searches, ["message_id", "channel_name"])
+        return values(matches), values(reports.answer_search_requests(spark, awkward_dir))
+
+    in_one_block = answers()
+    monkeypatch.setattr(search, "SEARCHES_PER_SCAN", 5)
+    assert answers() == in_one_block and all(in_one_block)
+
+
+def test_a_search_that_matches_everything_stores_no_row_per_post(spark, sample_dir, monkeypatch):
+    posts, stored, store = inputs.posts(spark, sample_dir), [], search.materialize
+    monkeypatch.setattr(search, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    everything = frame(spark, "report_requests", [{"request_id": 1, "search_text": "%", "row_limit": 3}])
+    assert values(search.answer_searches(posts, everything), "total_found") == [posts.count()] * 3
+    assert max(rows.count() for rows in stored) == search.MAX_LIMIT
