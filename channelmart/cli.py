@@ -29,6 +29,7 @@ Arguments = argparse.Namespace
 
 OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
+    "buckets": {"type": int, "help": "buckets of the raw tables (default: as many as they have)"},
     "posts": {"required": True, "help": "Parquet table of exported posts"},
     "lake": {"required": True, "help": "root of the message lake"},
     "pictures": {"required": True, "help": "picture store: a folder named images, with one folder per channel"},
@@ -82,13 +83,14 @@ def ingest(arguments: Arguments) -> Any:
     table = _warehouse(arguments).raw_messages
     files = batches.watch_lake(table.spark, arguments.lake, f"{table.location}/landing")
     raw_tables.ingest_lake_files(files, table, f"{table.location}/checkpoint", arguments.now)
-    return {"version": table.version().number}
+    return {"version": table.version().number, "bytes_freed": table.free_unused()}
 
 
 def run_catch_up(arguments: Arguments) -> Any:
     """Apply missed collection runs to the raw message table."""
     table = _warehouse(arguments).raw_messages
     log = catch_up.catch_up(_fetches(arguments), table, arguments.first_run, arguments.last_run)
+    table.free_unused()
     return [entry.asDict() for entry in sorted(log.collect())]
 
 
@@ -104,7 +106,7 @@ def detect_new(arguments: Arguments) -> Any:
     files = batches.watch_pictures(table.spark, arguments.pictures, f"{table.location}/landing")
     checkpoint = f"{table.location}/checkpoint"
     raw_tables.detect_new_pictures(files, _model(arguments), table, checkpoint, arguments.min_confidence, arguments.now)
-    return {"version": table.version().number}
+    return {"version": table.version().number, "bytes_freed": table.free_unused()}
 
 
 def load_detections(arguments: Arguments) -> Any:
@@ -123,8 +125,18 @@ def build(arguments: Arguments) -> Any:
 
 
 def update(arguments: Arguments) -> Any:
-    """Replace only the days of the message fact that the loads since its last build touch."""
-    return {"days_replaced": builds.update_message_fact(_warehouse(arguments)).count()}
+    """Replace only the days of both facts that the loads since their last build touch, and check the image fact."""
+    warehouse = _warehouse(arguments)
+    days = builds.update_message_fact(warehouse).count()
+    report = builds.update_image_fact(warehouse, arguments.now, _identity(arguments))
+    if not arguments.report_only:
+        warehouse.require_passed(quality.IMAGE_MODELS)
+    return {"days_replaced": days, "failed_checks": report.failed_checks}
+
+
+def unused(arguments: Arguments) -> Any:
+    """List the folders of replaced and unfinished writes, which may be removed while no job is running."""
+    return {name: table.unused_parts() for name, table in _warehouse(arguments).tables().items()}
 
 
 def check(arguments: Arguments) -> Any:
@@ -164,16 +176,17 @@ _DETECTION = "pictures csv classes weights min-confidence"
 _CHECKS = "warehouse now ids-per-channel report-only"
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], Any], str]] = {
-    "nightly": (run_nightly, f"{_CHECKS} {_LANDING} {_DETECTION}"),
+    "nightly": (run_nightly, f"{_CHECKS} buckets {_LANDING} {_DETECTION}"),
     "land": (land, _LANDING),
-    "load": (load, "warehouse lake now"),
-    "ingest": (ingest, "warehouse lake now"),
-    "catch-up": (run_catch_up, "warehouse posts first-run last-run"),
+    "load": (load, "warehouse buckets lake now"),
+    "ingest": (ingest, "warehouse buckets lake now"),
+    "catch-up": (run_catch_up, "warehouse buckets posts first-run last-run"),
     "detect": (detect, _DETECTION),
-    "detect-new": (detect_new, "warehouse pictures classes weights min-confidence now"),
-    "load-detections": (load_detections, "warehouse csv now"),
+    "detect-new": (detect_new, "warehouse buckets pictures classes weights min-confidence now"),
+    "load-detections": (load_detections, "warehouse buckets csv now"),
     "build": (build, _CHECKS),
-    "update": (update, "warehouse"),
+    "update": (update, _CHECKS),
+    "unused": (unused, "warehouse"),
     "check": (check, _CHECKS),
     "top-terms": (top_terms, "warehouse top min-mentions"),
     "activity": (channel_activity, "warehouse channel period days-back now"),
@@ -190,7 +203,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in option_names.split():
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
-        subcommand.set_defaults(job=job, now=utc_now())
+        subcommand.set_defaults(job=job, now=utc_now(), buckets=None)
     arguments = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -205,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(get_spark(), arguments.warehouse)
+    return Warehouse(get_spark(), arguments.warehouse, buckets=arguments.buckets)
 
 
 def _fetches(arguments: Arguments) -> DataFrame:

@@ -11,6 +11,8 @@ _ISO_TIMESTAMP = (
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?\z"
 )
+# Groups: year, separator, week, day of the week, the rest.
+_WEEK_DATE = r"(?s)\A(\d{4})(-?)W(\d\d)\2([1-7])(.*)"
 
 
 def utc_now() -> datetime:
@@ -30,8 +32,21 @@ def timestamp_literal(moment: datetime) -> Column:
 def parse_iso_timestamp(text: Column) -> Column:
     """Read a full ISO 8601 date with optional time and offset as UTC; anything else gives null.
 
-    A plain cast would accept a bare year and would drop the offset.
+    A plain cast would accept a bare year and would drop the offset. The date may be a week date.
     """
+    # As a lambda's argument, the converted text is not spelled out again wherever the parser uses it.
+    by_week = F.transform(F.array(_from_week_date(text)), _parse_calendar_form)[0]
+    return F.when(text.contains("W"), by_week).otherwise(_parse_calendar_form(text))
+
+
+def _from_week_date(text: Column) -> Column:
+    """The text with its opening week date as a calendar date; null if it has none, or its year has no such week."""
+    year, week, weekday = (F.regexp_extract(text, _WEEK_DATE, group).try_cast("int") for group in (1, 3, 4))
+    day = F.date_add(week_start(F.make_date(year, F.lit(1), F.lit(4))), 7 * (week - 1) + weekday - 1)
+    return F.when(F.weekofyear(day) == week, F.concat(day.cast("string"), F.regexp_extract(text, _WEEK_DATE, 5)))
+
+
+def _parse_calendar_form(text: Column) -> Column:
     clock = F.rtrim(F.regexp_replace(text, _ISO_TIMESTAMP, "$1-$3-$4 $5:$6:$7.$8"), F.lit(" :."))
     zone = F.translate(F.regexp_extract(text, _ISO_TIMESTAMP, 9), "Z:", "")
     hhmm = F.rpad(zone, len("+hhmm"), "0").try_cast("int")

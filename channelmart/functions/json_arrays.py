@@ -1,0 +1,58 @@
+"""Cutting a JSON array into the texts of its elements, inside a task.
+
+Spark's own parsers either hold a whole document as one variant, which limits its size, or rewrite its numbers.
+"""
+
+import json
+import re
+import sys
+from typing import NamedTuple, NoReturn
+
+_OPENING = re.compile(r"[ \t\n\r]*\[[ \t\n\r]*(\]?)[ \t\n\r]*")
+_AFTER_ELEMENT = re.compile(r"[ \t\n\r]*(?:,|(\]))[ \t\n\r]*")
+
+
+class Element(NamedTuple):
+    """An element exactly as written. If an object in it has a name twice, ``resolved`` keeps only the last value."""
+
+    text: str
+    resolved: str | None
+
+
+class _RepeatedName(Exception):
+    pass
+
+
+def split_array(document: str) -> list[Element] | None:
+    """The elements of a JSON array, or None for any other JSON value. Raises ``ValueError`` if it is not JSON."""
+    checker = json.JSONDecoder(parse_int=len, parse_constant=_refuse, object_pairs_hook=_check_names)
+    reader = json.JSONDecoder(parse_float=_finite, parse_constant=_refuse)
+    if not (mark := _OPENING.match(document)):
+        reader.decode(document)
+        return None
+    elements = []
+    while mark and not mark[1]:
+        try:
+            resolved, end = None, checker.raw_decode(document, mark.end())[1]
+        except _RepeatedName:
+            value, end = reader.raw_decode(document, mark.end())
+            resolved = json.dumps(value)
+        elements.append(Element(document[mark.end() : end], resolved))
+        mark = _AFTER_ELEMENT.match(document, end)
+    if not mark or mark.end() < len(document):
+        raise ValueError("the array is not closed, or something follows it")
+    return elements
+
+
+def _check_names(members: list[tuple]) -> None:
+    if len(dict(members)) < len(members):
+        raise _RepeatedName
+
+
+def _finite(number: str) -> float:
+    """The nearest float that can be written as JSON again."""
+    return max(-sys.float_info.max, min(float(number), sys.float_info.max))
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"JSON has no {constant}")

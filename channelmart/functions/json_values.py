@@ -11,18 +11,6 @@ from pyspark.sql import functions as F
 _VARIANT_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN", "string": "STRING"}
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
-
-    ``try_parse_json`` ignores whatever follows the first value. Parsing the text inside an array, ahead of
-    a marker that it cannot contain, shows whether the parser used all of it.
-    """
-    marker = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == marker
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
 def has_value(value: Column) -> Column:
     """Whether a field is present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -51,3 +39,10 @@ def wrap_record(record_text: Column, *context: Column | str) -> Column:
     """One JSON line of the ``context`` columns plus ``record``, whose text is spliced in unchanged."""
     header = F.to_json(F.struct(*context), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return F.concat(F.lit('{"record":'), record_text, F.lit(","), F.substr(header, F.lit(2)))
+
+
+def unwrap_record(line: Column, first_context: str) -> Column:
+    """The unchanged text of the record in a line of ``wrap_record``, given the name of its first context column."""
+    separator, start = f',"{first_context}":', len('{"record":')
+    context_length = F.length(F.substring_index(line, separator, -1)) + len(separator)
+    return F.substr(line, F.lit(start + 1), F.length(line) - start - context_length)

@@ -1,17 +1,27 @@
 """Origins, which decide between two records of one post; see ``schemas.ORIGIN``."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelmart.functions.dates import timestamp_literal
 from channelmart.schemas import ORIGIN
 
 
 def file_origin(seen_at: str | None = None, position: str | None = None) -> Column:
     """The origin of a record in ``file_path``: later times win, then later paths, then later positions."""
     time, place = (F.col(name) if name else F.lit(None) for name in (seen_at, position))
-    return F.struct(F.lit(False), time, F.lit(None), "file_path", place).cast(ORIGIN)
+    return F.struct(F.lit(False), time, F.lit(None), "file_path", place, F.lit(None)).cast(ORIGIN)
+
+
+def fetch_origin(beats_files_until: datetime | None = None) -> Column:
+    """The origin of a fetched record. It beats the files written up to the given time, and by default none."""
+    until = timestamp_literal(beats_files_until) if beats_files_until else F.lit(None)
+    return F.struct(F.lit(True), "fetched_at", "fetch_id", F.lit(None), F.lit(None), until).cast(ORIGIN)
 
 
-def fetch_origin() -> Column:
-    """The origin of a fetched record, which beats any record in a file."""
-    return F.struct(F.lit(True), "fetched_at", "fetch_id", F.lit(None), F.lit(None)).cast(ORIGIN)
+def file_replaces(file: Column, other: Column) -> Column:
+    """Whether a record from a file takes the place of one with the ``other`` origin, which may be null."""
+    corrects_fetch = F.coalesce(file["seen_at"] > other["beats_files_until"], F.lit(True))
+    return file.isNotNull() & F.when(other["is_fetch"], corrects_fetch).otherwise(other.isNull() | (file > other))

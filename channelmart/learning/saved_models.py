@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmart.session import run_together
+from channelmart.sources import storage
 from channelmart.sources.tables import Table, publish_json
 
 
@@ -22,7 +23,7 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
     versions = _versions(spark, location)
     if not versions.exists():
         raise FileNotFoundError(f"no model has been saved at {location}")
-    return PipelineModel.load(versions.part_path(versions.version().parts[0]))
+    return PipelineModel.load(storage.literal(versions.part_path(versions.version().parts[0])))
 
 
 def save_classifier(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.operators.skew import Lookup, broadcast_if_small
-from channelmart.sources.scratch import materialize
+from channelmart.sources.scratch import Passes
 
 STEPS_PER_PASS = 6
 MIN_TOLERANCE = 1e-12
@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Passes alternate between the natural order, which collapses stars at once, and a hashed one, which
     shrinks any graph by a constant factor. So even a long chain needs only logarithmically many passes.
     """
-    mergers = []
-    edges = materialize(edges.select("source", "target"))
+    mergers, passes = [], Passes()
+    edges = passes.store(edges.select("source", "target"))
     for number in count():
         mergers.append(Lookup(_least_neighbours(edges, seed=number if number % 2 else None), ["node"]))
-        edges = materialize(_contract(edges, mergers[-1]))
+        edges = passes.store(_contract(edges, mergers[-1]))
         if edges.isEmpty():
             break
 
@@ -66,7 +66,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     sources = outgoing.rows.select(F.col("source").alias("node"), "slices")
     ranks = nodes.join(sources, "node", "left").withColumns({"rank": F.lit(1.0), "before": F.lit(0.0)})
-    rank = F.col("rank")
+    rank, passes = F.col("rank"), Passes()
     totals = [
         F.count("*"),
         F.sum(rank),
@@ -74,7 +74,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         F.sum(F.abs(rank - F.col("before"))),
     ]
     while True:
-        ranks = materialize(ranks)
+        ranks = passes.store(ranks)
         size, total, stranded, moved = ranks.agg(*totals).first()
         if size == 0 or moved < tolerance * total:
             return ranks.select("node", (rank / total).alias("rank"))

@@ -10,27 +10,37 @@ has no elements, so that a single pass accounts for every file and record. Entri
 ``element_no``
     The position in the array, from 0; null for an entry that stands for a file.
 ``element``, ``record_text``
-    The element as a variant and as JSON text.
+    The element as a variant, and as it was written apart from line breaks and indentation.
+``resolved_text``
+    Only for an element that has a name twice in an object: its text with just the last value, which counts.
 ``origin``
     The entry's precedence among entries of one post.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.dates import parse_iso_timestamp
 from channelmart.functions.evaluation import once
-from channelmart.functions.json_values import has_value, json_type, parse_document, strictly_as
-from channelmart.functions.origins import file_origin
+from channelmart.functions.json_arrays import split_array
+from channelmart.functions.json_values import has_value, json_type, strictly_as
+from channelmart.functions.origins import file_origin, file_replaces
 from channelmart.functions.paths import is_json_file
-from channelmart.operators.skew import latest_per_key
 from channelmart.schemas import MAX_LENGTHS, POST_KEY
 from channelmart.sources.scratch import materialize
 
-ENTRY_COLUMNS = ("file_path", "modified_at", "file_status", "element_no", "element", "record_text", "origin")
+ENTRIES_PER_BATCH = 5000
+
+_SPLIT_FILES = """
+    file_path STRING, modified_at TIMESTAMP_NTZ, file_status STRING, element_no INT, record_text STRING,
+    resolved_text STRING"""
+_SPLIT_TYPES = (pa.string(), pa.int32(), pa.string(), pa.string())
 
 # The fields of a record and the types that they must have in JSON.
 FIELD_TYPES = {
@@ -46,36 +56,38 @@ FIELD_TYPES = {
 EXPECTED_FIELDS = (*FIELD_TYPES, "_raw")
 
 
-def unpack(files: DataFrame, with_text: bool = False) -> DataFrame:
-    """The entries of the ``.json`` files among ``files``; ``record_text`` is null unless asked for.
+def unpack(files: DataFrame) -> DataFrame:
+    """The entries of the ``.json`` files among ``files``. Only single elements become variants, never a whole file."""
+    chosen = files.where(is_json_file(F.col("file_path"))).select("file_path", "modified_at", "content")
+    entries = chosen.mapInArrow(_split_files, _SPLIT_FILES).withColumn("element", once(parsed_record()))
+    # JSON has line breaks only between its tokens.
+    on_one_line = F.regexp_replace("record_text", r"[\r\n][ \t\r\n]*+", "")
+    return entries.withColumns({"record_text": on_one_line, "origin": file_origin("modified_at", "element_no")})
+
+
+def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        entries = ((row, *entry) for row, content in enumerate(batch["content"]) for entry in _split(content.as_py()))
+        for some in batched(entries, ENTRIES_PER_BATCH):
+            rows, *columns = zip(*some, strict=True)
+            of_files = batch.drop_columns("content").take(list(rows))
+            names = [*of_files.column_names, "file_status", "element_no", "record_text", "resolved_text"]
+            yield pa.record_batch([*of_files.columns, *map(pa.array, columns, _SPLIT_TYPES)], names)
 
-    The text takes a second parse, because printing the variant would sort fields and turn ``12.0`` into ``12``.
-    """
-    # JSON allows a name twice in an object, the last one counting. Spark has only a session switch for that.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = (
-        files.where(is_json_file(F.col("file_path")))
-        .withColumn("document", parse_document(F.col("content")))
-        .withColumn("element", F.try_variant_get("document", "$", "array<variant>"))
-    )
-    status = (
-        F.when(F.col("document").isNull(), "invalid_json")
-        .when(F.col("element").isNull(), "not_array")
-        .otherwise("loaded")
-    )
-    texts = F.from_json("content", "array<string>") if with_text else F.array().cast("array<string>")
-    items = F.posexplode_outer(F.arrays_zip("element", "text")).alias("element_no", "item")
-    exploded = parsed.withColumns({"file_status": status, "text": texts}).select("*", items)
-    # The second parse strips the quotes from a string element, so only objects use its text.
-    element = F.col("item.element")
-    record_text = F.coalesce(F.when(is_object(element), F.col("item.text")), F.to_json(element))
-    return exploded.withColumns(
-        {
-            "element": element,
-            "record_text": F.when(F.lit(with_text), record_text),
-            "origin": file_origin("modified_at", "element_no"),
-        }
-    ).select(*ENTRY_COLUMNS)
+
+def _split(content: str | None) -> Iterable[tuple]:
+    try:
+        elements = split_array(content or "")
+    except (ValueError, RecursionError):
+        return [("invalid_json", None, None, None)]
+    if not elements:
+        return [("not_array" if elements is None else "loaded", None, None, None)]
+    return (("loaded", number, *element) for number, element in enumerate(elements))
+
+
+def parsed_record() -> Column:
+    """The variant of a row's record."""
+    return F.try_parse_json(F.coalesce("resolved_text", "record_text"))
 
 
 def is_object(element: Column) -> Column:
@@ -117,13 +129,24 @@ def with_typed_fields(entries: DataFrame) -> DataFrame:
         .withColumn("typed", once(F.struct(*conversions)))
         .withColumn("reject_reason", reason)
         .withColumns({name: F.when(is_accepted, value) for name, value in values.items()})
-        .drop("given", "typed", "element")
+        .drop("given", "typed", "element", "resolved_text")
+    )
+
+
+def winner_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last fetch or its last record in a file, whichever has precedence by ``origin``."""
+    is_fetch, filed, fetched = F.col("origin.is_fetch"), F.col("filed"), F.col("fetched")
+    record = F.struct("origin", *rows.drop(*keys, "origin").columns)
+    latest = rows.groupBy(*keys).agg(
+        F.max(F.when(is_fetch, record)).alias("fetched"), F.max(F.when(~is_fetch, record)).alias("filed")
     )
+    winner = F.when(file_replaces(filed["origin"], fetched["origin"]), filed).otherwise(fetched)
+    return latest.select(*keys, F.inline(F.array(winner))).select(*rows.columns)
 
 
 def winning_records(typed_entries: DataFrame) -> DataFrame:
-    """The accepted entry with the greatest origin for each post."""
-    return latest_per_key(typed_entries.where(F.col("message_id").isNotNull()), POST_KEY, ["origin"])
+    """The accepted entry with precedence for each post."""
+    return winner_per_key(typed_entries.where(F.col("message_id").isNotNull()), POST_KEY)
 
 
 def load_counts() -> list[Column]:

@@ -161,8 +161,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    stored, path = write_scratch(rows)
-    has_small_files = storage.size_in_bytes(rows.sparkSession, path) <= MAX_BROADCAST_BYTES
+    stored, folder = write_scratch(rows)
+    has_small_files = storage.size_in_bytes(rows.sparkSession, folder.path) <= MAX_BROADCAST_BYTES
     return stored, has_small_files and _decoded_bytes(stored) <= MAX_BROADCAST_BYTES
 
 

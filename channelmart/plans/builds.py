@@ -5,15 +5,18 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.dates import utc_now
 from channelmart.functions.keys import surrogate_key
 from channelmart.operators import audits, marts, quality
 from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS
+from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
+from channelmart.sources.scratch import temporary_table
+from channelmart.sources.tables import Marks, PartitionedTable
 from channelmart.sources.warehouse import Warehouse
 
 GLOBAL_IDS = ("message_id",)
@@ -39,12 +42,14 @@ def store_marts(warehouse: Warehouse, models: Sequence[str]) -> None:
     The message marts are written side by side. The image fact follows, since it reads the message fact.
     """
     warehouse.raw_messages.create_if_absent()
-    built_from = {"raw_parts": warehouse.raw_messages.version().parts}
+    built_from = {"messages_version": warehouse.raw_messages.version().number}
     names = [name for name in MESSAGE_MODELS if name in models and name in warehouse.marts]
     _commit_marts(warehouse, _write_marts(warehouse, {name: warehouse.derive(name) for name in names}), built_from)
     for name in set(IMAGE_MODELS) & set(models):
         warehouse.raw_detections.create_if_absent()
-        _commit_marts(warehouse, {name: warehouse.write_mart(name, warehouse.derive(name))})
+        built_from |= warehouse.marts["fct_messages"].version().marks
+        built_from["detections_version"] = warehouse.raw_detections.version().number
+        warehouse.marts[name].replace(warehouse.derive(name), built_from)
 
 
 def publish_models(warehouse: Warehouse, models: Sequence[str]) -> None:
@@ -116,7 +121,7 @@ def publish_clean_marts(warehouse: Warehouse, now: datetime | None = None) -> Da
     warehouse.require_passed(MESSAGE_MODELS)
 
     quarantine.commit(quarantine.version(), [set_aside])
-    _commit_marts(warehouse, parts, {"raw_parts": None})
+    _commit_marts(warehouse, parts, {"messages_version": None})
     warehouse.publish_views(parts)
     return audits.publication_outcomes(quarantine.read(), drafts["fct_messages"], drafts["dim_channels"])
 
@@ -129,21 +134,10 @@ def update_message_fact(warehouse: Warehouse) -> DataFrame:
     day's rows and views before and after.
     """
     fact, raw = warehouse.marts["fct_messages"], warehouse.raw_messages
-    earlier_parts = fact.version().marks.get("raw_parts")
-    if earlier_parts is None:
-        raise ValueError("the message fact must first be built in full from the raw messages")
-    built_from = {"raw_parts": raw.version().parts}
-    loaded = raw.read_since(earlier_parts)
-    loaded_keys = loaded.select("message_id", surrogate_key("channel_name").alias("channel_key"))
-    old, fresh = fact.read(), warehouse.derive("fct_messages", loaded)
-
-    left_days = old.join(loaded_keys, list(IDS_PER_CHANNEL), "left_semi").select("date_key")
-    # At most one row per calendar day.
-    days = [row.date_key for row in left_days.union(fresh.select("date_key")).distinct().collect()]
-    is_touched = F.col("date_key").isin(days)
-    kept = old.where(is_touched).join(loaded_keys, list(IDS_PER_CHANNEL), "left_anti")
+    since, built_from = _built_from(fact, "messages_version"), {"messages_version": raw.version().number}
+    old, loaded = fact.read(), raw.read_since(since)
     warehouse.marts["dim_channels"].replace(warehouse.derive("dim_channels"))
-    fact.replace_days(kept.unionByName(fresh), days, built_from)
+    is_touched = _replace_posts(fact, loaded, warehouse.derive("fct_messages", loaded), built_from)
     warehouse.publish_views(["dim_channels", "fct_messages"])
 
     def per_day(rows: DataFrame, suffix: str) -> DataFrame:
@@ -153,8 +147,55 @@ def update_message_fact(warehouse: Warehouse) -> DataFrame:
     return per_day(old, "before").join(per_day(fact.read(), "after"), "date_key", "full").fillna(0)
 
 
+def update_image_fact(
+    warehouse: Warehouse, now: datetime | None = None, message_identity: Sequence[str] = GLOBAL_IDS
+) -> CheckReport:
+    """Apply the posts and detections loaded since the last build to the image fact, then publish and check it.
+
+    A post's new counts or day update its row, and losing its date or picture deletes it. Only the days that such
+    rows enter or leave are replaced.
+    """
+    fact = warehouse.marts["fct_image_detections"]
+    messages, detections = warehouse.raw_messages, warehouse.raw_detections
+    sources = {"messages_version": messages, "detections_version": detections}
+    built_from = {mark: table.version().number for mark, table in sources.items()}
+    posts, pictures = (table.read_since(_built_from(fact, mark)).select(*POST_KEY) for mark, table in sources.items())
+    with temporary_table(posts.union(pictures).distinct()) as loaded:
+        fresh = marts.image_fact(detections.lookup(loaded), warehouse.derive("fct_messages", messages.lookup(loaded)))
+        _replace_posts(fact, loaded, fresh, built_from)
+    warehouse.publish_views(IMAGE_MODELS)
+    return _run_checks(warehouse, warehouse.model, IMAGE_MODELS, now, message_identity)
+
+
+def freshness(warehouse: Warehouse) -> DataFrame:
+    """How far each channel's published message facts lag behind the published raw table. Nothing is written."""
+    names = "raw.messages", "staging.stg_messages", "marts.fct_messages"
+    raw, staged, fact = (warehouse.spark.table(warehouse.namespace_prefix + name) for name in names)
+    return audits.fact_freshness(raw, staged, fact, marts.message_fact(staged, warehouse.calendar))
+
+
+def _built_from(fact: PartitionedTable, mark: str) -> int:
+    """The version of a raw table that a fact reflects."""
+    if (version := fact.version().marks.get(mark)) is None:
+        raise ValueError("the facts must first be built in full from the raw tables")
+    return version
+
+
+def _replace_posts(fact: PartitionedTable, posts: DataFrame, fresh: DataFrame, marks: Marks) -> Column:
+    """Swap a fact's rows of some posts for ``fresh`` ones, and return the test for the days that this touched."""
+    current, old = fact.version(), fact.read()
+    keys = posts.select("message_id", surrogate_key("channel_name").alias("channel_key"))
+    left_days = old.join(keys, list(IDS_PER_CHANNEL), "left_semi").select("date_key")
+    # At most one row per calendar day.
+    days = [row.date_key for row in left_days.union(fresh.select("date_key")).distinct().collect()]
+    is_touched = F.col("date_key").isin(days)
+    kept = old.where(is_touched).join(keys, list(IDS_PER_CHANNEL), "left_anti")
+    fact.replace_folders(current, kept.unionByName(fresh), days, marks)
+    return is_touched
+
+
 def _write_marts(warehouse: Warehouse, contents: dict[str, DataFrame]) -> dict[str, str]:
-    writes = [partial(warehouse.write_mart, name, rows) for name, rows in contents.items()]
+    writes = [partial(warehouse.marts[name].write_part, rows) for name, rows in contents.items()]
     return dict(zip(contents, run_together(warehouse.spark, *writes), strict=True))
 
 

@@ -10,6 +10,7 @@ from channelmart.operators import fetches as fetch_operators
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
 from channelmart.sources import storage
+from channelmart.sources.scratch import temporary_table
 from channelmart.sources.warehouse import RawMessages
 
 RUN_LOG = "run_date DATE, inserted BIGINT, replaced BIGINT, table_rows BIGINT, table_views BIGINT"
@@ -24,9 +25,9 @@ def catch_up(
 ) -> DataFrame:
     """Upsert each day's fetches in date order, each day exactly once, and return the whole run log.
 
-    All waiting runs are prepared and counted in one pass, so the table is scanned once however many there
-    are. They are then committed one by one. A run's log entry is part of its commit and is copied to the log
-    afterwards, so a run that stops in between is neither lost nor counted twice. A run always replaces the
+    All waiting runs are prepared and counted in one pass, so the table is scanned once for that however many
+    there are. They are then upserted one by one. A run's log entry is part of its commit and is copied to the
+    log afterwards, so a run that stops in between is neither lost nor counted twice. A run always replaces the
     stored rows, so separate calls should also be made in date order.
     """
     spark, log_folder = table.spark, f"{table.location}/runs"
@@ -39,13 +40,15 @@ def catch_up(
     waiting = fetches.select("*", fetch_operators.run_date()).where(is_waiting)
     latest = fetch_operators.latest_fetches(waiting, per=["run_date"])
     rows = fetch_operators.as_raw_messages(latest, loaded_at or utc_now()).select(*table.schema.names, run)
-    part = table.new_part()
-    rows.write.partitionBy("run_date").parquet(table.part_path(part))
+    with temporary_table(rows.sortWithinPartitions("run_date")) as prepared:
+        _apply_runs(prepared, table, log_folder)
+    return spark.read.schema(RUN_LOG).json(storage.literal(log_folder))
 
-    prepared = spark.read.schema(rows.schema).parquet(table.part_path(part))
+
+def _apply_runs(prepared: DataFrame, table: RawMessages, log_folder: str) -> None:
     stored = table.read()
     changes, (table_rows, table_views) = run_together(
-        spark,
+        table.spark,
         _changes_per_run(prepared, stored).collect,
         stored.agg(F.count("*"), F.coalesce(F.sum("views"), F.lit(0))).first,
     )
@@ -58,9 +61,8 @@ def catch_up(
             "table_rows": table_rows,
             "table_views": table_views,
         }
-        table.commit_upsert(f"{part}/run_date={change.run_date}", {"last_run": entry})
+        table.upsert(prepared.where(F.col("run_date") == change.run_date), {"last_run": entry})
         _log_last_run(table, log_folder)
-    return spark.read.schema(RUN_LOG).json(log_folder)
 
 
 def _changes_per_run(runs: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from channelmart.sources.tables import Table, publish_json
 
 def compacted_lake(spark: SparkSession, location: str) -> Table:
     """JSON Lines in a folder per day. ``record`` is read as its JSON text."""
-    return Table(spark, location, "record STRING, source_path STRING, element_no INT, lake_date STRING", "json")
+    schema = "record STRING, source_path STRING, element_no INT, resolved_text STRING, lake_date STRING"
+    return Table(spark, location, schema, "json")
 
 
 def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataFrame:
@@ -32,10 +33,11 @@ def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataF
 
     table = compacted_lake(spark, output_path)
     part = table.new_part()
-    with temporary_table(entries.select(path, "element_no", "lake_date", "record_text", "reason")) as rows:
-        line = wrap_record(F.col("record_text"), path.alias("source_path"), "element_no")
+    needed = entries.select(path, "element_no", "lake_date", "record_text", "resolved_text", "reason")
+    with temporary_table(needed) as rows:
+        line = wrap_record(F.col("record_text"), path.alias("source_path"), "element_no", "resolved_text")
         lines = rows.where(F.col("reason").isNull()).select("lake_date", line.alias("line"))
-        left_out = rows.dropna(subset="reason").drop("lake_date")
+        left_out = rows.dropna(subset="reason").drop("lake_date", "resolved_text")
         left_out = left_out.unionByName(strays.select(path, F.lit("not_json_file").alias("reason")), True)
         run_together(
             spark,
@@ -44,8 +46,9 @@ def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataF
         )
     table.commit(table.version(), [part])
 
-    written = table.read().withColumn("element", F.try_parse_json("record"))
-    return written.groupBy("lake_date").agg(
+    written = table.read().withColumnRenamed("record", "record_text")
+    parsed = written.withColumn("element", lake_records.parsed_record())
+    return parsed.groupBy("lake_date").agg(
         F.count_distinct("source_path").alias("source_files"),
         F.count("*").alias("records"),
         F.count_distinct(lake_records.field("channel_name")).alias("channels"),

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.boxes import DEFAULT_RULE, MIN_CONFIDENCE, CategoryRule
 from channelmart.operators import detector_quality, pictures
+from channelmart.operators.skew import Lookup
 from channelmart.session import run_together
-from channelmart.sources.detections_csv import detections_csv
+from channelmart.sources.detections_csv import read_csv, write_csv, write_detections
 from channelmart.sources.files import read_pictures
 from channelmart.sources.scratch import temporary_table
 from channelmart.sources.tables import publish, publish_json
 from channelmart.vision.colour_model import colour_model
-from channelmart.vision.inference import Model, detect
+from channelmart.vision.inference import DETECTOR_ERROR, UNREADABLE, Model, detect
 from channelmart.vision.tuning import learn_colours
 
 
@@ -23,10 +24,10 @@ def detect_to_csv(
     min_confidence: float = MIN_CONFIDENCE,
     rule: CategoryRule = DEFAULT_RULE,
 ) -> dict[str, int]:
-    """Run the model on every picture under the root and replace the CSV at ``output_path``.
+    """Run the model on every picture under the root and overwrite the CSV in the folder ``output_path``.
 
-    A picture whose path names no post is skipped; an unreadable one keeps its row, with nothing detected.
-    Both are listed under ``problems`` in the output and counted in the result.
+    A picture whose path names no post is skipped. One that is unreadable or makes the detector fail keeps its row,
+    with nothing detected. All are counted in the result, and listed beside the CSV in ``output_path + "_problems"``.
     """
     detections = detect(read_pictures(spark, picture_root).select("file_path", "content"), model, min_confidence)
     has_key, has_problem = F.col("message_id").isNotNull(), F.col("problem").isNotNull()
@@ -35,21 +36,42 @@ def detect_to_csv(
         tally = rows.agg(
             F.count_if(has_key).alias("pictures"),
             F.count_if(~has_key).alias("skipped"),
-            F.count_if(has_key & has_problem).alias("unreadable"),
+            F.count_if(has_key & F.col("problem").startswith(UNREADABLE)).alias("unreadable"),
+            F.count_if(has_key & F.col("problem").startswith(DETECTOR_ERROR)).alias("detector_errors"),
         )
         counts, _, _ = run_together(
             spark,
             tally.first,
-            lambda: detections_csv(spark, output_path).replace(rows.where(has_key)),
-            lambda: publish_json(problems.where(has_problem), f"{output_path}/problems"),
+            lambda: write_detections(rows.where(has_key), output_path),
+            lambda: publish_json(problems.where(has_problem), _beside(output_path)),
         )
     return counts.asDict()
 
 
-def tune_and_detect(
-    stored: DataFrame, labels: DataFrame, location: str, base_classes: DataFrame | None = None
-) -> DataFrame:
-    """Fit the colour model to the train fold's outlines, analyse all pictures with it and sum up each one.
+def complete_run(stored: DataFrame, recorded: DataFrame, model: Model, output_path: str) -> DataFrame:
+    """Analyse only the pictures for which no boxes are ``recorded``, and write and return a summary of all.
+
+    A picture's ``status`` is ``recorded``, ``recovered``, or what still went wrong. The summary overwrites the CSV in
+    the folder ``output_path``, and the pictures that still fail are listed beside it with their errors.
+    """
+    finished = recorded.dropna(subset="boxes").select("file_path", "boxes")
+    missing = Lookup(stored.select("file_path").join(finished, "file_path", "left_anti"), ["file_path"])
+    waiting = missing.join_to(stored.select("file_path", "content"), "left_semi")
+    known = pictures.summarize(finished).join(stored, "file_path", "left_semi").withColumn("status", F.lit("recorded"))
+    with temporary_table(pictures.summarize(detect(waiting, model))) as retried:
+        status = F.coalesce(F.substring_index("problem", ":", 1), F.lit("recovered"))
+        rows = retried.select("file_path", status.alias("status"), *known.columns[1:-1]).unionByName(known)
+        write_csv(rows, output_path, "file_path")
+        publish_json(retried.dropna(subset="problem").select("file_path", "problem"), _beside(output_path))
+    return read_csv(rows.sparkSession, output_path, rows.schema)
+
+
+def _beside(csv_folder: str) -> str:
+    return f"{csv_folder.rstrip('/')}_problems"
+
+
+def tune_and_detect(stored: DataFrame, labels: DataFrame, base_classes: DataFrame, location: str) -> DataFrame:
+    """Adjust a colour model to the train fold's outlines, analyse all pictures with it and sum up each one.
 
     ``location`` gets the learned ``classes``, the new ``boxes``, and their ``accuracy`` on the test fold.
     """

@@ -1,6 +1,7 @@
 """Landing exported posts in the message lake."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from channelmart.functions.paths import PICTURE_ROOT, channel_folder
 from channelmart.operators import fetches as fetch_operators
 from channelmart.operators import lake_records
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
+from channelmart.operators.skew import Lookup
 from channelmart.session import run_together
 from channelmart.sources.lake import FOLDER_KEY, RECORD_COLUMNS, RECORD_KEY, MessageLake
 from channelmart.sources.scratch import temporary_table
@@ -35,13 +37,14 @@ def land_posts(
     """
     spark = fetches.sparkSession
     lake = MessageLake(spark, lake_root, collector_files)
-    incoming = fetched_records(fetch_operators.of_channels(fetches, channels), limit, picture_root)
+    chosen = fetch_operators.of_channels(fetches, channels)
+    incoming = fetched_records(chosen, limit, picture_root, lake.last_collected_at())
     folders = incoming.groupBy(*FOLDER_KEY).agg(F.min("channel_name").alias("channel_name"))
     with (
         temporary_table(folders) as touched,
-        temporary_table(lake.collector_entries(None if inspect_whole_lake else touched).drop("element")) as collected,
+        temporary_table(_touched_or_left_out(lake, touched, inspect_whole_lake)) as collected,
     ):
-        present = collected.join(touched, list(FOLDER_KEY), "left_semi"), lake.landed_records(touched)
+        present = collected, lake.landed_records(touched, verify=True)
         left_out = collected.where(F.col("left_out").isNotNull())
         listed = left_out.select("file_path", "element_no", F.col("left_out").alias("reason"), "record_text")
         with temporary_table(merge_records(incoming, *present)) as merged:
@@ -54,27 +57,45 @@ def land_posts(
     return summary.where("is_overall").drop("channel_name", "is_overall").first().asDict()
 
 
+def _touched_or_left_out(lake: MessageLake, touched: DataFrame, inspect_whole_lake: bool) -> DataFrame:
+    """The collectors' entries that a landing needs. Sound records of other folders are dropped as they are read."""
+    if not inspect_whole_lake:
+        return lake.collector_entries(touched).drop("element")
+    marks = Lookup(touched.select(*FOLDER_KEY, F.lit(True).alias("is_touched")), FOLDER_KEY)
+    marked = marks.join_to(lake.collector_entries().drop("element"), "left")
+    return marked.where(F.col("is_touched") | F.col("left_out").isNotNull())
+
+
 def fetched_records(
-    fetches: DataFrame, limit: int = POSTS_PER_CHANNEL, picture_root: str = PICTURE_ROOT
+    fetches: DataFrame,
+    limit: int = POSTS_PER_CHANNEL,
+    picture_root: str = PICTURE_ROOT,
+    beats_files_until: datetime | None = None,
 ) -> DataFrame:
     """The lake records of the fetches within a run's limit. An undated post goes under the day it was fetched."""
     return fetch_operators.within_run_limit(fetches, limit).select(
         dates.day_of(F.coalesce("posted_at", "fetched_at")).cast("string").alias("lake_date"),
         channel_folder(F.col("channel_name")).alias("folder"),
         "message_id",
-        fetch_origin().alias("origin"),
+        fetch_origin(beats_files_until).alias("origin"),
         fetch_operators.record_json(fetch_operators.lake_record(picture_root)).alias("record_text"),
+        F.lit(None).cast("string").alias("resolved_text"),
         "channel_name",
     )
 
 
 def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
-    """The winning record per day, folder and id, with whether it ``was_fetched`` now and ``was_present`` before."""
+    """The winning record per day, folder and id, with whether it ``was_fetched`` now and ``was_present`` before.
+
+    A fetch that is there already stays as it is, so landing it again does not undo a correction made since.
+    """
     candidates = incoming.select(*RECORD_COLUMNS, F.lit(True).alias("is_incoming"))
     for records in present:
         candidates = candidates.union(records.dropna(subset=list(RECORD_KEY)).select(*RECORD_COLUMNS, F.lit(False)))
+    precedence = F.col("origin").dropFields("beats_files_until"), ~F.col("is_incoming")
+    record = F.struct("origin", "record_text", "resolved_text").alias("record")
     merged = candidates.groupBy(*RECORD_KEY).agg(
-        F.max(F.struct("origin", "record_text")).alias("winner"),
+        F.max(F.struct(*precedence, record)).getField("record").alias("winner"),
         F.max("is_incoming").alias("was_fetched"),
         F.max(~F.col("is_incoming")).alias("was_present"),
     )
@@ -83,7 +104,7 @@ def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
 
 def _summary(merged: DataFrame, left_out: DataFrame, touched: DataFrame) -> DataFrame:
     """Counts over the touched folders per channel, and an overall row that has the errors of other folders too."""
-    records = merged.withColumn("element", F.try_parse_json("record_text")).select(
+    records = merged.withColumn("element", lake_records.parsed_record()).select(
         lake_records.field("channel_name").alias("channel_name"),
         F.col("was_fetched").cast("int").alias("fetched_messages"),
         (~F.col("was_present")).cast("int").alias("new_messages"),

@@ -17,7 +17,7 @@ from channelmart.operators.fetches import POSTS_PER_CHANNEL
 from channelmart.plans import builds, detection, landing, loading
 from channelmart.sources import storage
 from channelmart.sources.datasets import read_parquet
-from channelmart.sources.detections_csv import detections_csv
+from channelmart.sources.detections_csv import read_csv
 from channelmart.sources.files import is_packed
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.warehouse import Warehouse
@@ -90,7 +90,7 @@ def refresh_warehouse(
         )
 
     def load_detections() -> Counts:
-        rows = detections_csv(spark, locations.detections_csv).read()
+        rows = read_csv(spark, locations.detections_csv)
         return loading.load_detections(detection_rows.from_pictures(rows), warehouse.raw_detections, run_time)
 
     def build_image_mart() -> Counts:

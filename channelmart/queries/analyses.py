@@ -9,7 +9,8 @@ from channelmart.operators import activity, channels, networks, trends, visual
 from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.queries.inputs import TODAY
-from channelmart.sources.datasets import read_table
+from channelmart.sources import storage
+from channelmart.sources.datasets import read_table, table_path
 from channelmart.sources.scratch import output_folder
 from channelmart.sources.tables import publish
 
@@ -267,8 +268,12 @@ def channel_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_channels_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the channel dimension with effective dates, in which a renamed channel keeps one identity."""
-    history = networks.channel_history(
-        read_table(spark, data_dir, "raw_messages"), read_table(spark, data_dir, "channel_posts")
-    )
+    """Write the channel dimension with effective dates, in which a renamed channel keeps one identity.
+
+    Renames show when histories are crawled again, so ``recrawl_posts`` is read too where the folder has it.
+    """
+    fetches = read_table(spark, data_dir, "channel_posts")
+    if storage.exists(spark, table_path(data_dir, "recrawl_posts")):
+        fetches = fetches.union(read_table(spark, data_dir, "recrawl_posts"))
+    history = networks.channel_history(read_table(spark, data_dir, "raw_messages"), fetches)
     return publish(history, f"{output_folder(spark, output_dir)}/dim_channels_history")

@@ -100,9 +100,7 @@ def load_detections_csv(
     return table.read().drop("origin")
 
 
-LOAD_DETECTIONS_CSV_SQL = f"""
-WITH {sql.CSV_DETECTIONS}
-{sql.upserted("raw_detections", "accepted_detections", _STORED_DETECTION, "file_path DESC, line_no DESC")}"""
+LOAD_DETECTIONS_CSV_SQL = f"WITH {sql.LOADED_DETECTIONS} SELECT * FROM loaded_detections"
 
 
 def upsert_detections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

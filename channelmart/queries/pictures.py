@@ -10,11 +10,11 @@ from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.session import run_together
 from channelmart.sources.datasets import read_table, table_path
-from channelmart.sources.detections_csv import detections_csv
+from channelmart.sources.detections_csv import read_csv, write_detections
 from channelmart.sources.files import list_pictures, read_pictures
 from channelmart.sources.scratch import materialize, output_folder
 from channelmart.sources.tables import publish, publish_json
-from channelmart.vision.inference import Model, detect
+from channelmart.vision.inference import Model, detect, with_least_side
 
 
 def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def detect_images_to_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     """Detect objects in the stored pictures, categorise them, write the CSV and return what it holds."""
     csv_path = f"{output_folder(spark, output_dir)}/detections_csv"
     detection.detect_to_csv(spark, table_path(data_dir, "image_files"), inputs.model(spark, data_dir), csv_path)
-    return detections_csv(spark, csv_path).read().fillna("", ["message_id", "channel_name"])
+    return read_csv(spark, csv_path).fillna("", ["message_id", "channel_name"])
 
 
 DETECT_IMAGES_TO_CSV_SQL = f"WITH {sql.DETECTED_PICTURES} SELECT {sql.DETECTION_FIELDS} FROM detected_pictures"
@@ -96,14 +96,44 @@ DETECT_IMAGES_TO_CSV_SQL = f"WITH {sql.DETECTED_PICTURES} SELECT {sql.DETECTION_
 
 def write_detections_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export an outside detector's recorded boxes as a detection CSV, and return what it holds."""
-    table = detections_csv(spark, f"{output_folder(spark, output_dir)}/recorded_detections_csv")
-    table.replace(pictures.csv_rows(read_table(spark, data_dir, "image_boxes")).dropna(subset="message_id"))
-    return table.read().fillna("", ["message_id", "channel_name"])
+    csv_path = f"{output_folder(spark, output_dir)}/recorded_detections_csv"
+    rows = pictures.csv_rows(read_table(spark, data_dir, "image_boxes"))
+    write_detections(rows.dropna(subset="message_id"), csv_path)
+    return read_csv(spark, csv_path).fillna("", ["message_id", "channel_name"])
 
 
 WRITE_DETECTIONS_CSV_SQL = f"WITH {sql.RECORDED_PICTURES} SELECT {sql.DETECTION_FIELDS} FROM recorded_pictures"
 
 
+def retry_failed_detections(
+    spark: SparkSession, data_dir: str, model: Model | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Complete an outside detector's run by analysing only the pictures for which it recorded no boxes.
+
+    The default model is the colour stand-in, made to fail on small pictures as a trained network can.
+    """
+    return detection.complete_run(
+        read_pictures(spark, table_path(data_dir, "image_files")),
+        read_table(spark, data_dir, "image_boxes"),
+        model or with_least_side(inputs.model(spark, data_dir), pictures.MIN_SIDE_PIXELS),
+        f"{output_folder(spark, output_dir)}/completed_detections",
+    )
+
+
+RETRY_FAILED_DETECTIONS_SQL = f"""
+WITH {sql.COLOUR_BOXES}, {sql.BOX_SUMMARIES}, finished AS (FROM image_boxes WHERE boxes IS NOT NULL)
+SELECT file_path, 'recorded' AS status, detected_class, confidence_score, image_category, num_detections
+FROM box_summaries SEMI JOIN finished USING (file_path) SEMI JOIN pictures USING (file_path)
+UNION ALL
+SELECT p.file_path, status, coalesce(first(class_name ORDER BY confidence DESC, class_id), 'none'),
+    coalesce(max(confidence), 0), {sql.category_of("list(class_id)")}, count(class_id)::INT
+FROM (SELECT file_path, CASE WHEN NOT is_readable THEN 'unreadable' WHEN least(width, height) < 32 THEN 'detector_error'
+        ELSE 'recovered' END AS status
+    FROM bitmaps ANTI JOIN finished USING (file_path)) p
+LEFT JOIN colour_boxes b ON b.file_path = p.file_path AND status = 'recovered'
+GROUP BY p.file_path, status"""
+
+
 def summarize_detections(spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per picture with its main object, confidence, category and box count, from recorded boxes."""
     return pictures.summarize(read_table(spark, data_dir, "image_boxes"), min_confidence).drop("detected_at")
@@ -163,9 +193,13 @@ FROM image_labels JOIN box_summaries USING (file_path) WHERE category IS NOT NUL
 
 
 def finetune_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the colour model to the hand-outlined pictures, and sum up what it then finds in every picture."""
+    """Adjust the colour model to the hand-outlined pictures, and sum up what it then finds in every picture.
+
+    Classes keep their names, and those that nobody outlined stay as they are.
+    """
     return detection.tune_and_detect(
         read_pictures(spark, table_path(data_dir, "image_files")),
         read_table(spark, data_dir, "image_labels"),
+        read_table(spark, data_dir, "object_classes"),
         f"{output_folder(spark, output_dir)}/tuned_detector",
     )

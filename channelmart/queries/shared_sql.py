@@ -37,10 +37,10 @@ def posts_from(raw_messages: str, name: str = "posts") -> str:
     FROM {raw_messages} WHERE year(message_date) BETWEEN 2020 AND 2030)"""
 
 
-def images_from(raw_detections: str) -> str:
-    return f"""images AS (
+def images_from(raw_detections: str, posts: str = "posts", name: str = "images") -> str:
+    return f"""{name} AS (
     SELECT d.*, p.date_key, p.views, p.forwards
-    FROM {raw_detections} d JOIN posts p USING (message_id, channel_name) WHERE p.has_image)"""
+    FROM {raw_detections} d JOIN {posts} p USING (message_id, channel_name) WHERE p.has_image)"""
 
 
 def upserted(stored: str, incoming: str, columns: str, order: str) -> str:
@@ -166,6 +166,10 @@ CSV_DETECTIONS = f"""csv_lines AS (
     WHERE line_no > 1 AND len(string_split(line_text, '"')) % 2 = 1 AND len(fields) >= 6),
 {typed_detections_from("csv_lines")}"""
 
+LAST_LINE = "file_path DESC, line_no DESC"
+LOADED_DETECTIONS = f"""{CSV_DETECTIONS}, loaded_detections AS (
+    {upserted("raw_detections", "accepted_detections", f"{DETECTION_FIELDS}, loaded_at", LAST_LINE)})"""
+
 
 def _header_number(offset: int, size: int) -> str:
     digits = " || ".join(f"bytes[{2 * at + 1}:{2 * at + 2}]" for at in reversed(range(offset, offset + size)))

@@ -1,6 +1,7 @@
 """Queries that derive, build and refresh the star schema."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.queries.inputs import RUN_TIME
 from channelmart.schemas import POST_KEY
+from channelmart.session import run_together
 from channelmart.sources.datasets import read_table, table_path
 from channelmart.sources.scratch import output_folder
 from channelmart.sources.tables import publish
+from channelmart.sources.warehouse import Warehouse
 
 
 def stg_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def incremental_fct_messages(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns those days' rows and views before and after. A fact already stored in ``output_dir`` is the "before".
     """
-    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", facts_by_day=True)
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages")
     if not warehouse.marts["fct_messages"].exists():
         builds.store_marts(warehouse, ["fct_messages"])
     loading.load_lake(table_path(data_dir, "lake_files"), warehouse.raw_messages, RUN_TIME)
@@ -153,6 +156,99 @@ WHERE date_key IN (SELECT date_key FROM both_facts SEMI JOIN accepted_records US
 GROUP BY date_key"""
 
 
+def incremental_image_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the image fact, load the lake and the CSV files, apply them to it, and show what became of each row."""
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections")
+    fact = warehouse.marts["fct_image_detections"]
+    if not fact.exists():
+        builds.store_marts(warehouse, quality.IMAGE_MODELS)
+    old = fact.read()
+    _load_both(warehouse, data_dir)
+    builds.update_image_fact(warehouse, RUN_TIME)
+    return audits.row_changes(old, fact.read(), builds.IDS_PER_CHANNEL).drop("has_image")
+
+
+_AFTER_BOTH_LOADS = f"""{sql.LOADED_MESSAGES}, {sql.LOADED_DETECTIONS},
+{sql.posts_from("loaded_messages", "new_posts")}, {sql.images_from("loaded_detections", "new_posts", "new_images")}"""
+
+_IMAGE_VALUES = """date_key, detected_class, confidence_score, image_category, num_detections, views, forwards,
+    image_path"""
+
+INCREMENTAL_IMAGE_MART_SQL = f"""
+WITH {sql.IMAGES}, {_AFTER_BOTH_LOADS}
+SELECT message_id, md5(channel_name) AS channel_key,
+    CASE WHEN earlier IS NULL THEN 'insert' WHEN later IS NULL THEN 'delete'
+        WHEN earlier IS DISTINCT FROM later THEN 'update' ELSE 'unchanged' END AS change_type,
+    unnest(coalesce(later, earlier))
+FROM (SELECT message_id, channel_name, struct_pack({_IMAGE_VALUES}) AS earlier FROM images)
+FULL JOIN (SELECT message_id, channel_name, struct_pack({_IMAGE_VALUES}) AS later FROM new_images)
+USING (message_id, channel_name)"""
+
+
+def warehouse_freshness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the message marts, load the lake, and show through the catalog how far each channel's facts now lag."""
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages")
+    if not warehouse.marts["fct_messages"].exists():
+        builds.build_message_marts(warehouse, now=RUN_TIME)
+    else:
+        warehouse.publish_views(["stg_messages", "fct_messages"])
+    loading.load_lake(table_path(data_dir, "lake_files"), warehouse.raw_messages, RUN_TIME)
+    return builds.freshness(warehouse)
+
+
+WAREHOUSE_FRESHNESS_SQL = f"""
+WITH {sql.LOADED_MESSAGES}, {sql.POSTS}, {sql.posts_from("loaded_messages", "new_posts")}
+SELECT channel_name, count(*) AS raw_rows, count(message_date) AS staged_rows, count(stored) AS fact_rows,
+    count(rebuilt) FILTER (stored IS NULL) AS missing_facts, count(stored) FILTER (rebuilt IS NULL) AS surplus_facts,
+    count(stored) FILTER (rebuilt IS NOT NULL AND rebuilt IS DISTINCT FROM stored) AS stale_facts,
+    missing_facts + surplus_facts + stale_facts = 0 AS is_fresh, max(loaded_at) AS last_loaded_at
+FROM loaded_messages
+LEFT JOIN (SELECT message_id, channel_name, posts AS stored FROM posts) USING (message_id, channel_name)
+LEFT JOIN (SELECT message_id, channel_name, new_posts AS rebuilt FROM new_posts) USING (message_id, channel_name)
+GROUP BY channel_name"""
+
+
+def reclaim_warehouse_storage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build all marts, load, build again, and free what that replaced; count what each table then shows and stores."""
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections")
+    builds.publish_models(warehouse, quality.ALL_MODELS)
+    _load_both(warehouse, data_dir)
+    builds.publish_models(warehouse, quality.ALL_MODELS)
+    builds.check_warehouse(warehouse, now=RUN_TIME, raise_on_failure=False)
+    freed = warehouse.free_replaced()
+
+    def account_for(name: str) -> DataFrame:
+        table = warehouse.tables()[name]
+        return table.read().select(
+            F.lit(name.removeprefix("marts.").replace(".", "_")).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("views" if "views" in table.schema.names else F.lit(0))).alias("total_views"),
+            table.stored_rows().agg(F.count("*")).scalar().alias("stored_rows"),
+            F.lit(freed[name]).cast("bigint").alias("bytes_freed"),
+        )
+
+    return reduce(DataFrame.union, map(account_for, freed))
+
+
+RECLAIMED_TABLES_SQL = f"""
+WITH {_AFTER_BOTH_LOADS}
+SELECT table_name, row_count, coalesce(views, 0)::BIGINT AS total_views, row_count AS stored_rows FROM (
+    SELECT 'raw_messages' AS table_name, count(*) AS row_count, sum(views) AS views FROM loaded_messages
+    UNION ALL SELECT 'raw_detections', count(*), 0 FROM loaded_detections
+    UNION ALL SELECT 'dim_channels', count(DISTINCT channel_name), 0 FROM loaded_messages WHERE message_date NOT NULL
+    UNION ALL SELECT 'dim_dates', DATE '2031-01-01' - DATE '2020-01-01', 0
+    UNION ALL SELECT 'fct_messages', count(*), sum(views) FROM new_posts
+    UNION ALL SELECT 'fct_image_detections', count(*), sum(views) FROM new_images)"""
+
+
+def _load_both(warehouse: Warehouse, data_dir: str) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: loading.load_lake(table_path(data_dir, "lake_files"), warehouse.raw_messages, RUN_TIME),
+        lambda: loading.load_detection_csv(table_path(data_dir, "detection_lines"), warehouse.raw_detections, RUN_TIME),
+    )
+
+
 def publish_clean_marts(
     spark: SparkSession, data_dir: str, now: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:
@@ -207,7 +303,9 @@ def refresh_warehouse(
 
 
 REFRESH_WAREHOUSE_SQL = f"""
-WITH {sql.LANDED_LAKE}, {sql.typed_records_from("landed_lake")},
+WITH {sql.LANDED_LAKE},
+whole_lake AS (FROM landed_lake UNION ALL BY NAME SELECT *, false AS is_new FROM elements WHERE lake_date IS NULL),
+{sql.typed_records_from("whole_lake")},
 messages AS ({sql.upserted("raw_messages", "accepted_records", sql.MESSAGE_FIELDS, sql.LAST_RECORD)}),
 {sql.DETECTED_PICTURES}, {sql.picture_detections_from("detected_pictures")},
 detections AS ({sql.upserted("raw_detections", "accepted_detections", sql.DETECTION_FIELDS, "image_path DESC")}),

@@ -36,9 +36,10 @@ RAW_DETECTIONS = """
 # The most characters that the raw tables accept in each text column.
 MAX_LENGTHS = {"channel_name": 255, "image_path": 500, "detected_class": 100, "image_category": 50}
 
-# Where a record came from. Of two records with one key, the one with the greater origin wins.
+# Where a record came from. Of two fetches, or of two records in files, the one with the greater origin wins.
+# A fetch beats the files written up to ``beats_files_until``, and loses to later ones.
 ORIGIN = """STRUCT<is_fetch: BOOLEAN, seen_at: TIMESTAMP_NTZ, fetch_id: BIGINT,
-    file_path: STRING, position: BIGINT>"""
+    file_path: STRING, position: BIGINT, beats_files_until: TIMESTAMP_NTZ>"""
 
 POST_LABELS = "label_id BIGINT, message_id BIGINT, channel_name STRING, fold STRING, topic STRING"
 
@@ -74,6 +75,7 @@ CHECK_RESULTS = "model STRING, check_name STRING, column_name STRING, failures B
 
 INPUT_TABLES = {
     "channel_posts": CHANNEL_POSTS,
+    "recrawl_posts": CHANNEL_POSTS,
     "lake_files": LAKE_FILES,
     "raw_messages": RAW_MESSAGES,
     "image_files": IMAGE_FILES,

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from channelmart import schemas
+from channelmart.sources import storage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
     """Read Parquet with a declared schema; pass ``spread`` to have it go through ``spread_over_cores``."""
-    rows = spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(storage.literal(path))
     return spread_over_cores(rows) if spread else rows
 
 

@@ -1,18 +1,19 @@
-"""Trees of many small files, listed, read and written by tasks.
+"""Trees of many small files, listed and read by tasks.
 
-Spark's own file sources do not suit these trees. They skip empty files and names that start with ``_``, which
-channel folders can have, and they list, and after a write rename, every file from one process.
+Spark's own file sources do not suit the trees that collectors leave. They skip empty files and names that start
+with ``_``, which channel folders can have, and they hold the list of all files in one process.
 
 A root that ends in ``.parquet`` is a *packed* tree: a table with one row per file.
 """
 
+import os
 import posixpath
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import batched, chain
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pandas as pd
 from pyarrow import fs
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 
 from channelmart import schemas
 from channelmart.functions.paths import is_json_file, is_picture_file
+from channelmart.session import shuffle_partitions
 from channelmart.sources import storage
 from channelmart.sources.datasets import literal_rows, read_parquet
 from channelmart.sources.scratch import materialize
 
 FAN_OUT_LEVELS = 2
 ENTRIES_PER_BATCH = 10_000
-LINES_PER_FILE = 10_000
 BYTES_PER_BATCH = 16 << 20
 BYTES_PER_TASK = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
@@ -35,6 +36,9 @@ OPENING_COST = 64 << 10
 
 _ENTRIES = "name STRING, is_folder BOOLEAN, modified_at TIMESTAMP_NTZ, byte_count BIGINT"
 
+# PyArrow's options for S3, and the Hadoop settings that say the same.
+_S3_SETTINGS = {"endpoint_override": "fs.s3a.endpoint", "region": "fs.s3a.endpoint.region"}
+
 
 class _Entry(NamedTuple):
     """A file or folder; ``name`` is its path below the root, with a leading slash."""
@@ -45,6 +49,24 @@ class _Entry(NamedTuple):
     byte_count: int
 
 
+class _Root(NamedTuple):
+    """How a task reaches a tree, at the session's object-store endpoint. Credentials are the executor's own."""
+
+    uri: str
+    s3_options: dict[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "_Root":
+        uri, settings = storage.uri(spark, root), spark._jsc.hadoopConfiguration()
+        options = {option: settings.get(name) for option, name in _S3_SETTINGS.items() if uri.startswith("s3a:")}
+        return cls(uri, {option: value for option, value in options.items() if value})
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        if self.s3_options:
+            return fs.S3FileSystem(**self.s3_options), unquote(self.uri.removeprefix("s3a://"))
+        return fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+
+
 def is_packed(root: str) -> bool:
     return root.rstrip("/").endswith(".parquet")
 
@@ -54,13 +76,13 @@ def list_files(spark: SparkSession, root: str, skip: str | None = None) -> DataF
 
     ``skip`` names a folder directly under the root that is not entered.
     """
-    if _is_table(spark, root):
+    if is_table(spark, root):
         return _read_table(spark, root, schemas.IMAGE_FILES).drop("content")
     entries = literal_rows(spark, [("", True, None, 0)], _ENTRIES)
     for level in range(FAN_OUT_LEVELS + 1):
         if level:
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "name")
-        open_folders = partial(_open_folders, storage.uri(spark, root), level == FAN_OUT_LEVELS)
+        open_folders = partial(_open_folders, _Root.of(spark, root), level == FAN_OUT_LEVELS)
         entries = entries.mapInPandas(open_folders, _ENTRIES).where(F.col("name") != f"/{skip or ''}")
     file_path = F.concat(F.lit(root.rstrip("/")), "name").alias("file_path")
     return materialize(entries.select(file_path, "modified_at", "byte_count"))
@@ -72,23 +94,17 @@ def list_pictures(spark: SparkSession, root: str) -> DataFrame:
 
 def read_pictures(spark: SparkSession, root: str) -> DataFrame:
     """The picture files under a root, empty ones included, shaped as ``schemas.IMAGE_FILES``."""
-    if _is_table(spark, root):
+    if is_table(spark, root):
         return _read_table(spark, root, schemas.IMAGE_FILES, spread=True).where(is_picture_file(F.col("file_path")))
     return load_contents(list_pictures(spark, root), root)
 
 
-def read_json_files(
-    spark: SparkSession, root: str, skip: str | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``; see ``list_files`` for ``skip``.
-
-    ``choose`` narrows the files down by their paths before any is opened.
-    """
-    is_table = _is_table(spark, root)
-    found = _read_table(spark, root, schemas.LAKE_FILES, spread=True) if is_table else list_files(spark, root, skip)
-    found = found.where(is_json_file(F.col("file_path")))
-    chosen = choose(found) if choose else found
-    return as_text_files(chosen if is_table else load_contents(chosen, root))
+def read_json_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``."""
+    is_wanted = is_json_file(F.col("file_path"))
+    if is_table(spark, root):
+        return as_text_files(_read_table(spark, root, schemas.LAKE_FILES, spread=True).where(is_wanted))
+    return as_text_files(load_contents(list_files(spark, root).where(is_wanted), root))
 
 
 def as_text_files(files: DataFrame) -> DataFrame:
@@ -97,33 +113,23 @@ def as_text_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", "modified_at", content.alias("content"))
 
 
-def load_contents(listing: DataFrame, root: str, may_vanish: bool = True) -> DataFrame:
+def load_contents(listing: DataFrame, root: str) -> DataFrame:
     """Add the binary ``content`` to rows with a ``file_path`` under the root and its ``byte_count``.
 
-    A file that is gone by now is left out if it ``may_vanish``, and fails the job otherwise.
+    A file that is gone by now is left out. A stream's batches are bounded, and each gets the session's number of
+    shuffle partitions as tasks.
     """
     spark = listing.sparkSession
-    work = None if listing.isStreaming else listing.agg(F.sum(F.col("byte_count") + OPENING_COST)).first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // BYTES_PER_TASK)
-    read = partial(_read_files, storage.uri(spark, root), len(root.rstrip("/")), may_vanish)
+    if listing.isStreaming:
+        tasks = shuffle_partitions(spark)
+    else:
+        work = listing.agg(F.sum(F.col("byte_count") + OPENING_COST)).first()[0] or 0
+        tasks = max(min(spark.sparkContext.defaultParallelism, work // OPENING_COST), work // BYTES_PER_TASK, 1)
+    read = partial(_read_files, _Root.of(spark, root), len(root.rstrip("/")))
     return listing.repartition(tasks, "file_path").mapInPandas(read, f"{listing.schema.toDDL()}, content BINARY")
 
 
-def write_lines(rows: DataFrame, root: str) -> DataFrame:
-    """Describe writing each ``line`` to new files in its ``directory`` below the root, in the rows' order.
-
-    Rows must be sorted by their other columns within each partition. The result has those columns, and the
-    ``file_name`` and ``byte_count`` of each file. The files are written when it is computed. Every attempt of a
-    task uses names of its own, so the result never lists a file that a lost task left unfinished.
-    """
-    storage.make_folder(rows.sparkSession, root)
-    labels = rows.drop("line", "directory").columns
-    arranged = rows.select(*labels, "directory", F.col("line").cast("binary"))
-    schema = f"{arranged.drop('line').schema.toDDL()}, file_name STRING, byte_count BIGINT"
-    return arranged.mapInPandas(partial(_write_files, storage.uri(rows.sparkSession, root)), schema)
-
-
-def _is_table(spark: SparkSession, root: str) -> bool:
+def is_table(spark: SparkSession, root: str) -> bool:
     """A missing root counts as an empty table."""
     return is_packed(root) or not storage.exists(spark, root)
 
@@ -132,22 +138,13 @@ def _read_table(spark: SparkSession, path: str, schema: str, spread: bool = Fals
     return read_parquet(spark, path, schema, spread) if storage.exists(spark, path) else literal_rows(spark, [], schema)
 
 
-def _connect(root_uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-
-
-def _in_lists(items: Iterator, size: int) -> Iterator[list]:
-    while some := list(islice(items, size)):
-        yield some
-
-
-def _open_folders(root_uri: str, recursive: bool, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _open_folders(root: _Root, recursive: bool, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each folder by its entries, or by all the files below it if ``recursive``."""
-    file_system, root = _connect(root_uri)
+    file_system, base = root.connect()
 
     def entries_of(folder: str) -> Iterator[_Entry]:
-        for info in file_system.get_file_info(fs.FileSelector(root + folder, allow_not_found=True)):
-            name = f"{folder}/{posixpath.basename(info.path)}"
+        for info in _children(file_system, base + folder):
+            name = folder if info.path == base + folder else f"{folder}/{posixpath.basename(info.path)}"
             if info.is_file:
                 yield _Entry(name, False, info.mtime.astimezone(UTC).replace(tzinfo=None), info.size)
             elif info.type == fs.FileType.Directory:
@@ -156,42 +153,33 @@ def _open_folders(root_uri: str, recursive: bool, batches: Iterable[pd.DataFrame
     for batch in batches:
         yield batch[~batch["is_folder"]]
         found = chain.from_iterable(map(entries_of, batch["name"][batch["is_folder"]]))
-        for entries in _in_lists(found, ENTRIES_PER_BATCH):
+        for entries in batched(found, ENTRIES_PER_BATCH):
             yield pd.DataFrame(entries).astype({"modified_at": "datetime64[us]"})
 
 
-def _read_files(
-    root_uri: str, root_length: int, may_vanish: bool, batches: Iterable[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    file_system, root = _connect(root_uri)
+def _children(file_system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries, or a file itself. Mounted file systems are read a page at a time, however large a folder."""
+    itself = file_system.get_file_info(path)
+    if itself.type != fs.FileType.Directory:
+        yield itself
+    elif isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            for page in batched(entries, ENTRIES_PER_BATCH):
+                yield from file_system.get_file_info([entry.path for entry in page])
+    else:
+        yield from file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
+def _read_files(root: _Root, root_length: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    file_system, base = root.connect()
 
     def content_of(file_path: str) -> bytes | None:
         try:
-            with file_system.open_input_file(root + file_path[root_length:]) as stream:
+            with file_system.open_input_file(base + file_path[root_length:]) as stream:
                 return stream.read()
         except FileNotFoundError:
-            if may_vanish:
-                return None
-            raise
+            return None
 
     for batch in batches:
         for _, files in batch.groupby(batch["byte_count"].cumsum() // BYTES_PER_BATCH):
             yield files.assign(content=files["file_path"].map(content_of)).dropna(subset="content")
-
-
-def _write_files(root_uri: str, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    file_system, root = _connect(root_uri)
-
-    def write(directory: str, lines: list[bytes]) -> tuple[str, int]:
-        name = f"{uuid.uuid4().hex}.jsonl"
-        file_system.create_dir(f"{root}/{directory}")
-        with file_system.open_output_stream(f"{root}/{directory}/{name}") as stream:
-            return name, stream.write(b"\n".join(lines) + b"\n")
-
-    rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
-    written = (
-        (*labels, directory, *write(directory, lines))
-        for (*labels, directory), run in groupby(rows, key=lambda row: row[:-1])
-        for lines in _in_lists((row[-1] for row in run), LINES_PER_FILE)
-    )
-    return map(pd.DataFrame, _in_lists(written, ENTRIES_PER_BATCH))

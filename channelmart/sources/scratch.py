@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmart.sources.storage import OwnFolder
+from channelmart.sources.storage import OwnFolder, literal
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +27,12 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return requested or f"{shared_folder(spark)}/channelmart-output-{uuid.uuid4().hex}"
 
 
-def write_scratch(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Write rows to a folder that lasts until the application ends; return them and the folder."""
+def write_scratch(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+    """Write rows to a folder that lasts until it is removed or the application ends; return them and the folder."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     stored = _write_and_read(rows, folder.path)
     folder.remove_at_exit()
-    return stored, folder.path
+    return stored, folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,6 +53,20 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Passes:
+    """The state of an iteration. Storing a pass removes the one before, whose rows must no longer be used."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier = self._folder
+        stored, self._folder = write_scratch(rows)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -1,12 +1,18 @@
 """Small bookkeeping files on any file system that the session can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces, stars and question marks for patterns."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
@@ -36,7 +42,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def child_names(spark: SparkSession, folder: str, last: int | None = None) -> list[str]:
     """The sorted names of a folder's visible entries, or of the ``last`` few. A missing folder has none."""
-    file_system, visible = _resolve(spark, f"{folder}/[^._]*")
+    file_system, visible = _resolve(spark, f"{literal(folder)}/[^._]*")
     entries = file_system.globStatus(visible) or []
     positions = range(len(entries))[-last:] if last else range(len(entries))
     return [entries[position].getPath().getName() for position in positions]
@@ -56,28 +62,49 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def create_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
-    """Make a JSON file appear all at once. Raises ``FileExistsError`` rather than replace one."""
-    file_system, target = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, True)
     try:
-        stream.write(bytearray(json.dumps(document, default=str).encode()))
+        stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+
+
+def create_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
+    """Make a JSON file appear all at once. Raises ``FileExistsError`` rather than replace one."""
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(document, default=str))
+    file_system, target = _resolve(spark, f"{folder}/{name}")
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, draft)[1], target):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the content of the file at ``path``, whether or not that exists."""
+    hadoop, (file_system, target) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(*map(file_system.makeQualified, (_resolve(spark, draft)[1], target)), options)
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/channelmart-scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "channelmart-scratch-"):
+        self.parent, self.name = parent, prefix + uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._target = _resolve(spark, self.path)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._target, True)
+    def remove(self, subfolder: str = "") -> int:
+        """Remove the folder, or one inside it, and return the bytes that it held."""
+        target = self._target.suffix(f"/{subfolder}") if subfolder else self._target
+        if not self._file_system.exists(target):
+            return 0
+        size = self._file_system.getContentSummary(target).getLength()
+        self._file_system.delete(target, True)
+        return size
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._target)

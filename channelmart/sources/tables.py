@@ -1,36 +1,46 @@
 """Tables on plain files that readers never see half written.
 
-Spark's overwrite deletes before it writes, and plain Parquet has no merge. So every write here goes to a
-new folder, a *part*, and takes effect when a small numbered file in ``log`` names it. A job that stops
-earlier leaves the previous rows in place. Nothing is deleted: ``unused_parts`` tells a retention job what
-it may remove. Each table takes one writer at a time.
+Spark's overwrite deletes before it writes. So every write here goes to a new folder, a *part*, and takes effect
+when a small numbered file in ``log`` names it. A job that stops earlier leaves the previous rows in place. Reading
+is always a plain scan. Each table takes one writer at a time.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmart.sources import storage
 from channelmart.sources.datasets import literal_rows
+from channelmart.sources.scratch import temporary_table
 
 Marks = Mapping[str, Any]
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+DEFAULT_BUCKETS = 8
+# A channel's neighbouring posts share a bucket, so new posts touch few, while a large channel still fills many.
+POST_RANGE = ("channel_name", "shiftright(message_id, 10)")
+
+# The parts that this process has written, which are the only ones that it may remove.
+_OWN_PARTS: dict[str, storage.OwnFolder] = {}
+
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds after a commit. Jobs note their progress in ``marks``, along with their rows."""
+    """What a table holds after a commit. Jobs note their progress in ``marks``, along with their rows.
+
+    Where later writes have replaced some of a part's folders, ``folders`` lists those that still count.
+    """
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
+    folders: dict[str, list[int]] = field(default_factory=dict)
 
 
 class Table:
@@ -43,12 +53,15 @@ class Table:
         schema: str | StructType,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        folders_by: str | None = None,
     ):
         self.spark = spark
         self.location = location
+        self.after_commit: Callable[[], None] = lambda: None
         self._declared_schema = schema
         self._file_format = file_format
         self._options = options or {}
+        self._folders_by = folders_by
         self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
@@ -56,6 +69,10 @@ class Table:
         declared = self._declared_schema
         return StructType.fromDDL(declared) if isinstance(declared, str) else declared
 
+    @cached_property
+    def _file_schema(self) -> StructType:
+        return self.schema
+
     def version(self) -> Version:
         names = storage.child_names(self.spark, f"{self.location}/log", last=1)
         if not names:
@@ -81,190 +98,208 @@ class Table:
         self.commit(current, [*current.parts, self.write_part(rows)], marks)
 
     def new_part(self) -> str:
-        return f"data/{uuid.uuid4().hex}"
+        folder = storage.OwnFolder(self.spark, f"{self.location}/data", prefix="")
+        _OWN_PARTS[f"data/{folder.name}"] = folder
+        return f"data/{folder.name}"
 
     def part_path(self, part: str) -> str:
         return f"{self.location}/{part}" if part.startswith("data/") else part
 
-    def write_part(self, rows: DataFrame, folders_by: str | None = None) -> str:
+    def write_part(self, rows: DataFrame) -> str:
         """Write rows without showing them to readers, so that they can be checked before ``commit``.
 
-        ``folders_by`` gives each value of that column a folder, crowded ones being split over several tasks.
+        With ``folders_by``, each value of that column gets a folder, crowded ones being split over several tasks.
         """
-        part = self.new_part()
-        rows = rows.select(*self.schema.names)
-        writer = rows.hint("rebalance", folders_by).write.partitionBy(folders_by) if folders_by else rows.write
-        writer.format(self._file_format).options(**self._options).save(self.part_path(part))
+        part, by = self.new_part(), self._folders_by
+        rows, path = rows.select(*self._file_schema.names), self.part_path(part)
+        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
+        writer.save(path, self._file_format, **self._options)
         # Without rows there are no folders, but a view needs one file to take the schema from.
-        if folders_by and not storage.child_names(self.spark, self.part_path(part), last=1):
-            return self.write_part(self.read_parts([]))
+        if by and not storage.child_names(self.spark, path, last=1):
+            self.read_parts([]).write.save(path, self._file_format, "append", **self._options)
         return part
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some parts. Parts never change, so their files are listed only once."""
+        """The rows of some parts. Parts never grow, so their files are listed only once."""
         if not parts:
-            return literal_rows(self.spark, [], self.schema)
+            return literal_rows(self.spark, [], self._file_schema)
         if tuple(parts) not in self._listed:
-            reader = self.spark.read.format(self._file_format).options(**self._options).schema(self.schema)
-            rows = reader.load([self.part_path(part) for part in parts])
-            self._listed[tuple(parts)] = rows.select(*self.schema.names)
+            paths = [storage.literal(self.part_path(part)) for part in parts]
+            rows = self.spark.read.load(paths, self._file_format, self._file_schema, **self._options)
+            self._listed[tuple(parts)] = rows.select(*self._file_schema.names)
         return self._listed[tuple(parts)]
 
-    def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
+    def commit(
+        self,
+        after: Version,
+        parts: Sequence[str],
+        marks: Marks | None = None,
+        folders: Mapping[str, list[int]] | None = None,
+    ) -> None:
         """Make ``parts`` the table. Fails if anything else was committed since ``after``."""
-        version = Version(after.number + 1, list(parts), {**after.marks, **(marks or {})})
+        version = Version(after.number + 1, list(parts), {**after.marks, **(marks or {})}, dict(folders or {}))
         storage.create_json(self.spark, f"{self.location}/log", f"{version.number:010}.json", asdict(version))
         self._listed = {listed: rows for listed, rows in self._listed.items() if set(listed) <= set(parts)}
-
-    def size_in_bytes(self, parts: Sequence[str]) -> int:
-        return sum(storage.size_in_bytes(self.spark, self.part_path(part)) for part in parts)
+        self.after_commit()
 
     def unused_parts(self) -> list[str]:
-        """Folders that the current version does not need: replaced parts and writes that never committed.
+        """Folders that the current version does not need: replaced data and writes that never committed."""
+        return [f"{self.part_path(part)}/{folder}".rstrip("/") for part, folder in self._unused(self.version())]
+
+    def free_unused(self) -> int:
+        """Remove those of ``unused_parts`` that this process wrote, and return their bytes.
 
-        A running job, or a view that was published earlier, may still be using them.
+        DataFrames read from earlier versions stop working. What other runs wrote is never removed, since another
+        job may be reading it, or be about to commit it.
         """
-        used = {part.split("/")[1] for part in self.version().parts if part.startswith("data/")}
-        names = storage.child_names(self.spark, f"{self.location}/data")
-        return [f"{self.location}/data/{name}" for name in names if name not in used]
+        self._listed = {}
+        own = [(_OWN_PARTS[part], folder) for part, folder in self._unused(self.version()) if part in _OWN_PARTS]
+        return sum(part.remove(folder) for part, folder in own if part.parent == f"{self.location}/data")
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all data files under the table's location, of any version."""
+        reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
+        return reader.load(storage.literal(f"{self.location}/data"), self._file_format, self.schema)
 
     def view_sql(self, columns: Sequence[str] | None = None) -> str:
         """A query for the current rows that can be stored as a catalog view."""
-        version = self.version()
-        paths = [storage.qualified(self.spark, self.part_path(part)) for part in version.parts]
-        relations = [f"{self._file_format}.`{path.replace('`', '``')}`" for path in paths]
-        return self._combine_sql(version, relations, columns or self.schema.names)
+        version, listed = self.version(), ", ".join(columns or self.schema.names)
 
-    def _combine_sql(self, version: Version, relations: Sequence[str], columns: Sequence[str]) -> str:
-        """The query that makes one table of the parts, given a relation for each."""
-        return " UNION ALL ".join(f"SELECT {', '.join(columns)} FROM {relation}" for relation in relations)
+        def scan(part: str) -> str:
+            path = storage.literal(storage.qualified(self.spark, self.part_path(part))).replace("`", "``")
+            return f"SELECT {listed} FROM {self._file_format}.`{path}` WHERE {self._is_current(version, part)}"
 
-    def _combine(self, version: Version) -> DataFrame:
-        if len(version.parts) < 2:
-            return self.read_parts(version.parts)
-        frames = {f"part{number}": self.read_parts([part]) for number, part in enumerate(version.parts)}
-        query = self._combine_sql(version, [f"{{{name}}}" for name in frames], self.schema.names)
-        return self.spark.sql(query, **frames)
+        return " UNION ALL ".join(map(scan, version.parts))
 
+    def _is_current(self, version: Version, part: str) -> str:
+        held = version.folders.get(part)
+        return f"{self._folders_by} IN ({', '.join(map(str, held))})" if held else "true"
 
-class KeyedTable(Table):
-    """A table with one row per key that takes upserts at the cost of the batch, not of the table.
+    def _unused(self, version: Version) -> list[tuple[str, str]]:
+        """Pairs of a part and the name of a folder in it, which is empty for the whole part."""
+        written = [f"data/{name}" for name in storage.child_names(self.spark, f"{self.location}/data")]
+        unused = [(part, "") for part in written if part not in version.parts]
+        for part, held in version.folders.items():
+            unused += [(part, f"{self._folders_by}={value}") for value in sorted(self._folders_in(part) - set(held))]
+        return unused
+
+    def _folders_in(self, part: str) -> set[int]:
+        names = (name.partition("=") for name in storage.child_names(self.spark, self.part_path(part)))
+        return {int(value) for column, _, value in names if column == self._folders_by}
 
-    The first part is the base. Each upsert adds a part, and readers take a key's row from the last part that
-    has it. Piled-up parts are merged with each other, and into the base only once they rival it in size.
-    To delete a row, upsert one that fails the SQL condition ``live``.
-    """
 
-    MAX_PARTS = 16
-    BASE_REWRITE_SHARE = 0.25
+class PartitionedTable(Table):
+    """A Parquet table with a folder for each value of an integer column, in which single folders can be replaced."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str | StructType, folders_by: str):
+        super().__init__(spark, location, schema, folders_by=folders_by)
+
+    def read(self) -> DataFrame:
+        return self._scan(self.version()).select(*self.schema.names)
+
+    def replace_folders(
+        self, after: Version, rows: DataFrame, values: Collection[int], marks: Marks | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the folders for ``values``; one without rows ends up empty."""
+        if not values and after.parts:
+            self.commit(after, after.parts, marks, after.folders)
+            return
+        held = {part: set(after.folders.get(part) or self._folders_in(part)) - set(values) for part in after.parts}
+        kept = {part: sorted(folders) for part, folders in held.items() if folders}
+        self.commit(after, [*kept, self.write_part(rows)], marks, kept)
+
+    def _scan(self, version: Version) -> DataFrame:
+        scans = [self.read_parts([part]).where(self._is_current(version, part)) for part in version.parts]
+        return reduce(DataFrame.union, scans) if scans else self.read_parts([])
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one row per key. An upsert merges its rows into the buckets that they fall in and no others.
+
+    A row's bucket is a hash of the SQL expressions ``bucket_by``, which may use only key columns. ``buckets`` is
+    their number: by default what the table has, and ``DEFAULT_BUCKETS`` for a new one. Another number takes
+    effect with the next write. To delete a row, upsert one that fails the SQL condition ``live``.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str | StructType, key: Sequence[str], live: str = "true"
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str | StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str],
+        live: str = "true",
+        buckets: int | None = None,
     ):
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, "bucket")
         self.key = list(key)
-        self._live = live
+        self._bucket_by, self._live, self._buckets = bucket_by, live, buckets
+
+    @cached_property
+    def _file_schema(self) -> StructType:
+        return StructType([*self.schema]).add("written_in", "long").add("bucket", "integer")
 
     def adopt(self, path: str) -> None:
         """Start from existing Parquet data, in place and unchanged, unless the table already exists."""
         if not self.exists():
             self.commit(Version(), [storage.qualified(self.spark, path)])
 
-    def read(self) -> DataFrame:
-        return self._combine(self.version()).where(self._live)
-
-    def view_sql(self, columns: Sequence[str] | None = None) -> str:
-        return f"SELECT * FROM ({super().view_sql(columns)}) WHERE {self._live}"
-
-    def read_since(self, earlier_parts: Sequence[str]) -> DataFrame:
-        """The current rows of every key written since the table consisted of ``earlier_parts``.
-
-        Unchanged rows are included if their parts have been merged in the meantime.
-        """
-        return self._combine(Version(parts=[p for p in self.version().parts if p not in earlier_parts]))
+    def read_since(self, number: int) -> DataFrame:
+        """The rows written after a version. Parquet's statistics spare the buckets that have none."""
+        return self._scan(self.version()).where(F.col("written_in") > number).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in the key columns that it has.
-
-        This is a scan with a semi-join; only the rows that it finds are merged.
-        """
-        parts = self.version().parts
-        shared = [name for name in self.key if name in keys.columns]
-        keys = keys.select(*shared).distinct()
-        if len(parts) < 2:
-            return self.read_parts(parts).join(keys, shared, "left_semi").where(self._live)
-        numbered = [self.read_parts([part]).withColumn("part_no", F.lit(n)) for n, part in enumerate(parts)]
-        found = reduce(DataFrame.union, numbered).join(keys, shared, "left_semi")
-        values = [F.max_by(name, "part_no").alias(name) for name in found.columns if name not in self.key]
-        return found.groupBy(*self.key).agg(*values).drop("part_no").where(self._live)
+        """The stored rows that agree with a row of ``keys`` in the key columns that it has, from their buckets."""
+        current, shared = self.version(), [name for name in self.key if name in keys.columns]
+        stored = self._scan(current)
+        if buckets := current.marks.get("buckets"):
+            stored = stored.where(F.col("bucket").isin(self._touched(keys, buckets)))
+        return stored.select(*self.schema.names).join(keys.select(*shared).distinct(), shared, "left_semi")
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, replacing stored ones whole. The rows must have distinct keys without nulls."""
-        self.commit_upsert(self.write_part(rows), marks)
-
-    def upsert_newer(self, rows: DataFrame, order: str, marks: Marks | None = None) -> None:
-        """Upsert only the rows that no stored row outranks in column ``order``, so late data cannot win."""
-        stored = self.lookup(rows).select(*self.key, F.col(order).alias("stored_order"))
-        is_newer = F.col("stored_order").isNull() | (F.col(order) > F.col("stored_order"))
-        self.upsert(rows.join(stored, self.key, "left").where(is_newer), marks)
-
-    def commit_upsert(self, part: str, marks: Marks | None = None) -> None:
-        """Upsert the rows of a part that is already written."""
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         current = self.version()
-        self.commit(current, [*current.parts, part], marks)
-        if len(current.parts) >= self.MAX_PARTS:
-            self._merge_parts()
+        self._rewrite(current, self._stamped(rows, current), None, marks)
 
-    def _merge_parts(self) -> None:
-        current = self.version()
-        base, *changes = current.parts
-        if self.size_in_bytes(changes) >= self.BASE_REWRITE_SHARE * self.size_in_bytes([base]):
-            self.commit(current, [self.write_part(self.read())])
-        else:
-            self.commit(current, [base, self.write_part(self.read_since([base]))])
-
-    def _combine_sql(self, version: Version, relations: Sequence[str], columns: Sequence[str]) -> str:
-        base, *changes = relations
-        listed, key = ", ".join(columns), ", ".join(self.key)
-        if not changes:
-            return f"SELECT {listed} FROM {base}"
-        numbered = " UNION ALL ".join(
-            f"SELECT {listed}, {number} AS part_no FROM {relation}" for number, relation in enumerate(changes)
-        )
-        if len(changes) == 1:
-            latest = f"SELECT {listed} FROM {changes[0]}"
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add rows, replacing stored ones whole. They need distinct keys without nulls, and are read more than once."""
+        current, touched = self.version(), None
+        stored = self._scan(current)
+        if current.marks.get("buckets") == self._bucket_count(current):
+            touched = self._touched(rows, self._bucket_count(current))
+            stored = stored.where(F.col("bucket").isin(touched))
+        unchanged = stored.drop("bucket").join(rows.select(*self.key), self.key, "left_anti")
+        self._rewrite(current, self._stamped(rows, current).unionByName(unchanged), touched, marks)
+
+    def upsert_where(
+        self, rows: DataFrame, column: str, replaces: Callable[[Column, Column], Column], marks: Marks | None = None
+    ) -> None:
+        """Upsert the rows whose ``column`` ``replaces`` that of the stored row, which is null for a new key."""
+        stored = self.lookup(rows).select(*self.key, F.col(column).alias("stored"))
+        winners = rows.join(stored, self.key, "left").where(replaces(F.col(column), F.col("stored")))
+        with temporary_table(winners.drop("stored")) as chosen:
+            self.upsert(chosen, marks)
+
+    def _rewrite(self, after: Version, rows: DataFrame, touched: list[int] | None, marks: Marks | None) -> None:
+        """Make rows the content of the ``touched`` buckets, or else of the whole table."""
+        buckets = self._bucket_count(after)
+        placed, marks = rows.withColumn("bucket", self._bucket(buckets)), {**(marks or {}), "buckets": buckets}
+        if touched is None:
+            self.commit(after, [self.write_part(placed)], marks)
         else:
-            values = [name if name in self.key else f"max_by({name}, part_no) AS {name}" for name in columns]
-            latest = f"SELECT {', '.join(values)} FROM ({numbered}) GROUP BY {key}"
-        return f"SELECT {listed} FROM {base} ANTI JOIN ({numbered}) USING ({key}) UNION ALL {latest}"
+            self.replace_folders(after, placed, touched, marks)
 
+    def _stamped(self, rows: DataFrame, after: Version) -> DataFrame:
+        written_in = F.lit(after.number + 1).cast("long").alias("written_in")
+        return rows.select(*self.schema.names, written_in).where(self._live)
 
-class DayTable(Table):
-    """A fact table in which single days, named by ``date_key``, can be replaced."""
+    def _bucket_count(self, version: Version) -> int:
+        return self._buckets or version.marks.get("buckets", DEFAULT_BUCKETS)
 
-    def read(self) -> DataFrame:
-        return self._combine(self.version())
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*[F.expr(value).cast("string") for value in self._bucket_by]), F.lit(buckets))
 
-    def replace_days(self, rows: DataFrame, days: Sequence[int], marks: Marks | None = None) -> None:
-        """Make ``rows`` the whole content of ``days``; a day without rows ends up empty."""
-        current = self.version()
-        if not days:
-            self.commit(current, current.parts, marks)
-            return
-        base, *updates = current.parts
-        remaining = {part: sorted(set(current.marks["days"][part]) - set(days)) for part in updates}
-        held = {part: part_days for part, part_days in remaining.items() if part_days}
-        held[self.write_part(rows, folders_by="date_key")] = sorted(days)
-        self.commit(current, [base, *held], {**(marks or {}), "days": held})
-
-    def _combine_sql(self, version: Version, relations: Sequence[str], columns: Sequence[str]) -> str:
-        held = [", ".join(map(str, version.marks["days"][part])) for part in version.parts[1:]]
-        conditions = [f"date_key NOT IN ({', '.join(held)})" if held else "true"]
-        conditions += [f"date_key IN ({days})" for days in held]
-        return " UNION ALL ".join(
-            f"SELECT {', '.join(columns)} FROM {relation} WHERE {condition}"
-            for relation, condition in zip(relations, conditions, strict=True)
-        )
+    def _touched(self, rows: DataFrame, buckets: int) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket(buckets)).distinct().collect()]
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
@@ -276,6 +311,6 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
 
 def publish_json(rows: DataFrame, location: str, folders_by: str | None = None) -> DataFrame:
     """Replace the JSON documents at ``location``, one per row, and return them as stored."""
-    table = Table(rows.sparkSession, location, rows.schema, "json", JSON_OPTIONS)
-    table.commit(table.version(), [table.write_part(rows, folders_by)])
+    table = Table(rows.sparkSession, location, rows.schema, "json", JSON_OPTIONS, folders_by)
+    table.replace(rows)
     return table.read()

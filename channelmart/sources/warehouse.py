@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,10 @@ from channelmart.operators import marts
 from channelmart.operators.skew import Lookup
 from channelmart.schemas import POST_KEY
 from channelmart.sources import storage
-from channelmart.sources.tables import DayTable, KeyedTable, Table
+from channelmart.sources.tables import POST_RANGE, KeyedTable, PartitionedTable, Table
 
 NAMESPACES = ("raw", "staging", "marts")
 
-# With less raw data than this, a folder per day would hold mostly tiny files.
-DAY_FOLDER_MIN_BYTES = 16 << 30
-
 # A rejected file has no element of its own.
 WHOLE_FILE = -1
 
@@ -26,26 +24,30 @@ WHOLE_FILE = -1
 class RawMessages(KeyedTable):
     """One row per post as last loaded, with the files and records that were refused in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, f"{schemas.RAW_MESSAGES}, origin {schemas.ORIGIN}", POST_KEY)
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+        schema = f"{schemas.RAW_MESSAGES}, origin {schemas.ORIGIN}"
+        super().__init__(spark, location, schema, POST_KEY, POST_RANGE, buckets=buckets)
         self.quarantine = KeyedTable(
             spark,
             f"{location}/quarantine",
             "file_path STRING, modified_at TIMESTAMP_NTZ, element_no INT, reject_reason STRING, record_text STRING",
             ["file_path", "modified_at", "element_no"],
+            bucket_by=["file_path"],
         )
 
 
 class RawDetections(KeyedTable):
     """One row per analysed picture, with refused lines and troublesome pictures in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, f"{schemas.RAW_DETECTIONS}, origin {schemas.ORIGIN}", POST_KEY)
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+        schema = f"{schemas.RAW_DETECTIONS}, origin {schemas.ORIGIN}"
+        super().__init__(spark, location, schema, POST_KEY, POST_RANGE, buckets=buckets)
         self.quarantine = KeyedTable(
             spark,
             f"{location}/quarantine",
             "file_path STRING, line_no BIGINT, reject_reason STRING, line_text STRING",
             ["file_path", "line_no"],
+            bucket_by=["file_path"],
         )
 
 
@@ -53,8 +55,8 @@ class Warehouse:
     """The tables under one location.
 
     Builds publish them as views in the namespaces ``raw``, ``staging`` and ``marts``, each after
-    ``namespace_prefix``. ``facts_by_day`` forces or forbids a folder per day in the facts; by default they
-    get one once the raw messages are large enough.
+    ``namespace_prefix``. From then on, the raw and staging views follow every load. The facts have a folder per
+    day. ``buckets`` sets the number of buckets of the raw tables; see ``KeyedTable``.
     """
 
     def __init__(
@@ -62,25 +64,25 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         namespace_prefix: str = "",
-        facts_by_day: bool | None = None,
+        buckets: int | None = None,
         calendar: marts.DayRange = marts.CALENDAR,
     ):
         self.spark = spark
         self.location = location
         self.calendar = calendar
         self.namespace_prefix = namespace_prefix
-        self._facts_by_day = facts_by_day
-        self.raw_messages = RawMessages(spark, f"{location}/raw/messages")
-        self.raw_detections = RawDetections(spark, f"{location}/raw/detections")
+        self.raw_messages = RawMessages(spark, f"{location}/raw/messages", buckets)
+        self.raw_detections = RawDetections(spark, f"{location}/raw/detections", buckets)
+        self._raw_tables = {"messages": self.raw_messages, "detections": self.raw_detections}
+        for name, table in self._raw_tables.items():
+            table.after_commit = partial(self._refresh_view, f"raw.{name}")
         self.marts: dict[str, Table] = {
-            name: kind(spark, f"{location}/marts/{name}", schema)
-            for name, kind, schema in [
-                ("dim_channels", Table, schemas.DIM_CHANNELS),
-                ("dim_dates", Table, schemas.DIM_DATES),
-                ("fct_messages", DayTable, schemas.FCT_MESSAGES),
-                ("fct_image_detections", DayTable, schemas.FCT_IMAGE_DETECTIONS),
-            ]
+            "dim_channels": Table(spark, f"{location}/marts/dim_channels", schemas.DIM_CHANNELS),
+            "dim_dates": Table(spark, f"{location}/marts/dim_dates", schemas.DIM_DATES),
         }
+        facts = {"fct_messages": schemas.FCT_MESSAGES, "fct_image_detections": schemas.FCT_IMAGE_DETECTIONS}
+        for name, schema in facts.items():
+            self.marts[name] = PartitionedTable(spark, f"{location}/marts/{name}", schema, "date_key")
         self.unpublished_messages = Table(
             spark, f"{location}/staging/unpublished_messages", f"{schemas.RAW_MESSAGES}, outcome STRING"
         )
@@ -114,11 +116,24 @@ class Warehouse:
         """The published image fact with channel names, as the reports take it."""
         return self._with_channel_names("fct_image_detections")
 
-    def write_mart(self, name: str, rows: DataFrame) -> str:
-        """Write a mart's rows as a part that is not yet committed."""
-        table = self.marts[name]
-        by_day = isinstance(table, DayTable) and self._uses_day_folders()
-        return table.write_part(rows, folders_by="date_key" if by_day else None)
+    def tables(self) -> dict[str, Table]:
+        """The raw tables and the marts, by their names in the catalog."""
+        raw = {f"raw.{name}": table for name, table in self._raw_tables.items()}
+        return raw | {f"marts.{name}": table for name, table in self.marts.items()}
+
+    def free_replaced(self) -> dict[str, int]:
+        """Remove what this process has written and no table needs any more; return each table's freed bytes.
+
+        A view is brought up to date before its table's older data goes, so a stop leaves every name readable.
+        """
+        freed = {}
+        for name, table in self.tables().items():
+            if table.unused_parts():
+                self._refresh_view(name)
+            freed[name] = table.free_unused()
+        for table in self._raw_tables.values():
+            table.quarantine.free_unused()
+        return freed
 
     def record_checks(self, report: DataFrame, passed: dict[str, bool], checked_at: datetime) -> None:
         """Store a check report, and note for each model whether all its checks passed."""
@@ -136,23 +151,20 @@ class Warehouse:
         prefix, root = self.namespace_prefix, storage.qualified(self.spark, self.location).replace("'", "\\'")
         for namespace in NAMESPACES:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{namespace} LOCATION '{root}/{namespace}'")
-        views = {
-            f"raw.{name}": table.view_sql([column for column in table.schema.names if column != "origin"])
-            for name, table in (("messages", self.raw_messages), ("detections", self.raw_detections))
-            if table.exists()
-        }
-        for name in models:
-            if name in self.marts:
-                views[f"marts.{name}"] = self.marts[name].view_sql()
-            else:
-                views[f"staging.{name}"] = marts.staging_sql(f"{prefix}raw.messages")
-        for name, query in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {query}")
-
-    def _uses_day_folders(self) -> bool:
-        if self._facts_by_day is not None:
-            return self._facts_by_day
-        return self.raw_messages.size_in_bytes(self.raw_messages.version().parts) >= DAY_FOLDER_MIN_BYTES
+        raw = [f"raw.{name}" for name, table in self._raw_tables.items() if table.exists()]
+        for name in (*raw, *(f"marts.{name}" if name in self.marts else f"staging.{name}" for name in models)):
+            self._publish_view(name)
+
+    def _publish_view(self, name: str) -> None:
+        if table := self.tables().get(name):
+            query = table.view_sql([column for column in table.schema.names if column != "origin"])
+        else:
+            query = marts.staging_sql(f"{self.namespace_prefix}raw.messages")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace_prefix}{name} AS {query}")
+
+    def _refresh_view(self, name: str) -> None:
+        if self.spark.catalog.tableExists(self.namespace_prefix + name) and self.tables()[name].exists():
+            self._publish_view(name)
 
     def _with_channel_names(self, fact: str) -> DataFrame:
         names = self.model("dim_channels").select("channel_key", "channel_name")

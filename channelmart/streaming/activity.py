@@ -9,7 +9,7 @@ from channelmart.operators.fetches import FETCH_ORDER
 from channelmart.operators.marts import CALENDAR
 from channelmart.schemas import POST_KEY
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import KeyedTable
+from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 _DAY_KEY = ("channel_name", "full_date")
@@ -22,7 +22,7 @@ _POST_STATES = """
 
 
 def activity_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/activity", _ACTIVITY, _DAY_KEY, live="message_count > 0")
+    return KeyedTable(spark, f"{location}/activity", _ACTIVITY, _DAY_KEY, ["full_date"], live="message_count > 0")
 
 
 def track_activity(fetches: DataFrame, location: str) -> DataFrame:
@@ -32,7 +32,7 @@ def track_activity(fetches: DataFrame, location: str) -> DataFrame:
     without reading its other posts.
     """
     activity = activity_table(fetches.sparkSession, location)
-    states = KeyedTable(fetches.sparkSession, f"{location}/post_states", _POST_STATES, POST_KEY)
+    states = KeyedTable(fetches.sparkSession, f"{location}/post_states", _POST_STATES, POST_KEY, POST_RANGE)
     day = F.when(CALENDAR.holds("posted_at"), dates.day_of("posted_at")).alias("day")
     readings = fetches.fillna({"views": 0, "forwards": 0}).select(
         *POST_KEY, F.struct(*FETCH_ORDER, day, "views", "forwards").alias("state")

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.paths import is_json_file
 from channelmart.sources import files, storage
+from channelmart.sources.datasets import read_parquet
 from channelmart.sources.lake import LANDED
 from channelmart.sources.tables import KeyedTable, Table
 
+# A backlog is worked off in batches of bounded size, each of which is committed on its own.
+BYTES_PER_BATCH = 64 << 30
+WATCHED_FILES_PER_NOTE, NOTES_PER_BATCH = 20_000, 100
+
 
 def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in an append-only folder as a stream. By default all waiting files form one batch."""
+    """The Parquet files in an append-only folder as a stream. A batch has ``BYTES_PER_BATCH`` by default."""
     storage.make_folder(spark, folder)
     # Spark would otherwise ignore a file that lands with a time more than a week before the newest one's.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return reader.options(**bound).parquet(storage.literal(folder))
 
 
 def watch_lake(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -36,9 +42,9 @@ def watch_pictures(spark: SparkSession, root: str, folder: str) -> DataFrame:
 def _watch(listing: DataFrame, root: str, folder: str) -> DataFrame:
     """Spark's file stream would overlook a file that is rewritten in place, so a stream of listings is used."""
     spark, schema = listing.sparkSession, listing.schema.toDDL()
-    noted = read_landing(spark, folder, schema)
-    unseen = listing.join(spark.read.schema(schema).parquet(folder), listing.columns, "left_anti")
-    unseen.write.mode("append").parquet(folder)
+    noted = read_landing(spark, folder, schema, NOTES_PER_BATCH)
+    unseen = listing.join(read_parquet(spark, folder, schema), listing.columns, "left_anti")
+    unseen.write.mode("append").option("maxRecordsPerFile", WATCHED_FILES_PER_NOTE).parquet(folder)
     return files.load_contents(noted, root)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import dates
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import KeyedTable
+from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 MAX_PAUSE = timedelta(minutes=15)
@@ -20,7 +20,8 @@ _RUNS = "channel_name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ
 
 def run_table(spark: SparkSession, location: str) -> KeyedTable:
     """Every run of posts without a long pause, also those still too short to be a burst."""
-    return KeyedTable(spark, f"{location}/bursts", _RUNS, ["channel_name", "burst_start"], live="message_count > 0")
+    key = ["channel_name", "burst_start"]
+    return KeyedTable(spark, f"{location}/bursts", _RUNS, key, ["channel_name"], live="message_count > 0")
 
 
 def track_bursts(fetches: DataFrame, location: str, min_posts: int = MIN_BURST_POSTS) -> DataFrame:
@@ -30,13 +31,13 @@ def track_bursts(fetches: DataFrame, location: str, min_posts: int = MIN_BURST_P
     and a late one can lengthen a run or join two.
     """
     runs = run_table(fetches.sparkSession, location)
-    seen = KeyedTable(fetches.sparkSession, f"{location}/events", _EVENTS, _EVENT_KEY)
+    seen = KeyedTable(fetches.sparkSession, f"{location}/events", _EVENTS, _EVENT_KEY, POST_RANGE)
 
     def handle(batch: Batch) -> None:
         unseen = batch.rows.distinct().join(seen.lookup(batch.rows), seen.key, "left_anti")
-        with temporary_table(unseen) as events:
+        with temporary_table(unseen) as events, temporary_table(_changed_runs(events, runs)) as changed:
             # The events go last: until they are committed, a second delivery finds them unseen again.
-            batch.upsert_once(runs, _changed_runs(events, runs))
+            batch.upsert_once(runs, changed)
             batch.upsert_once(seen, events)
 
     process_available(fetches.select(*_EVENT_KEY).dropna(subset="posted_at"), f"{location}/checkpoint", handle)
@@ -81,12 +82,9 @@ def _changed_runs(events: DataFrame, runs: KeyedTable) -> DataFrame:
 
 
 def _runs_near(events: DataFrame, runs: KeyedTable) -> DataFrame:
-    """The stored runs that come within a pause of a day with a new event.
-
-    Runs only grow, so searching their earlier versions too is harmless, and saves merging the whole table.
-    """
+    """The stored runs that come within a pause of a day with a new event."""
     pause = F.lit(MAX_PAUSE)
     days = F.sequence(dates.day_of(F.col("burst_start") - pause), dates.day_of(F.col("burst_end") + pause))
     event_days = events.select("channel_name", dates.day_of("posted_at").alias("day")).distinct()
-    versions = runs.read_parts(runs.version().parts).withColumn("day", F.explode(days))
-    return runs.lookup(versions.join(event_days, event_days.columns, "left_semi"))
+    by_day = runs.lookup(event_days).withColumn("day", F.explode(days))
+    return by_day.join(event_days, event_days.columns, "left_semi").drop("day").distinct()

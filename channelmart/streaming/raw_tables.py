@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
+from channelmart.functions.origins import file_replaces
 from channelmart.functions.paths import is_picture_file
 from channelmart.operators import detection_rows, lake_records, pictures
 from channelmart.plans import loading
@@ -20,9 +21,10 @@ from channelmart.vision.inference import Model, detect
 def ingest_lake_files(files: DataFrame, table: RawMessages, checkpoint: str, loaded_at: datetime | None = None) -> None:
     """Upsert a stream of lake files by the rules of the full load.
 
-    Rows remember which file they came from, so an older file that arrives late never undoes a newer one.
+    Rows remember which file they came from, so an older file that arrives late never undoes a newer one. A row
+    from a fetch is replaced by any file, unless that was already in the lake when the fetch was landed.
     """
-    typed = lake_records.with_typed_fields(lake_records.unpack(files, with_text=True))
+    typed = lake_records.with_typed_fields(lake_records.unpack(files))
     _load_batches(typed, loading.load_messages, table, checkpoint, loaded_at)
 
 
@@ -48,7 +50,7 @@ def _load_batches(
 ) -> None:
     def handle(batch: Batch) -> None:
         if not batch.is_in(table):
-            upsert = partial(table.upsert_newer, order="origin", marks=batch.marks)
+            upsert = partial(table.upsert_where, column="origin", replaces=file_replaces, marks=batch.marks)
             load(batch.rows, table, loaded_at or utc_now(), upsert)
 
     process_available(stream, checkpoint, handle)

@@ -13,6 +13,7 @@ from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.vision.decoding import decode_bitmap
 
 MAX_CLASSES = 10_000
+UNREADABLE, DETECTOR_ERROR = "unreadable", "detector_error"
 
 _RESULT = """
     boxes ARRAY<STRUCT<class_id: BIGINT, class_name: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>,
@@ -39,6 +40,22 @@ class Model(NamedTuple):
     decode: Callable[[bytes], np.ndarray] = decode_bitmap
 
 
+def with_least_side(model: Model, pixels: int) -> Model:
+    """The model, raising an error on a picture with a shorter side rather than guessing at it."""
+
+    def load() -> Detector:
+        detector = model.load()
+
+        def checked(picture: np.ndarray, min_confidence: float) -> Iterable[Box]:
+            if min(picture.shape[:2]) < pixels:
+                raise ValueError(f"a side is shorter than {pixels} pixels")
+            return detector(picture, min_confidence)
+
+        return checked
+
+    return model._replace(load=load)
+
+
 def collect_classes(object_classes: DataFrame) -> list[tuple]:
     """The rows of a model's class table, which travel to every task and so must be few."""
     classes = object_classes.limit(MAX_CLASSES + 1).collect()
@@ -50,8 +67,9 @@ def collect_classes(object_classes: DataFrame) -> list[tuple]:
 def detect(pictures: DataFrame, model: Model, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Replace each picture's ``content`` by its ``boxes`` above the threshold, ordered by class.
 
-    A picture that cannot be decoded gets no boxes and a ``problem`` that says why. A fault in the detector
-    does fail the job, since it would otherwise mark every picture as empty. Pictures are never shuffled.
+    A picture that cannot be decoded, or on which the detector raises, gets no boxes and a ``problem`` that starts
+    with ``UNREADABLE`` or ``DETECTOR_ERROR``. A model that cannot be loaded fails the job. Pictures are never
+    shuffled.
     """
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"min_confidence must be from 0 to 1, not {min_confidence!r}")
@@ -62,8 +80,11 @@ def detect(pictures: DataFrame, model: Model, min_confidence: float = MIN_CONFID
         try:
             pixels = model.decode(content)
         except Exception as error:
-            return [], f"unreadable: {error}"
-        return sorted(box for box in detector(pixels, min_confidence) if box.confidence > min_confidence), None
+            return [], f"{UNREADABLE}: {error}"
+        try:
+            return sorted(box for box in detector(pixels, min_confidence) if box.confidence > min_confidence), None
+        except Exception as error:
+            return [], f"{DETECTOR_ERROR}: {error!r}"
 
     def analyse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detector = model.load()

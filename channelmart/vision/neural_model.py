@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 from pyspark.sql import DataFrame
 
+from channelmart.sources import storage
 from channelmart.vision.decoding import any_format_decoder
 from channelmart.vision.inference import Box, Model, collect_classes
 
@@ -28,7 +29,7 @@ def neural_model(
     """The model for an ONNX file, which is sent to each executor once. By default Pillow decodes pictures."""
     spark = object_classes.sparkSession
     class_names = dict(collect_classes(object_classes.select("class_id", "class_name")))
-    file = spark.read.format("binaryFile").load(weights_path)
+    file = spark.read.format("binaryFile").load(storage.literal(weights_path))
     if file.select("length").first()[0] > MAX_WEIGHT_BYTES:
         raise ValueError(f"{weights_path} is larger than {MAX_WEIGHT_BYTES} bytes")
     weights = spark.sparkContext.broadcast(bytes(file.select("content").first()[0]))

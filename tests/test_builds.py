@@ -1,11 +1,13 @@
 """Checks, mart builds and the nightly run."""
 
 import os
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from channelmart.errors import ChecksFailedError, StepFailedError
-from channelmart.operators import activity, quality
+from channelmart.operators import activity, detection_rows, quality
 from channelmart.plans import builds, detection, landing, loading, nightly
 from channelmart.sources.datasets import literal_rows
 from channelmart.sources.warehouse import Warehouse
@@ -76,7 +78,7 @@ def test_clean_marts_are_not_published_if_a_check_fails(spark, tmp_path):
 
 def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_path):
     stored = [message(1, views=1), message(2, date="2025-06-02"), message(3, date="2025-06-03", views=3)]
-    warehouse = warehouse_of(spark, tmp_path, stored, facts_by_day=True)
+    warehouse = warehouse_of(spark, tmp_path, stored)
     builds.store_marts(warehouse, ["fct_messages"])
     moves = [
         fetch(1, 1, posted="2025-06-04", views=10),
@@ -95,6 +97,36 @@ def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_
     assert "PartitionFilters: [isnotnull(date_key" in physical_plan(recent)
 
 
+def test_views_follow_loads_and_an_updated_image_fact_equals_a_rebuild(spark, tmp_path):
+    def detected(ids, name):
+        lines = [{"file_path": "run.csv", "line_no": n + 1, "line_text": f"{n},alpha,p,{name},1,other,1"} for n in ids]
+        candidates = detection_rows.from_lines(frame(spark, "detection_lines", lines))
+        loading.load_detections(candidates, warehouse.raw_detections, NOW)
+
+    stored = [message(n, date=f"2025-06-0{n}", image_path="p") for n in range(1, 6)]
+    warehouse = warehouse_of(spark, tmp_path / "[1]", stored)
+    detected([1, 2, 3, 5], "old")
+    builds.publish_models(warehouse, quality.ALL_MODELS)
+    detected([3, 4], "new")
+    edits = [fetch(1, 1, posted="2025-06-09", views=7, media=("photo", None)), fetch(2, 2), fetch(3, 6)]
+    loading.load_fetches(frame(spark, "channel_posts", edits), warehouse.raw_messages, NOW)
+    assert spark.table("raw.detections").count() == 5
+    assert values(builds.freshness(warehouse)) == [("alpha", 6, 6, 5, 1, 0, 2, False, NOW)]
+
+    builds.update_message_fact(warehouse)
+    assert builds.update_image_fact(warehouse, NOW).passed
+    assert list(warehouse.marts["fct_image_detections"].version().folders.values()) == [[20250605]]
+    warehouse.free_replaced()
+    fact = spark.table("marts.fct_image_detections").select(*warehouse.marts["fct_image_detections"].schema.names)
+    assert values(fact) == values(warehouse.derive("fct_image_detections"))
+    assert values(fact, "message_id", "date_key", "detected_class", "views") == [
+        (1, 20250609, "old", 7),
+        (3, 20250603, "new", 0),
+        (4, 20250604, "new", 0),
+        (5, 20250605, "old", 0),
+    ]
+
+
 @pytest.fixture
 def night(spark, tmp_path):
     """The arguments of a nightly run on real folders. Two channels share an id, which fails a check."""
@@ -135,9 +167,19 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
         ("load_detections", "finished"),
         ("build_image_mart", "finished"),
     ]
-    assert log[1]["counts"] == {"messages_loaded": 3, "errors": 3}
+    assert log[1]["counts"] == {"messages_loaded": 4, "errors": 2}
     reasons = values(warehouse.raw_messages.quarantine.read(), "reject_reason")
-    assert reasons == ["invalid_json", "missing_key", "no_day_folder"]
+    assert reasons == ["invalid_json", "missing_key"]
     assert all(map(os.path.exists, values(warehouse.posts().where("has_image"), "image_path")))
     assert values(warehouse.images(), "channel_name", "image_category", "views") == [("alpha", "promotional", 5)]
     assert nightly.refresh_warehouse(*night, report_only) == log
+
+
+def test_later_nightly_runs_take_in_a_correction_and_keep_it(night):
+    warehouse, locations, model, _ = night
+    options = nightly.Options(message_identity=builds.IDS_PER_CHANNEL)
+    for days, views in enumerate([5, 99, 99]):
+        nightly.refresh_warehouse(warehouse, locations, model, NOW + timedelta(days), options)
+        assert values(warehouse.posts().where("message_id = 7"), "views") == [views]
+        if not days:
+            builders.write_tree(Path(locations.lake_root), {"fixes/2025-07-01/alpha.json": [record(7, views=99)]})

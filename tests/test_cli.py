@@ -54,7 +54,8 @@ def test_a_nightly_run_is_followed_by_incremental_ones(spark, run, tmp_path):
     write_tree(tmp_path, {"lake/late.json": [record(2, date="2025-06-01")], "images/alpha/2.jpg": bitmap(1, 1)})
     run(f"ingest {warehouse} {lake}")
     run(f"detect-new {warehouse} {detector}")
-    assert run(f"update {warehouse}") == {"days_replaced": 1}
+    assert run(f"update {warehouse}") == {"days_replaced": 1, "failed_checks": 0}
+    assert len(run(f"unused {warehouse}")["marts.dim_channels"]) == 1
     assert run(f"catch-up {warehouse} {posts}")[0]["table_rows"] == 2
 
     stored = Warehouse(spark, f"{tmp_path}/warehouse")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelmart.functions import csv_fields, dates, json_values, keys, paths, text, wildcards
+from channelmart.functions.json_arrays import split_array
 from channelmart.sources.datasets import literal_rows
 from tests.builders import at
 
@@ -32,9 +33,11 @@ def test_iso_timestamps_are_read_as_utc(evaluate):
         "2024-01-15 01:30:59.9999999Z": at("2024-01-15T01:30:59.999999"),
         "20240115T013000": at("2024-01-15T01:30"),
         "2025-03-09T02:30:00": at("2025-03-09T02:30"),
+        "2025-W23-1": at("2025-06-02"),
+        "2020W537T23:30-01:00": at("2021-01-04T00:30"),
     }
     junk = ["", "2024", "2024-01", "2024-0115", "2024-02-30", "2024-01-15T25:00"]
-    junk += ["2024-01-15\n", "15/01/2024", "1 2 3", None]
+    junk += ["2024-01-15\n", "15/01/2024", "1 2 3", None, "2025-W53-1", "2025-W00-1", "2025-W23-8", "Wednesday"]
     assert evaluate(dates.parse_iso_timestamp, [*expected, *junk]) == expected | dict.fromkeys(junk)
 
 
@@ -44,11 +47,16 @@ def test_iso_text_is_what_python_writes(evaluate):
     assert evaluate(dates.iso_text, list(expected), "TIMESTAMP_NTZ") == expected
 
 
-def test_a_document_is_exactly_one_json_value(evaluate):
-    valid = ["[]", " [1, 2]\n", "null", '"text"', '{"a": 1}']
-    invalid = ["", " ", "[1", "[1] x", "[1]]", "[1],[2]", "[1][2]", "[1,]", "['a']", "[NaN]", '[1],"x"]']
-    is_valid = evaluate(lambda value: json_values.parse_document(value).isNotNull(), valid + invalid)
-    assert is_valid == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+def test_a_document_is_exactly_one_json_value():
+    assert list(map(split_array, ["[ ]", "null", '"text"', '{"a": 1}'])) == [[], None, None, None]
+    for invalid in ["", " ", "[", "[1", "[1] x", "[1]]", "[1],[2]", "[1][2]", "[1,]", "['a']", "[NaN]", '[1],"x"]']:
+        with pytest.raises(ValueError):
+            split_array(invalid)
+
+
+def test_elements_keep_their_text():
+    texts = ["1e400", "0.12345678901234567890123", '{"a": [1, "],"]}', '{"a": 1, "a": 2.0}']
+    assert split_array(f" [{' , '.join(texts)}]\n") == list(zip(texts, [None, None, None, '{"a": 2.0}'], strict=True))
 
 
 def test_json_values_are_not_converted_between_types(evaluate):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from channelmart.operators import graphs, networks
-from channelmart.queries import analyses, shared_sql
+from channelmart.queries import analyses, inputs, shared_sql
 from channelmart.sources.datasets import literal_rows
 from tests.builders import at, fetch, frame, message, values
 from tests.comparison import connect
@@ -55,30 +55,51 @@ def test_mention_rank_equals_the_exact_solution(spark, data_dir):
     assert influence == pytest.approx(exact_page_rank(weights), abs=1e-8)
 
 
-def test_a_renamed_channel_keeps_one_identity(spark):
-    def stored(channel, ids, date="2025-07-01T12:00"):
-        return [message(n, channel, date, message_text=f"post {n}", loaded_at=at("2025-07-02")) for n in ids]
+def stored(channel, ids, date="2025-07-01T12:00", loaded="2025-07-02"):
+    return [message(n, channel, date, message_text=f"post {n}", loaded_at=at(loaded)) for n in ids]
+
+
+def fetched(channel, ids, day):
+    return [fetch(n, n, channel, fetched=day, message_text=f"post {n}") for n in ids]
+
+
+@pytest.mark.parametrize("loaded", ["2025-07-02", "2025-08-01"])
+def test_a_rename_back_is_a_third_version_whenever_the_posts_were_loaded(spark, loaded):
+    days = {"2025-07-09": "b", "2025-07-10": "b", "2025-07-15": "a"}
+    fetches = frame(spark, "channel_posts", [row for day in days for row in fetched(days[day], [1, 2, 3], day)])
+    history = networks.channel_history(frame(spark, "raw_messages", stored("a", [1, 2, 3], loaded=loaded)), fetches)
+    assert values(history, "version_no", "channel_name", "valid_from", "valid_to", "is_current") == [
+        (1, "a", at("2025-07-01T12:00"), at("2025-07-09"), False),
+        (2, "b", at("2025-07-09"), at("2025-07-15"), False),
+        (3, "a", at("2025-07-15"), None, True),
+    ]
 
-    def fetched(channel, ids, day):
-        return [fetch(n, n, channel, fetched=day, message_text=f"post {n}") for n in ids]
 
+def test_a_renamed_channel_keeps_one_identity(spark):
     raw = stored("old", [1, 2, 3]) + stored("copier", [1, 2, 3], "2025-07-01T13:00") + stored("coincidence", [1])
     fetches = fetched("middle", range(1, 8), "2025-07-09") + fetched("new", [5, 6, 7], "2025-07-15")
     history = networks.channel_history(frame(spark, "raw_messages", raw), frame(spark, "channel_posts", fetches))
     assert values(history, "channel_name", "version_no", "valid_from", "valid_to", "is_current") == [
-        ("coincidence", 1, at("2025-07-02"), None, True),
-        ("copier", 1, at("2025-07-02"), None, True),
+        ("coincidence", 1, at("2025-07-01T12:00"), None, True),
+        ("copier", 1, at("2025-07-01T13:00"), None, True),
         ("middle", 2, at("2025-07-09"), at("2025-07-15"), False),
         ("new", 3, at("2025-07-15"), None, True),
-        ("old", 1, at("2025-07-02"), at("2025-07-09"), False),
+        ("old", 1, at("2025-07-01T12:00"), at("2025-07-09"), False),
     ]
     ids, keys = (dict(values(history, "channel_name", column)) for column in ("channel_id", "channel_key"))
     assert ids["new"] == ids["middle"] == ids["old"] == keys["old"] and len(set(ids.values())) == 3
 
 
-def test_the_history_has_one_current_row_per_channel(spark, sample_dir):
+def test_each_channel_has_one_current_version_and_each_fact_falls_in_one(spark, sample_dir):
     history = analyses.dim_channels_history(spark, sample_dir)
-    every_name = "SELECT channel_name FROM raw_messages UNION SELECT channel_name FROM channel_posts"
-    names = connect(sample_dir).sql(every_name)
-    assert values(history, "channel_name") == sorted(name for (name,) in names.fetchall())
+    tables = "raw_messages", "channel_posts", "recrawl_posts"
+    names = connect(sample_dir).sql(" UNION ".join(f"SELECT channel_name FROM {table}" for table in tables))
+    assert set(values(history, "channel_name")) == {name for (name,) in names.fetchall()}
     assert values(history.where("is_current"), "channel_id") == sorted(set(values(history, "channel_id")))
+    assert max(values(history, "version_no")) > 1
+
+    facts = inputs.posts(spark, sample_dir).join(history.select("channel_key", "channel_id").distinct(), "channel_key")
+    is_valid = "message_timestamp >= valid_from AND (is_current OR message_timestamp < valid_to)"
+    joined = facts.join(history.drop("channel_key"), "channel_id").where(is_valid)
+    key = "message_id", "channel_key"
+    assert values(joined, *key) == values(inputs.posts(spark, sample_dir), *key)

@@ -5,13 +5,16 @@ import shutil
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from channelmart.operators import lake_records
 from channelmart.plans import catch_up, compaction, landing, loading
 from channelmart.queries import lake as lake_queries
-from channelmart.sources import files, storage
+from channelmart.sources import lake, storage
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.tables import Table
 from channelmart.sources.warehouse import WHOLE_FILE, RawMessages
+from channelmart.streaming import batches, raw_tables
 from tests import builders
 from tests.builders import NOW, Stopped, at, fetch, files_under, frame, message, record, stop_when, values, write_tree
 from tests.comparison import connect
@@ -59,7 +62,7 @@ def test_landing_merges_with_the_lake_and_keeps_what_it_cannot_read(spark, tmp_p
     assert sorted(row["reason"] for row in stored_json(tmp_path / "landed/left_out")) == ["invalid_json", "missing_key"]
     assert {row["channel_name"] for row in stored_json(tmp_path / "landed/summary")} == {"*a*", "alpha", None}
 
-    (file,) = tmp_path.glob("landed/records/2025-07-01/_a_/*.jsonl")
+    (file,) = tmp_path.glob("landed/records/*/day=2025-07-01/channel=_a_/part-*")
     written = [json.loads(line)["record"] for line in file.read_text(encoding="utf-8").splitlines()]
     assert [entry["message_id"] for entry in written] == [1, 2, 9]
     assert written[1]["image_path"] == "data/raw/images/_a_/2.jpg"
@@ -82,7 +85,7 @@ def test_a_stopped_landing_changes_nothing_and_a_rerun_finishes_it(spark, tmp_pa
     second = frame(spark, "channel_posts", [fetch(8, 1, message_text="second"), fetch(1, 2, message_text="stale")])
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "commit", stop_when(Table.commit, lambda table, *_: table.location.endswith("/files")))
+        patch.setattr(Table, "commit", stop_when(Table.commit, lambda table, *_: table.location.endswith("/folders")))
         landing.land_posts(second, root)
     assert texts_in(spark, root) == before
 
@@ -93,22 +96,23 @@ def test_a_stopped_landing_changes_nothing_and_a_rerun_finishes_it(spark, tmp_pa
 
 
 def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lake(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "LINES_PER_FILE", 7)
+    monkeypatch.setattr(lake, "RECORDS_PER_FILE", 7)
     ids = [n * 100_000 for n in range(60)]
-    fetches = [fetch(n, n) for n in reversed(ids)] + [fetch(-1, 1, ".."), fetch(-2, 1, "a\0b")]
+    fetches = [fetch(n, n) for n in reversed(ids)] + [fetch(-1, 1, ".."), fetch(-2, 1, "a\0b"), fetch(-3, 1, "é 5%+")]
     landing.land_posts(frame(spark, "channel_posts", fetches), str(tmp_path))
 
-    written = tmp_path.glob("landed/records/2025-07-01/alpha/*")
+    written = tmp_path.glob("landed/records/*/day=2025-07-01/channel=alpha/part-*")
     ranges = sorted([json.loads(line)["message_id"] for line in file.read_text().splitlines()] for file in written)
     assert [n for part in ranges for n in part] == ids and max(map(len, ranges)) == 7
-    assert {file.parent.parent.name for file in tmp_path.rglob("*.jsonl")} == {"2025-07-01"}
-    assert {folder for _, folder, _ in texts_in(spark, str(tmp_path))} == {"alpha", "..", "a\0b"}
+    assert {file.parent.parent.name for file in tmp_path.rglob("part-*.txt")} == {"day=2025-07-01"}
+    assert {folder for _, folder, _ in texts_in(spark, str(tmp_path))} == {"alpha", "..", "a\0b", "é 5%+"}
+    assert MessageLake(spark, str(tmp_path)).unused_files().isEmpty()
 
 
 def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1)]), str(tmp_path / "lake"))
-    shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.jsonl"))
-    with pytest.raises(Exception, match="FileNotFoundError"):
+    shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.txt"))
+    with pytest.raises(FileNotFoundError):
         landing.land_posts(frame(spark, "channel_posts", [fetch(2, 2)]), str(tmp_path / "damaged"))
 
 
@@ -123,6 +127,53 @@ def test_a_load_after_a_landing_sees_each_record_once(spark, tmp_path):
     assert (report["files_processed"], report["messages_loaded"], report["errors"]) == (1, 3, 1)
 
 
+@pytest.mark.parametrize("first", ["land", "catch_up"])
+@pytest.mark.parametrize("then", ["load", "ingest"])
+def test_a_later_file_corrects_a_fetched_post(spark, tmp_path, first, then):
+    root, table = str(tmp_path / "lake"), RawMessages(spark, str(tmp_path / "raw"))
+
+    def views_after_loading():
+        if then == "load":
+            loading.load_lake(root, table, NOW)
+        else:
+            arriving = batches.watch_lake(spark, root, f"{tmp_path}/noted")
+            raw_tables.ingest_lake_files(arriving, table, f"{tmp_path}/checkpoint")
+        return values(table.read(), "views")
+
+    fetches = frame(spark, "channel_posts", [fetch(1, 1, views=1, fetched="2099-01-01")])
+    if first == "land":
+        write_tree(tmp_path / "lake", {"2025-07-01/alpha.json": [record(1, views=0)]})
+        landing.land_posts(fetches, root)
+        loading.load_lake(root, table, NOW)
+        assert views_after_loading() == [1]
+    else:
+        catch_up.catch_up(fetches, table)
+    write_tree(tmp_path / "lake", {"fixes/2025-06-01/a.json": [record(1, views=99)]})
+    assert views_after_loading() == [99]
+
+
+def test_a_file_too_large_for_one_variant_loads_in_full_unless_junk_follows(spark):
+    element = json.dumps(record(1, message_text="x" * 4000))
+    array = F.concat(F.lit("["), F.repeat(F.lit(f"{element},"), F.col("id") + 34_999), F.lit(f"{element}]"))
+    files = spark.range(0, 2, 1, 1).select(
+        F.format_string("%d.json", "id").alias("file_path"),
+        F.localtimestamp().alias("modified_at"),
+        F.concat(array, F.repeat(F.lit(" junk"), "id")).alias("content"),
+    )
+    summary = lake_records.file_summary(lake_records.with_typed_fields(lake_records.unpack(files)))
+    assert 35_000 * len(element) > 128 << 20
+    assert values(summary, "status", "messages_loaded") == [("invalid_json", 0), ("loaded", 35_000), ("total", 35_000)]
+
+
+def test_records_stay_as_written_through_a_landing_and_no_setting_changes(spark, tmp_path):
+    written = '{"message_id": 1, "channel_name": "alpha", "views": 1, "views": 2, "x": [1e400, 0.1000000000000000001]}'
+    root = write_tree(tmp_path, {"2025-07-01/alpha.json": f"[{written}]"})
+    landing.land_posts(frame(spark, "channel_posts", [fetch(1, 2)]), root)
+    landed = lake_records.with_typed_fields(MessageLake(spark, root, str(tmp_path / "gone")).records())
+    assert values(landed.where("message_id = 1"), "record_text", "views") == [(written, 2)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_the_limit_keeps_each_runs_greatest_ids(spark):
     fetches = [fetch(1, 10), fetch(2, 30), fetch(3, 30), fetch(4, 20)]
     fetches += [fetch(5, 5, fetched="2025-07-10"), fetch(6, 1, "b")]

@@ -10,7 +10,7 @@ import pytest
 from channelmart import queries
 from channelmart.operators import skew
 from channelmart.queries import warehouse
-from channelmart.sources.tables import KeyedTable
+from channelmart.sources import tables
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -100,20 +100,23 @@ def test_query_matches_its_sql_when_no_lookup_is_small_enough_to_broadcast(spark
 
 
 @pytest.mark.parametrize(
-    ("name", "base_rewrite_share"),
+    ("name", "buckets"),
     [
-        ("catch_up_nightly_runs", 0),
-        ("incremental_ingest", 0),
+        ("catch_up_nightly_runs", 1),
+        ("incremental_ingest", 1000),
         ("stream_channel_activity", 1000),
-        ("stream_posting_bursts", 0),
+        ("stream_posting_bursts", 1),
         ("stream_posting_bursts", 1000),
         ("stream_image_engagement", 1000),
     ],
 )
-def test_query_matches_its_sql_when_parts_merge_after_every_batch(
-    spark, awkward_dir, monkeypatch, name, base_rewrite_share
-):
-    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 1)
-    monkeypatch.setattr(KeyedTable, "BASE_REWRITE_SHARE", base_rewrite_share)
+def test_query_matches_its_sql_with_one_bucket_or_mostly_empty_ones(spark, awkward_dir, monkeypatch, name, buckets):
+    monkeypatch.setattr(tables, "DEFAULT_BUCKETS", buckets)
     query, sql = QUERIES[name]
     assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
+
+
+def test_after_freeing_each_table_stores_just_its_rows(spark, awkward_dir):
+    report = warehouse.reclaim_warehouse_storage(spark, awkward_dir)
+    assert assert_matches_sql(report.drop("bytes_freed"), warehouse.RECLAIMED_TABLES_SQL, awkward_dir) == 6
+    assert report.where("bytes_freed > 0").count() == 4

@@ -10,16 +10,16 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from channelmart.operators import detector_quality, pictures
+from channelmart.operators import detection_rows, detector_quality, pictures
 from channelmart.plans import detection, loading
 from channelmart.queries import pictures as picture_queries
 from channelmart.sources.datasets import read_table
-from channelmart.sources.detections_csv import detections_csv, read_lines
+from channelmart.sources.detections_csv import read_lines, write_csv
 from channelmart.sources.warehouse import RawDetections
 from channelmart.vision import tuning
 from channelmart.vision.colour_model import colour_model
 from channelmart.vision.decoding import decode_bitmap
-from channelmart.vision.inference import Model, detect
+from channelmart.vision.inference import Model, detect, with_least_side
 from channelmart.vision.neural_model import NeuralDetector, neural_model
 from tests.builders import BOTTLE, CAR, CLASSES, NOW, PERSON, bitmap, box, frame, picture_file, values, write_tree
 from tests.comparison import connect
@@ -30,10 +30,10 @@ def model(spark):
     return colour_model(frame(spark, "object_classes", CLASSES))
 
 
-def csv_rows(spark, location):
-    table = detections_csv(spark, location)
-    files = Path(table.part_path(table.version().parts[0])).glob("*.csv")
-    return {tuple(row) for file in files for row in csv.reader(file.read_text(encoding="utf-8").splitlines())}
+def csv_rows(location):
+    """The rows of all CSV files under a folder, by file name, as Python reads them."""
+    files = sorted(Path(location).rglob("*.csv"))
+    return [tuple(row) for file in files for row in csv.reader(file.read_text(encoding="utf-8").splitlines())]
 
 
 @pytest.mark.parametrize("top_down", [False, True])
@@ -51,10 +51,15 @@ def test_a_header_with_huge_sides_fails_nothing(spark, model):
     assert values(detect(files, model), "boxes", "problem") == [([], "unreadable: the bitmap is cut off")]
 
 
-def test_a_broken_detector_fails_the_job(spark):
-    files = frame(spark, "image_files", [picture_file("a.jpg", bitmap(1, 1))])
+def test_a_model_that_cannot_load_fails_the_job_but_an_error_on_one_picture_does_not(spark, model):
+    sides = {"a.jpg": 1, "b.jpg": 2}
+    files = frame(spark, "image_files", [picture_file(n, bitmap(sides[n], 2, (CAR, 0, 0, 1, 1))) for n in sides])
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        detect(files, Model(lambda: lambda pixels, threshold: 1 / 0)).collect()
+        detect(files, Model(lambda: 1 / 0)).collect()
+    assert values(detect(files, with_least_side(model, 2)), "boxes.class_name", "problem") == [
+        ([], "detector_error: ValueError('a side is shorter than 2 pixels')"),
+        (["car"], None),
+    ]
 
 
 def test_the_main_object_can_be_outside_the_category(spark):
@@ -70,20 +75,51 @@ def test_the_main_object_can_be_outside_the_category(spark):
 def test_the_csv_is_standard_and_each_run_replaces_it(spark, model, tmp_path):
     picture, output = bitmap(4, 4, (BOTTLE, 0, 0, 2, 2)), str(tmp_path / "csv")
     root = write_tree(tmp_path / "images", {'a, "b"/7.jpg': picture, "shop/8.png": b"", "loose.jpg": picture})
-    header = tuple(detections_csv(spark, output).schema.names)
+    header = detection_rows.FIELDS
 
-    assert detection.detect_to_csv(spark, root, model, output) == {"pictures": 2, "skipped": 1, "unreadable": 1}
-    assert csv_rows(spark, output) == {
+    for _ in range(2):
+        counts = detection.detect_to_csv(spark, root, model, output)
+    assert counts == {"pictures": 2, "skipped": 1, "unreadable": 1, "detector_errors": 0}
+    assert csv_rows(output) == [
         header,
         ("7", 'a, "b"', f'{root}/a, "b"/7.jpg', "bottle", "1.0", "product_display", "1"),
         ("8", "shop", f"{root}/shop/8.png", "none", "0.0", "other", "0"),
-    }
+    ]
     table = RawDetections(spark, str(tmp_path / "raw"))
     loading.load_detection_csv(output, table, NOW)
     assert values(table.read(), "message_id", "channel_name") == [(7, 'a, "b"'), (8, "shop")]
 
     detection.detect_to_csv(spark, str(tmp_path / "missing"), model, output)
-    assert csv_rows(spark, output) == {header}
+    assert csv_rows(output) == [header]
+
+
+def test_a_shorter_run_leaves_no_earlier_rows_and_other_files_alone(spark, tmp_path):
+    splitting, folder = spark.newSession(), write_tree(tmp_path, {"notes.txt": "mine"})
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_csv(splitting.range(100, 0, -1), folder, "id")
+    assert [row for row in csv_rows(folder) if row != ("id",)] == [(str(n),) for n in range(1, 101)]
+    write_csv(spark.range(1), folder, "id")
+    assert csv_rows(folder) == [("id",), ("0",), *[("id",)] * 7] and (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_of_a_posts_pictures_that_of_the_greatest_path_is_loaded(spark, model, tmp_path):
+    names = [f"shop/{n}.{extension}" for n in range(1, 9) for extension in ("JPG", "png", "bmp")]
+    root = write_tree(tmp_path / "images", dict.fromkeys(names, bitmap(1, 1)))
+    detection.detect_to_csv(spark, root, model, str(tmp_path / "csv"))
+    table = RawDetections(spark, str(tmp_path / "raw"))
+    loading.load_detection_csv(str(tmp_path / "csv"), table, NOW)
+    assert values(table.read(), "image_path") == [f"{root}/shop/{n}.png" for n in range(1, 9)]
+
+
+def test_fields_are_found_by_their_header_in_files_of_any_name(spark, tmp_path):
+    backwards = "\ufeffnote, " + ",".join(reversed(detection_rows.FIELDS)) + "\r\nx,1,lifestyle,0.5,person,p,a,{}\r\n"
+    contents = {"x.csv": backwards.format(1), "_y.csv": backwards.format(2), "_old/z.csv": "?\n3,a,p,cup,1,other"}
+    root = write_tree(tmp_path / "in", contents | {"_temporary/draft.csv": backwards.format(4)})
+    table = RawDetections(spark, str(tmp_path / "raw"))
+    assert loading.load_detection_csv(f"{root}/_y.csv", table, NOW)["lines_read"] == 1
+    assert loading.load_detection_csv(root, table, NOW)["lines_rejected"] == 0
+    found = values(table.read(), "message_id", "detected_class", "image_category")
+    assert found == [(1, "person", "lifestyle"), (2, "person", "lifestyle"), (3, "cup", "other")]
 
 
 def test_csv_files_load_with_rejects_set_aside(spark, tmp_path):
@@ -161,6 +197,8 @@ def test_the_tuned_detector_does_well_on_held_out_pictures(spark, sample_dir, tm
     held_out = read_table(spark, sample_dir, "image_labels").where("fold = 'test'")
     judged = values(summary.join(held_out, "file_path").dropna(subset="category"), "image_category", "category")
     assert sum(found == label for found, label in judged) / len(judged) > 0.7
+    names = values(read_table(spark, sample_dir, "object_classes"), "class_name")
+    assert {"person", "bottle"} < set(values(summary, "detected_class")) <= {*names, "none"}
 
     found = spark.read.parquet(str(next(tmp_path.glob("tuned_detector/boxes/data/*"))))
     predicted, matched = np.sum(values(detector_quality.box_accuracy(found, held_out), "predicted", "matched"), axis=0)
