@@ -141,7 +141,7 @@ def test_the_lists_of_missing_and_faulty_pictures_are_written(spark, tmp_path):
     pictures.validate_image_files(spark, tables, str(tmp_path))
 
     pending = spark.read.parquet(f"{tmp_path}/pending_downloads/data/*")
-    assert values(pending) == [(4, "alpha", "data/raw/images/alpha/4.jpg")]
+    assert values(pending) == [(4, "alpha", "data/raw/images/alpha/4.jpg", False)]
     faulty = spark.read.parquet(f"{tmp_path}/faulty_pictures/data/*")
     assert values(faulty, "status", "width") == [("empty", None), ("low_resolution", 31)]
     lines = [line for file in tmp_path.glob("picture_status_counts/data/*/part-*") for line in file.read_text().split()]
