@@ -31,6 +31,7 @@ URL_RULES = (
     UrlRule(ALLOW, "com", "/fr/"),
     UrlRule(BLOCK, "com", "/de/"),
 )
+SPLITS_PER_LONG_TASK = 8
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents to a compressed token store, and give each one's place and checksum as read back."""
     path = output_folder(spark, output_dir)
-    token_store.write_token_store(_texts(spark, data_dir, "documents"), path, Vocabulary(), end_id=2)
+    documents = _in_long_tasks(_table(spark, data_dir, "documents"))
+    token_store.write_token_store(documents, path, Vocabulary(), end_id=2)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -112,3 +114,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table ahead of costly work on each of its rows."""
     return spread_over_cores(_table(spark, data_dir, name))
+
+
+def _in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Merge splits as far as every core keeps a task. The more text a task tokenizes, the fewer words are new to it."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread_over_cores(scan.coalesce(max(cores, scan.rdd.getNumPartitions() // SPLITS_PER_LONG_TASK)))

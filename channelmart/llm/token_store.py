@@ -8,16 +8,17 @@ A store is a folder with two Parquet tables, so Spark commits its files and spli
   within a file both follow the order of the documents.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.llm import ragged, rans
 from channelmart.llm.batches import Columns, map_batches, sliced, text_of
-from channelmart.llm.tokens import ENCODER_SLICE_BYTES, Encoder, Vocabulary
+from channelmart.llm.tokens import Encoder, Vocabulary
 from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
 
@@ -47,8 +48,9 @@ def write_token_store(
     """
     vocabulary.check_id(end_id)
     spark = documents.sparkSession
-    with temporary_table(_tokenize(documents, vocabulary, end_id)) as tokens:
-        counts = _count_tokens(tokens, vocabulary)
+    with temporary_table(_tokenize(documents, vocabulary, end_id)) as tokenized:
+        tokens = tokenized.dropna(subset="doc_id")
+        counts = _totals(tokenized.dropna(subset="token_id").select("token_id", "count"), vocabulary.size)
         table = rans.FrequencyTable.from_counts(counts)
         cuts = _shard_cuts(tokens, max(shard_tokens, int(counts.sum()) // MAX_SHARDS))
         starts = _shard_starts(tokens, cuts)
@@ -99,24 +101,19 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenize(documents: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """Each document's ``length`` and ``ids``, and in further rows how often each task has met each ``token_id``."""
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(vocabulary)
-        for batch in sliced(batches, "text", limit=ENCODER_SLICE_BYTES):
+        encoder, counts = Encoder(vocabulary), np.zeros(vocabulary.size, np.int64)
+        for batch in sliced(batches, "text"):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            yield batch["doc_id"], np.diff(bounds), ragged.to_arrow(ids, bounds)
+            counts += np.bincount(ids, minlength=len(counts))
+            yield batch["doc_id"], np.diff(bounds), ragged.to_arrow(ids, bounds), *[pa.nulls(len(batch))] * 2
+        met = np.flatnonzero(counts)
+        yield *[pa.nulls(len(met))] * 3, met, counts[met]
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text")).dropna(subset="doc_id")
-    return map_batches(texts, tokenize, "doc_id long, length long, ids binary")
-
-
-def _count_tokens(tokens: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(vocabulary.size, np.int64)
-        for batch in sliced(batches, "ids"):
-            counts += np.bincount(ragged.from_arrow(batch["ids"], vocabulary.dtype)[0], minlength=len(counts))
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    return _totals(map_batches(tokens.select("ids"), count_tokens, "token_id long, count long"), vocabulary.size)
+    return map_batches(texts, tokenize, "doc_id long, length long, ids binary, token_id int, count long")
 
 
 def _shard_cuts(tokens: DataFrame, shard_tokens: int) -> np.ndarray:
@@ -138,10 +135,14 @@ def _shard_starts(tokens: DataFrame, cuts: np.ndarray) -> np.ndarray:
 
 
 def _with_shard(rows: DataFrame, cuts: np.ndarray) -> DataFrame:
-    def add_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ([*batch.columns, np.searchsorted(cuts, batch["doc_id"].to_numpy())] for batch in batches)
+    """Add ``shard``, the number of cuts below ``doc_id``, by a binary search."""
+    ordered = F.from_json(F.lit(json.dumps(cuts.tolist())), "array<long>")
+    steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(shard: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, shard + step - 1) < F.col("doc_id"), shard + step).otherwise(shard)
 
-    return map_batches(rows, add_shard, f"{rows.schema.toDDL()}, shard int")
+    return rows.withColumn("shard", F.aggregate(steps, F.lit(0), advance))
 
 
 def _totals(amounts: DataFrame, size: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -12,12 +13,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from channelmart.llm import ragged
+from channelmart.llm.words import GOLDEN_GAMMA, bytes_at
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# Larger slices repeat more words, and the encoder needs few working bytes per byte of text.
-ENCODER_SLICE_BYTES = 4 << 20
-MAX_CACHED_BYTES = 112 << 20
-_BYTES_PER_CACHE_ENTRY = 140
+CACHE_SLOT_BITS = 21
+MAX_CACHED_IDS = 1 << 24
 _CHUNKS_PER_TEXT = 64
 
 
@@ -51,7 +51,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens.
 
     A byte-level tokenizer never joins a word with the white space or punctuation after it. So texts are cut
-    there, and each different chunk goes through the tokenizer only once per task. Other tokenizers get whole texts.
+    there, and only chunks that the task does not remember go through the tokenizer. Others get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -59,8 +59,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = vocabulary.tokenizer()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cache = _ChunkCache(vocabulary.dtype)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and the bounds of each text's ids."""
@@ -79,24 +78,12 @@ class Encoder:
         is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = pc.dictionary_encode(ragged.to_arrow(data, cuts))
-        encoded = self._look_up(chunks.dictionary).take(chunks.indices)
+        if self._cache.is_full():
+            self._cache = _ChunkCache(self._vocabulary.dtype)
+        encoded = self._cache.look_up(data, cuts, self._encode_chunks)
         ids, chunk_bounds = ragged.from_arrow(encoded, self._vocabulary.dtype)
         return ids, chunk_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The ids of different chunks, as bytes. Those not met before are encoded and remembered."""
-        if self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        keys = chunks.to_numpy(zero_copy_only=False)
-        known = pa.array(map(self._known.get, keys), pa.large_binary(), size=len(keys))
-        is_new = known.is_null()
-        new = self._encode_chunks(chunks.filter(is_new))
-        new_keys = keys[is_new.to_numpy(zero_copy_only=False)]
-        self._known.update(zip(new_keys, new.to_numpy(zero_copy_only=False), strict=True))
-        self._known_bytes += 2 * new.nbytes + _BYTES_PER_CACHE_ENTRY * len(new)
-        return pc.replace_with_mask(known, is_new, new)
-
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         """Encode chunks many to a text where it is safe to join them, and part the ids by the bytes they stand for."""
         data, bounds = ragged.from_arrow(chunks)
@@ -106,6 +93,40 @@ class Encoder:
         return ragged.to_arrow(ids, np.searchsorted(ragged.bounds_of(self._vocabulary.token_bytes[ids]), bounds))
 
 
+class _ChunkCache:
+    """The ids of chunks met before. A chunk of up to 15 bytes is its own key, and has one slot that it can be in."""
+
+    def __init__(self, dtype: np.dtype):
+        self._slots = np.zeros((1 << CACHE_SLOT_BITS, 3), np.uint64)
+        self._ids, self._bounds, self._dtype = bytearray(), bytearray(8), dtype
+
+    def is_full(self) -> bool:
+        return len(self._ids) > MAX_CACHED_IDS * self._dtype.itemsize
+
+    def look_up(self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids, as bytes, of the chunks between the cuts. ``encode`` is asked once for each that is missing."""
+        padded, starts, sizes = np.pad(data, (0, 16)), cuts[:-1], np.diff(cuts)
+        head = bytes_at(padded, starts, sizes)
+        tail = bytes_at(padded[8:], starts, sizes - 8) << 8 | np.minimum(sizes, 16).view(np.uint64)
+        slots = ((head * GOLDEN_GAMMA + tail) * GOLDEN_GAMMA >> 64 - CACHE_SLOT_BITS).view(np.int64)
+        stored_head, stored_tail, entries = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((stored_head != head) | (stored_tail != tail))
+
+        new = pc.dictionary_encode(ragged.to_arrow(data, cuts).take(missing))
+        entries[missing] = self._append(encode(new.dictionary)) + new.indices.to_numpy()
+        short = missing[sizes[missing] < 16]
+        self._slots[slots[short]] = np.column_stack([head[short], tail[short], entries[short]])
+        stored = ragged.to_arrow(np.frombuffer(self._ids, np.uint8), np.frombuffer(self._bounds, np.int64))
+        return stored.take(entries.astype(np.int32))
+
+    def _append(self, encoded: pa.Array) -> int:
+        """Store the ids of further chunks, and return the first one's number."""
+        first, (ids, bounds) = len(self._bounds) // 8 - 1, ragged.from_arrow(encoded)
+        self._bounds += (bounds[1:] + len(self._ids)).tobytes()
+        self._ids += ids.tobytes()
+        return first
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each place between bytes, both ends included: whether a byte-level tokenizer surely splits there."""
     before, last, following = data[:-2], data[1:-1], data[2:]

@@ -33,6 +33,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def bytes_at(padded: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``count`` bytes from each place on, 8 at most, as one integer. Eight bytes must follow every place."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    return eights[places] & _FIRST_BYTES.take(counts, mode="clip")
+
+
 class Words:
     """The words of some texts, numbered through. Those of text ``i`` run from ``bounds[i]`` to ``bounds[i + 1]``.
 
@@ -72,17 +78,17 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
-        hashes = mix(self._bytes_at(self.starts, self.sizes))
+        hashes = mix(bytes_at(self.data, self.starts, self.sizes))
         long = np.flatnonzero(self.sizes > 8)
         further = (self.sizes[long] - 1) // 8
         word, offset = np.repeat(long, further), 8 * ragged.ranges(1, further)
-        parts = self._bytes_at(self.starts[word] + offset, self.sizes[word] - offset)
+        parts = bytes_at(self.data, self.starts[word] + offset, self.sizes[word] - offset)
         np.add.at(hashes, word, mix(parts + mix(offset)))
         return hashes
 
     def beginnings(self, chosen: np.ndarray, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes, up to 8, of some words. They differ from the hashes of whole words."""
-        return mix(~self._bytes_at(self.starts[chosen], np.minimum(self.sizes[chosen], size)))
+        return mix(~bytes_at(self.data, self.starts[chosen], np.minimum(self.sizes[chosen], size)))
 
     def shingles(self, size: int) -> np.ndarray:
         """For each word, a hash of the ``size`` words from it on, or of as many as its text has left."""
@@ -101,8 +107,3 @@ class Words:
         letters = self.data[ragged.ranges(self.starts[chosen], self.sizes[chosen])]
         spelled = ragged.to_arrow(letters, ragged.bounds_of(self.sizes[chosen])).cast(pa.string())
         return pa.ListArray.from_arrays(ragged.bounds_of(counts), spelled)
-
-    def _bytes_at(self, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The ``count`` bytes from each place on, 8 at most, as one integer."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return eights[places] & _FIRST_BYTES[np.minimum(counts, 8)]
