@@ -21,9 +21,20 @@ FACT_KEY = ("message_id", "channel_key")
 TOPICS = 8
 WORD_BUCKETS = 1 << 15
 TOP_WORDS = 8
-ITERATIONS = 12
 SEED = 7
 
+# Every iteration reads all posts and all but replaces the estimate before it. Most buckets are empty, so their
+# prior is small, and a flat prior on a post's topics keeps the first iterations from settling on chance.
+LDA_SETTINGS = {
+    "maxIter": 15,
+    "subsamplingRate": 1.0,
+    "learningOffset": 0.1,
+    "learningDecay": 0.01,
+    "topicConcentration": 0.02,
+    "docConcentration": [1.0],
+    "optimizeDocConcentration": False,
+}
+
 # A word in a larger share of posts than this says nothing about their topic.
 MAX_POST_SHARE = 0.25
 
@@ -59,7 +70,7 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS, bucke
             remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
             counter = word_counter(buckets, binary=True)
             with temporary_table(counter.transform(remover.transform(terms)).drop("terms", "words")) as counted:
-                lda = LDA(k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=0.1, seed=SEED).fit(counted)
+                lda = LDA(k=topics, seed=SEED, **LDA_SETTINGS).fit(counted)
                 assignments, _, named = run_together(
                     spark,
                     lambda: publish(_strongest_topics(lda.transform(counted)), f"{location}/message_topics"),

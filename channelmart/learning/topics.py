@@ -34,7 +34,7 @@ def classify_topics(raw_messages: DataFrame, labels: DataFrame, model_path: str)
 
 
 def train_topic_model(examples: DataFrame, buckets: int = WORD_BUCKETS) -> PipelineModel | None:
-    """Fit naive Bayes from the words of ``message_text`` to ``label_topic``; None without examples.
+    """Fit complement naive Bayes from the words of ``message_text`` to ``label_topic``; None without examples.
 
     Training only counts, so every rerun gives the same model.
     """
@@ -43,7 +43,7 @@ def train_topic_model(examples: DataFrame, buckets: int = WORD_BUCKETS) -> Pipel
     worded = with_words(examples)
     indexing = StringIndexer(inputCol="label_topic", outputCol="label", stringOrderType="alphabetAsc")
     indexer, counter = indexing.fit(examples), word_counter(buckets)
-    bayes = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(indexer.transform(worded)))
+    bayes = NaiveBayes(smoothing=SMOOTHING, modelType="complement").fit(counter.transform(indexer.transform(worded)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=indexer.labels)
     return PipelineModel([counter, bayes.setRawPredictionCol("").setProbabilityCol(""), naming])
 

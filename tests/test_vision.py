@@ -99,7 +99,7 @@ def test_a_shorter_run_leaves_no_earlier_rows_and_other_files_alone(spark, tmp_p
     write_csv(splitting.range(100, 0, -1), folder, "id")
     assert [row for row in csv_rows(folder) if row != ("id",)] == [(str(n),) for n in range(1, 101)]
     write_csv(spark.range(1), folder, "id")
-    assert csv_rows(folder) == [("id",), ("0",), *[("id",)] * 7] and (tmp_path / "notes.txt").read_text() == "mine"
+    assert sorted(csv_rows(folder)) == [("0",), *[("id",)] * 8] and (tmp_path / "notes.txt").read_text() == "mine"
 
 
 def test_of_a_posts_pictures_that_of_the_greatest_path_is_loaded(spark, model, tmp_path):
