@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
+MAX_LABEL_WORDS = 5
+
 # HTML elements by what they do to the flow of text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tr".split())
@@ -47,14 +49,16 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("sc
 class Features(NamedTuple):
     """What the classifier knows of a block.
 
-    *Furniture* is what the markup calls a menu, advert, comment and the like. A *container* is the section that a
-    paragraph stands in, and the *body* is the container that most looks like the article.
+    A *container* is the section that a paragraph stands in, and the *body* is the container that most looks like
+    the article. A *card* is a container that opens with a short label or a link instead of a heading, as comments,
+    teasers and adverts do.
     """
 
-    in_furniture: bool
     link_density: float
     in_body: bool
     in_article: bool
+    in_card: bool
+    is_headline: bool
     levels_below_body: int
     container_share: float
     after_headline: bool
@@ -96,6 +100,14 @@ class Block(NamedTuple):
     def plain_words(self) -> float:
         return self.words * (1 - self.link_density)
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.block_element.tag in _HEADINGS
+
+    @property
+    def is_label(self) -> bool:
+        return self.plain_words <= MAX_LABEL_WORDS and not self.is_heading
+
 
 class _BlockParser:
     """Forgives what browsers forgive: end tags that are missing, stray, or in the wrong order."""
@@ -169,41 +181,53 @@ class _BlockParser:
 
 
 def described_blocks(html: str) -> list[tuple[str, Features]]:
-    """A page's visible blocks in order, with references decoded and white space collapsed, and their features."""
+    """A page's visible blocks in order, with references decoded and white space collapsed, and their features.
+
+    *Furniture*, which the markup itself calls a menu, advert, comment or the like, only serves as neighbours.
+    """
     parser = _BlockParser()
     parser.read(html)
     blocks = parser.blocks
     _settle_elements(parser.elements, blocks)
     free = [block for block in blocks if not block.element.is_furniture]
     headlines = [block for block in free if block.element.block_element.tag == "h1"]
-    headline = max(headlines, key=lambda block: (block.element.in_article, -block.link_density), default=None)
+    headlines = [block for block in headlines if block.element.in_article or block.link_density < 1]
+    headline = max(headlines, key=lambda block: (block.element.in_article, block.words > 3), default=None)
     own_words: Counter[Element] = Counter()
     for block in free:
         own_words[block.element.container] += block.plain_words
-    levels = _levels_below(_find_body(own_words, headline), parser.elements)
+    openings = {block.element.container: block for block in reversed(free)}
+    cards = {container for container, block in openings.items() if block.is_label}
+    body = _find_body(own_words, cards, headline)
+    levels = _levels_below(body, parser.elements)
     most_words = max([*own_words.values(), 1])
 
     edge = Block("", 0, 0.0, parser.elements[0])
     described, after_headline = [], headline is None
     for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False):
         element = block.element
+        if element in levels and following.element not in levels:
+            # What comes after the body says nothing about its last block.
+            following = edge
         after_headline = after_headline or block is headline
         features = Features(
-            in_furniture=element.is_furniture,
             link_density=block.link_density,
             in_body=element in levels,
             in_article=element.in_article,
+            in_card=element.container in cards and element.container is not body,
+            is_headline=block is headline,
             levels_below_body=levels.get(element, 0),
             container_share=own_words[element.container] / most_words,
             after_headline=after_headline,
-            is_heading=element.block_element.tag in _HEADINGS,
+            is_heading=block.is_heading,
             words=block.words,
             previous_words=previous.words,
             next_words=following.words,
             previous_link_density=previous.link_density,
             next_link_density=following.link_density,
         )
-        described.append((block.text, features))
+        if not element.is_furniture:
+            described.append((block.text, features))
     return described
 
 
@@ -234,12 +258,12 @@ def _settle_elements(elements: list[Element], blocks: list[Block]) -> None:
             element.container = element.parent.container
 
 
-def _find_body(own_words: Counter[Element], headline: Block | None) -> Element | None:
-    """The container with the most text, that of its inner containers counting half. Markup and headline add weight."""
+def _find_body(own_words: Counter[Element], cards: set[Element], headline: Block | None) -> Element | None:
+    """The container with the most text. Inner containers count half, cards hardly. Markup and headline add weight."""
     scores = own_words.copy()
     for container, words in own_words.items():
         if container.parent:
-            scores[container.parent.container] += words / 2
+            scores[container.parent.container] += words / (16 if container in cards else 2)
     titled = headline.element.container if headline else None
     return max(scores, key=lambda one: scores[one] * (1 + 3 * (one is titled)) * (1 + 3 * one.in_article), default=None)
 

@@ -20,19 +20,24 @@ from channelmart.sources.datasets import literal_rows
 
 # In the bundled pages, every block of main text begins with this sign.
 MAIN_TEXT_MARK = "¶"
+_NAMED_BOX = re.compile(r"<(/?)(?:div|section|main|article|header|footer|nav|aside|form)\b[^>]*>")
 
 
 def bundled_pages(spark: SparkSession) -> DataFrame:
-    """Hand-labelled, made-up pages in common layouts, with the columns ``html`` and ``main_text``."""
+    """Hand-labelled, made-up pages in common layouts, with the columns ``html`` and ``main_text``.
+
+    Each comes a second time with nameless boxes for its sections, so that the tree learns to do without names.
+    """
     marked = files(__package__).joinpath("labelled_pages.html").read_text("utf-8")
     rows = []
     for page in re.split(r"(?=<!DOCTYPE html>)", marked)[1:]:
         main_blocks = [text[1:] for text, _ in described_blocks(page) if text.startswith(MAIN_TEXT_MARK)]
-        rows.append((page.replace(MAIN_TEXT_MARK, ""), "\n".join(main_blocks)))
+        html, main_text = page.replace(MAIN_TEXT_MARK, ""), "\n".join(main_blocks)
+        rows += [(html, main_text), (_NAMED_BOX.sub(r"<\1div>", html), main_text)]
     return literal_rows(spark, rows, "html string, main_text string")
 
 
-def train_block_tree(pages: DataFrame, max_pages: int = 500, max_depth: int = 7, min_leaf: int = 2) -> DecisionTree:
+def train_block_tree(pages: DataFrame, max_pages: int = 500, max_depth: int = 7, min_leaf: int = 5) -> DecisionTree:
     """Fit a tree on at most ``max_pages`` pages, chosen by hash. A block is main text if it is a line of ``main_text``.
 
     Null columns count as empty. Without any labelled block, the tree keeps nothing.
