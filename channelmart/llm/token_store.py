@@ -20,6 +20,7 @@ from channelmart.llm import ragged, rans
 from channelmart.llm.batches import Columns, map_batches, sliced, text_of
 from channelmart.llm.tokens import Encoder, Vocabulary
 from channelmart.session import run_together
+from channelmart.sources.datasets import read_parquet
 from channelmart.sources.scratch import temporary_table
 
 BLOCKS = "start long, doc_ids array<long>, lengths array<long>, checksum long, payload binary"
@@ -83,7 +84,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     Tasks decode their blocks independently. A block that fails a checksum fails the job.
     """
-    stored = spark.read.schema(FREQUENCIES).parquet(f"{path}/frequencies").toArrow().sort_by("token_id")
+    stored = read_parquet(spark, f"{path}/frequencies", FREQUENCIES).toArrow().sort_by("token_id")
     table = rans.FrequencyTable(stored["frequency"].to_numpy())
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -94,7 +95,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 raise rans.CorruptBlock(f"the block at id {block['start']} does not match its documents' lengths")
             yield block["doc_ids"].values, block["start"].as_py() + bounds[:-1], ragged.to_arrow(ids, bounds)
 
-    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    blocks = read_parquet(spark, f"{path}/blocks", BLOCKS)
     damaged = F.raise_error(F.format_string("the block at id %d fails its checksum", "start"))
     payload = F.when(F.crc32("payload") == F.col("checksum"), F.col("payload")).otherwise(damaged)
     return map_batches(blocks.withColumn("payload", payload), decode_blocks, "doc_id long, start long, ids binary")
