@@ -1,4 +1,4 @@
-"""A small binary decision tree, grown by Gini impurity (Breiman et al., 1984)."""
+"""A small binary decision tree, grown by Gini impurity and pruned by cost and complexity (Breiman et al., 1984)."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -35,6 +35,20 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     return below if below == above else Split(feature, threshold, below, above)
 
 
+def prune(
+    tree: DecisionTree, features: np.ndarray, labels: np.ndarray, split_cost: float, miss_cost: float
+) -> tuple[DecisionTree, float]:
+    """The cheapest subtree and its cost, where a wrong yes costs 1 and a wrong no costs ``miss_cost``."""
+    leaf = min((False, miss_cost * labels.sum()), (True, float((~labels).sum())), key=lambda answer: answer[1])
+    if isinstance(tree, bool):
+        return leaf
+    is_below = features[:, tree.feature] <= tree.threshold
+    below, below_cost = prune(tree.below, features[is_below], labels[is_below], split_cost, miss_cost)
+    above, above_cost = prune(tree.above, features[~is_below], labels[~is_below], split_cost, miss_cost)
+    cost = below_cost + above_cost + split_cost
+    return (tree._replace(below=below, above=above), cost) if cost < leaf[1] else leaf
+
+
 def predict(tree: DecisionTree, row: Sequence[float]) -> bool:
     while not isinstance(tree, bool):
         tree = tree.below if row[tree.feature] <= tree.threshold else tree.above

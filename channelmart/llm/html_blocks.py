@@ -60,7 +60,6 @@ class Features(NamedTuple):
     in_card: bool
     is_headline: bool
     levels_below_body: int
-    container_share: float
     after_headline: bool
     is_heading: bool
     words: int
@@ -200,7 +199,6 @@ def described_blocks(html: str) -> list[tuple[str, Features]]:
     cards = {container for container, block in openings.items() if block.is_label}
     body = _find_body(own_words, cards, headline)
     levels = _levels_below(body, parser.elements)
-    most_words = max([*own_words.values(), 1])
 
     edge = Block("", 0, 0.0, parser.elements[0])
     described, after_headline = [], headline is None
@@ -217,7 +215,6 @@ def described_blocks(html: str) -> list[tuple[str, Features]]:
             in_card=element.container in cards and element.container is not body,
             is_headline=block is headline,
             levels_below_body=levels.get(element, 0),
-            container_share=own_words[element.container] / most_words,
             after_headline=after_headline,
             is_heading=block.is_heading,
             words=block.words,

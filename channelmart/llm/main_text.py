@@ -18,6 +18,9 @@ from channelmart.llm.decision_tree import DecisionTree
 from channelmart.llm.html_blocks import described_blocks
 from channelmart.sources.datasets import literal_rows
 
+# What a split of the tree and a lost block of main text cost, counted in blocks of boilerplate that are kept.
+SPLIT_COST, LOSS_COST = 2.0, 2.0
+
 # In the bundled pages, every block of main text begins with this sign.
 MAIN_TEXT_MARK = "¶"
 _NAMED_BOX = re.compile(r"<(/?)(?:div|section|main|article|header|footer|nav|aside|form)\b[^>]*>")
@@ -49,7 +52,8 @@ def train_block_tree(pages: DataFrame, max_pages: int = 500, max_depth: int = 7,
         for text, described in described_blocks(html):
             features.append(described)
             labels.append(text in main_blocks)
-    return decision_tree.grow(np.array(features, float), np.array(labels, bool), max_depth, min_leaf)
+    examples = np.array(features, float), np.array(labels, bool)
+    return decision_tree.prune(decision_tree.grow(*examples, max_depth, min_leaf), *examples, SPLIT_COST, LOSS_COST)[0]
 
 
 def main_text_of(html: str, tree: DecisionTree) -> str:

@@ -31,6 +31,7 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{MENU}</ul><td><h1>{{}}</h1>{{}}<td>{PLAIN}<tr><td>{PLAIN}</table>",
     "furniture inside": f"""<article><header><h1>{{}}</h1></header><aside>{LONG}</aside>{{}}<form>{PLAIN}<input></form>
         <div hidden>{LONG}</div><ul>{MENU}</ul><footer>{PLAIN}</footer></article>""",
+    "title block": f"""<article><header><h1>{{}}</h1><p class="byline">{PLAIN}</header><div>{{}}</div></article>""",
     "wrapped in a form": f"<form><ul>{MENU}</ul><div><h1>{{}}</h1>{{}}</div><div class='footer'>{LONG}</div></form>",
     "bare": f"<ul>{MENU}</ul><h1>{{}}</h1>{{}}",
 }
@@ -49,6 +50,11 @@ def test_the_article_is_all_that_is_left(tree, layout, lengths):
     assert main_text_of(page, tree).split("\n") == [headline, *paragraphs]
 
 
+def test_a_label_before_links_goes_but_a_paragraph_before_them_stays(tree):
+    page = f"<article><p>{LONG}</p><ul>{MENU}</ul><p>{PLAIN}</p><p>See also</p><ul>{MENU}</ul></article>"
+    assert main_text_of(page, tree) == f"{LONG}\n{PLAIN}"
+
+
 def test_blocks_follow_what_a_browser_shows():
     page = """<title>No</title><style>p{}</style><script>"</p>"</script><!-- no --><p>Fish &amp;\n <b>chi</b>ps&#33;
         <p><i>open<br>next <span style="display: none">no</span></div><li>a <a href=x>link here</a> ends<li>1 < 2"""
@@ -73,11 +79,13 @@ def test_endless_broken_markup_is_read_in_linear_time(broken):
     assert [text for text, _ in described_blocks("seen" + broken * 50_000)] == ["seen"]
 
 
-def test_a_tree_learns_what_needs_two_features():
+def test_a_pruned_tree_learns_what_needs_two_features_and_not_the_noise():
     features = np.random.default_rng(0).random((400, 3))
     labels = (features[:, 0] > 0.3) & (features[:, 2] < 0.6)
-    grown = decision_tree.grow(features[:300], labels[:300], max_depth=2, min_leaf=1)
-    assert np.mean([decision_tree.predict(grown, row) for row in features[300:]] == labels[300:]) > 0.97
+    examples = features[:300], labels[:300] ^ (np.arange(300) % 40 == 0)
+    pruned, _ = decision_tree.prune(decision_tree.grow(*examples, max_depth=9, min_leaf=1), *examples, 2, 1)
+    assert str(pruned).count("Split") == 2
+    assert np.mean([decision_tree.predict(pruned, row) for row in features[300:]] == labels[300:]) > 0.97
 
 
 def test_odd_pages_each_get_a_text(spark, tree):
