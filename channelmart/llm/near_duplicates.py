@@ -6,7 +6,7 @@ are never listed. Instead it stays *open* while it holds more than one class, an
 
 1. Each document is compared with one pivot, the least id in its buckets. That settles most groups of copies.
 2. Shingles that no other class has bound a document's similarity to all of them. That takes out the documents
-   which only share boilerplate with their buckets.
+   which only share boilerplate with their buckets, and the copies that were edited too much.
 3. The others are compared with a second pivot, the one with the least text of its own.
 4. What is still open is compared exhaustively, in tiles of bounded size that give only links between classes.
 
@@ -110,7 +110,7 @@ def _close_buckets(members: DataFrame, rows: DataFrame, similarity: Similarity,
     candidates = materialize(first_pivots.join_to(rows).distinct().withColumn("bytes", size))
     texts = candidates.drop("other")
     classes = _classes(_verify(candidates.where(F.col("doc_id") != F.col("other")), texts, similarity))
-    members = _still_open(members, classes)
+    members = _still_open(members.select("bucket", "doc_id"), classes)
     if members.isEmpty():
         return classes.rows
 
@@ -118,9 +118,9 @@ def _close_buckets(members: DataFrame, rows: DataFrame, similarity: Similarity,
     strangers = members.where(F.col("class_id") != F.col("pivot.class_id"))
     if strangers.isEmpty():
         return classes.rows
-    second_pivots = strangers.groupBy("doc_id").agg(F.min("pivot")["doc_id"].alias("other"))
-    classes = _classes(classes.rows.union(_verify(second_pivots.join(texts, "doc_id"), texts, similarity)))
-    members = _still_open(members, classes)
+    second_pivots = Lookup(strangers.groupBy("doc_id").agg(F.min("pivot")["doc_id"].alias("other")), ["doc_id"])
+    classes = _classes(classes.rows.union(_verify(second_pivots.join_to(texts), texts, similarity)))
+    members = _still_open(members.select("bucket", "doc_id", "bytes"), classes)
     if members.isEmpty():
         return classes.rows
     return classes.rows.union(_compare_in_tiles(members, texts, similarity, tile_bytes))
@@ -155,7 +155,7 @@ def _with_class(rows: DataFrame, classes: Lookup) -> DataFrame:
 
 
 def _still_open(members: DataFrame, classes: Lookup) -> DataFrame:
-    return materialize(_in_mixed_groups(_with_class(members.select("bucket", "doc_id"), classes), "bucket", "class_id"))
+    return materialize(_in_mixed_groups(_with_class(members, classes), "bucket", "class_id"))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,16 +177,30 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be linked to another class, with their bucket's member of least excess as pivot."""
-    excesses = _least_excess(members.select("doc_id", "class_id").distinct().join(texts, "doc_id"), similarity)
-    reachable = Lookup(excesses.where(F.col("excess") <= similarity.max_excess), ["doc_id"]).join_to(members)
-    pivot = F.min(F.struct("excess", "doc_id", "class_id")).alias("pivot")
-    with_pivot = _in_mixed_groups(reachable, "bucket", "class_id", pivot)
-    return with_pivot.where(F.col("excess") + F.col("pivot.excess") <= similarity.max_excess)
+    """The members that could still be linked to another class, with their bucket's member of least excess as pivot.
 
-
-def _least_excess(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``excess`` over all the other classes together, which that over any one text cannot be below.
+    A partner's excess is at least the pivot's. Nor can it share more than ``shared_shingles`` with the member, so
+    the rest of its shingles, of which it has at least as many as the bucket's smallest text, is excess too.
+    """
+    overlaps = _overlaps(members.select("doc_id", "class_id").distinct(), texts, similarity)
+    reachable = Lookup(overlaps.where(F.col("excess") <= similarity.max_excess), ["doc_id"]).join_to(members)
+    of_bucket = [
+        F.min(F.struct("excess", "doc_id", "class_id")).alias("pivot"),
+        F.min("shingles").alias("least_shingles"),
+        F.min("base_mass").alias("least_base_mass"),
+    ]
+    unmatched = F.col("least_base_mass") * (1 - F.col("shared_shingles") / F.col("least_shingles"))
+    partner_excess = F.greatest("pivot.excess", unmatched / (1 - unmatched))
+    is_within_reach = F.col("excess") + partner_excess <= similarity.max_excess
+    described = _in_mixed_groups(reachable, "bucket", "class_id", *of_bucket)
+    return described.where(is_within_reach).select("bucket", "doc_id", "class_id", "bytes", "pivot")
+
+
+def _overlaps(documents: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """What each document has in common with all other classes together, which no single text of theirs can exceed.
+
+    That is its ``excess`` over them, and how many of its different ``shingles`` are ``shared_shingles``.
+    ``base_mass`` is what the shingles' masses would add up to if none were repeated.
 
     Documents are dealt into blocks. A block reports each of its shingles once, so a shingle that every document
     has makes one row per block, and it is told back which of them several classes have.
@@ -201,23 +215,31 @@ def _least_excess(documents: DataFrame, similarity: Similarity) -> DataFrame:
     def weigh_shared(block: pa.Table, shared: pa.Table) -> pa.Table:
         sets = similarity.sets(block["text"])
         is_shared = pc.is_in(sets.hashes.view(np.int64), shared["shingle"]).to_numpy(zero_copy_only=False)
-        return pa.table({"doc_id": block["doc_id"], "mass": ragged.sums(sets.masses * is_shared, sets.bounds)})
-
-    blocks = max(documents.agg(F.sum("bytes")).first()[0] // BLOCK_BYTES, shuffle_partitions(documents.sparkSession))
-    dealt = documents.select("doc_id", "class_id", "text", F.pmod(F.hash("doc_id"), F.lit(blocks)).alias("block"))
+        masses = ragged.sums(sets.masses * is_shared, sets.bounds)
+        counts = ragged.sums(is_shared.astype(np.int64), sets.bounds)
+        base_masses = sets.sizes * np.minimum.reduceat(sets.masses, sets.bounds[:-1])
+        columns = {"mass": masses, "shared_shingles": counts, "shingles": sets.sizes, "base_mass": base_masses}
+        return pa.table({"doc_id": block["doc_id"], "bytes": block["bytes"], **columns})
+
+    blocks = max(texts.agg(F.sum("bytes")).first()[0] // BLOCK_BYTES, shuffle_partitions(texts.sparkSession))
+    dealt = texts.join(documents, "doc_id").withColumn("block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
     by_block = dealt.repartitionById(blocks, "block").groupBy("block")
     listed = by_block.applyInArrow(list_shingles, "shingle long, holder_min long, holder_max long, block int")
     everywhere = Window.partitionBy("shingle")
     in_several_classes = F.min("holder_min").over(everywhere) != F.max("holder_max").over(everywhere)
     shared = listed.withColumn("is_shared", in_several_classes).where("is_shared").select("block", "shingle")
-    masses = by_block.cogroup(shared.groupBy("block")).applyInArrow(weigh_shared, "doc_id long, mass double")
-    return masses.groupBy("doc_id").agg((F.try_divide(F.lit(1), F.max("mass")) - 1).alias("excess"))
+    schema = "doc_id long, bytes int, mass double, shared_shingles long, shingles long, base_mass double"
+    weighed = by_block.cogroup(shared.groupBy("block")).applyInArrow(weigh_shared, schema)
+    return weighed.groupBy("doc_id").agg(
+        (F.try_divide(F.lit(1), F.max("mass")) - 1).alias("excess"),
+        *[F.max(name).alias(name) for name in ("bytes", "shared_shingles")],
+        *[F.min(name).alias(name) for name in ("shingles", "base_mass")],
+    )
 
 
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     """Cut each bucket into chunks and compare them two at a time. Its largest class is not compared with itself."""
-    sized = members.join(texts.select("doc_id", "bytes"), "doc_id")
-    by_class = sized.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
+    by_class = members.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
     core = F.max(F.struct("bytes", "class_id"))
     plans = by_class.groupBy("bucket").agg(
         core["class_id"].alias("core"),
