@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from channelmart.llm.batches import text_of
 
 MAX_LABELS = 1000
+_OVERSAMPLING = 4
 
 
 def fold_of(id_column: str, folds: int) -> Column:
@@ -34,8 +35,10 @@ def sample_examples(examples: DataFrame, label: str, max_rows: int, max_bytes: i
     crowding = F.create_map(*[F.lit(value) for name, count in counts for value in (name, count**0.5)])
     priority = F.shiftrightunsigned("key", 1) * crowding[F.col("label")]
     candidates = rows.select(priority.alias("priority"), "key", F.octet_length("text").alias("bytes"))
-    ranked = candidates.where(F.col("bytes") <= max_bytes // 4).distinct().orderBy("priority", "key").limit(max_rows)
-    sizes = ranked.toArrow()
+    # The commonest label alone has several times ``max_rows`` below this, so later rows need not be ranked.
+    last_priority = 2.0**63 * _OVERSAMPLING * max_rows / max(count for _, count in counts) ** 0.5
+    eligible = candidates.where((F.col("priority") <= last_priority) & (F.col("bytes") <= max_bytes // 4))
+    sizes = eligible.distinct().orderBy("priority", "key").limit(max_rows).toArrow()
     chosen = sizes.filter(np.cumsum(sizes["bytes"].to_numpy(), dtype=np.int64) <= max_bytes).select(["key"])
     keys = F.broadcast(examples.sparkSession.createDataFrame(chosen))
     sample = rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
