@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for, and running actions side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts have a folder per day, and a task for each would take longer to start than to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Streams and iterations repeat more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -21,6 +24,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file and folder that it makes.
+    SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
