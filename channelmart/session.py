@@ -1,6 +1,5 @@
 """A Spark session with the settings that the jobs are tuned for, and running actions side by side."""
 
-import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,9 +23,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-if sys.platform == "linux":
-    # Without its native library, Hadoop starts a process for every local file and folder that it makes.
-    SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +31,10 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     Results do not depend on these settings, so every function also accepts a session made elsewhere.
     """
     builder = SparkSession.builder.appName("channelmart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # On a local disk, Hadoop's checksum file beside each data file nearly doubles the cost of a small folder.
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
