@@ -1,7 +1,7 @@
 """Operators that turn raw text into training data for language models.
 
 Cleaning: ``main_text``, ``url_filter``, ``language_id``, ``quality_rules`` and ``toxicity``. Removing overlap:
-``near_duplicates`` and ``decontamination``. Preparing for a trainer: ``packing``, ``chat_trees`` and
-``token_store``. ``queries`` runs each on a folder of Parquet tables. The rest of the library does not depend on
-this package.
+``near_duplicates`` and ``decontamination``. Choosing and inspecting: ``resampling``, ``top_k_join`` and
+``prefix_trie``. Preparing for a trainer: ``packing``, ``chat_trees`` and ``token_store``. ``queries`` runs them on a
+folder of Parquet tables. The rest of the library does not depend on this package.
 """

@@ -1,7 +1,8 @@
 """Each operator with production settings, on a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html). Where an operator gives token ids or lists, its query gives digests of them.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Where an operator gives token ids or lists, its
+query gives digests of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,14 @@ from channelmart.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    resampling,
     token_store,
     toxicity,
     url_filter,
 )
 from channelmart.llm.sampling import fold_of
 from channelmart.llm.tokens import Vocabulary
+from channelmart.llm.top_k_join import quantized, top_k_join
 from channelmart.llm.url_filter import ALLOW, BLOCK, UrlRule
 from channelmart.sources.datasets import spread_over_cores, table_path
 from channelmart.sources.scratch import output_folder
@@ -107,6 +110,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance for the benchmark's distribution of words, and its rank among the tenth drawn."""
+    ranked = resampling.resample(_texts(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
+    embeddings = _texts(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale=256).alias("vector"))
+    return top_k_join(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
