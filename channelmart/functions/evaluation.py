@@ -1,5 +1,7 @@
 """Keeping costly expressions from being evaluated many times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def once(value: Column) -> Column:
     and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` within an expression, with ``value`` computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -7,10 +7,47 @@ tell an absent field from a null one and ``12`` from ``"12"`` or ``12.0``, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from channelmart.functions import json_text
+from channelmart.functions.evaluation import let
+
+# A variant holds 128 MiB, and takes at most about twice the bytes of its text.
+MAX_VALUE_BYTES = 60 << 20
+
 # The variant type that a JSON value must have to be read as each Spark type.
 _VARIANT_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "boolean": "BOOLEAN", "string": "STRING"}
 
 
+def parse_value(text: Column) -> Column:
+    """Valid JSON text as a variant. Only one of more than ``MAX_VALUE_BYTES`` can give null.
+
+    Spark refuses an object that has a name twice, and very long strings, names, numbers and nestings. Such an object is
+    read member by member, and the last value of a name counts. Strings are then read whole; any other value that is
+    still refused keeps only its JSON type.
+    """
+
+    def entry(member: Column) -> Column:
+        value = F.coalesce(F.try_parse_json(member["value"]), _without_parts(member["value"]))
+        return F.struct(_unquoted(member["name"]).alias("name"), value.alias("value"))
+
+    def first_of_each_name(entries: Column) -> Column:
+        return F.filter(entries, lambda one, at: F.array_position(entries["name"], one["name"]) == at + 1)
+
+    entries = let(F.reverse(F.transform(json_text.members(text), entry)), first_of_each_name)
+    piecewise = F.when(text.startswith("{"), F.to_variant_object(F.map_from_entries(entries)))
+    fits = F.octet_length(text) <= MAX_VALUE_BYTES
+    return F.coalesce(F.try_parse_json(text), F.when(fits, piecewise.otherwise(_without_parts(text))))
+
+
+def _without_parts(text: Column) -> Column:
+    stand_in = F.when(text.startswith("{"), "{}").when(text.startswith("["), "[]").otherwise("0.5")
+    return F.when(text.startswith('"'), _unquoted(text).cast("variant")).otherwise(F.parse_json(stand_in))
+
+
+def _unquoted(string: Column) -> Column:
+    listed = F.concat(F.lit("["), string, F.lit("]"))
+    return F.get(F.from_json(listed, "array<string>", {"maxStringLen": str(MAX_VALUE_BYTES)}), 0)
+
+
 def has_value(value: Column) -> Column:
     """Whether a field is present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -46,3 +83,8 @@ def unwrap_record(line: Column, first_context: str) -> Column:
     separator, start = f',"{first_context}":', len('{"record":')
     context_length = F.length(F.substring_index(line, separator, -1)) + len(separator)
     return F.substr(line, F.lit(start + 1), F.length(line) - start - context_length)
+
+
+def record_context(line: Column, first_context: str) -> Column:
+    """The context in a line of ``wrap_record`` as a JSON object, which can be read without parsing the record."""
+    return F.concat(F.lit(f'{{"{first_context}":'), F.substring_index(line, f',"{first_context}":', -1))

@@ -11,6 +11,9 @@ PICTURE_ROOT = "data/raw/images"
 UNSAFE_CHARACTERS = '<>:"/\\|?*'
 PICTURE_EXTENSIONS = ("jpg", "jpeg", "png", "bmp", "gif", "webp")
 
+# SQL for the folder in which a ``file_path`` lies.
+PARENT_FOLDER = "left(file_path, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"
+
 _PICTURE_NAME = rf"(?i)[^/\\]\.(?:{'|'.join(PICTURE_EXTENSIONS)})\z"
 _PICTURE_KEY = r"(?<![^/\\])images[/\\]([^/\\]*)[/\\]([^/\\]*)"
 _LAST_EXTENSION = r"(?!\A)\.[^.]+\z"
@@ -39,6 +42,11 @@ def picture_key(file_path: Column) -> Column:
     return F.when(file_path.rlike(_PICTURE_KEY), key)
 
 
+def post_id(id_text: Column) -> Column:
+    """The ``message_id`` that a picture's name stands for, or null unless it is a positive 64-bit number."""
+    return F.when(id_text.rlike(r"\A0*[1-9]\d*\z"), id_text.try_cast("bigint"))
+
+
 def is_json_file(file_path: Column) -> Column:
     return file_path.endswith(".json")
 

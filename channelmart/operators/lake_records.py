@@ -11,37 +11,26 @@ has no elements, so that a single pass accounts for every file and record. Entri
     The position in the array, from 0; null for an entry that stands for a file.
 ``element``, ``record_text``
     The element as a variant, and as it was written apart from line breaks and indentation.
-``resolved_text``
-    Only for an element that has a name twice in an object: its text with just the last value, which counts.
 ``origin``
     The entry's precedence among entries of one post.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Sequence
+from functools import cache, reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmart.functions import json_text
 from channelmart.functions.dates import parse_iso_timestamp
-from channelmart.functions.evaluation import once
-from channelmart.functions.json_arrays import split_array
-from channelmart.functions.json_values import has_value, json_type, strictly_as
+from channelmart.functions.evaluation import let, once
+from channelmart.functions.json_values import has_value, json_type, parse_value, strictly_as
 from channelmart.functions.origins import file_origin, file_replaces
 from channelmart.functions.paths import is_json_file
 from channelmart.schemas import MAX_LENGTHS, POST_KEY
 from channelmart.sources.scratch import materialize
 
-ENTRIES_PER_BATCH = 5000
-
-_SPLIT_FILES = """
-    file_path STRING, modified_at TIMESTAMP_NTZ, file_status STRING, element_no INT, record_text STRING,
-    resolved_text STRING"""
-_SPLIT_TYPES = (pa.string(), pa.int32(), pa.string(), pa.string())
-
 # The fields of a record and the types that they must have in JSON.
 FIELD_TYPES = {
     "message_id": "bigint",
@@ -58,36 +47,39 @@ EXPECTED_FIELDS = (*FIELD_TYPES, "_raw")
 
 def unpack(files: DataFrame) -> DataFrame:
     """The entries of the ``.json`` files among ``files``. Only single elements become variants, never a whole file."""
-    chosen = files.where(is_json_file(F.col("file_path"))).select("file_path", "modified_at", "content")
-    entries = chosen.mapInArrow(_split_files, _SPLIT_FILES).withColumn("element", once(parsed_record()))
+    split = files.where(is_json_file(F.col("file_path"))).select("file_path", "modified_at", F.inline(_file_entries()))
+    entries = split.withColumn("element", once(parsed_record()))
     # JSON has line breaks only between its tokens.
     on_one_line = F.regexp_replace("record_text", r"[\r\n][ \t\r\n]*+", "")
     return entries.withColumns({"record_text": on_one_line, "origin": file_origin("modified_at", "element_no")})
 
 
-def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = ((row, *entry) for row, content in enumerate(batch["content"]) for entry in _split(content.as_py()))
-        for some in batched(entries, ENTRIES_PER_BATCH):
-            rows, *columns = zip(*some, strict=True)
-            of_files = batch.drop_columns("content").take(list(rows))
-            names = [*of_files.column_names, "file_status", "element_no", "record_text", "resolved_text"]
-            yield pa.record_batch([*of_files.columns, *map(pa.array, columns, _SPLIT_TYPES)], names)
+@cache
+def _file_entries() -> Column:
+    """The ``file_status``, ``element_no`` and ``record_text`` of each entry of a file's ``content``."""
+
+    def entry(status: Column, number: Column, text: Column) -> Column:
+        return F.struct(status.alias("file_status"), number.alias("element_no"), text.alias("record_text"))
 
+    def entries(children: Column) -> Column:
+        is_array = json_text.is_array(F.col("content"))
+        status = F.when(children.isNull(), "invalid_json").when(is_array, "loaded").otherwise("not_array")
+        elements = F.transform(children, lambda text, number: entry(F.lit("loaded"), number, text))
+        whole_file = entry(status, F.lit(None).cast("int"), F.lit(None).cast("string"))
+        return F.when((F.array_size(children) > 0) & is_array, elements).otherwise(F.array(whole_file))
 
-def _split(content: str | None) -> Iterable[tuple]:
-    try:
-        elements = split_array(content or "")
-    except (ValueError, RecursionError):
-        return [("invalid_json", None, None, None)]
-    if not elements:
-        return [("not_array" if elements is None else "loaded", None, None, None)]
-    return (("loaded", number, *element) for number, element in enumerate(elements))
+    return let(json_text.children(F.col("content")), entries)
 
 
+@cache
 def parsed_record() -> Column:
     """The variant of a row's record."""
-    return F.try_parse_json(F.coalesce("resolved_text", "record_text"))
+    return parse_value(F.col("record_text"))
+
+
+def shape_fault() -> Column:
+    """Why an entry's element is no record that can be read, or null if it is one."""
+    return F.when(F.col("element").isNull(), "too_large").when(~F.col("record_text").startswith("{"), "not_object")
 
 
 def is_object(element: Column) -> Column:
@@ -113,7 +105,7 @@ def with_typed_fields(entries: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("file_status") != "loaded", F.col("file_status"))
         .when(F.col("element_no").isNull(), None)
-        .when(given.isNull(), "not_object")
+        .when(given.isNull(), shape_fault())
         .when(~has_value(given["message_id"]) | ~has_value(given["channel_name"]), "missing_key")
         .when(reduce(or_, mistyped), "bad_value")
         .when(reduce(or_, too_long), "too_long")
@@ -129,7 +121,7 @@ def with_typed_fields(entries: DataFrame) -> DataFrame:
         .withColumn("typed", once(F.struct(*conversions)))
         .withColumn("reject_reason", reason)
         .withColumns({name: F.when(is_accepted, value) for name, value in values.items()})
-        .drop("given", "typed", "element", "resolved_text")
+        .drop("given", "typed", "element")
     )
 
 

@@ -119,8 +119,10 @@ def message_fact(staged: DataFrame, calendar: DayRange = CALENDAR) -> DataFrame:
 
 
 def posts_between(posts: DataFrame, days: DayRange) -> DataFrame:
-    """The posts of some days. One test prunes a stored fact's day folders, the other reaches Parquet."""
+    """The posts of some days. The tests of the keys prune a stored fact's folders, and the other reaches Parquet."""
     first_key, last_key = (day.year * 10000 + day.month * 100 + day.day for day in (days.first, days.last))
+    if "month_key" in posts.columns:
+        posts = posts.where(F.col("month_key").between(first_key // 100, last_key // 100))
     return posts.where(F.col("date_key").between(first_key, last_key) & days.holds("message_timestamp"))
 
 
@@ -138,8 +140,10 @@ def image_fact(raw_detections: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per detection whose post is in the message fact and has a picture."""
     key = ["message_id", "channel_key"]
     engagement = messages.where("has_image").select(*key, "date_key", "views", "forwards", "has_image")
-    keyed = raw_detections.withColumn("channel_key", surrogate_key("channel_name"))
-    return keyed.join(engagement, key).select(
+    # Detections that are stored in buckets bring their key along, and Spark must see that very column in the join.
+    if "channel_key" not in raw_detections.columns:
+        raw_detections = raw_detections.withColumn("channel_key", surrogate_key("channel_name"))
+    return raw_detections.join(engagement, key).select(
         *key,
         "date_key",
         "detected_class",

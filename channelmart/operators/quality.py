@@ -6,12 +6,12 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.dates import timestamp_literal
 from channelmart.operators.skew import Lookup
-from channelmart.schemas import POST_KEY
+from channelmart.schemas import CHECK_RESULTS, POST_KEY
 from channelmart.sources.datasets import literal_rows
 
 MESSAGE_MODELS = ("stg_messages", "dim_channels", "dim_dates", "fct_messages")
@@ -106,14 +106,46 @@ def warehouse_checks(
     return [check for check in checks if check.model in selected]
 
 
-def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> DataFrame:
+class RowTally:
+    """Counts the failures of the row rules among ``checks`` while their models are written, at no further scan."""
+
+    def __init__(self, checks: Iterable[Check]):
+        self._rules = [check for check in checks if check.violation is not None]
+        self._watched: list[tuple[list[Check], Observation]] = []
+
+    def watch(self, model: str, rows: DataFrame) -> DataFrame:
+        """The same rows, counted as they pass. Only after the last shuffle is a task that runs twice counted once."""
+        if not (rules := [rule for rule in self._rules if rule.model == model]):
+            return rows
+        self._watched.append((rules, observation := Observation()))
+        counts = [F.count_if(rule.violation).alias(f"rule_{number}") for number, rule in enumerate(rules)]
+        return rows.observe(observation, *counts)
+
+    def failures(self) -> dict[Check, int]:
+        """The counts for every watched model, all of which must have been written."""
+        return {rule: seen.get[f"rule_{number}"] for rules, seen in self._watched for number, rule in enumerate(rules)}
+
+
+def run_checks(
+    checks: Sequence[Check], model: Callable[[str], DataFrame], counted: Mapping[Check, int] | None = None
+) -> DataFrame:
     """Count the failures of every check: offending rows, or repeated values for a uniqueness check.
 
     ``model`` returns a model's rows by name. However many checks there are, each model is scanned once and
-    nothing is joined: rows give evidence about (check, value) pairs, which one aggregation weighs.
+    nothing is joined: rows give evidence about (check, value) pairs, which one aggregation weighs. Checks that
+    have been ``counted`` already take no part in that.
     """
     if not checks:
         raise ValueError("there are no checks to run")
+    failures = dict(counted or {})
+    if waiting := [check for check in checks if check not in failures]:
+        failures |= dict.fromkeys(waiting, 0)
+        failures |= {waiting[number]: count for number, count in _count_failures(waiting, model).collect()}
+    results = [(check.model, check.name, ",".join(check.columns), failures[check]) for check in checks]
+    return literal_rows(SparkSession.active(), [(*result, result[-1] == 0) for result in results], CHECK_RESULTS)
+
+
+def _count_failures(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> DataFrame:
     involved = sorted({name for check in checks for name in (check.model, check.parent) if name})
     evidence = reduce(DataFrame.union, [_evidence(model(name), name, checks) for name in involved])
     per_value = evidence.groupBy("check_no", "value").agg(
@@ -125,14 +157,7 @@ def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> Da
         .when(~F.col("has_parent"), F.col("rows"))
         .otherwise(0)
     )
-    per_check = per_value.groupBy("check_no").agg(F.sum(failures).alias("failures"))
-    names = literal_rows(
-        evidence.sparkSession,
-        [(number, check.model, check.name, ",".join(check.columns)) for number, check in enumerate(checks)],
-        "check_no INT, model STRING, check_name STRING, column_name STRING",
-    )
-    report = names.join(F.broadcast(per_check), "check_no", "left").drop("check_no").fillna({"failures": 0})
-    return report.withColumn("passed", F.col("failures") == 0)
+    return per_value.groupBy("check_no").agg(F.sum(failures).alias("failures"))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building, checking and publishing the marts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 from channelmart.functions.dates import utc_now
 from channelmart.functions.keys import surrogate_key
 from channelmart.operators import audits, marts, quality
-from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS
+from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS, Check, RowTally
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
-from channelmart.sources.datasets import literal_rows
 from channelmart.sources.scratch import temporary_table
 from channelmart.sources.tables import Marks, PartitionedTable
-from channelmart.sources.warehouse import Warehouse
+from channelmart.sources.warehouse import FACT_KEY, Warehouse
 
 GLOBAL_IDS = ("message_id",)
-IDS_PER_CHANNEL = ("message_id", "channel_key")
+IDS_PER_CHANNEL = FACT_KEY
 
 
 @dataclass(frozen=True)
@@ -36,26 +35,40 @@ class CheckReport:
         return self.failed_checks == 0
 
 
-def store_marts(warehouse: Warehouse, models: Sequence[str]) -> None:
+def store_marts(warehouse: Warehouse, models: Sequence[str], checks: Sequence[Check] = ()) -> dict[Check, int]:
     """Rebuild the marts among ``models``, each replacing its earlier build whole.
 
-    The message marts are written side by side. The image fact follows, since it reads the message fact.
+    The message marts are written side by side. The image fact follows, since it reads the message fact. Returns the
+    failures of the row rules among ``checks``, which are counted on the way.
     """
     warehouse.raw_messages.create_if_absent()
-    built_from = {"messages_version": warehouse.raw_messages.version().number}
-    names = [name for name in MESSAGE_MODELS if name in models and name in warehouse.marts]
-    _commit_marts(warehouse, _write_marts(warehouse, {name: warehouse.derive(name) for name in names}), built_from)
+    tally, built_from = RowTally(checks), {"messages_version": warehouse.raw_messages.version().number}
+    contents = {name: warehouse.derive(name) for name in MESSAGE_MODELS if name in models and name in warehouse.marts}
+    _commit_marts(warehouse, _write_marts(warehouse, contents, tally), built_from)
     for name in set(IMAGE_MODELS) & set(models):
         warehouse.raw_detections.create_if_absent()
         built_from |= warehouse.marts["fct_messages"].version().marks
         built_from["detections_version"] = warehouse.raw_detections.version().number
-        warehouse.marts[name].replace(warehouse.derive(name), built_from)
+        with warehouse.image_fact_to_store() as rows:
+            _commit_marts(warehouse, _write_marts(warehouse, {name: rows}, tally), built_from)
+    return tally.failures()
 
 
-def publish_models(warehouse: Warehouse, models: Sequence[str]) -> None:
+def publish_models(warehouse: Warehouse, models: Sequence[str], column_statistics: bool = False) -> None:
     """Rebuild the models and show them in the catalog, without checking them."""
     store_marts(warehouse, models)
-    warehouse.publish_views(models)
+    warehouse.publish(models, column_statistics)
+
+
+def publish_catalog(
+    warehouse: Warehouse, now: datetime | None = None, message_identity: Sequence[str] = GLOBAL_IDS
+) -> DataFrame:
+    """Rebuild all marts and publish them with statistics of every column; return the catalog's data dictionary.
+
+    The checks are run and stored, and a failed one stops nothing.
+    """
+    _build_and_check(warehouse, ALL_MODELS, now, message_identity, column_statistics=True)
+    return warehouse.data_dictionary()
 
 
 def build_message_marts(
@@ -93,7 +106,8 @@ def check_warehouse(
     raise_on_failure: bool = True,
 ) -> CheckReport:
     """Run all checks of the models and store the report. Only then does a failure raise ``ChecksFailedError``."""
-    report = _run_checks(warehouse, warehouse.model, models, now, message_identity)
+    now = now or utc_now()
+    report = _run_checks(warehouse, warehouse.model, quality.warehouse_checks(now, models, message_identity), now)
     if raise_on_failure:
         warehouse.require_passed(models)
     return report
@@ -110,26 +124,28 @@ def publish_clean_marts(warehouse: Warehouse, now: datetime | None = None) -> Da
     sorted_out = marts.with_outcome(warehouse.raw_messages.read(), now, warehouse.calendar)
     is_clean = F.col("outcome") == "published"
     drafts = {name: warehouse.derive(name, sorted_out.where(is_clean)) for name in MESSAGE_MODELS}
-    quarantine = warehouse.unpublished_messages
+    stored = {name: rows for name, rows in drafts.items() if name in warehouse.marts}
+    checks = quality.warehouse_checks(now, MESSAGE_MODELS, IDS_PER_CHANNEL)
+    quarantine, tally = warehouse.unpublished_messages, RowTally(checks)
     parts, set_aside = run_together(
         warehouse.spark,
-        lambda: _write_marts(warehouse, {name: rows for name, rows in drafts.items() if name in warehouse.marts}),
-        lambda: quarantine.write_part(sorted_out.where(~is_clean)),
+        lambda: _write_marts(warehouse, stored, tally),
+        lambda: quarantine.write_parts(sorted_out.where(~is_clean)),
     )
-    drafts |= {name: warehouse.marts[name].read_parts([part]) for name, part in parts.items()}
-    _run_checks(warehouse, drafts.get, MESSAGE_MODELS, now, IDS_PER_CHANNEL)
+    drafts |= {name: warehouse.marts[name].read_parts(parts[name]) for name in stored}
+    _run_checks(warehouse, drafts.get, checks, now, tally.failures())
     warehouse.require_passed(MESSAGE_MODELS)
 
-    quarantine.commit(quarantine.version(), [set_aside])
+    quarantine.commit(quarantine.version(), set_aside)
     _commit_marts(warehouse, parts, {"messages_version": None})
-    warehouse.publish_views(parts)
+    warehouse.publish(parts)
     return audits.publication_outcomes(quarantine.read(), drafts["fct_messages"], drafts["dim_channels"])
 
 
 def update_message_fact(warehouse: Warehouse) -> DataFrame:
-    """Apply the loads since the last build to the message fact, replacing only the days that they touch.
+    """Apply the loads since the last build to the message fact, replacing only the folders that they touch.
 
-    A post touches the day that it is on and the day that it was on. Only the loaded rows and those days are
+    A post touches the day that it is on and the day that it was on. Only the loaded rows and those days' folders are
     read in full. The channel dimension is rebuilt, so that new channels have their keys. Returns each touched
     day's rows and views before and after.
     """
@@ -138,7 +154,7 @@ def update_message_fact(warehouse: Warehouse) -> DataFrame:
     old, loaded = fact.read(), raw.read_since(since)
     warehouse.marts["dim_channels"].replace(warehouse.derive("dim_channels"))
     is_touched = _replace_posts(fact, loaded, warehouse.derive("fct_messages", loaded), built_from)
-    warehouse.publish_views(["dim_channels", "fct_messages"])
+    warehouse.publish(["dim_channels", "fct_messages"])
 
     def per_day(rows: DataFrame, suffix: str) -> DataFrame:
         totals = F.count("*").alias(f"rows_{suffix}"), F.sum("views").alias(f"views_{suffix}")
@@ -152,8 +168,8 @@ def update_image_fact(
 ) -> CheckReport:
     """Apply the posts and detections loaded since the last build to the image fact, then publish and check it.
 
-    A post's new counts or day update its row, and losing its date or picture deletes it. Only the days that such
-    rows enter or leave are replaced.
+    A post's new counts or day update its row, and losing its date or picture deletes it. Only the folders that
+    such rows enter or leave are replaced.
     """
     fact = warehouse.marts["fct_image_detections"]
     messages, detections = warehouse.raw_messages, warehouse.raw_detections
@@ -163,8 +179,8 @@ def update_image_fact(
     with temporary_table(posts.union(pictures).distinct()) as loaded:
         fresh = marts.image_fact(detections.lookup(loaded), warehouse.derive("fct_messages", messages.lookup(loaded)))
         _replace_posts(fact, loaded, fresh, built_from)
-    warehouse.publish_views(IMAGE_MODELS)
-    return _run_checks(warehouse, warehouse.model, IMAGE_MODELS, now, message_identity)
+    warehouse.publish(IMAGE_MODELS)
+    return check_warehouse(warehouse, IMAGE_MODELS, now, message_identity, raise_on_failure=False)
 
 
 def freshness(warehouse: Warehouse) -> DataFrame:
@@ -183,48 +199,53 @@ def _built_from(fact: PartitionedTable, mark: str) -> int:
 
 def _replace_posts(fact: PartitionedTable, posts: DataFrame, fresh: DataFrame, marks: Marks) -> Column:
     """Swap a fact's rows of some posts for ``fresh`` ones, and return the test for the days that this touched."""
-    current, old = fact.version(), fact.read()
-    keys = posts.select("message_id", surrogate_key("channel_name").alias("channel_key"))
-    left_days = old.join(keys, list(IDS_PER_CHANNEL), "left_semi").select("date_key")
+    current = fact.version()
+    layout, keys = fact.layout(current), posts.select("message_id", surrogate_key("channel_name").alias("channel_key"))
+    fresh = fact.as_stored(fresh, layout)
+    old = fact.read_parts(current.parts).select(*fresh.columns) if current.parts else fresh.limit(0)
+    moved = old.join(keys, list(FACT_KEY), "left_semi").unionByName(fresh)
     # At most one row per calendar day.
-    days = [row.date_key for row in left_days.union(fresh.select("date_key")).distinct().collect()]
-    is_touched = F.col("date_key").isin(days)
-    kept = old.where(is_touched).join(keys, list(IDS_PER_CHANNEL), "left_anti")
-    fact.replace_folders(current, kept.unionByName(fresh), days, marks)
-    return is_touched
+    folders = dict(moved.select("date_key", F.col(layout.folders_by).alias("folder")).distinct().collect())
+    kept = old.where(F.col(layout.folders_by).isin(set(folders.values()))).join(keys, list(FACT_KEY), "left_anti")
+    fact.replace_folders(current, kept.unionByName(fresh), set(folders.values()), marks)
+    return F.col("date_key").isin(list(folders))
+
 
+def _write_marts(warehouse: Warehouse, contents: dict[str, DataFrame], tally: RowTally) -> dict[str, list[str]]:
+    def write(name: str) -> list[str]:
+        return warehouse.marts[name].write_parts(contents[name], partial(tally.watch, name))
 
-def _write_marts(warehouse: Warehouse, contents: dict[str, DataFrame]) -> dict[str, str]:
-    writes = [partial(warehouse.marts[name].write_part, rows) for name, rows in contents.items()]
-    return dict(zip(contents, run_together(warehouse.spark, *writes), strict=True))
+    return dict(zip(contents, run_together(warehouse.spark, *[partial(write, name) for name in contents]), strict=True))
 
 
-def _commit_marts(warehouse: Warehouse, parts: dict[str, str], marks: dict | None = None) -> None:
+def _commit_marts(warehouse: Warehouse, parts: dict[str, list[str]], marks: Marks) -> None:
     """Commit dimensions before facts, so that a stop in between leaves no new fact without its keys."""
     for name, table in warehouse.marts.items():
         if name in parts:
-            table.commit(table.version(), [parts[name]], marks)
+            table.commit(table.version(), parts[name], marks)
 
 
 def _build_and_check(
-    warehouse: Warehouse, models: Sequence[str], now: datetime | None, message_identity: Sequence[str]
+    warehouse: Warehouse,
+    models: Sequence[str],
+    now: datetime | None,
+    message_identity: Sequence[str],
+    column_statistics: bool = False,
 ) -> CheckReport:
-    store_marts(warehouse, models)
-    check = partial(_run_checks, warehouse, warehouse.model, models, now, message_identity)
-    return run_together(warehouse.spark, check, partial(warehouse.publish_views, models))[0]
+    now = now or utc_now()
+    checks = quality.warehouse_checks(now, models, message_identity)
+    check = partial(_run_checks, warehouse, warehouse.model, checks, now, store_marts(warehouse, models, checks))
+    return run_together(warehouse.spark, check, partial(warehouse.publish, models, column_statistics))[0]
 
 
 def _run_checks(
     warehouse: Warehouse,
     rows_of: Callable[[str], DataFrame],
-    models: Sequence[str],
-    now: datetime | None,
-    message_identity: Sequence[str],
+    checks: Sequence[Check],
+    now: datetime,
+    counted: Mapping[Check, int] | None = None,
 ) -> CheckReport:
-    now = now or utc_now()
-    report = quality.run_checks(quality.warehouse_checks(now, models, message_identity), rows_of)
-    results = report.collect()
-    failed = [result for result in results if not result.passed]
-    rows = literal_rows(warehouse.spark, results, report.schema)
-    warehouse.record_checks(rows, {name: all(result.model != name for result in failed) for name in models}, now)
-    return CheckReport(rows, len(results), len(failed))
+    report = quality.run_checks(checks, rows_of, counted)
+    failed = [result.model for result in report.collect() if not result.passed]
+    warehouse.record_checks(report, {check.model: check.model not in failed for check in checks}, now)
+    return CheckReport(report, len(checks), len(failed))

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.functions.json_values import wrap_record
+from channelmart.functions.evaluation import once
+from channelmart.functions.json_values import record_context, unwrap_record, wrap_record
 from channelmart.functions.paths import is_json_file
 from channelmart.operators import lake_records
 from channelmart.session import run_together
-from channelmart.sources import files
+from channelmart.sources import files, storage
 from channelmart.sources.lake import LANDED, MessageLake
 from channelmart.sources.scratch import temporary_table
 from channelmart.sources.tables import Table, publish_json
 
 
 def compacted_lake(spark: SparkSession, location: str) -> Table:
-    """JSON Lines in a folder per day. ``record`` is read as its JSON text."""
-    schema = "record STRING, source_path STRING, element_no INT, resolved_text STRING, lake_date STRING"
-    return Table(spark, location, schema, "json")
+    """JSON Lines of ``record``, ``source_path`` and ``element_no`` in a folder per day, read as their text."""
+    return Table(spark, location, "line STRING, lake_date STRING", "text")
 
 
 def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataFrame:
@@ -33,21 +33,26 @@ def compact_lake(spark: SparkSession, lake_root: str, output_path: str) -> DataF
 
     table = compacted_lake(spark, output_path)
     part = table.new_part()
-    needed = entries.select(path, "element_no", "lake_date", "record_text", "resolved_text", "reason")
+    needed = entries.select(path, "element_no", "lake_date", "record_text", "reason")
     with temporary_table(needed) as rows:
-        line = wrap_record(F.col("record_text"), path.alias("source_path"), "element_no", "resolved_text")
+        line = wrap_record(F.col("record_text"), path.alias("source_path"), "element_no")
         lines = rows.where(F.col("reason").isNull()).select("lake_date", line.alias("line"))
-        left_out = rows.dropna(subset="reason").drop("lake_date", "resolved_text")
+        left_out = rows.dropna(subset="reason").drop("lake_date")
         left_out = left_out.unionByName(strays.select(path, F.lit("not_json_file").alias("reason")), True)
+        writer = lines.hint("rebalance", "lake_date").write.partitionBy("lake_date").options(**storage.TASK_SIDE_COMMIT)
         run_together(
             spark,
-            lambda: lines.hint("rebalance", "lake_date").write.partitionBy("lake_date").text(table.part_path(part)),
+            lambda: writer.text(table.part_path(part)),
             lambda: publish_json(left_out, f"{output_path}/left_out"),
         )
     table.commit(table.version(), [part])
 
-    written = table.read().withColumnRenamed("record", "record_text")
-    parsed = written.withColumn("element", lake_records.parsed_record())
+    written = table.read().select(
+        "lake_date",
+        F.get_json_object(record_context(F.col("line"), "source_path"), "$.source_path").alias("source_path"),
+        unwrap_record(F.col("line"), "source_path").alias("record_text"),
+    )
+    parsed = written.withColumn("element", once(lake_records.parsed_record()))
     return parsed.groupBy("lake_date").agg(
         F.count_distinct("source_path").alias("source_files"),
         F.count("*").alias("records"),

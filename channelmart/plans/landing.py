@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import dates
+from channelmart.functions.evaluation import once
 from channelmart.functions.origins import fetch_origin
 from channelmart.functions.paths import PICTURE_ROOT, channel_folder
 from channelmart.operators import fetches as fetch_operators
@@ -79,7 +80,6 @@ def fetched_records(
         "message_id",
         fetch_origin(beats_files_until).alias("origin"),
         fetch_operators.record_json(fetch_operators.lake_record(picture_root)).alias("record_text"),
-        F.lit(None).cast("string").alias("resolved_text"),
         "channel_name",
     )
 
@@ -93,7 +93,7 @@ def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
     for records in present:
         candidates = candidates.union(records.dropna(subset=list(RECORD_KEY)).select(*RECORD_COLUMNS, F.lit(False)))
     precedence = F.col("origin").dropFields("beats_files_until"), ~F.col("is_incoming")
-    record = F.struct("origin", "record_text", "resolved_text").alias("record")
+    record = F.struct("origin", "record_text").alias("record")
     merged = candidates.groupBy(*RECORD_KEY).agg(
         F.max(F.struct(*precedence, record)).getField("record").alias("winner"),
         F.max("is_incoming").alias("was_fetched"),
@@ -104,7 +104,7 @@ def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
 
 def _summary(merged: DataFrame, left_out: DataFrame, touched: DataFrame) -> DataFrame:
     """Counts over the touched folders per channel, and an overall row that has the errors of other folders too."""
-    records = merged.withColumn("element", lake_records.parsed_record()).select(
+    records = merged.withColumn("element", once(lake_records.parsed_record())).select(
         lake_records.field("channel_name").alias("channel_name"),
         F.col("was_fetched").cast("int").alias("fetched_messages"),
         (~F.col("was_present")).cast("int").alias("new_messages"),

@@ -34,11 +34,13 @@ def model(spark: SparkSession, data_dir: str) -> Model:
     return colour_model(read_table(spark, data_dir, "object_classes"))
 
 
-def warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *raw_tables: str) -> Warehouse:
-    """A warehouse whose ``raw_tables`` start as the given ones, without copying them."""
+def warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *raw_tables: str, **layout: str | int | None
+) -> Warehouse:
+    """A warehouse whose ``raw_tables`` start as the given ones, without copying them; see it for ``layout``."""
     location = output_folder(spark, output_dir)
-    # The prefix keeps its views apart from those of other warehouses in the same catalog.
-    opened = Warehouse(spark, location, f"adhoc_{zlib.crc32(location.encode()):08x}_")
+    # The prefix keeps its names apart from those of other warehouses in the same catalog.
+    opened = Warehouse(spark, location, f"adhoc_{zlib.crc32(location.encode()):08x}_", **layout)
     tables = {"raw_messages": opened.raw_messages, "raw_detections": opened.raw_detections}
     for name in raw_tables:
         tables[name].adopt(table_path(data_dir, name))

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Facts have a folder per day, and a task for each would take longer to start than to list it.
+    # Tables have many folders, and a task for each would take longer to start than to list it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Streams and iterations repeat more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,15 +25,19 @@ SETTINGS = {
 }
 
 
-def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_spark(
+    master: str | None = None, settings: Mapping[str, str] | None = None, local_checksums: bool = True
+) -> SparkSession:
     """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``.
 
-    Results do not depend on these settings, so every function also accepts a session made elsewhere.
+    Results do not depend on these settings, so every function also accepts a session made elsewhere. On a local disk,
+    Hadoop writes a checksum file beside each data file, which is a large part of the cost of a small folder. Turning
+    ``local_checksums`` off drops that protection for everything in this process.
     """
     builder = SparkSession.builder.appName("channelmart").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    # On a local disk, Hadoop's checksum file beside each data file nearly doubles the cost of a small folder.
-    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    if not local_checksums:
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return spark
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from channelmart import schemas
 from channelmart.functions.paths import is_json_file, is_picture_file
+from channelmart.operators.skew import Lookup
 from channelmart.session import shuffle_partitions
 from channelmart.sources import storage
 from channelmart.sources.datasets import literal_rows, read_parquet
@@ -88,6 +89,16 @@ def list_files(spark: SparkSession, root: str, skip: str | None = None) -> DataF
     return materialize(entries.select(file_path, "modified_at", "byte_count"))
 
 
+def list_children(folders: DataFrame, root: str) -> DataFrame:
+    """Like ``list_files`` with ``is_folder``, for just the entries of some folders under a root."""
+    spark, base = folders.sparkSession, root.rstrip("/")
+    name = F.substr("file_path", F.lit(len(base) + 1)).alias("name")
+    dealt = folders.select(name, F.lit(True).alias("is_folder"), "modified_at", "byte_count")
+    dealt = dealt.repartition(spark.sparkContext.defaultParallelism, "name")
+    entries = dealt.mapInPandas(partial(_open_folders, _Root.of(spark, root), False), _ENTRIES)
+    return entries.select(F.concat(F.lit(base), "name").alias("file_path"), "modified_at", "byte_count", "is_folder")
+
+
 def list_pictures(spark: SparkSession, root: str) -> DataFrame:
     return list_files(spark, root).where(is_picture_file(F.col("file_path")))
 
@@ -99,6 +110,14 @@ def read_pictures(spark: SparkSession, root: str) -> DataFrame:
     return load_contents(list_pictures(spark, root), root)
 
 
+def read_listed_pictures(listing: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` to some rows of ``list_pictures``."""
+    if not is_table(listing.sparkSession, root):
+        return load_contents(listing, root)
+    listed = Lookup(listing.select("file_path"), ["file_path"])
+    return listed.join_to(read_pictures(listing.sparkSession, root), "left_semi").select(*listing.columns, "content")
+
+
 def read_json_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``.json`` files under a root, shaped as ``schemas.LAKE_FILES``."""
     is_wanted = is_json_file(F.col("file_path"))
@@ -145,10 +164,11 @@ def _open_folders(root: _Root, recursive: bool, batches: Iterable[pd.DataFrame])
     def entries_of(folder: str) -> Iterator[_Entry]:
         for info in _children(file_system, base + folder):
             name = folder if info.path == base + folder else f"{folder}/{posixpath.basename(info.path)}"
+            modified_at = info.mtime and info.mtime.astimezone(UTC).replace(tzinfo=None)
             if info.is_file:
-                yield _Entry(name, False, info.mtime.astimezone(UTC).replace(tzinfo=None), info.size)
+                yield _Entry(name, False, modified_at, info.size)
             elif info.type == fs.FileType.Directory:
-                yield from entries_of(name) if recursive else [_Entry(name, True, None, 0)]
+                yield from entries_of(name) if recursive else [_Entry(name, True, modified_at, 0)]
 
     for batch in batches:
         yield batch[~batch["is_folder"]]

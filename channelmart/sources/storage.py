@@ -7,6 +7,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Writer options for a folder that no reader knows yet. Each task moves its own files into place and clears up after
+# itself, so that nothing is renamed folder by folder at the end. A retried task replaces its own files.
+TASK_SIDE_COMMIT = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def literal(path: str) -> str:
     """A path for Spark's readers, which would take brackets, braces, stars and question marks for patterns."""

@@ -1,46 +1,41 @@
 """Tables on plain files that readers never see half written.
 
-Spark's overwrite deletes before it writes. So every write here goes to a new folder, a *part*, and takes effect
-when a small numbered file in ``log`` names it. A job that stops earlier leaves the previous rows in place. Reading
-is always a plain scan. Each table takes one writer at a time.
+Spark's overwrite deletes before it writes. So every write here goes to a new folder, and takes effect when a small
+numbered file in ``log`` names that folder, or those in it, as *parts* of the table. A job that stops earlier leaves
+the previous rows in place. Reading is always one plain scan. Each table takes one writer at a time.
 """
 
+import re
+import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import cached_property, reduce
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmart.sources import storage
 from channelmart.sources.datasets import literal_rows
-from channelmart.sources.scratch import temporary_table
 
 Marks = Mapping[str, Any]
+# Is given the rows on the last step to their files, and returns them unchanged.
+Watch = Callable[[DataFrame], DataFrame]
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-DEFAULT_BUCKETS = 8
-# A channel's neighbouring posts share a bucket, so new posts touch few, while a large channel still fills many.
-POST_RANGE = ("channel_name", "shiftright(message_id, 10)")
-
-# The parts that this process has written, which are the only ones that it may remove.
+# The folders that this process has written, which are the only ones that it may remove.
 _OWN_PARTS: dict[str, storage.OwnFolder] = {}
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds after a commit. Jobs note their progress in ``marks``, along with their rows.
-
-    Where later writes have replaced some of a part's folders, ``folders`` lists those that still count.
-    """
+    """What a table holds after a commit. Jobs note their progress in ``marks``, along with their rows."""
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
-    folders: dict[str, list[int]] = field(default_factory=dict)
 
 
 class Table:
@@ -73,78 +68,73 @@ class Table:
     def _file_schema(self) -> StructType:
         return self.schema
 
-    def version(self) -> Version:
-        names = storage.child_names(self.spark, f"{self.location}/log", last=1)
-        if not names:
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or the one with a given number. Version 0 is the table before its first commit."""
+        if number is None:
+            names = storage.child_names(self.spark, f"{self.location}/log", last=1)
+            number = int(names[0].removesuffix(".json")) if names else 0
+        if not number:
             return Version()
-        return Version(**storage.read_json(self.spark, f"{self.location}/log/{names[0]}"))
+        return Version(**storage.read_json(self.spark, f"{self.location}/log/{number:010}.json"))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return bool(storage.child_names(self.spark, f"{self.location}/log", last=1))
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            self.replace(self.read())
+            self.commit(Version(), [])
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self.read_parts(self.version().parts)
+        return self.read_parts(self.version().parts).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.commit(self.version(), [self.write_part(rows)], marks)
+        self.commit(self.version(), self.write_parts(rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         current = self.version()
-        self.commit(current, [*current.parts, self.write_part(rows)], marks)
+        self.commit(current, [*current.parts, *self.write_parts(rows)], marks)
 
     def new_part(self) -> str:
-        folder = storage.OwnFolder(self.spark, f"{self.location}/data", prefix="")
+        folder = storage.OwnFolder(self.spark, f"{self.location}/data", prefix="write=w")
         _OWN_PARTS[f"data/{folder.name}"] = folder
         return f"data/{folder.name}"
 
     def part_path(self, part: str) -> str:
         return f"{self.location}/{part}" if part.startswith("data/") else part
 
-    def write_part(self, rows: DataFrame) -> str:
+    def write_parts(self, rows: DataFrame, watch: Watch = lambda rows: rows) -> list[str]:
         """Write rows without showing them to readers, so that they can be checked before ``commit``.
 
         With ``folders_by``, each value of that column gets a folder, crowded ones being split over several tasks.
         """
-        part, by = self.new_part(), self._folders_by
-        rows, path = rows.select(*self._file_schema.names), self.part_path(part)
-        writer = rows.hint("rebalance", by).write.partitionBy(by) if by else rows.write
-        writer.save(path, self._file_format, **self._options)
-        # Without rows there are no folders, but a view needs one file to take the schema from.
-        if by and not storage.child_names(self.spark, path, last=1):
-            self.read_parts([]).write.save(path, self._file_format, "append", **self._options)
-        return part
+        part, by, rows = self.new_part(), self._folders_by, rows.select(*self.schema.names)
+        writer = watch(rows.hint("rebalance", by)).write.partitionBy(by) if by else watch(rows).write
+        writer.save(self.part_path(part), self._file_format, **self._options, **storage.TASK_SIDE_COMMIT)
+        return [part]
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some parts. Parts never grow, so their files are listed only once."""
+        """The rows of some parts, with any columns added for storage. Parts never grow, so they are listed once."""
         if not parts:
             return literal_rows(self.spark, [], self._file_schema)
-        if tuple(parts) not in self._listed:
+        if (rows := self._listed.get(tuple(parts))) is None:
             paths = [storage.literal(self.part_path(part)) for part in parts]
-            rows = self.spark.read.load(paths, self._file_format, self._file_schema, **self._options)
-            self._listed[tuple(parts)] = rows.select(*self._file_schema.names)
-        return self._listed[tuple(parts)]
+            # Given their common base, Spark takes the folders of many writes for partitions of one table.
+            base = {"basePath": f"{self.location}/data"} if re.fullmatch("data/.+/.+", parts[0]) else {}
+            rows = self.spark.read.load(paths, self._file_format, self._file_schema, **self._options, **base)
+            self._listed[tuple(parts)] = rows
+        return rows
 
-    def commit(
-        self,
-        after: Version,
-        parts: Sequence[str],
-        marks: Marks | None = None,
-        folders: Mapping[str, list[int]] | None = None,
-    ) -> None:
+    def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
         """Make ``parts`` the table. Fails if anything else was committed since ``after``."""
-        version = Version(after.number + 1, list(parts), {**after.marks, **(marks or {})}, dict(folders or {}))
+        version = Version(after.number + 1, list(parts), {**after.marks, **(marks or {})})
         storage.create_json(self.spark, f"{self.location}/log", f"{version.number:010}.json", asdict(version))
         self._listed = {listed: rows for listed, rows in self._listed.items() if set(listed) <= set(parts)}
         self.after_commit()
 
     def unused_parts(self) -> list[str]:
         """Folders that the current version does not need: replaced data and writes that never committed."""
-        return [f"{self.part_path(part)}/{folder}".rstrip("/") for part, folder in self._unused(self.version())]
+        return [f"{self.part_path(part)}/{folder}".rstrip("/") for part, folder in self._unused()]
 
     def free_unused(self) -> int:
         """Remove those of ``unused_parts`` that this process wrote, and return their bytes.
@@ -153,72 +143,48 @@ class Table:
         job may be reading it, or be about to commit it.
         """
         self._listed = {}
-        own = [(_OWN_PARTS[part], folder) for part, folder in self._unused(self.version()) if part in _OWN_PARTS]
+        own = [(_OWN_PARTS[part], folder) for part, folder in self._unused() if part in _OWN_PARTS]
         return sum(part.remove(folder) for part, folder in own if part.parent == f"{self.location}/data")
 
     def stored_rows(self) -> DataFrame:
         """The rows in all data files under the table's location, of any version."""
+        storage.make_folder(self.spark, f"{self.location}/data")
         reader = self.spark.read.options(recursiveFileLookup=True, **self._options)
         return reader.load(storage.literal(f"{self.location}/data"), self._file_format, self.schema)
 
     def view_sql(self, columns: Sequence[str] | None = None) -> str:
         """A query for the current rows that can be stored as a catalog view."""
-        version, listed = self.version(), ", ".join(columns or self.schema.names)
-
-        def scan(part: str) -> str:
-            path = storage.literal(storage.qualified(self.spark, self.part_path(part))).replace("`", "``")
-            return f"SELECT {listed} FROM {self._file_format}.`{path}` WHERE {self._is_current(version, part)}"
-
-        return " UNION ALL ".join(map(scan, version.parts))
-
-    def _is_current(self, version: Version, part: str) -> str:
-        held = version.folders.get(part)
-        return f"{self._folders_by} IN ({', '.join(map(str, held))})" if held else "true"
-
-    def _unused(self, version: Version) -> list[tuple[str, str]]:
-        """Pairs of a part and the name of a folder in it, which is empty for the whole part."""
-        written = [f"data/{name}" for name in storage.child_names(self.spark, f"{self.location}/data")]
-        unused = [(part, "") for part in written if part not in version.parts]
-        for part, held in version.folders.items():
-            unused += [(part, f"{self._folders_by}={value}") for value in sorted(self._folders_in(part) - set(held))]
+        parts, columns = self.version().parts, columns or self.schema.names
+        if not parts:
+            nulls = (f"CAST(NULL AS {self.schema[name].dataType.simpleString()}) AS {name}" for name in columns)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        root = storage.literal(storage.qualified(self.spark, self.location))
+        pattern = f"{root}/{{{','.join(parts)}}}" if parts[0].startswith("data/") else storage.literal(parts[0])
+        return f"SELECT {', '.join(columns)} FROM {self._file_format}.`{pattern.replace('`', '``')}`"
+
+    def _unused(self) -> list[tuple[str, str]]:
+        """Pairs of a written folder and the name of one in it, which is empty for the whole folder."""
+        parts, unused = set(self.version().parts), []
+        partly_used = {part.rpartition("/")[0] for part in parts}
+        for written in (f"data/{name}" for name in storage.child_names(self.spark, f"{self.location}/data")):
+            names = storage.child_names(self.spark, self.part_path(written)) if written in partly_used else [""]
+            unused += [(written, name) for name in names if f"{written}/{name}".rstrip("/") not in parts]
         return unused
 
-    def _folders_in(self, part: str) -> set[int]:
-        names = (name.partition("=") for name in storage.child_names(self.spark, self.part_path(part)))
-        return {int(value) for column, _, value in names if column == self._folders_by}
-
-
-class PartitionedTable(Table):
-    """A Parquet table with a folder for each value of an integer column, in which single folders can be replaced."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str | StructType, folders_by: str):
-        super().__init__(spark, location, schema, folders_by=folders_by)
 
-    def read(self) -> DataFrame:
-        return self._scan(self.version()).select(*self.schema.names)
-
-    def replace_folders(
-        self, after: Version, rows: DataFrame, values: Collection[int], marks: Marks | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of the folders for ``values``; one without rows ends up empty."""
-        if not values and after.parts:
-            self.commit(after, after.parts, marks, after.folders)
-            return
-        held = {part: set(after.folders.get(part) or self._folders_in(part)) - set(values) for part in after.parts}
-        kept = {part: sorted(folders) for part, folders in held.items() if folders}
-        self.commit(after, [*kept, self.write_part(rows)], marks, kept)
+class Layout(NamedTuple):
+    """A folder for each value of the integer column ``folders_by``, with files in ``buckets`` unless that is 0."""
 
-    def _scan(self, version: Version) -> DataFrame:
-        scans = [self.read_parts([part]).where(self._is_current(version, part)) for part in version.parts]
-        return reduce(DataFrame.union, scans) if scans else self.read_parts([])
+    folders_by: str
+    buckets: int = 0
 
 
-class KeyedTable(PartitionedTable):
-    """A table with one row per key. An upsert merges its rows into the buckets that they fall in and no others.
+class PartitionedTable(Table):
+    """A Parquet table whose parts are the folders of its ``Layout``, so that single ones can be replaced.
 
-    A row's bucket is a hash of the SQL expressions ``bucket_by``, which may use only key columns. ``buckets`` is
-    their number: by default what the table has, and ``DEFAULT_BUCKETS`` for a new one. Another number takes
-    effect with the next write. To delete a row, upsert one that fails the SQL condition ``live``.
+    The table remembers its layout. A new one has ``default``, and the fields in ``wanted`` change it with the next
+    full write. Buckets are hashes of the columns ``bucket_by``. ``derived`` gives the SQL of any column that a layout
+    needs and the schema lacks.
     """
 
     def __init__(
@@ -226,80 +192,62 @@ class KeyedTable(PartitionedTable):
         spark: SparkSession,
         location: str,
         schema: str | StructType,
-        key: Sequence[str],
-        bucket_by: Sequence[str],
-        live: str = "true",
-        buckets: int | None = None,
+        default: Layout,
+        bucket_by: Sequence[str] = (),
+        derived: Mapping[str, str] | None = None,
+        **wanted: str | int | None,
     ):
-        super().__init__(spark, location, schema, "bucket")
-        self.key = list(key)
-        self._bucket_by, self._live, self._buckets = bucket_by, live, buckets
-
-    @cached_property
-    def _file_schema(self) -> StructType:
-        return StructType([*self.schema]).add("written_in", "long").add("bucket", "integer")
-
-    def adopt(self, path: str) -> None:
-        """Start from existing Parquet data, in place and unchanged, unless the table already exists."""
-        if not self.exists():
-            self.commit(Version(), [storage.qualified(self.spark, path)])
-
-    def read_since(self, number: int) -> DataFrame:
-        """The rows written after a version. Parquet's statistics spare the buckets that have none."""
-        return self._scan(self.version()).where(F.col("written_in") > number).select(*self.schema.names)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in the key columns that it has, from their buckets."""
-        current, shared = self.version(), [name for name in self.key if name in keys.columns]
-        stored = self._scan(current)
-        if buckets := current.marks.get("buckets"):
-            stored = stored.where(F.col("bucket").isin(self._touched(keys, buckets)))
-        return stored.select(*self.schema.names).join(keys.select(*shared).distinct(), shared, "left_semi")
-
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        current = self.version()
-        self._rewrite(current, self._stamped(rows, current), None, marks)
-
-    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, replacing stored ones whole. They need distinct keys without nulls, and are read more than once."""
-        current, touched = self.version(), None
-        stored = self._scan(current)
-        if current.marks.get("buckets") == self._bucket_count(current):
-            touched = self._touched(rows, self._bucket_count(current))
-            stored = stored.where(F.col("bucket").isin(touched))
-        unchanged = stored.drop("bucket").join(rows.select(*self.key), self.key, "left_anti")
-        self._rewrite(current, self._stamped(rows, current).unionByName(unchanged), touched, marks)
-
-    def upsert_where(
-        self, rows: DataFrame, column: str, replaces: Callable[[Column, Column], Column], marks: Marks | None = None
-    ) -> None:
-        """Upsert the rows whose ``column`` ``replaces`` that of the stored row, which is null for a new key."""
-        stored = self.lookup(rows).select(*self.key, F.col(column).alias("stored"))
-        winners = rows.join(stored, self.key, "left").where(replaces(F.col(column), F.col("stored")))
-        with temporary_table(winners.drop("stored")) as chosen:
-            self.upsert(chosen, marks)
-
-    def _rewrite(self, after: Version, rows: DataFrame, touched: list[int] | None, marks: Marks | None) -> None:
-        """Make rows the content of the ``touched`` buckets, or else of the whole table."""
-        buckets = self._bucket_count(after)
-        placed, marks = rows.withColumn("bucket", self._bucket(buckets)), {**(marks or {}), "buckets": buckets}
-        if touched is None:
-            self.commit(after, [self.write_part(placed)], marks)
+        super().__init__(spark, location, schema)
+        self.bucket_by = list(bucket_by)
+        self._default, self._derived = default, derived or {}
+        self._wanted = {name: value for name, value in wanted.items() if value is not None}
+
+    def layout(self, version: Version) -> Layout:
+        return Layout(*version.marks.get("layout", self._default))
+
+    def folders(self, version: Version) -> dict[int, str]:
+        """The part that holds each value of the layout's column."""
+        return {int(part.rpartition("=")[2]): part for part in version.parts}
+
+    def as_stored(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """The columns that rows have in a layout, with that of the folders last."""
+        needed = [*self._file_schema.names, *(self.bucket_by if layout.buckets else [])]
+        names = [*dict.fromkeys(name for name in needed if name != layout.folders_by), layout.folders_by]
+        return rows.selectExpr(*[f"{self._derived.get(name, name)} AS {name}" for name in names])
+
+    def write_parts(self, rows: DataFrame, watch: Watch = lambda rows: rows) -> list[str]:
+        written, layout = self.new_part(), self._next_layout(self.version())
+        rows, path = self.as_stored(rows, layout), storage.qualified(self.spark, self.part_path(written))
+        if layout.buckets:
+            dealt = rows.repartition(layout.folders_by, F.pmod(F.hash(*self.bucket_by), F.lit(layout.buckets)))
+            writer = watch(dealt).write.bucketBy(layout.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+            # Spark writes buckets only under a table's name. The table is external, so its files outlast it.
+            name = f"channelmart_{uuid.uuid4().hex}"
+            writer.saveAsTable(name, "parquet", partitionBy=layout.folders_by, path=path, **storage.TASK_SIDE_COMMIT)
+            self.spark.sql(f"DROP TABLE {name}")
         else:
-            self.replace_folders(after, placed, touched, marks)
+            writer = watch(self._arrange(rows, layout)).write
+            writer.save(path, "parquet", partitionBy=layout.folders_by, **storage.TASK_SIDE_COMMIT)
+        return [f"{written}/{name}" for name in storage.child_names(self.spark, path)]
 
-    def _stamped(self, rows: DataFrame, after: Version) -> DataFrame:
-        written_in = F.lit(after.number + 1).cast("long").alias("written_in")
-        return rows.select(*self.schema.names, written_in).where(self._live)
+    def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
+        super().commit(after, parts, {**(marks or {}), "layout": self._next_layout(after)})
 
-    def _bucket_count(self, version: Version) -> int:
-        return self._buckets or version.marks.get("buckets", DEFAULT_BUCKETS)
+    def replace_folders(
+        self, after: Version, rows: DataFrame, values: Collection[int], marks: Marks | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the folders for ``values``; one without rows ends up empty."""
+        if after.parts and self._next_layout(after) != self.layout(after):
+            raise ValueError(f"{self.location} must be written in full to change its layout")
+        kept = [part for value, part in self.folders(after).items() if value not in values]
+        self.commit(after, [*kept, *(self.write_parts(rows) if values else [])], marks)
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(*[F.expr(value).cast("string") for value in self._bucket_by]), F.lit(buckets))
+    def _next_layout(self, version: Version) -> Layout:
+        return self.layout(version)._replace(**self._wanted)
 
-    def _touched(self, rows: DataFrame, buckets: int) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self._bucket(buckets)).distinct().collect()]
+    def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Bring each folder's rows together, splitting crowded folders over several tasks."""
+        return rows.hint("rebalance", layout.folders_by)
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:

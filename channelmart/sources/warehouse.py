@@ -1,22 +1,30 @@
 """The warehouse's tables and their names in the catalog."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from channelmart import schemas
+from channelmart import descriptions, schemas
 from channelmart.errors import ChecksFailedError
 from channelmart.functions.dates import timestamp_literal
 from channelmart.operators import marts
 from channelmart.operators.skew import Lookup
 from channelmart.schemas import POST_KEY
-from channelmart.sources import storage
-from channelmart.sources.tables import POST_RANGE, KeyedTable, PartitionedTable, Table
+from channelmart.session import run_together
+from channelmart.sources import catalog, storage
+from channelmart.sources.keyed import KeyedTable, KeyRanges, post_ranges
+from channelmart.sources.tables import Layout, PartitionedTable, Table
 
 NAMESPACES = ("raw", "staging", "marts")
 
+# The column that names a fact's folders, for each length of time that one can hold.
+GRAINS = {"day": "date_key", "month": "month_key"}
+FACT_KEY = ("message_id", "channel_key")
+
 # A rejected file has no element of its own.
 WHOLE_FILE = -1
 
@@ -24,15 +32,15 @@ WHOLE_FILE = -1
 class RawMessages(KeyedTable):
     """One row per post as last loaded, with the files and records that were refused in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         schema = f"{schemas.RAW_MESSAGES}, origin {schemas.ORIGIN}"
-        super().__init__(spark, location, schema, POST_KEY, POST_RANGE, buckets=buckets)
+        super().__init__(spark, location, schema, POST_KEY, post_ranges(age="date(message_date)"))
         self.quarantine = KeyedTable(
             spark,
             f"{location}/quarantine",
             "file_path STRING, modified_at TIMESTAMP_NTZ, element_no INT, reject_reason STRING, record_text STRING",
             ["file_path", "modified_at", "element_no"],
-            bucket_by=["file_path"],
+            KeyRanges("date(modified_at)", "modified_at", age="date(modified_at)"),
         )
 
 
@@ -41,22 +49,26 @@ class RawDetections(KeyedTable):
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         schema = f"{schemas.RAW_DETECTIONS}, origin {schemas.ORIGIN}"
-        super().__init__(spark, location, schema, POST_KEY, POST_RANGE, buckets=buckets)
+        bucketing = {"bucket_by": FACT_KEY, "derived": {"channel_key": "md5(channel_name)"}, "buckets": buckets}
+        super().__init__(spark, location, schema, POST_KEY, post_ranges(age="date(loaded_at)"), **bucketing)
         self.quarantine = KeyedTable(
             spark,
             f"{location}/quarantine",
             "file_path STRING, line_no BIGINT, reject_reason STRING, line_text STRING",
             ["file_path", "line_no"],
-            bucket_by=["file_path"],
+            KeyRanges("file_path", "line_no"),
         )
 
 
 class Warehouse:
     """The tables under one location.
 
-    Builds publish them as views in the namespaces ``raw``, ``staging`` and ``marts``, each after
-    ``namespace_prefix``. From then on, the raw and staging views follow every load. The facts have a folder per
-    day. ``buckets`` sets the number of buckets of the raw tables; see ``KeyedTable``.
+    Builds publish them in the namespaces ``raw``, ``staging`` and ``marts``, each after ``namespace_prefix``: the marts
+    as catalog tables, and the rest as views that from then on follow every load.
+
+    The facts have a folder for each ``grain`` of time, by default a month. With ``buckets``, the message fact and the
+    raw detections are also bucketed by post, so that building the image fact shuffles neither. The tables remember
+    both settings, and new ones take effect when a table is next written in full.
     """
 
     def __init__(
@@ -66,26 +78,41 @@ class Warehouse:
         namespace_prefix: str = "",
         buckets: int | None = None,
         calendar: marts.DayRange = marts.CALENDAR,
+        grain: str | None = None,
     ):
+        if grain and grain not in GRAINS:
+            raise ValueError(f"grain must be one of {sorted(GRAINS)}, not {grain!r}")
         self.spark = spark
         self.location = location
         self.calendar = calendar
         self.namespace_prefix = namespace_prefix
-        self.raw_messages = RawMessages(spark, f"{location}/raw/messages", buckets)
+        self.raw_messages = RawMessages(spark, f"{location}/raw/messages")
         self.raw_detections = RawDetections(spark, f"{location}/raw/detections", buckets)
         self._raw_tables = {"messages": self.raw_messages, "detections": self.raw_detections}
         for name, table in self._raw_tables.items():
-            table.after_commit = partial(self._refresh_view, f"raw.{name}")
+            table.after_commit = partial(self._republish, f"raw.{name}")
         self.marts: dict[str, Table] = {
             "dim_channels": Table(spark, f"{location}/marts/dim_channels", schemas.DIM_CHANNELS),
             "dim_dates": Table(spark, f"{location}/marts/dim_dates", schemas.DIM_DATES),
         }
-        facts = {"fct_messages": schemas.FCT_MESSAGES, "fct_image_detections": schemas.FCT_IMAGE_DETECTIONS}
-        for name, schema in facts.items():
-            self.marts[name] = PartitionedTable(spark, f"{location}/marts/{name}", schema, "date_key")
+        for name, schema, fact_buckets in (
+            ("fct_messages", schemas.FCT_MESSAGES, buckets),
+            ("fct_image_detections", schemas.FCT_IMAGE_DETECTIONS, None),
+        ):
+            self.marts[name] = PartitionedTable(
+                spark,
+                f"{location}/marts/{name}",
+                schema,
+                Layout(GRAINS["month"]),
+                bucket_by=FACT_KEY,
+                derived={"month_key": "int(date_key DIV 100)"},
+                folders_by=GRAINS.get(grain),
+                buckets=fact_buckets,
+            )
         self.unpublished_messages = Table(
             spark, f"{location}/staging/unpublished_messages", f"{schemas.RAW_MESSAGES}, outcome STRING"
         )
+        self.picture_registry = f"{location}/pictures"
         self.check_results = Table(spark, f"{location}/checks", f"{schemas.CHECK_RESULTS}, checked_at TIMESTAMP_NTZ")
 
     def model(self, name: str) -> DataFrame:
@@ -108,6 +135,21 @@ class Warehouse:
             return staged
         raise ValueError(f"unknown model {name!r}")
 
+    @contextmanager
+    def image_fact_to_store(self) -> Iterator[DataFrame]:
+        """Like ``derive`` for the image fact, but a side of its join that is stored in buckets is not shuffled."""
+        raw, fact = self.raw_detections, self.marts["fct_messages"]
+        with ExitStack() as names:
+            if raw.is_sliced(raw.version()) and raw.layout(raw.version()).buckets:
+                detections = names.enter_context(catalog.with_buckets(raw))
+            else:
+                detections = raw.read()
+            if fact.layout(fact.version()).buckets:
+                messages = names.enter_context(catalog.with_buckets(fact))
+            else:
+                messages = self.model("fct_messages")
+            yield marts.image_fact(detections, messages)
+
     def posts(self) -> DataFrame:
         """The published message fact with channel names, as the reports take it."""
         return self._with_channel_names("fct_messages")
@@ -124,12 +166,12 @@ class Warehouse:
     def free_replaced(self) -> dict[str, int]:
         """Remove what this process has written and no table needs any more; return each table's freed bytes.
 
-        A view is brought up to date before its table's older data goes, so a stop leaves every name readable.
+        A published name is brought up to date before its table's older data goes, so a stop leaves it readable.
         """
         freed = {}
         for name, table in self.tables().items():
             if table.unused_parts():
-                self._refresh_view(name)
+                self._republish(name)
             freed[name] = table.free_unused()
         for table in self._raw_tables.values():
             table.quarantine.free_unused()
@@ -146,26 +188,39 @@ class Warehouse:
         if failed := [name for name in models if not passed.get(name, True)]:
             raise ChecksFailedError(f"checks failed for {', '.join(failed)}; see {self.check_results.location}")
 
-    def publish_views(self, models: Iterable[str]) -> None:
+    def publish(self, models: Iterable[str], column_statistics: bool = False) -> None:
         """Point the catalog at the current raw tables and the given models, creating namespaces if absent."""
-        prefix, root = self.namespace_prefix, storage.qualified(self.spark, self.location).replace("'", "\\'")
+        root = storage.qualified(self.spark, self.location)
         for namespace in NAMESPACES:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{namespace} LOCATION '{root}/{namespace}'")
-        raw = [f"raw.{name}" for name, table in self._raw_tables.items() if table.exists()]
-        for name in (*raw, *(f"marts.{name}" if name in self.marts else f"staging.{name}" for name in models)):
-            self._publish_view(name)
-
-    def _publish_view(self, name: str) -> None:
-        if table := self.tables().get(name):
-            query = table.view_sql([column for column in table.schema.names if column != "origin"])
+            location = catalog.quoted(f"{root}/{namespace}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace_prefix}{namespace} LOCATION {location}")
+        names = [f"raw.{name}" for name, table in self._raw_tables.items() if table.exists()]
+        names += [f"marts.{name}" for name in self.marts if name in models]
+        run_together(self.spark, *[partial(self._publish, name, column_statistics) for name in names])
+        if "stg_messages" in models:
+            self._create_view("staging.stg_messages", marts.staging_sql(f"{self.namespace_prefix}raw.messages"))
+
+    def data_dictionary(self) -> DataFrame:
+        """The type, description and statistics that the catalog holds for each column of the published marts."""
+        names = {name: f"{self.namespace_prefix}marts.{name}" for name in self.marts}
+        return catalog.data_dictionary(self.spark, names).where(F.col("column_name") != GRAINS["month"])
+
+    def _publish(self, name: str, column_statistics: bool = False) -> None:
+        table = self.tables()[name]
+        if description := descriptions.MARTS.get(name.removeprefix("marts.")):
+            catalog.publish_table(table, self.namespace_prefix + name, description, column_statistics)
         else:
-            query = marts.staging_sql(f"{self.namespace_prefix}raw.messages")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace_prefix}{name} AS {query}")
+            self._create_view(name, table.view_sql([column for column in table.schema.names if column != "origin"]))
 
-    def _refresh_view(self, name: str) -> None:
+    def _republish(self, name: str) -> None:
         if self.spark.catalog.tableExists(self.namespace_prefix + name) and self.tables()[name].exists():
-            self._publish_view(name)
+            self._publish(name)
+
+    def _create_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace_prefix}{name} AS {query}")
 
-    def _with_channel_names(self, fact: str) -> DataFrame:
-        names = self.model("dim_channels").select("channel_key", "channel_name")
-        return Lookup(names, ["channel_key"]).join_to(self.model(fact))
+    def _with_channel_names(self, name: str) -> DataFrame:
+        """A stored fact keeps the column of its folders, so that reports can prune them."""
+        fact, channels = self.marts[name], self.model("dim_channels").select("channel_key", "channel_name")
+        rows = fact.read_parts(fact.version().parts).drop("write") if fact.exists() else self.derive(name)
+        return Lookup(channels, ["channel_key"]).join_to(rows)

@@ -3,5 +3,5 @@
 Each start handles what has landed since the last one and then ends. No row is ever too late, since an edit
 can concern a post of any age, so there is no watermark and nothing can be evicted. The jobs therefore keep
 their state in narrow keyed tables rather than in the state store, which would have to load the whole
-history into the executors on every start. A batch reads and rewrites only the buckets that its keys fall in.
+history into the executors on every start. A batch reads and rewrites only the slices that hold its keys.
 """

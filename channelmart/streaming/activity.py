@@ -8,8 +8,8 @@ from channelmart.operators.activity import TOTALS, views_per_message
 from channelmart.operators.fetches import FETCH_ORDER
 from channelmart.operators.marts import CALENDAR
 from channelmart.schemas import POST_KEY
+from channelmart.sources.keyed import KeyedTable, KeyRanges, post_ranges
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 _DAY_KEY = ("channel_name", "full_date")
@@ -22,7 +22,13 @@ _POST_STATES = """
 
 
 def activity_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/activity", _ACTIVITY, _DAY_KEY, ["full_date"], live="message_count > 0")
+    by_day = KeyRanges("full_date", "channel_name", age="full_date")
+    return KeyedTable(spark, f"{location}/activity", _ACTIVITY, _DAY_KEY, by_day, live="message_count > 0")
+
+
+def state_table(spark: SparkSession, location: str) -> KeyedTable:
+    """What each post last added to the activity."""
+    return KeyedTable(spark, f"{location}/post_states", _POST_STATES, POST_KEY, post_ranges(age="state.day"))
 
 
 def track_activity(fetches: DataFrame, location: str) -> DataFrame:
@@ -31,8 +37,7 @@ def track_activity(fetches: DataFrame, location: str) -> DataFrame:
     When a post is fetched again, its earlier share is taken back and the new one added, so a day is corrected
     without reading its other posts.
     """
-    activity = activity_table(fetches.sparkSession, location)
-    states = KeyedTable(fetches.sparkSession, f"{location}/post_states", _POST_STATES, POST_KEY, POST_RANGE)
+    activity, states = (table(fetches.sparkSession, location) for table in (activity_table, state_table))
     day = F.when(CALENDAR.holds("posted_at"), dates.day_of("posted_at")).alias("day")
     readings = fetches.fillna({"views": 0, "forwards": 0}).select(
         *POST_KEY, F.struct(*FETCH_ORDER, day, "views", "forwards").alias("state")

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from channelmart.operators.search import match_searches
 from channelmart.schemas import POST_KEY
+from channelmart.sources.keyed import KeyedTable, post_ranges
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 _ALERTS = "request_id BIGINT, message_id BIGINT, channel_name STRING, fetch_id BIGINT"
 
 
 def alert_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/alerts", _ALERTS, ["request_id", *POST_KEY], POST_RANGE)
+    return KeyedTable(spark, f"{location}/alerts", _ALERTS, ["request_id", *POST_KEY], post_ranges())
 
 
 def raise_alerts(fetches: DataFrame, searches: DataFrame, location: str) -> DataFrame:

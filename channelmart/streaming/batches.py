@@ -8,15 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.functions.paths import is_json_file
+from channelmart.functions.paths import is_json_file, is_picture_file
 from channelmart.sources import files, storage
-from channelmart.sources.datasets import read_parquet
+from channelmart.sources.keyed import KeyedTable
 from channelmart.sources.lake import LANDED
-from channelmart.sources.tables import KeyedTable, Table
+from channelmart.sources.tables import Table
+from channelmart.streaming.discovery import NOTES, note_new_files
 
 # A backlog is worked off in batches of bounded size, each of which is committed on its own.
 BYTES_PER_BATCH = 64 << 30
-WATCHED_FILES_PER_NOTE, NOTES_PER_BATCH = 20_000, 100
+NOTES_PER_BATCH = 100
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,24 +29,21 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.options(**bound).parquet(storage.literal(folder))
 
 
-def watch_lake(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The collectors' files under ``root`` as a stream. Each call notes the new or rewritten ones in ``folder``."""
-    listing = files.list_files(spark, root, skip=LANDED).where(is_json_file(F.col("file_path")))
-    return files.as_text_files(_watch(listing, root, folder))
+def watch_lake(spark: SparkSession, root: str, folder: str, rescan: bool = False) -> DataFrame:
+    """The collectors' files under ``root`` as a stream. Each call notes the new ones in ``folder``."""
+    note_new_files(spark, root, folder, is_json_file(F.col("file_path")), LANDED, rescan)
+    return files.as_text_files(_noted_files(spark, root, folder))
 
 
-def watch_pictures(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The pictures under ``root`` as a stream. Each call notes the new or rewritten ones in ``folder``."""
-    return _watch(files.list_pictures(spark, root), root, folder)
+def watch_pictures(spark: SparkSession, root: str, folder: str, rescan: bool = False) -> DataFrame:
+    """The pictures under ``root`` as a stream. Each call notes the new ones in ``folder``."""
+    note_new_files(spark, root, folder, is_picture_file(F.col("file_path")), rescan=rescan)
+    return _noted_files(spark, root, folder)
 
 
-def _watch(listing: DataFrame, root: str, folder: str) -> DataFrame:
-    """Spark's file stream would overlook a file that is rewritten in place, so a stream of listings is used."""
-    spark, schema = listing.sparkSession, listing.schema.toDDL()
-    noted = read_landing(spark, folder, schema, NOTES_PER_BATCH)
-    unseen = listing.join(read_parquet(spark, folder, schema), listing.columns, "left_anti")
-    unseen.write.mode("append").option("maxRecordsPerFile", WATCHED_FILES_PER_NOTE).parquet(folder)
-    return files.load_contents(noted, root)
+def _noted_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Spark's file stream always lists a whole tree and overlooks replaced files, so it reads only the notes."""
+    return files.load_contents(read_landing(spark, folder, NOTES, NOTES_PER_BATCH), root)
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelmart.functions import dates
+from channelmart.sources.keyed import KeyedTable, KeyRanges, post_ranges
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 MAX_PAUSE = timedelta(minutes=15)
@@ -21,7 +21,8 @@ _RUNS = "channel_name STRING, burst_start TIMESTAMP_NTZ, burst_end TIMESTAMP_NTZ
 def run_table(spark: SparkSession, location: str) -> KeyedTable:
     """Every run of posts without a long pause, also those still too short to be a burst."""
     key = ["channel_name", "burst_start"]
-    return KeyedTable(spark, f"{location}/bursts", _RUNS, key, ["channel_name"], live="message_count > 0")
+    ranges = KeyRanges(*key, age="date(burst_start)")
+    return KeyedTable(spark, f"{location}/bursts", _RUNS, key, ranges, live="message_count > 0")
 
 
 def track_bursts(fetches: DataFrame, location: str, min_posts: int = MIN_BURST_POSTS) -> DataFrame:
@@ -31,7 +32,7 @@ def track_bursts(fetches: DataFrame, location: str, min_posts: int = MIN_BURST_P
     and a late one can lengthen a run or join two.
     """
     runs = run_table(fetches.sparkSession, location)
-    seen = KeyedTable(fetches.sparkSession, f"{location}/events", _EVENTS, _EVENT_KEY, POST_RANGE)
+    seen = KeyedTable(fetches.sparkSession, f"{location}/events", _EVENTS, _EVENT_KEY, post_ranges("date(posted_at)"))
 
     def handle(batch: Batch) -> None:
         unseen = batch.rows.distinct().join(seen.lookup(batch.rows), seen.key, "left_anti")

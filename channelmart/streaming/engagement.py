@@ -7,8 +7,8 @@ from channelmart.functions.paths import PICTURE_ROOT
 from channelmart.operators import pictures
 from channelmart.operators.fetches import FETCH_ORDER, has_picture, post_picture_path
 from channelmart.schemas import POST_KEY
+from channelmart.sources.keyed import KeyedTable, KeyRanges, post_ranges
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import POST_RANGE, KeyedTable
 from channelmart.streaming.batches import Batch, process_available
 
 _PAIRS = """
@@ -17,8 +17,8 @@ _PAIRS = """
 
 # What is known under a picture's path: the last fetch of each post that maps to it, and the detector's result.
 _SIDE_KEY = ("image_path", "is_post", "channel_name")
-# Without the extension and the last three digits of the id, so that neighbouring pictures share a bucket.
-_PATH_RANGE = ("left(image_path, length(image_path) - 7)",)
+# Without the extension and the last three digits of the id, so that neighbouring pictures form a range.
+_PATH_RANGES = KeyRanges("left(image_path, length(image_path) - 7)", "image_path")
 _SIDES = """
     image_path STRING, is_post BOOLEAN, channel_name STRING,
     post STRUCT<fetched_at: TIMESTAMP_NTZ, fetch_id: BIGINT, message_id: BIGINT, has_picture: BOOLEAN,
@@ -27,7 +27,7 @@ _SIDES = """
 
 
 def pair_table(spark: SparkSession, location: str) -> KeyedTable:
-    return KeyedTable(spark, f"{location}/image_engagement", _PAIRS, POST_KEY, POST_RANGE, "image_path IS NOT NULL")
+    return KeyedTable(spark, f"{location}/image_engagement", _PAIRS, POST_KEY, post_ranges(), "image_path IS NOT NULL")
 
 
 def track_image_engagement(
@@ -39,7 +39,7 @@ def track_image_engagement(
     pair if the post has lost its picture.
     """
     pairs = pair_table(fetches.sparkSession, location)
-    sides = KeyedTable(fetches.sparkSession, f"{location}/sides", _SIDES, _SIDE_KEY, _PATH_RANGE)
+    sides = KeyedTable(fetches.sparkSession, f"{location}/sides", _SIDES, _SIDE_KEY, _PATH_RANGES)
     posts = fetches.fillna({"views": 0, "forwards": 0}).select(
         post_picture_path(picture_root).alias("image_path"),
         F.lit(True).alias("is_post"),

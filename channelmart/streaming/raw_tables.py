@@ -2,14 +2,12 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
-from channelmart.functions.origins import file_replaces
 from channelmart.functions.paths import is_picture_file
 from channelmart.operators import detection_rows, lake_records, pictures
 from channelmart.plans import loading
@@ -49,8 +47,7 @@ def _load_batches(
     stream: DataFrame, load: Callable, table: RawMessages | RawDetections, checkpoint: str, loaded_at: datetime | None
 ) -> None:
     def handle(batch: Batch) -> None:
-        if not batch.is_in(table):
-            upsert = partial(table.upsert_where, column="origin", replaces=file_replaces, marks=batch.marks)
-            load(batch.rows, table, loaded_at or utc_now(), upsert)
+        if not (batch.is_in(table) and batch.is_in(table.quarantine)):
+            load(batch.rows, table, loaded_at or utc_now(), batch.marks)
 
     process_available(stream, checkpoint, handle)

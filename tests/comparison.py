@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from typing import Any
 
 import duckdb
@@ -39,6 +40,10 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def scans_in(result: DataFrame) -> int:
+    return len(re.findall(r"^\(\d+\) Scan ", physical_plan(result), re.MULTILINE))
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     """Check that two lists hold the same rows, floats being equal to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the session's zone, so the tests use one with an offset and summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = get_spark("local[*]", settings)
+    session = get_spark("local[*]", settings, local_checksums=False)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelmart.functions import csv_fields, dates, json_values, keys, paths, text, wildcards
-from channelmart.functions.json_arrays import split_array
 from channelmart.sources.datasets import literal_rows
 from tests.builders import at
 
@@ -47,18 +46,6 @@ def test_iso_text_is_what_python_writes(evaluate):
     assert evaluate(dates.iso_text, list(expected), "TIMESTAMP_NTZ") == expected
 
 
-def test_a_document_is_exactly_one_json_value():
-    assert list(map(split_array, ["[ ]", "null", '"text"', '{"a": 1}'])) == [[], None, None, None]
-    for invalid in ["", " ", "[", "[1", "[1] x", "[1]]", "[1],[2]", "[1][2]", "[1,]", "['a']", "[NaN]", '[1],"x"]']:
-        with pytest.raises(ValueError):
-            split_array(invalid)
-
-
-def test_elements_keep_their_text():
-    texts = ["1e400", "0.12345678901234567890123", '{"a": [1, "],"]}', '{"a": 1, "a": 2.0}']
-    assert split_array(f" [{' , '.join(texts)}]\n") == list(zip(texts, [None, None, None, '{"a": 2.0}'], strict=True))
-
-
 def test_json_values_are_not_converted_between_types(evaluate):
     expected = {"12": 12, "-2147483648": -(2**31)}
     expected |= dict.fromkeys(["2147483648", '"12"', "12.0", "1e1", "true", "null"])

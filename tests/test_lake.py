@@ -1,7 +1,9 @@
 """Landing, loading and compacting a lake of real files. The damaged files are made up."""
 
+import glob
 import json
 import shutil
+import time
 from datetime import date
 
 import pytest
@@ -109,6 +111,26 @@ def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lak
     assert MessageLake(spark, str(tmp_path)).unused_files().isEmpty()
 
 
+def test_each_task_puts_its_own_folders_in_place_and_a_failed_landing_shows_none(spark, tmp_path, monkeypatch):
+    @F.udf("string")
+    def fail_last(line):
+        # Stands in for a task that is lost after the other tasks have finished.
+        if "last" in line:
+            deadline = time.time() + 60
+            while not glob.glob(f"{tmp_path}/landed/records/*/day=*/channel=*/part-*") and time.time() < deadline:
+                time.sleep(0.1)
+            raise RuntimeError("lost")
+        return line
+
+    records = landing.fetched_records(frame(spark, "channel_posts", [fetch(1, 1), fetch(2, 1, "last")]))
+    kind, sort = type(records), type(records).sortWithinPartitions
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(kind, "sortWithinPartitions", lambda *by: sort(*by).withColumn("line", fail_last("line")))
+        MessageLake(spark, str(tmp_path)).replace_folders(records)
+    assert [file.parent.name for file in tmp_path.glob("landed/records/*/day=*/*/part-*")] == ["channel=alpha"]
+    assert MessageLake(spark, str(tmp_path)).landed_records().isEmpty()
+
+
 def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1)]), str(tmp_path / "lake"))
     shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.txt"))
@@ -166,7 +188,8 @@ def test_a_file_too_large_for_one_variant_loads_in_full_unless_junk_follows(spar
 
 
 def test_records_stay_as_written_through_a_landing_and_no_setting_changes(spark, tmp_path):
-    written = '{"message_id": 1, "channel_name": "alpha", "views": 1, "views": 2, "x": [1e400, 0.1000000000000000001]}'
+    written = '{"message_id": 1, "channel_name": "alpha", "views": 1, "views": 2, "x": [1e400, 0.1000000000000000001]'
+    written += f', "deep": {"[" * 1100}{"]" * 1100}}}'
     root = write_tree(tmp_path, {"2025-07-01/alpha.json": f"[{written}]"})
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 2)]), root)
     landed = lake_records.with_typed_fields(MessageLake(spark, root, str(tmp_path / "gone")).records())

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from channelmart.queries import analyses, collection, pictures, quality, reports, warehouse
+from channelmart.queries import analyses, collection, lake, pictures, quality, reports, warehouse
 from tests.comparison import physical_plan
 
 
@@ -50,3 +50,8 @@ def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
 )
 def test_nothing_is_shuffled(spark, sample_dir, query):
     assert "Exchange" not in physical_plan(query(spark, sample_dir))
+
+
+@pytest.mark.parametrize("query", [lake.read_message_lake, lake.parse_raw_messages, lake.merge_message_lake])
+def test_the_lake_is_cut_and_parsed_without_python(spark, sample_dir, query):
+    assert not re.search("Python|MapInArrow|MapInPandas", physical_plan(query(spark, sample_dir)))

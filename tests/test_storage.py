@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from channelmart.sources import files, scratch, tables
 from channelmart.sources.datasets import literal_rows
-from channelmart.sources.tables import KeyedTable, PartitionedTable, Table, publish
+from channelmart.sources.tables import Layout, PartitionedTable, Table, publish
 from tests.builders import files_under, values, write_tree
-from tests.comparison import physical_plan
 
 PAIRS = "id INT, text STRING"
 FACTS = "id INT, date_key INT"
@@ -44,36 +43,6 @@ def test_a_commit_on_a_stale_version_fails(spark, tmp_path):
         table.commit(stale, [])
 
 
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_upserts_behave_like_a_dict(spark, tmp_path, buckets):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], ["id"], live="NOT text <=> 'deleted'", buckets=buckets)
-    expected = {}
-    for batch in [{1: "a", 2: "b", 3: "c"}, {1: None}, {2: "deleted", 4: "d"}, {4: "e"}, {3: "deleted"}, {2: "back"}]:
-        table.upsert(literal_rows(spark, batch.items(), PAIRS))
-        expected = {key: text for key, text in (expected | batch).items() if text != "deleted"}
-        assert values(table.read()) == sorted(expected.items())
-    assert values(table.read_since(3), "id") == [2, 4]
-    assert table.free_unused() > 0 and not table.unused_parts()
-    assert values(spark.sql(table.view_sql())) == values(table.stored_rows()) == sorted(expected.items())
-    assert values(table.lookup(literal_rows(spark, [(1,), (1,), (3,), (9,)], "id BIGINT"))) == [(1, None)]
-
-
-def test_reads_are_plain_scans_and_a_small_batch_touches_one_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], ["id DIV 100"])
-    table.upsert(spark.range(5000).selectExpr("int(id)", "'old' AS text"))
-    batch = literal_rows(spark, [(1, "new"), (2, "new")], PAIRS)
-    for _ in range(10):
-        table.upsert(batch)
-    assert len(table.version().parts) == 2 and table.read().count() == 5000
-    assert len(list(Path(table.part_path(table.version().parts[1])).glob("bucket=*"))) == 1
-    assert "Exchange" not in physical_plan(table.read()) and "Join" not in physical_plan(table.read())
-    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(table.lookup(batch))
-
-    resized = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], ["id DIV 100"], buckets=2)
-    resized.upsert(batch.limit(0))
-    assert len(table.version().parts) == 1 and values(table.lookup(batch)) == values(batch)
-
-
 def test_what_another_run_wrote_is_listed_but_never_removed(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), PAIRS)
     table.replace(literal_rows(spark, [(1, "earlier run")], PAIRS))
@@ -90,12 +59,12 @@ def test_a_location_may_look_like_a_pattern(spark, tmp_path):
 
 
 def test_replacing_days_leaves_other_files_alone(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), FACTS, "date_key")
+    table = PartitionedTable(spark, str(tmp_path), FACTS, Layout("date_key"))
     table.replace(literal_rows(spark, [(1, 20250101), (2, 20250102), (3, 20250103)], FACTS))
     before, later = files_under(tmp_path), literal_rows(spark, [(4, 20250102), (5, 20250104)], FACTS)
     table.replace_folders(table.version(), later, [20250102, 20250103, 20250104])
     table.replace_folders(table.version(), literal_rows(spark, [], FACTS), [20250104])
-    assert values(table.read()) == values(spark.sql(table.view_sql())) == [(1, 20250101), (4, 20250102)]
+    assert values(table.read()) == [(1, 20250101), (4, 20250102)]
     assert before.items() <= files_under(tmp_path).items()
 
 
