@@ -9,6 +9,7 @@ from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Each stretch between two percent signs becomes an atomic group, so its first match is final.
 _WILDCARDS = {"%": ")(?>.*?", "_": "."}
@@ -38,3 +39,20 @@ def anywhere(keyword: str) -> Pattern:
         return Pattern(longest, None)
     body = "".join(_WILDCARDS.get(token) or f"\\x{{{ord(token[-1]):x}}}" for token in tokens)
     return Pattern(longest, rf"(?s)\A(?>{body}\z)")
+
+
+def pattern_columns(keyword: Column) -> dict[str, Column]:
+    """The ``literal`` and ``regex`` of ``anywhere`` for a column of keywords."""
+    pattern, literal_run = F.concat(F.lit("%"), keyword, F.lit("%")), r"(?:\\.|[^%_\\])++"
+    runs = F.regexp_extract_all(pattern, F.lit(f"(?s){literal_run}"), 0)
+    literals = F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+    longest = F.array_max(F.transform(literals, lambda text: F.struct(F.octet_length(text), text.alias("text"))))
+    # Once every literal character is quoted, a wildcard is what no end of a quotation follows.
+    body = F.regexp_replace(pattern, r"(?s)\\(.)|([^%_])", r"\\Q$1$2\\E")
+    for wildcard, regex in _WILDCARDS.items():
+        body = F.regexp_replace(body, rf"{wildcard}(?!\\E)", regex)
+    is_plain = pattern.rlike(rf"(?s)\A%++(?:{literal_run}%++)?\z")
+    return {
+        "literal": F.coalesce(longest["text"], F.lit("")),
+        "regex": F.when(~is_plain, F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))),
+    }

@@ -1,16 +1,16 @@
 """Finding posts by keyword: one search, a batch of saved searches, or by relevance."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.errors import require_between
 from channelmart.functions import text, wildcards
-from channelmart.operators.skew import top_per_group, top_rows
+from channelmart.operators.keyword_join import match_keywords
+from channelmart.operators.skew import Lookup, top_rows, top_with_count
 from channelmart.schemas import POST_KEY
 from channelmart.sources.scratch import materialize
 
@@ -18,13 +18,12 @@ DEFAULT_LIMIT = 20
 MAX_LIMIT = 100
 EXCERPT_LENGTH = 500
 
-SEARCHES_PER_SCAN = 200
-
 # BM25: how soon repeats of a word stop counting, and how much long posts are discounted.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
 _RANKING_COLUMNS = (*POST_KEY, "message_timestamp")
+_IS_DESCENDING = {"message_timestamp": True, "channel_name": False, "message_id": False}
 
 
 def matching_posts(posts: DataFrame, query: str, channel_name: str | None = None) -> DataFrame:
@@ -49,24 +48,26 @@ def count_matches(matches: DataFrame) -> DataFrame:
 def match_searches(posts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``request_id`` and the post's ``columns`` for each search that a post matches.
 
-    ``searches`` has ``request_id``, ``search_text`` and an optional ``channel_name``.
+    ``searches`` has ``request_id``, ``search_text`` and an optional ``channel_name``. They all share one scan of the
+    posts; see ``keyword_join``.
     """
-    return reduce(DataFrame.union, _scans(posts, searches.select("request_id", *_criteria()), columns))
+    return match_keywords(posts, _lowered_text(), searches.select("request_id", *_criteria()), columns)
 
 
 def answer_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """Each search's ``row_limit`` newest matches, with ``total_found``.
 
-    Equal searches are run once. Tasks count their matches and keep only their newest, so even a search that
-    matches every post shuffles and stores few rows. Texts are fetched for the winners only.
+    One scan matches, counts and ranks for all searches, and equal ones are run once. Tasks keep only their newest
+    matches, so even a search that matches every post shuffles and stores few rows. The winners' texts are fetched last.
     """
     criteria = ["keyword", "scope"]
     asked = searches.select("request_id", "row_limit", *_criteria())
     distinct = asked.groupBy(*criteria).agg(F.min("request_id").alias("request_id"))
-    answers = reduce(DataFrame.union, map(_count_and_rank, _scans(posts, distinct, _RANKING_COLUMNS)))
+    matches = match_keywords(posts, _lowered_text(), distinct, _RANKING_COLUMNS)
+    answers = top_with_count(matches, ["request_id"], _IS_DESCENDING, MAX_LIMIT, "hit_rank", "total_found")
     repeated = answers.join(distinct, "request_id").drop("request_id").join(asked, criteria)
     hits = repeated.where(F.col("hit_rank") <= F.col("row_limit"))
-    shown = posts.select(*POST_KEY, "message_text").join(materialize(hits), list(POST_KEY))
+    shown = Lookup(hits, POST_KEY).join_to(posts.select(*POST_KEY, "message_text"))
     return shown.select("request_id", "hit_rank", *POST_KEY, "message_timestamp", _excerpt(), "total_found")
 
 
@@ -105,30 +106,6 @@ def rank_by_relevance(posts: DataFrame, query: str, limit: int = DEFAULT_LIMIT)
     return top_rows(scored, [F.round("score", 9).desc(), "channel_name", "message_id"], limit, "hit_rank")
 
 
-def _scans(posts: DataFrame, searches: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """The matches of each block of ``SEARCHES_PER_SCAN`` searches, which are tested while the posts are scanned."""
-    texts = posts.select(*columns, F.col("channel_name").alias("channel"), _lowered_text().alias("lowered"))
-    blocks = batched(searches.toLocalIterator(), SEARCHES_PER_SCAN)
-    yield _match_in_scan(texts, next(blocks, ()), columns)
-    yield from (_match_in_scan(texts, block, columns) for block in blocks)
-
-
-def _count_and_rank(matches: DataFrame) -> DataFrame:
-    totals = matches.groupBy("request_id").agg(F.count("*").alias("total_found"))
-    newest = top_per_group(matches, ["request_id"], _newest_first(), MAX_LIMIT, "hit_rank")
-    return materialize(newest.join(totals, "request_id"))
-
-
-def _match_in_scan(texts: DataFrame, searches: Sequence[Row], columns: Sequence[str]) -> DataFrame:
-    def id_if_matching(search: Row) -> Column:
-        matches = wildcards.anywhere(search.keyword).matches(F.col("lowered"))
-        in_scope = F.col("channel") == search.scope if search.scope else F.lit(True)
-        return F.when(in_scope & matches, search.request_id)
-
-    request_ids = F.array(*map(id_if_matching, searches)).cast("array<bigint>")
-    return texts.select(F.explode(request_ids).alias("request_id"), *columns).dropna(subset="request_id")
-
-
 def _criteria() -> list[Column]:
     """What a search looks for and where; the empty scope is all channels."""
     return [F.lower("search_text").alias("keyword"), F.coalesce("channel_name", F.lit("")).alias("scope")]
@@ -143,4 +120,4 @@ def _excerpt() -> Column:
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc("message_timestamp"), F.asc("channel_name"), F.asc("message_id")]
+    return [F.desc(name) if is_descending else F.asc(name) for name, is_descending in _IS_DESCENDING.items()]

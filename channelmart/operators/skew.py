@@ -3,7 +3,7 @@
 One channel, post or text can dominate a table, so nothing here sends a whole group to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from channelmart.session import shuffle_partitions
 from channelmart.sources import storage
-from channelmart.sources.scratch import write_scratch
+from channelmart.sources.scratch import materialize, write_scratch
 
 SALTS = 256
 # Blocks between hashed cuts vary in size, so each partition needs many for its load to even out.
@@ -53,6 +53,28 @@ def top_per_group(
     return finalists.drop("salt").withColumn(rank, in_group).where(F.col(rank) <= limit)
 
 
+def top_with_count(
+    rows: DataFrame, keys: Sequence[str], descending: Mapping[str, bool], limit: int, rank: str, count: str
+) -> DataFrame:
+    """Like ``top_per_group``, with each group's number of rows in column ``count``, from a single pass over the rows.
+
+    ``descending`` lists the columns of the order. Each task sorts and numbers its rows so that a group's best come
+    last, and passes on only those. The gap between the numbers of two groups' best rows is the later group's size.
+    """
+    order, reverse = ([F.desc(c) if down != flip else F.asc(c) for c, down in descending.items()] for flip in (0, 1))
+    place = {"task": F.spark_partition_id().cast("long"), "position": F.monotonically_increasing_id()}
+    numbered = rows.sortWithinPartitions(*keys, *reverse).withColumns(place)
+    in_task = F.row_number().over(Window.partitionBy(*keys, "task").orderBy(F.desc("position")))
+    finalists = materialize(numbered.withColumn(rank, in_task).where(F.col(rank) <= limit))
+
+    # A task's numbers start at its own number times two to the power of 33.
+    before = F.lag("position").over(Window.partitionBy("task").orderBy("position"))
+    size = F.col("position") - F.coalesce(before, F.shiftleft("task", 33) - 1)
+    sizes = finalists.where(F.col(rank) == 1).select(*keys, size.alias(count))
+    best = top_per_group(finalists.select(*rows.columns), keys, order, limit, rank)
+    return best.join(sizes.groupBy(*keys).agg(F.sum(count).alias(count)), list(keys))
+
+
 def frequent_values(rows: DataFrame, value: Column | str, limit: int) -> DataFrame:
     """The most frequent values as ``item``, with an estimated ``count`` and the exact ``total`` of rows.
 

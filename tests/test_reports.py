@@ -8,7 +8,7 @@ import pytest
 
 from channelmart.errors import UnknownChannelError
 from channelmart.operators import reports as documents
-from channelmart.operators import requests, search
+from channelmart.operators import requests, search, skew
 from channelmart.queries import analyses, collection, inputs, quality, reports, warehouse
 from channelmart.sources.datasets import read_table
 from tests.builders import at, fetch, frame, message, values, write_tables
@@ -167,13 +167,13 @@ def test_searches_give_the_same_answers_in_one_block_or_in_several(spark, awkwar
         return values(matches), values(reports.answer_search_requests(spark, awkward_dir))
 
     in_one_block = answers()
-    monkeypatch.setattr(search, "SEARCHES_PER_SCAN", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
     assert answers() == in_one_block and all(in_one_block)
 
 
 def test_a_search_that_matches_everything_stores_no_row_per_post(spark, sample_dir, monkeypatch):
-    posts, stored, store = inputs.posts(spark, sample_dir), [], search.materialize
-    monkeypatch.setattr(search, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    posts, stored, store = inputs.posts(spark, sample_dir), [], skew.materialize
+    monkeypatch.setattr(skew, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
     everything = frame(spark, "report_requests", [{"request_id": 1, "search_text": "%", "row_limit": 3}])
     assert values(search.answer_searches(posts, everything), "total_found") == [posts.count()] * 3
     assert max(rows.count() for rows in stored) == search.MAX_LIMIT
