@@ -19,3 +19,7 @@ def require_between(name: str, value: int, least: int, most: int | None = None)
     if not is_integer or value < least or (most is not None and value > most):
         bounds = f"of at least {least}" if most is None else f"from {least} to {most}"
         raise ValueError(f"{name} must be an integer {bounds}, not {value!r}")
+
+
+class IncompleteExportError(RuntimeError):
+    """A folder of CSV files holds a mix of two runs, because the later one stopped or is still writing."""
