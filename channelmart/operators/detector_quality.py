@@ -42,10 +42,17 @@ def threshold_sweep(
 
 def box_accuracy(detections: DataFrame, labels: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Precision and recall per class over the pictures that somebody has outlined by hand."""
+    both = detections.select("file_path", "boxes").join(labels.select("file_path", "drawn_boxes"), "file_path")
+    return with_precision_and_recall(count_matches(both, min_overlap=min_overlap))
+
+
+def count_matches(pictures: DataFrame, *per: str, min_overlap: float = MIN_OVERLAP) -> DataFrame:
+    """How many boxes of each class were ``predicted``, ``drawn`` and ``matched``, in the pictures with outlines."""
     confident = boxes.confident_boxes(F.col("boxes"), with_corners=True)
-    predictions = detections.select("file_path", F.filter(confident, boxes.is_well_formed).alias("predicted"))
-    outlines = labels.where(F.col("drawn_boxes").isNotNull()).select(
-        "file_path", F.filter("drawn_boxes", boxes.is_well_formed).alias("drawn")
+    outlined = pictures.dropna(subset="drawn_boxes").select(
+        *per,
+        F.filter(confident, boxes.is_well_formed).alias("predicted"),
+        F.filter("drawn_boxes", boxes.is_well_formed).alias("drawn"),
     )
     predicted, drawn = F.col("predicted"), F.col("drawn")
     classes = {
@@ -54,13 +61,15 @@ def box_accuracy(detections: DataFrame, labels: DataFrame, min_overlap: float =
         "matched": F.transform(_claims(predicted, drawn, min_overlap), lambda claim: drawn[claim]["class_id"]),
     }
     by_role = F.map_from_arrays(F.lit(list(classes)), F.array(*classes.values()))
-    counts = (
-        predictions.join(outlines, "file_path")
-        .select(F.explode(by_role).alias("role", "classes"))
-        .select("role", F.explode("classes").alias("class_id"))
-        .groupBy("class_id")
+    return (
+        outlined.select(*per, F.explode(by_role).alias("role", "classes"))
+        .select(*per, "role", F.explode("classes").alias("class_id"))
+        .groupBy(*per, "class_id")
         .agg(*[F.count_if(F.col("role") == role).alias(role) for role in classes])
     )
+
+
+def with_precision_and_recall(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
         {"box_precision": F.try_divide("matched", "predicted"), "box_recall": F.try_divide("matched", "drawn")}
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import bitmaps, boxes
 from channelmart.functions.boxes import DEFAULT_RULE, MIN_CONFIDENCE, CategoryRule
-from channelmart.functions.paths import channel_folder, picture_key
+from channelmart.functions.paths import channel_folder, picture_key, post_id
 from channelmart.operators.skew import Lookup
 
 MIN_SIDE_PIXELS = 32
@@ -40,7 +40,7 @@ def link_to_posts(pictures: DataFrame, channels: DataFrame) -> DataFrame:
     )
     keyed = pictures.select("file_path", picture_key(F.col("file_path")).alias("key")).select("file_path", "key.*")
     id_text = F.col("id_text")
-    message_id = F.when(id_text.rlike(r"\A0*[1-9]\d*\z"), id_text.try_cast("bigint"))
+    message_id = post_id(id_text)
     status = (
         F.when(F.col("folder").isNull(), "no_key")
         .when(message_id.isNull(), "bad_id")

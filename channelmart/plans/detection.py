@@ -1,19 +1,22 @@
 """Analysing the picture store."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.functions.boxes import DEFAULT_RULE, MIN_CONFIDENCE, CategoryRule
+from channelmart.functions.boxes import MIN_CONFIDENCE, CategoryRule
 from channelmart.operators import detector_quality, pictures
 from channelmart.operators.skew import Lookup
+from channelmart.plans.registry import PictureRegistry
 from channelmart.session import run_together
 from channelmart.sources.detections_csv import read_csv, write_csv, write_detections
 from channelmart.sources.files import read_pictures
 from channelmart.sources.scratch import temporary_table
 from channelmart.sources.tables import publish, publish_json
+from channelmart.vision import tuning
 from channelmart.vision.colour_model import colour_model
 from channelmart.vision.inference import DETECTOR_ERROR, UNREADABLE, Model, detect
-from channelmart.vision.tuning import learn_colours
 
 
 def detect_to_csv(
@@ -22,16 +25,23 @@ def detect_to_csv(
     model: Model,
     output_path: str,
     min_confidence: float = MIN_CONFIDENCE,
-    rule: CategoryRule = DEFAULT_RULE,
+    rule: CategoryRule | None = None,
+    registry: PictureRegistry | None = None,
 ) -> dict[str, int]:
     """Run the model on every picture under the root and overwrite the CSV in the folder ``output_path``.
 
     A picture whose path names no post is skipped. One that is unreadable or makes the detector fail keeps its row,
     with nothing detected. All are counted in the result, and listed beside the CSV in ``output_path + "_problems"``.
+    With a ``registry``, only pictures that are new to it are analysed. ``rule`` is by default the model's.
     """
-    detections = detect(read_pictures(spark, picture_root).select("file_path", "content"), model, min_confidence)
+    if registry:
+        analysis = registry.analyse(picture_root, model, min_confidence)
+        detections, savings = analysis.per_file(), analysis.counts
+    else:
+        stored = read_pictures(spark, picture_root).select("file_path", "content")
+        detections, savings = detect(stored, model, min_confidence), {}
     has_key, has_problem = F.col("message_id").isNotNull(), F.col("problem").isNotNull()
-    with temporary_table(pictures.csv_rows(detections, min_confidence, rule)) as rows:
+    with temporary_table(pictures.csv_rows(detections, min_confidence, rule or model.rule)) as rows:
         problems = rows.select("file_path", F.when(has_key, F.col("problem")).otherwise("no_key").alias("problem"))
         tally = rows.agg(
             F.count_if(has_key).alias("pictures"),
@@ -45,7 +55,7 @@ def detect_to_csv(
             lambda: write_detections(rows.where(has_key), output_path),
             lambda: publish_json(problems.where(has_problem), _beside(output_path)),
         )
-    return counts.asDict()
+    return counts.asDict() | savings
 
 
 def complete_run(stored: DataFrame, recorded: DataFrame, model: Model, output_path: str) -> DataFrame:
@@ -70,13 +80,50 @@ def _beside(csv_folder: str) -> str:
     return f"{csv_folder.rstrip('/')}_problems"
 
 
-def tune_and_detect(stored: DataFrame, labels: DataFrame, base_classes: DataFrame, location: str) -> DataFrame:
-    """Adjust a colour model to the train fold's outlines, analyse all pictures with it and sum up each one.
+def tune_and_detect(
+    goods: DataFrame, stored: DataFrame, labels: DataFrame, base_classes: DataFrame, location: str
+) -> DataFrame:
+    """Tune the colour model on the train fold of the goods' and the store's outlines, and analyse both sets with it.
 
-    ``location`` gets the learned ``classes``, the new ``boxes``, and their ``accuracy`` on the test fold.
+    Returns each picture's ``source``, its ``boxes`` as JSON and their summary. ``location`` gets the tuned model, for
+    ``load_tuned_model``, all ``boxes``, and the ``accuracy`` of the tuned and the untuned model on the test fold.
     """
-    stored = stored.select("file_path", "content")
-    classes = publish(learn_colours(stored, labels, base_classes), f"{location}/classes")
-    found = publish(detect(stored, colour_model(classes)), f"{location}/boxes")
-    publish_json(detector_quality.box_accuracy(found, labels.where(F.col("fold") == "test")), f"{location}/accuracy")
-    return pictures.summarize(found.select("file_path", F.col("problem").isNull().alias("is_readable"), "boxes"))
+    spark, columns = goods.sparkSession, ["file_path", "fold", "drawn_boxes", "content"]
+    labelled = Lookup(labels.select(*columns[:3]), ["file_path"]).join_to(stored.select("file_path", "content"))
+    examples = _with_source(goods.select(*columns), labelled)
+    classes = tuning.tune_classes(examples.where(F.col("fold") == "train"), base_classes)
+    tuning.saved_classes(spark, location).replace(classes.coalesce(1))
+    models = {"untuned": colour_model(base_classes), "tuned": load_tuned_model(spark, location)}
+
+    added = [row.class_id for row in classes.where("rgb IS NULL AND class_id IS NOT NULL").select("class_id").collect()]
+    tests = [_test_accuracy(examples, model, added).withColumn("model", F.lit(name)) for name, model in models.items()]
+    everything = _with_source(goods.select("file_path", "content"), stored.select("file_path", "content"))
+    found, _ = run_together(
+        spark,
+        lambda: publish(detect(everything, models["tuned"]), f"{location}/boxes"),
+        lambda: publish_json(reduce(DataFrame.union, tests), f"{location}/accuracy"),
+    )
+    shown = found.withColumns({"is_readable": F.isnull("problem"), "json": F.to_json("boxes")}).drop("problem")
+    return pictures.summarize(shown, rule=models["tuned"].rule).withColumnRenamed("json", "boxes")
+
+
+def load_tuned_model(spark: SparkSession, location: str) -> Model:
+    """The model that ``tune_and_detect`` saved, which any detection job can use."""
+    classes = tuning.saved_classes(spark, location)
+    if not classes.exists():
+        raise FileNotFoundError(f"no tuned model has been saved at {location}")
+    return tuning.tuned_model(classes.read())
+
+
+def _with_source(goods: DataFrame, stored: DataFrame) -> DataFrame:
+    stored = stored.withColumn("source", F.lit("store"))
+    return goods.withColumn("source", F.lit("goods")).unionByName(stored, allowMissingColumns=True)
+
+
+def _test_accuracy(examples: DataFrame, model: Model, added: list[int]) -> DataFrame:
+    """Precision and recall on the readable test pictures of each source, for the added classes and for the others."""
+    found = detect(examples.where(F.col("fold") == "test"), model).where(F.isnull("problem"))
+    per_class = detector_quality.count_matches(found, "source")
+    pooled = per_class.groupBy("source", F.col("class_id").isin(added).alias("is_new_class"))
+    sums = [F.sum(name).alias(name) for name in ("predicted", "drawn", "matched")]
+    return detector_quality.with_precision_and_recall(pooled.agg(*sums))

@@ -15,6 +15,7 @@ from channelmart.functions.paths import PICTURE_ROOT
 from channelmart.operators import detection_rows, lake_records
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
 from channelmart.plans import builds, detection, landing, loading
+from channelmart.plans.registry import PictureRegistry
 from channelmart.sources import storage
 from channelmart.sources.datasets import read_parquet
 from channelmart.sources.detections_csv import read_csv
@@ -58,7 +59,8 @@ def refresh_warehouse(
 
     ``run_time`` names the run. Calling again with the same time skips the steps that have finished. A step
     that raises is retried twice before ``StepFailedError``. Failed checks are not retried: they raise
-    ``ChecksFailedError`` ahead of all later steps, unless the options say only to report them.
+    ``ChecksFailedError`` ahead of all later steps, unless the options say only to report them. Pictures go through the
+    warehouse's registry, so a night reads only new files and analyses only new contents.
     """
     spark, options = warehouse.spark, options or Options()
 
@@ -85,8 +87,9 @@ def refresh_warehouse(
         return {"checks": report.checks, "failed_checks": report.failed_checks}
 
     def detect_objects() -> Counts:
+        registry = PictureRegistry(spark, warehouse.picture_registry)
         return detection.detect_to_csv(
-            spark, locations.picture_root, model, locations.detections_csv, options.min_confidence
+            spark, locations.picture_root, model, locations.detections_csv, options.min_confidence, model.rule, registry
         )
 
     def load_detections() -> Counts:

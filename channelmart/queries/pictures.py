@@ -1,11 +1,14 @@
 """Queries on the picture store and on what detectors found in it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.operators import detector_quality, pictures
 from channelmart.plans import detection
+from channelmart.plans.registry import PictureRegistry
 from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.session import run_together
@@ -16,6 +19,8 @@ from channelmart.sources.scratch import materialize, output_folder
 from channelmart.sources.tables import publish, publish_json
 from channelmart.vision.inference import Model, detect, with_least_side
 
+FIRST_REGISTRY_RUN = datetime(2025, 7, 8)
+
 
 def scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the store that are pictures by their extension, without reading them."""
@@ -134,6 +139,41 @@ LEFT JOIN colour_boxes b ON b.file_path = p.file_path AND status = 'recovered'
 GROUP BY p.file_path, status"""
 
 
+def build_picture_registry(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = FIRST_REGISTRY_RUN,
+    model: Model | None = None,
+    min_confidence: float = MIN_CONFIDENCE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One row per distinct picture, with where it was first stored, how widely it was reposted and what it shows.
+
+    The store is registered as it was before ``first_run``, and then as it is, which analyses only the new contents.
+    """
+    registry = PictureRegistry(spark, f"{output_folder(spark, output_dir)}/pictures")
+    model = model or inputs.model(spark, data_dir)
+    for stored_before in (first_run, None):
+        registry.register(table_path(data_dir, "image_files"), model, min_confidence, stored_before)
+    return registry.pictures.read()
+
+
+BUILD_PICTURE_REGISTRY_SQL = f"""
+WITH {sql.COLOUR_BOXES}, contents AS (
+    SELECT sha256(content) AS content_key, count(*) AS file_count,
+        count(DISTINCT (folder, message_id)) FILTER (message_id > 0) AS post_count,
+        count(DISTINCT folder) FILTER (message_id > 0) AS folder_count, min(modified_at) AS first_stored_at,
+        first(file_path ORDER BY modified_at, file_path) AS first_path
+    FROM (SELECT *, if(regexp_full_match(id_text, '[0-9]+'), TRY_CAST(id_text AS BIGINT), 0) AS message_id
+        FROM pictures)
+    GROUP BY content_key)
+SELECT contents.*, is_readable,
+    coalesce(first(class_name ORDER BY confidence DESC, class_id), 'none') AS detected_class,
+    coalesce(max(confidence), 0) AS confidence_score, {sql.category_of("list(class_id)")} AS image_category,
+    count(class_id)::INT AS num_detections
+FROM contents JOIN bitmaps ON file_path = first_path LEFT JOIN colour_boxes USING (file_path) GROUP BY ALL"""
+
+
 def summarize_detections(spark: SparkSession, data_dir: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per picture with its main object, confidence, category and box count, from recorded boxes."""
     return pictures.summarize(read_table(spark, data_dir, "image_boxes"), min_confidence).drop("detected_at")
@@ -193,11 +233,12 @@ FROM image_labels JOIN box_summaries USING (file_path) WHERE category IS NOT NUL
 
 
 def finetune_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Adjust the colour model to the hand-outlined pictures, and sum up what it then finds in every picture.
+    """Teach the detector the health goods that were outlined by hand, and give what it then finds in every picture.
 
-    Classes keep their names, and those that nobody outlined stay as they are.
+    The goods' photographs have the ``source`` ``goods``, and the stored pictures ``store``. New classes are products.
     """
     return detection.tune_and_detect(
+        read_table(spark, data_dir, "goods_photos", spread=True),
         read_pictures(spark, table_path(data_dir, "image_files")),
         read_table(spark, data_dir, "image_labels"),
         read_table(spark, data_dir, "object_classes"),

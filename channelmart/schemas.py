@@ -47,6 +47,10 @@ IMAGE_LABELS = """
     file_path STRING, fold STRING, category STRING,
     drawn_boxes ARRAY<STRUCT<class_id: INT, bbox: ARRAY<DOUBLE>>>"""
 
+GOODS_PHOTOS = """
+    file_path STRING, fold STRING, content BINARY,
+    drawn_boxes ARRAY<STRUCT<class_id: INT, class_name: STRING, bbox: ARRAY<DOUBLE>>>"""
+
 OBJECT_CLASSES = "class_id BIGINT, class_name STRING, rgb INT"
 
 REPORT_REQUESTS = """
@@ -84,6 +88,7 @@ INPUT_TABLES = {
     "raw_detections": RAW_DETECTIONS,
     "post_labels": POST_LABELS,
     "image_labels": IMAGE_LABELS,
+    "goods_photos": GOODS_PHOTOS,
     "object_classes": OBJECT_CLASSES,
     "report_requests": REPORT_REQUESTS,
 }

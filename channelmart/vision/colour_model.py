@@ -7,12 +7,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from channelmart.vision.inference import Box, Model, collect_classes
+from channelmart.vision.inference import Box, Model, collect_classes, fingerprint_of
 
 
 def colour_model(object_classes: DataFrame) -> Model:
     """The model for a table of ``class_id``, ``class_name`` and ``rgb``."""
-    return Model(partial(ColourDetector, collect_classes(object_classes.select("class_id", "class_name", "rgb"))))
+    classes = sorted(collect_classes(object_classes.select("class_id", "class_name", "rgb")))
+    return Model(partial(ColourDetector, classes), fingerprint=fingerprint_of("colours", classes))
 
 
 class ColourDetector:
@@ -31,16 +32,11 @@ class ColourDetector:
                 yield Box(class_id, class_name, fill, rectangle)
 
 
-def colour_regions(
-    pixels: np.ndarray, is_wanted: np.ndarray | None = None
-) -> Iterator[tuple[int, float, list[float]]]:
-    """Each colour in a picture, how much of its bounding rectangle it fills, and that rectangle.
-
-    ``is_wanted``, indexed by colour, narrows the search.
-    """
+def colour_regions(pixels: np.ndarray, is_wanted: np.ndarray) -> Iterator[tuple[int, float, list[float]]]:
+    """Each wanted colour in a picture, how much of its bounding rectangle it fills, and that rectangle."""
     channels = pixels.astype(np.int32)
     colours = (channels[:, :, 0] << 16 | channels[:, :, 1] << 8 | channels[:, :, 2]).ravel()
-    positions = np.arange(colours.size) if is_wanted is None else np.flatnonzero(is_wanted[colours])
+    positions = np.flatnonzero(is_wanted[colours])
     positions = positions[np.argsort(colours[positions], kind="stable")]
     found, starts, counts = np.unique(colours[positions], return_index=True, return_counts=True)
     rows, columns = np.divmod(positions, pixels.shape[1])

@@ -1,5 +1,6 @@
 """Running a detector on every row of a picture table."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -9,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from channelmart.functions.boxes import MIN_CONFIDENCE
+from channelmart.functions.boxes import DEFAULT_RULE, MIN_CONFIDENCE, CategoryRule
 from channelmart.vision.decoding import decode_bitmap
 
 MAX_CLASSES = 10_000
 UNREADABLE, DETECTOR_ERROR = "unreadable", "detector_error"
 
-_RESULT = """
+RESULT = """
     boxes ARRAY<STRUCT<class_id: BIGINT, class_name: STRING, confidence: DOUBLE, bbox: ARRAY<DOUBLE>>>,
     problem STRING"""
 
@@ -34,10 +35,21 @@ Detector = Callable[[np.ndarray, float], Iterable[Box]]
 
 
 class Model(NamedTuple):
-    """How a task gets its detector, once for all its pictures, and how it decodes them."""
+    """How a task gets its detector, once for all its pictures, and how it decodes them.
+
+    Results are stored under the ``fingerprint``, which must change with anything that changes them. ``rule`` says
+    which of the model's classes are people and products.
+    """
 
     load: Callable[[], Detector]
     decode: Callable[[bytes], np.ndarray] = decode_bitmap
+    fingerprint: str | None = None
+    rule: CategoryRule = DEFAULT_RULE
+
+
+def fingerprint_of(*parameters: object) -> str:
+    """A digest of plain values, such as a model's kind and its classes."""
+    return hashlib.sha256(repr(parameters).encode()).hexdigest()
 
 
 def with_least_side(model: Model, pixels: int) -> Model:
@@ -53,7 +65,7 @@ def with_least_side(model: Model, pixels: int) -> Model:
 
         return checked
 
-    return model._replace(load=load)
+    return model._replace(load=load, fingerprint=model.fingerprint and fingerprint_of(model.fingerprint, pixels))
 
 
 def collect_classes(object_classes: DataFrame) -> list[tuple]:
@@ -73,7 +85,7 @@ def detect(pictures: DataFrame, model: Model, min_confidence: float = MIN_CONFID
     """
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"min_confidence must be from 0 to 1, not {min_confidence!r}")
-    added = StructType.fromDDL(_RESULT)
+    added = StructType.fromDDL(RESULT)
     added_fields = list(to_arrow_schema(added))
 
     def analyse(detector: Detector, content: bytes) -> tuple[list[Box], str | None]:

@@ -4,6 +4,7 @@ The network takes one RGB picture as ``[1, 3, side, side]`` floats from 0 to 1,
 ``[1, 4 + classes, candidates]``: each candidate's centre, width and height, then a score per class.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from channelmart.sources import storage
 from channelmart.vision.decoding import any_format_decoder
-from channelmart.vision.inference import Box, Model, collect_classes
+from channelmart.vision.inference import Box, Model, collect_classes, fingerprint_of
 
 MAX_WEIGHT_BYTES = 1 << 30
 INPUT_SIDE = 640
@@ -42,7 +43,9 @@ def neural_model(
         options.intra_op_num_threads = 1
         return NeuralDetector(onnxruntime.InferenceSession(weights.value, options), class_names, input_side)
 
-    return Model(load, decode or any_format_decoder())
+    decode = decode or any_format_decoder()
+    settings = sorted(class_names.items()), input_side, getattr(decode, "__qualname__", repr(decode))
+    return Model(load, decode, fingerprint_of(hashlib.sha256(weights.value).hexdigest(), *settings))
 
 
 class NeuralDetector:

@@ -1,62 +1,120 @@
-"""Fitting the colour model to hand-outlined pictures, so that it learns classes it did not know."""
+"""Teaching the colour model new classes from hand-outlined pictures.
 
-from collections.abc import Iterator
+The base model keeps finding its own classes. Whatever else a picture shows is cut into regions, which a naive Bayes
+classifier names or dismisses as background. It learns how each class is spread over a grid of colours, so a class can
+come in several packs and shades. Training is one pass of exact sums, which gives the same model on any cluster.
+
+A tuned model is a small table: the base model's ``class_id``, ``class_name`` and ``rgb``, and the classifier's
+``log_prior`` and ``log_likelihoods``. The row of the background has no ``class_id``.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.functions import boxes
+from channelmart.functions import bitmaps, boxes
 from channelmart.operators.detector_quality import MIN_OVERLAP
-from channelmart.operators.skew import latest_per_key
-from channelmart.vision.colour_model import colour_regions
-from channelmart.vision.inference import Box, Model, detect
+from channelmart.sources.datasets import literal_rows
+from channelmart.sources.scratch import temporary_table
+from channelmart.sources.tables import Table
+from channelmart.vision.colour_model import ColourDetector
+from channelmart.vision.decoding import decode_bitmap
+from channelmart.vision.inference import Box, Model, collect_classes, fingerprint_of
+from channelmart.vision.regions import unknown_regions
+
+SMOOTHING = 0.01
+REGIONS_PER_BATCH = 2000
+
+_TUNED_CLASSES = "class_id BIGINT, class_name STRING, rgb INT, log_prior DOUBLE, log_likelihoods ARRAY<DOUBLE>"
+
 
-MIN_REGION_SIDE = 2
-MIN_PRECISION = 0.5
+def saved_classes(spark: SparkSession, location: str) -> Table:
+    """Where the tuning job keeps its model."""
+    return Table(spark, f"{location}/classes", _TUNED_CLASSES)
 
 
-def learn_colours(pictures: DataFrame, labels: DataFrame, base_classes: DataFrame | None = None) -> DataFrame:
-    """Learn a table of ``class_id``, ``class_name`` and ``rgb`` from the drawn boxes of the train fold.
+def tune_classes(examples: DataFrame, base_classes: DataFrame) -> DataFrame:
+    """Learn a tuned model's table from pictures' ``content`` and ``drawn_boxes``.
 
-    Every region of one colour votes for the class of the drawn box that it overlaps most, or for no class.
-    A class takes the colour with most votes for it, among colours that mostly vote that way. Classes of
-    ``base_classes`` keep their names, and their colours too where the outlines say nothing.
+    Unreadable pictures, those that nobody outlined and malformed boxes are skipped. A new class is named as its boxes
+    most often name it, by the least name on ties.
     """
-    outlines = labels.where((F.col("fold") == "train") & F.col("drawn_boxes").isNotNull()).select(
-        "file_path", F.filter("drawn_boxes", boxes.is_well_formed).alias("drawn")
-    )
-    examples = pictures.select("file_path", "content").join(outlines, "file_path")
-    regions = detect(examples, Model(lambda: _every_region)).select("drawn", F.inline("boxes"))
-
-    overlaps = F.transform(
-        "drawn",
-        lambda outline: F.struct(
-            boxes.intersection_over_union(outline["bbox"], F.col("bbox")).alias("overlap"),
-            outline["class_id"].alias("class_id"),
-        ),
-    )
-    best = F.array_max(overlaps)
-    vote = F.when(best["overlap"] >= MIN_OVERLAP, best["class_id"]).alias("vote")
-    votes = regions.groupBy(F.col("class_id").cast("int").alias("rgb"), vote).count()
-    colours = votes.groupBy("rgb").agg(
-        F.max_by("vote", "count").cast("bigint").alias("class_id"),
-        F.max("count").alias("votes"),
-        F.sum("count").alias("regions"),
-    )
-    telling = colours.where(F.col("class_id").isNotNull() & (F.col("votes") > MIN_PRECISION * F.col("regions")))
-    learned = latest_per_key(telling, ["class_id"], ["votes", "rgb"]).select(
-        "class_id", F.format_string("class %d", "class_id").alias("class_name"), "rgb"
-    )
-    if base_classes is None:
-        return learned
-    base = base_classes.select("class_id", "class_name", "rgb").toDF("class_id", "base_name", "base_rgb")
-    name, colour = F.coalesce("base_name", "class_name"), F.coalesce("rgb", "base_rgb")
-    return learned.join(base, "class_id", "full").select("class_id", name.alias("class_name"), colour.alias("rgb"))
-
-
-def _every_region(pixels: np.ndarray, min_confidence: float) -> Iterator[Box]:
-    """A detector for which every colour is a class of its own."""
-    for rgb, fill, (x1, y1, x2, y2) in colour_regions(pixels):
-        if min(x2 - x1, y2 - y1) >= MIN_REGION_SIDE:
-            yield Box(rgb, "", fill, [x1, y1, x2, y2])
+    is_readable = F.length("content") >= bitmaps.complete_size(bitmaps.bitmap_header(F.col("content")))
+    outlined = examples.where(is_readable & F.isnotnull("drawn_boxes"))
+    usable = outlined.select("content", F.filter("drawn_boxes", boxes.is_well_formed).alias("drawn"))
+    votes = usable.select(F.inline("drawn")).groupBy("class_id", "class_name").count()
+    favourite = F.min(F.struct(F.isnull("class_name"), -F.col("count"), "class_name"))["class_name"]
+    drawn = collect_classes(votes.groupBy("class_id").agg(favourite))
+    base = collect_classes(base_classes.select("class_id", "class_name", "rgb"))
+
+    described = {class_id: (name or f"class {class_id}", None) for class_id, name in drawn}
+    described |= {class_id: (name, rgb) for class_id, name, rgb in base} | {None: ("background", None)}
+    learned = _fit_classifier(usable, sorted(dict(drawn)), np.array([rgb for *_, rgb in base]))
+    rows = [(class_id, *known, *learned.get(class_id, (None, None))) for class_id, known in described.items()]
+    return literal_rows(examples.sparkSession, rows, _TUNED_CLASSES)
+
+
+def tuned_model(tuned_classes: DataFrame) -> Model:
+    """The model for a table of ``tune_classes``. Its new classes count as products."""
+    classes = collect_classes(tuned_classes.orderBy("class_id"))
+    added = [class_id for class_id, _, rgb, *_ in classes if class_id is not None and rgb is None]
+    rule = replace(boxes.DEFAULT_RULE, product_classes=(*boxes.DEFAULT_RULE.product_classes, *added))
+    return Model(partial(TunedDetector, classes), fingerprint=fingerprint_of("tuned", classes), rule=rule)
+
+
+class TunedDetector:
+    """Finds what the base model does, and each other region whose likeliest class is not the background."""
+
+    def __init__(self, classes: Sequence[tuple]):
+        base = [row[:3] for row in classes if row[2] is not None]
+        self._base, self._known_colours = ColourDetector(base), np.array([rgb for *_, rgb in base])
+        self._learned = [row for row in classes if row[3] is not None]
+        self._priors, self._likelihoods = (np.array([row[column] for row in self._learned]) for column in (3, 4))
+
+    def __call__(self, pixels: np.ndarray, min_confidence: float) -> Iterator[Box]:
+        yield from self._base(pixels, min_confidence)
+        for region in unknown_regions(pixels, self._known_colours) if self._learned else ():
+            scores = self._priors + (self._likelihoods * region.features()).sum(axis=1)
+            class_id, class_name, *_ = self._learned[scores.argmax()]
+            if class_id is not None:
+                yield Box(class_id, class_name, float(1 / np.exp(scores - scores.max()).sum()), region.bbox)
+
+
+def _fit_classifier(usable: DataFrame, class_ids: list[int], known_colours: np.ndarray) -> dict[int | None, tuple]:
+    """The log prior and likelihoods of each class that has examples. A region is one of the box it overlaps most."""
+
+    def overlap(outline: Column) -> Column:
+        share = boxes.intersection_over_union(outline["bbox"], F.col("bbox"))
+        return F.struct(share.alias("share"), outline["class_id"].alias("class_id"))
+
+    best = F.array_max(F.transform("drawn", overlap))
+    number = F.array_position(F.lit(class_ids).cast("array<int>"), best["class_id"])
+    label = F.when(best["share"] >= MIN_OVERLAP, number).otherwise(0).alias("label")
+    schema = f"drawn {usable.schema['drawn'].dataType.simpleString()}, bbox ARRAY<DOUBLE>, features ARRAY<DOUBLE>"
+    regions = usable.mapInArrow(partial(_describe_regions, known_colours), schema)
+    with temporary_table(regions.select(label, "features")) as examples:
+        if not (labels := sorted(label for (label,) in examples.select("label").distinct().collect())):
+            return {}
+        fitted = NaiveBayes(smoothing=SMOOTHING).fit(examples.withColumn("features", array_to_vector("features")))
+    parameters = zip(fitted.pi.toArray().tolist(), fitted.theta.toArray().tolist(), strict=True)
+    return dict(zip(([None, *class_ids][label] for label in labels), parameters, strict=True))
+
+
+def _describe_regions(known_colours: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        regions = (
+            (row, region.bbox, region.features())
+            for row, content in enumerate(batch["content"])
+            for region in unknown_regions(decode_bitmap(content.as_py()), known_colours)
+        )
+        for some in batched(regions, REGIONS_PER_BATCH):
+            rows, corners, features = map(list, zip(*some, strict=True))
+            yield pa.record_batch({"drawn": batch["drawn"].take(rows), "bbox": corners, "features": features})

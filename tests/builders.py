@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from channelmart import schemas
 from channelmart.operators import marts
 from channelmart.sources.datasets import table_path
+from channelmart.vision.inference import Model
 
 NOW = datetime(2025, 7, 19, 2)
 PERSON, BOTTLE, CAR = 0xFF0000, 0x00FF00, 0x0000FF
@@ -119,6 +121,17 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in selected] if len(columns) == 1 else selected
 
 
+def counting(spark: SparkSession, model: Model) -> tuple[Model, Accumulator]:
+    """The same model, and the number of pictures on which its detector has been called."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def load() -> Callable:
+        detector = model.load()
+        return lambda *picture: calls.add(1) or detector(*picture)
+
+    return model._replace(load=load), calls
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -10,6 +10,7 @@ from channelmart.errors import ChecksFailedError, StepFailedError
 from channelmart.operators import activity, detection_rows, quality
 from channelmart.plans import builds, detection, landing, loading, nightly
 from channelmart.sources.datasets import literal_rows
+from channelmart.sources.detections_csv import read_csv
 from channelmart.sources.warehouse import Warehouse
 from channelmart.vision.colour_model import colour_model
 from tests import builders
@@ -78,7 +79,7 @@ def test_clean_marts_are_not_published_if_a_check_fails(spark, tmp_path):
 
 def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_path):
     stored = [message(1, views=1), message(2, date="2025-06-02"), message(3, date="2025-06-03", views=3)]
-    warehouse = warehouse_of(spark, tmp_path, stored)
+    warehouse = warehouse_of(spark, tmp_path, stored, grain="day")
     builds.store_marts(warehouse, ["fct_messages"])
     moves = [
         fetch(1, 1, posted="2025-06-04", views=10),
@@ -90,7 +91,8 @@ def test_an_updated_fact_equals_a_rebuild_and_reports_prune_its_days(spark, tmp_
     touched = builds.update_message_fact(warehouse)
     assert values(touched) == [(20250601, 1, 1, 0, 0), (20250602, 1, 0, 0, 0), (20250604, 0, 0, 2, 10)]
     assert builds.update_message_fact(warehouse).isEmpty()
-    assert values(spark.table("marts.fct_messages")) == values(warehouse.derive("fct_messages"))
+    rebuilt = warehouse.derive("fct_messages")
+    assert values(spark.table("marts.fct_messages"), *rebuilt.columns) == values(rebuilt)
 
     recent = activity.recent_posts(warehouse.posts(), builders.at("2025-06-05").date(), days_back=1)
     assert values(recent, "channel_name") == ["alpha", "new"]
@@ -104,7 +106,7 @@ def test_views_follow_loads_and_an_updated_image_fact_equals_a_rebuild(spark, tm
         loading.load_detections(candidates, warehouse.raw_detections, NOW)
 
     stored = [message(n, date=f"2025-06-0{n}", image_path="p") for n in range(1, 6)]
-    warehouse = warehouse_of(spark, tmp_path / "[1]", stored)
+    warehouse = warehouse_of(spark, tmp_path / "[1]", stored, grain="day")
     detected([1, 2, 3, 5], "old")
     builds.publish_models(warehouse, quality.ALL_MODELS)
     detected([3, 4], "new")
@@ -114,8 +116,11 @@ def test_views_follow_loads_and_an_updated_image_fact_equals_a_rebuild(spark, tm
     assert values(builds.freshness(warehouse)) == [("alpha", 6, 6, 5, 1, 0, 2, False, NOW)]
 
     builds.update_message_fact(warehouse)
+    assert values(spark.table("marts.dim_channels"), "total_messages") == [6]
+    before = set(warehouse.marts["fct_image_detections"].version().parts)
     assert builds.update_image_fact(warehouse, NOW).passed
-    assert list(warehouse.marts["fct_image_detections"].version().folders.values()) == [[20250605]]
+    (untouched,) = before & set(warehouse.marts["fct_image_detections"].version().parts)
+    assert untouched.endswith("date_key=20250605")
     warehouse.free_replaced()
     fact = spark.table("marts.fct_image_detections").select(*warehouse.marts["fct_image_detections"].schema.names)
     assert values(fact) == values(warehouse.derive("fct_image_detections"))
@@ -175,11 +180,17 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
     assert nightly.refresh_warehouse(*night, report_only) == log
 
 
-def test_later_nightly_runs_take_in_a_correction_and_keep_it(night):
+def test_later_nights_take_in_a_correction_and_keep_it_but_analyse_no_picture_again(spark, night):
     warehouse, locations, model, _ = night
-    options = nightly.Options(message_identity=builds.IDS_PER_CHANNEL)
+    options, (model, calls) = nightly.Options(message_identity=builds.IDS_PER_CHANNEL), builders.counting(spark, model)
+    exports = []
     for days, views in enumerate([5, 99, 99]):
-        nightly.refresh_warehouse(warehouse, locations, model, NOW + timedelta(days), options)
+        log = nightly.refresh_warehouse(warehouse, locations, model, NOW + timedelta(days), options)
         assert values(warehouse.posts().where("message_id = 7"), "views") == [views]
+        assert values(warehouse.images(), "image_category", "views") == [("promotional", views)]
+        assert calls.value == 1 and log[3]["counts"]["files_read"] == (0 if days else 2)
+        exports.append(values(read_csv(spark, locations.detections_csv)))
         if not days:
-            builders.write_tree(Path(locations.lake_root), {"fixes/2025-07-01/alpha.json": [record(7, views=99)]})
+            correction = record(7, views=99, image_path="7.jpg")
+            builders.write_tree(Path(locations.lake_root), {"fixes/2025-07-01/alpha.json": [correction]})
+    assert len(exports[0]) == 2 and exports == [exports[0]] * 3

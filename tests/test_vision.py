@@ -10,18 +10,32 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from channelmart.operators import detection_rows, detector_quality, pictures
+from channelmart.errors import IncompleteExportError
+from channelmart.operators import detection_rows, pictures
 from channelmart.plans import detection, loading
 from channelmart.queries import pictures as picture_queries
-from channelmart.sources.datasets import read_table
+from channelmart.sources import storage
 from channelmart.sources.detections_csv import read_lines, write_csv
 from channelmart.sources.warehouse import RawDetections
-from channelmart.vision import tuning
 from channelmart.vision.colour_model import colour_model
 from channelmart.vision.decoding import decode_bitmap
 from channelmart.vision.inference import Model, detect, with_least_side
 from channelmart.vision.neural_model import NeuralDetector, neural_model
-from tests.builders import BOTTLE, CAR, CLASSES, NOW, PERSON, bitmap, box, frame, picture_file, values, write_tree
+from tests.builders import (
+    BOTTLE,
+    CAR,
+    CLASSES,
+    NOW,
+    PERSON,
+    Stopped,
+    bitmap,
+    box,
+    frame,
+    picture_file,
+    stop_when,
+    values,
+    write_tree,
+)
 from tests.comparison import connect
 
 
@@ -175,34 +189,15 @@ def test_box_matching_equals_a_plain_loop(spark, data_dir):
     assert matched and values(picture_queries.detector_accuracy(spark, data_dir)) == expected
 
 
-def test_tuning_learns_from_the_train_fold_only(spark):
-    new_colour = 0x123456
-    files = [picture_file(f"{n}.jpg", bitmap(9, 9, (new_colour, 0, 0, 4, 4), (CAR, 5, 5, 9, 9))) for n in range(3)]
-    labels = [
-        {"file_path": "0.jpg", "fold": "train", "drawn_boxes": [(39, [0, 0, 4, 5]), (70, [5, 5, 9, 9])]},
-        {"file_path": "1.jpg", "fold": "test", "drawn_boxes": [(0, [0, 0, 4, 4])]},
-        {"file_path": "2.jpg", "fold": "test", "drawn_boxes": [(0, [0, 0, 4, 4])]},
-    ]
-    tables = {"image_files": files, "image_labels": labels, "object_classes": CLASSES}
-    assert values(tuning.learn_colours(*[frame(spark, name, rows) for name, rows in tables.items()])) == [
-        (0, "person", PERSON),
-        (2, "car", CAR),
-        (39, "bottle", new_colour),
-        (70, "class 70", CAR),
-    ]
-
-
-def test_the_tuned_detector_does_well_on_held_out_pictures(spark, sample_dir, tmp_path):
-    summary = picture_queries.finetune_detector(spark, sample_dir, str(tmp_path))
-    held_out = read_table(spark, sample_dir, "image_labels").where("fold = 'test'")
-    judged = values(summary.join(held_out, "file_path").dropna(subset="category"), "image_category", "category")
-    assert sum(found == label for found, label in judged) / len(judged) > 0.7
-    names = values(read_table(spark, sample_dir, "object_classes"), "class_name")
-    assert {"person", "bottle"} < set(values(summary, "detected_class")) <= {*names, "none"}
-
-    found = spark.read.parquet(str(next(tmp_path.glob("tuned_detector/boxes/data/*"))))
-    predicted, matched = np.sum(values(detector_quality.box_accuracy(found, held_out), "predicted", "matched"), axis=0)
-    assert matched / predicted > 0.8
+def test_a_csv_that_a_stop_left_half_replaced_is_refused_until_the_rerun(spark, tmp_path, monkeypatch):
+    write_csv(spark.range(3), str(tmp_path), "id")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "put_in_place", stop_when(storage.put_in_place, lambda *_: True))
+        write_csv(spark.range(5), str(tmp_path), "id")
+    with pytest.raises(IncompleteExportError):
+        read_lines(spark, str(tmp_path))
+    write_csv(spark.range(5), str(tmp_path), "id")
+    assert read_lines(spark, str(tmp_path)).where("line_no > 1").count() == 5
 
 
 CLASS_NAMES = {0: "person", 1: "cart"}
