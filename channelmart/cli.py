@@ -16,10 +16,12 @@ from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
 from channelmart.operators import activity, quality, reports, search
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
-from channelmart.plans import builds, catch_up, detection, landing, loading, nightly
+from channelmart.plans import builds, catch_up, detection, landing, loading, nightly, renames
+from channelmart.plans.registry import PictureRegistry
 from channelmart.session import get_spark
 from channelmart.sources.datasets import read_parquet
-from channelmart.sources.warehouse import Warehouse
+from channelmart.sources.files import read_pictures
+from channelmart.sources.warehouse import GRAINS, Warehouse
 from channelmart.streaming import batches, raw_tables
 from channelmart.vision.colour_model import colour_model
 from channelmart.vision.inference import Model
@@ -29,7 +31,14 @@ Arguments = argparse.Namespace
 
 OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse"},
-    "buckets": {"type": int, "help": "buckets of the raw tables (default: as many as they have)"},
+    "buckets": {"type": int, "help": "buckets of the message fact and the raw detections (default: as they are)"},
+    "grain": {"choices": list(GRAINS), "help": "time that a folder of the facts holds (default: as it is, or a month)"},
+    "crawls": {"required": True, "nargs": "+", "help": "Parquet tables of exported posts, of which later ones win"},
+    "rescan": {"action": "store_true", "help": "list finished folders too, to find files that were edited in place"},
+    "goods": {"required": True, "help": "Parquet table of outlined photographs of goods"},
+    "labels": {"required": True, "help": "Parquet table of the stored pictures' outlines"},
+    "output": {"required": True, "help": "folder for the tuned model, its boxes and its accuracy"},
+    "tuned": {"help": "output folder of finetune, whose model is used instead of the colour model"},
     "posts": {"required": True, "help": "Parquet table of exported posts"},
     "lake": {"required": True, "help": "root of the message lake"},
     "pictures": {"required": True, "help": "picture store: a folder named images, with one folder per channel"},
@@ -81,7 +90,7 @@ def load(arguments: Arguments) -> Any:
 def ingest(arguments: Arguments) -> Any:
     """Upsert only the collectors' files that are new or changed since the last call."""
     table = _warehouse(arguments).raw_messages
-    files = batches.watch_lake(table.spark, arguments.lake, f"{table.location}/landing")
+    files = batches.watch_lake(table.spark, arguments.lake, f"{table.location}/landing", arguments.rescan)
     raw_tables.ingest_lake_files(files, table, f"{table.location}/checkpoint", arguments.now)
     return {"version": table.version().number, "bytes_freed": table.free_unused()}
 
@@ -103,12 +112,31 @@ def detect(arguments: Arguments) -> Any:
 def detect_new(arguments: Arguments) -> Any:
     """Analyse only the pictures that are new or changed since the last call, and upsert their detections."""
     table = _warehouse(arguments).raw_detections
-    files = batches.watch_pictures(table.spark, arguments.pictures, f"{table.location}/landing")
+    files = batches.watch_pictures(table.spark, arguments.pictures, f"{table.location}/landing", arguments.rescan)
     checkpoint = f"{table.location}/checkpoint"
     raw_tables.detect_new_pictures(files, _model(arguments), table, checkpoint, arguments.min_confidence, arguments.now)
     return {"version": table.version().number, "bytes_freed": table.free_unused()}
 
 
+def register_pictures(arguments: Arguments) -> Any:
+    """Bring the registry of distinct pictures up to date, analysing only contents that are new to the model."""
+    registry = PictureRegistry(get_spark(), _warehouse(arguments).picture_registry)
+    return registry.register(arguments.pictures, _model(arguments), arguments.min_confidence)
+
+
+def finetune(arguments: Arguments) -> Any:
+    """Teach the colour model the outlined goods, save it for --tuned, and count the pictures by their new category."""
+    spark = get_spark()
+    analysed = detection.tune_and_detect(
+        read_parquet(spark, arguments.goods, schemas.GOODS_PHOTOS, spread=True),
+        read_pictures(spark, arguments.pictures),
+        read_parquet(spark, arguments.labels, schemas.IMAGE_LABELS),
+        read_parquet(spark, arguments.classes, schemas.OBJECT_CLASSES),
+        arguments.output,
+    )
+    return dict(analysed.groupBy("image_category").count().collect())
+
+
 def load_detections(arguments: Arguments) -> Any:
     """Upsert detection CSV files into the raw detection table."""
     return loading.load_detection_csv(arguments.csv, _warehouse(arguments).raw_detections, arguments.now)
@@ -124,8 +152,21 @@ def build(arguments: Arguments) -> Any:
     return [result.asDict() for result in messages.rows.union(images.rows).collect()]
 
 
+def publish_catalog(arguments: Arguments) -> Any:
+    """Rebuild all marts, publish them with statistics of every column, and print their data dictionary."""
+    dictionary = builds.publish_catalog(_warehouse(arguments), arguments.now, _identity(arguments))
+    return [entry.asDict() for entry in dictionary.collect()]
+
+
+def merge_renames(arguments: Arguments) -> Any:
+    """Load crawls, and publish a message fact in which renamed channels have each post once."""
+    crawls = [read_parquet(get_spark(), path, schemas.CHANNEL_POSTS) for path in arguments.crawls]
+    merged = renames.merge_renamed_channels(_warehouse(arguments), crawls, arguments.now)
+    return {"posts": merged.count(), "seen_under_several_names": merged.where("names_seen > 1").count()}
+
+
 def update(arguments: Arguments) -> Any:
-    """Replace only the days of both facts that the loads since their last build touch, and check the image fact."""
+    """Replace only those folders of both facts that the loads since their last build touch; check the image fact."""
     warehouse = _warehouse(arguments)
     days = builds.update_message_fact(warehouse).count()
     report = builds.update_image_fact(warehouse, arguments.now, _identity(arguments))
@@ -172,19 +213,23 @@ def visual_content(arguments: Arguments) -> Any:
 
 
 _LANDING = "posts lake channels posts-per-channel"
-_DETECTION = "pictures csv classes weights min-confidence"
+_DETECTION = "pictures csv classes weights tuned min-confidence"
 _CHECKS = "warehouse now ids-per-channel report-only"
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], Any], str]] = {
-    "nightly": (run_nightly, f"{_CHECKS} buckets {_LANDING} {_DETECTION}"),
+    "nightly": (run_nightly, f"{_CHECKS} buckets grain {_LANDING} {_DETECTION}"),
     "land": (land, _LANDING),
-    "load": (load, "warehouse buckets lake now"),
-    "ingest": (ingest, "warehouse buckets lake now"),
-    "catch-up": (run_catch_up, "warehouse buckets posts first-run last-run"),
+    "load": (load, "warehouse lake now"),
+    "ingest": (ingest, "warehouse lake rescan now"),
+    "catch-up": (run_catch_up, "warehouse posts first-run last-run"),
     "detect": (detect, _DETECTION),
-    "detect-new": (detect_new, "warehouse buckets pictures classes weights min-confidence now"),
+    "detect-new": (detect_new, "warehouse buckets pictures classes weights tuned min-confidence rescan now"),
+    "register-pictures": (register_pictures, "warehouse pictures classes weights tuned min-confidence"),
+    "finetune": (finetune, "goods pictures labels classes output"),
     "load-detections": (load_detections, "warehouse buckets csv now"),
-    "build": (build, _CHECKS),
+    "build": (build, f"{_CHECKS} buckets grain"),
+    "catalog": (publish_catalog, "warehouse now ids-per-channel buckets grain"),
+    "merge-renames": (merge_renames, "warehouse crawls now"),
     "update": (update, _CHECKS),
     "unused": (unused, "warehouse"),
     "check": (check, _CHECKS),
@@ -203,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for option in option_names.split():
             subcommand.add_argument(f"--{option}", **OPTIONS[option])
-        subcommand.set_defaults(job=job, now=utc_now(), buckets=None)
+        subcommand.set_defaults(job=job, now=utc_now(), buckets=None, grain=None)
     arguments = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -218,7 +263,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(arguments: Arguments) -> Warehouse:
-    return Warehouse(get_spark(), arguments.warehouse, buckets=arguments.buckets)
+    return Warehouse(get_spark(), arguments.warehouse, buckets=arguments.buckets, grain=arguments.grain)
 
 
 def _fetches(arguments: Arguments) -> DataFrame:
@@ -230,6 +275,8 @@ def _identity(arguments: Arguments) -> Sequence[str]:
 
 
 def _model(arguments: Arguments) -> Model:
+    if arguments.tuned:
+        return detection.load_tuned_model(get_spark(), arguments.tuned)
     classes = read_parquet(get_spark(), arguments.classes, schemas.OBJECT_CLASSES)
     return neural_model(arguments.weights, classes) if arguments.weights else colour_model(classes)
 

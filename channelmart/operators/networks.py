@@ -1,16 +1,15 @@
-"""How channels are tied to each other: by shared adverts, by mentions, or by being one channel renamed."""
+"""How channels are tied to each other: by shared adverts or by mentions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import text
-from channelmart.functions.keys import fingerprint, surrogate_key
+from channelmart.functions.keys import fingerprint
 from channelmart.operators import graphs
-from channelmart.operators.skew import Lookup, with_previous, with_running_sum
+from channelmart.operators.skew import Lookup
 from channelmart.sources.scratch import materialize
 
 MIN_ADVERT_LENGTH = 40
-MIN_RENAME_POSTS = 3
 
 
 def copy_rings(posts: DataFrame, min_length: int = MIN_ADVERT_LENGTH) -> DataFrame:
@@ -55,83 +54,3 @@ def mention_rank(posts: DataFrame) -> DataFrame:
         .select(F.col("node").alias("channel_name"), "mentioned_by", F.col("rank").alias("influence"))
         .fillna({"mentioned_by": 0})
     )
-
-
-def channel_history(raw_messages: DataFrame, fetches: DataFrame, min_posts: int = MIN_RENAME_POSTS) -> DataFrame:
-    """The channel dimension with effective dates: one ``channel_id`` across renames, and a version per run of a name.
-
-    The tables carry no channel id, but a renamed channel's old posts are collected again under its new name.
-    So one name follows another if at least ``min_posts`` posts, with equal id, time and text, are next seen
-    under it. A version lasts until the channel is first seen under another name, which may be an earlier one, and
-    the first opens with the channel's first post. So every post falls in exactly one. ``channel_key`` joins to the
-    facts, and ``channel_id`` is the key of the channel's first name.
-    """
-    columns = "channel_name", "message_id", "message_text"
-    stored = raw_messages.select(*columns, "message_date", F.coalesce("loaded_at", "message_date"), F.lit(False))
-    fetched = fetches.select(*columns, "posted_at", F.col("fetched_at").alias("seen_at"), F.lit(True).alias("is_fetch"))
-    sightings = fetched.union(stored).dropna(subset="posted_at")
-    linked = graphs.connected_components(_renames(sightings, min_posts))
-    components = Lookup(linked.select(F.col("node").alias("channel_name"), "component"), ["channel_name"])
-
-    visits = sightings.groupBy("channel_name", F.when(F.col("is_fetch"), F.col("seen_at")).alias("fetched_at")).agg(
-        F.min("seen_at").alias("seen_at"), F.min("posted_at").alias("first_post_at")
-    )
-    channel = F.to_json(F.struct("component", F.when(F.isnull("component"), F.col("channel_name")).alias("name")))
-    timeline = materialize(_in_time(components.join_to(visits, "left").withColumn("channel", channel)))
-    steps = with_previous(timeline, ["channel"], ["seen_at", "channel_name"], ["channel_name"])
-    return _versions(materialize(steps.where(~F.col("previous.channel_name").eqNullSafe(F.col("channel_name")))))
-
-
-def _in_time(visits: DataFrame) -> DataFrame:
-    """When each ``channel`` was ``seen_at`` under each name, and when it was ``opened_at``.
-
-    A load rewrites the stored rows' times, so these count only where they precede the channel's fetches. Otherwise
-    a stored name dates from its first post, unless the fetches already account for it and another is stored too.
-    """
-    is_stored, visits = F.isnull("fetched_at"), materialize(visits)
-    channels = visits.groupBy("channel").agg(
-        F.min("fetched_at").alias("first_fetch_at"),
-        F.min(F.least("seen_at", "first_post_at")).alias("opened_at"),
-        F.count_if(is_stored).alias("stored_names"),
-    )
-    names = visits.groupBy("channel", "channel_name").agg(F.bool_or(~is_stored).alias("was_fetched"))
-    known = Lookup(names.join(channels, "channel"), ["channel", "channel_name"]).join_to(visits)
-    is_reloaded = is_stored & F.coalesce(F.col("seen_at") >= F.col("first_fetch_at"), F.lit(False))
-    return (
-        known.where(~(is_reloaded & F.col("was_fetched") & (F.col("stored_names") > 1)))
-        .withColumn("seen_at", F.when(is_reloaded, F.col("first_post_at")).otherwise(F.col("seen_at")))
-        .select("channel", "channel_name", "seen_at", "opened_at")
-        .distinct()
-    )
-
-
-def _versions(changes: DataFrame) -> DataFrame:
-    """Number the sightings at which a channel's name changes, and end each version where the next begins."""
-    order, is_first = ["seen_at", "channel_name"], F.isnull("previous")
-    first_keys = changes.where(is_first).select("channel", surrogate_key("channel_name").alias("channel_id"))
-    identified = Lookup(first_keys, ["channel"]).join_to(changes.drop("previous", "block")).withColumn("one", F.lit(1))
-    chained = materialize(with_previous(identified, ["channel_id"], order, order))
-    ends = chained.where(~is_first).select("previous.*", F.col("seen_at").alias("valid_to"))
-    return (
-        with_running_sum(chained, ["channel_id"], order, "one")
-        .join(ends, order, "left")
-        .select(
-            "channel_id",
-            F.col("running").cast("int").alias("version_no"),
-            surrogate_key("channel_name").alias("channel_key"),
-            "channel_name",
-            F.when(is_first, F.col("opened_at")).otherwise(F.col("seen_at")).alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-        )
-    )
-
-
-def _renames(sightings: DataFrame, min_posts: int) -> DataFrame:
-    """The pairs of an old and a new name between which enough posts have moved."""
-    post = fingerprint(F.concat_ws("|", "message_id", "posted_at", "message_text")).alias("post")
-    with_text = sightings.where(F.col("message_text") != "")
-    firsts = with_text.groupBy(post, "channel_name").agg(F.min("seen_at").alias("at"))
-    moves = with_previous(materialize(firsts), ["post"], ["at", "channel_name"], ["at", "channel_name"])
-    pairs = moves.where(F.col("previous.at") < F.col("at")).select("previous.channel_name", "channel_name")
-    return pairs.toDF("source", "target").groupBy("source", "target").count().where(F.col("count") >= min_posts)

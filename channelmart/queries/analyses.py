@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelmart.operators import activity, channels, networks, trends, visual
+from channelmart.operators import activity, channel_identity, channels, networks, trends, visual
 from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.queries.inputs import TODAY
 from channelmart.sources import storage
 from channelmart.sources.datasets import read_table, table_path
-from channelmart.sources.scratch import output_folder
+from channelmart.sources.scratch import materialize, output_folder
 from channelmart.sources.tables import publish
 
 
@@ -275,5 +275,9 @@ def dim_channels_history(spark: SparkSession, data_dir: str, output_dir: str | N
     fetches = read_table(spark, data_dir, "channel_posts")
     if storage.exists(spark, table_path(data_dir, "recrawl_posts")):
         fetches = fetches.union(read_table(spark, data_dir, "recrawl_posts"))
-    history = networks.channel_history(read_table(spark, data_dir, "raw_messages"), fetches)
+    sightings = materialize(channel_identity.sightings_of(read_table(spark, data_dir, "raw_messages"), fetches))
+    history = channel_identity.channel_history(sightings)
     return publish(history, f"{output_folder(spark, output_dir)}/dim_channels_history")
+
+
+DIM_CHANNELS_HISTORY_SQL = f"WITH RECURSIVE {sql.CHANNEL_HISTORY} SELECT * FROM channel_history"

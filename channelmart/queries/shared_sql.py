@@ -234,3 +234,26 @@ def picture_detections_from(rows: str) -> str:
         confidence_score::VARCHAR, image_category, num_detections::VARCHAR] AS fields
     FROM {rows}),
 {typed_detections_from("picture_fields")}"""
+
+CHANNEL_HISTORY = """post_rows AS (
+    SELECT 0 AS crawl_no, NULL AS fetch_id, loaded_at AS seen_at, message_date AS posted_at, * FROM raw_messages
+    UNION ALL BY NAME SELECT 1 AS crawl_no, fetched_at AS seen_at, * FROM channel_posts
+    UNION ALL BY NAME SELECT 2 AS crawl_no, fetched_at AS seen_at, * FROM recrawl_posts),
+follows AS (
+    SELECT channel_name AS name, next_name
+    FROM (SELECT *, lead(channel_name)
+            OVER (PARTITION BY message_id, posted_at, message_text ORDER BY seen_at, channel_name) AS next_name
+        FROM post_rows WHERE seen_at IS NOT NULL AND posted_at IS NOT NULL AND message_text <> '')
+    WHERE next_name <> channel_name GROUP BY ALL HAVING count(DISTINCT message_id) >= 3),
+connected(name, other) AS (
+    SELECT DISTINCT channel_name, channel_name FROM post_rows
+    UNION SELECT connected.name, ties.next_name
+    FROM connected JOIN (FROM follows UNION SELECT next_name, name FROM follows) ties ON ties.name = other),
+name_changes AS (
+    SELECT * FROM (SELECT DISTINCT channel_name, seen_at FROM post_rows WHERE seen_at IS NOT NULL)
+    JOIN (SELECT name AS channel_name, min(other) AS channel FROM connected GROUP BY name) USING (channel_name)
+    QUALIFY channel_name IS DISTINCT FROM lag(channel_name) OVER (PARTITION BY channel ORDER BY seen_at, channel_name)),
+channel_history AS (
+    SELECT md5(first(channel_name) OVER in_time) AS channel_key, (row_number() OVER in_time)::INT AS version_no,
+        channel_name, seen_at AS valid_from, lead(seen_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current
+    FROM name_changes WINDOW in_time AS (PARTITION BY channel ORDER BY seen_at, channel_name))"""

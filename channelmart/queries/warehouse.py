@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import keys
 from channelmart.operators import activity, audits, marts, quality
-from channelmart.plans import builds, loading, nightly
+from channelmart.plans import builds, loading, nightly, renames
 from channelmart.queries import inputs
 from channelmart.queries import shared_sql as sql
 from channelmart.queries.inputs import RUN_TIME
@@ -118,7 +118,7 @@ FROM images"""
 def materialize_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every layer to the catalog, and count the rows that a SQL user sees under each name."""
     warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections")
-    builds.publish_models(warehouse, quality.ALL_MODELS)
+    builds.publish_models(warehouse, quality.ALL_MODELS, column_statistics=True)
     names = ["raw.messages", "raw.detections", "staging.stg_messages", *(f"marts.{name}" for name in warehouse.marts)]
     return quality.row_counts({name: spark.table(warehouse.namespace_prefix + name) for name in names})
 
@@ -134,12 +134,24 @@ UNION ALL SELECT 'marts.fct_messages', count(*) FROM posts
 UNION ALL SELECT 'marts.fct_image_detections', count(*) FROM images"""
 
 
+def publish_mart_catalog(
+    spark: SparkSession, data_dir: str, buckets: int = 4, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the marts as described catalog tables, and return the data dictionary that the catalog then holds.
+
+    Both facts are partitioned by month, and the message fact is also bucketed by post. Row and null counts are exact,
+    and distinct counts are the catalog's estimates.
+    """
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections", buckets=buckets)
+    return builds.publish_catalog(warehouse, RUN_TIME)
+
+
 def incremental_fct_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the message fact by day, load the lake, and replace only the days that the load touches.
 
     Returns those days' rows and views before and after. A fact already stored in ``output_dir`` is the "before".
     """
-    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages")
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", grain="day")
     if not warehouse.marts["fct_messages"].exists():
         builds.store_marts(warehouse, ["fct_messages"])
     loading.load_lake(table_path(data_dir, "lake_files"), warehouse.raw_messages, RUN_TIME)
@@ -158,7 +170,7 @@ GROUP BY date_key"""
 
 def incremental_image_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the image fact, load the lake and the CSV files, apply them to it, and show what became of each row."""
-    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections")
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages", "raw_detections", grain="day")
     fact = warehouse.marts["fct_image_detections"]
     if not fact.exists():
         builds.store_marts(warehouse, quality.IMAGE_MODELS)
@@ -191,7 +203,7 @@ def warehouse_freshness(spark: SparkSession, data_dir: str, output_dir: str | No
     if not warehouse.marts["fct_messages"].exists():
         builds.build_message_marts(warehouse, now=RUN_TIME)
     else:
-        warehouse.publish_views(["stg_messages", "fct_messages"])
+        warehouse.publish(["stg_messages", "fct_messages"])
     loading.load_lake(table_path(data_dir, "lake_files"), warehouse.raw_messages, RUN_TIME)
     return builds.freshness(warehouse)
 
@@ -265,6 +277,27 @@ SELECT channel_name, count(*) AS raw_rows, count(*) FILTER (message_date IS NULL
 FROM raw_messages GROUP BY channel_name"""
 
 
+def merge_renamed_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load both crawls, and publish a fact in which a renamed channel has each post once, under its new name."""
+    crawls = [read_table(spark, data_dir, name) for name in ("channel_posts", "recrawl_posts")]
+    warehouse = inputs.warehouse(spark, data_dir, output_dir, "raw_messages")
+    return renames.merge_renamed_channels(warehouse, crawls, RUN_TIME)
+
+
+MERGE_RENAMED_CHANNELS_SQL = f"""
+WITH RECURSIVE {sql.CHANNEL_HISTORY}, names AS (
+    SELECT DISTINCT any_name.channel_name, channel_key, last_name.channel_name AS current_name
+    FROM channel_history any_name JOIN channel_history last_name USING (channel_key) WHERE last_name.is_current),
+keyed AS (SELECT * REPLACE (coalesce(channel_key, md5(channel_name)) AS channel_key)
+    FROM post_rows LEFT JOIN names USING (channel_name))
+SELECT channel_key, message_id, coalesce(current_name, channel_name) AS channel_name, posted_at AS message_timestamp,
+    coalesce(message_text, '') AS message_text, coalesce(views, 0) AS views, coalesce(forwards, 0) AS forwards,
+    (count(DISTINCT keyed.channel_name) OVER (PARTITION BY channel_key, message_id))::INT AS names_seen
+FROM keyed
+QUALIFY year(posted_at) BETWEEN 2020 AND 2030 AND row_number() OVER (PARTITION BY channel_key, message_id
+    ORDER BY crawl_no DESC, seen_at DESC NULLS LAST, fetch_id DESC, keyed.channel_name DESC) = 1"""
+
+
 def activity_summary_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard table of posts and engagement by channel, month and day."""
     levels = activity.summary_levels(inputs.posts(spark, data_dir))

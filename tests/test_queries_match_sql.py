@@ -10,7 +10,7 @@ import pytest
 from channelmart import queries
 from channelmart.operators import skew
 from channelmart.queries import warehouse
-from channelmart.sources import tables
+from channelmart.sources import keyed
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -100,18 +100,18 @@ def test_query_matches_its_sql_when_no_lookup_is_small_enough_to_broadcast(spark
 
 
 @pytest.mark.parametrize(
-    ("name", "buckets"),
+    ("name", "slice_rows"),
     [
-        ("catch_up_nightly_runs", 1),
-        ("incremental_ingest", 1000),
-        ("stream_channel_activity", 1000),
+        ("catch_up_nightly_runs", 10**6),
+        ("incremental_ingest", 1),
+        ("stream_channel_activity", 1),
+        ("stream_posting_bursts", 10**6),
         ("stream_posting_bursts", 1),
-        ("stream_posting_bursts", 1000),
-        ("stream_image_engagement", 1000),
+        ("stream_image_engagement", 1),
     ],
 )
-def test_query_matches_its_sql_with_one_bucket_or_mostly_empty_ones(spark, awkward_dir, monkeypatch, name, buckets):
-    monkeypatch.setattr(tables, "DEFAULT_BUCKETS", buckets)
+def test_query_matches_its_sql_with_one_slice_or_tiny_ones(spark, awkward_dir, monkeypatch, name, slice_rows):
+    monkeypatch.setattr(keyed, "MIN_SLICE_ROWS", slice_rows)
     query, sql = QUERIES[name]
     assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
 
