@@ -187,7 +187,8 @@ def freshness(warehouse: Warehouse) -> DataFrame:
     """How far each channel's published message facts lag behind the published raw table. Nothing is written."""
     names = "raw.messages", "staging.stg_messages", "marts.fct_messages"
     raw, staged, fact = (warehouse.spark.table(warehouse.namespace_prefix + name) for name in names)
-    return audits.fact_freshness(raw, staged, fact, marts.message_fact(staged, warehouse.calendar))
+    rebuilt = marts.message_fact(staged, warehouse.calendar)
+    return audits.fact_freshness(raw, staged, fact.select(*rebuilt.columns), rebuilt)
 
 
 def _built_from(fact: PartitionedTable, mark: str) -> int:
