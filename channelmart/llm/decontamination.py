@@ -46,7 +46,7 @@ def find_contamination(
 
     Null texts have no words, and an item without words has no window. Every document row, repeated or without id,
     gives one row. Items with the same ``item_id`` count as one, and a null id as the empty string. An empty
-    benchmark contaminates nothing. Other columns are ignored.
+    benchmark contaminates nothing. Documents and items of any length are searched whole. Other columns are ignored.
     """
     if not 1 <= shingle_words <= window_words or not 0 < min_containment <= 1:
         raise ValueError("shingles must fit in a window, and containment must lie above 0 and up to 1")

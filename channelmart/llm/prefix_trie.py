@@ -162,7 +162,7 @@ def _node_id(total: Column) -> Column:
 
 
 def _deal(prefixes: DataFrame, shards: int, trunk_members: int, band_turns: int) -> DataFrame:
-    """Give each visit its ``band``, its ``level`` in that and its ``shard``, and tell it what no shard can see alone."""
+    """Give each visit its ``band``, its ``level`` in that and its ``shard``, and what no shard can see alone."""
     whole = F.min("conv_id").alias("trunk_conv_id"), F.min("is_end").alias("is_trunk_leaf")
     nodes = prefixes.groupBy("node_id").agg(F.count("*").alias("members"), *whole)
     trunk = Lookup(nodes.where(F.col("members") > trunk_members).drop("members"), ["node_id"])
@@ -193,8 +193,9 @@ def _with_totals_from_below(visits: DataFrame, shards: int, band_turns: int) ->
     that conversation's path, so each of them receives it once.
     """
     place = ["visitor", "depth"]
-    openings = _solve_shards(visits.where("band > 0"), shards).where("opens_band").withColumn("visitor", F.col("conv_id"))
-    credited = openings.groupBy(*place).agg(*[F.sum(name).alias(name) for name in _TOTALS])
+    openings = _solve_shards(visits.where("band > 0"), shards).where("opens_band")
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    credited = openings.withColumnRenamed("conv_id", "visitor").groupBy(*place).agg(*sums)
     from_here_on = Window.partitionBy("visitor").orderBy(F.desc("depth"))
     closes_band = F.col("level") == band_turns
     closing = visits.where(closes_band).drop(*_TOTALS).join(credited, place, "left")

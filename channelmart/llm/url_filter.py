@@ -118,8 +118,8 @@ def filter_urls(pages: DataFrame, rules: Iterable[UrlRule] = (), vocabulary: Url
 
     The verdict is the rule's if there is one, and otherwise the vocabulary's. The host is all between ``://`` and
     the path, with A-Z lower-cased. A null address, or one without ``://``, has an empty host and path, so only the
-    vocabulary judges it. Every row, repeated or not, gives one row. Other columns pass through, but those named
-    like an added one are replaced.
+    vocabulary judges it. An address of any length is searched whole. Every row, repeated or not, gives one row. Other
+    columns pass through, but those named like an added one are replaced.
     """
     rule_book, terms = RuleBook(rules), vocabulary or UrlVocabulary()
 

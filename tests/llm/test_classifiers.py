@@ -1,6 +1,10 @@
 """Toxicity and language models, by held-out accuracy. Insults, groups and languages are made up."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 
 from channelmart.llm import language_id, queries, toxicity
 from channelmart.llm.factorization_machine import FactorizationMachine, SparseRows
+from channelmart.llm.words import GOLDEN_GAMMA, Words
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -43,6 +48,28 @@ def test_pairs_of_insult_and_group_are_learned_where_linear_weights_fail():
     assert accuracy(factors=0) < 0.8 and accuracy(factors=4) > 0.95
 
 
+def test_a_texts_score_is_that_of_a_plain_loop_over_its_terms_and_their_pairs():
+    texts = [prose(n, 12) + f" {INSULTS[n % 3]}, {GROUPS[n % 2].title()}!" * (n % 4 == 0) for n in range(200)]
+    model = toxicity.fit_toxicity(pa.array(texts), np.arange(200) % 4 == 0)
+    machine, numbers = model.machine, {term: number for number, term in enumerate(model.terms)}
+
+    def plain_score(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        terms = (term for word in words for term in toxicity._hashed_terms(Words(pa.array([word])))[0])
+        counts, amounts = Counter(numbers[term] for term in terms if term in numbers), {}
+        ordinary = min((1 + len(counts)) ** -0.5, toxicity.MAX_ORDINARY_TOTAL / (1 + len(counts)))
+        for n, count in counts.items():
+            dilution = (1 + len(words) / toxicity.TYPICAL_WORDS) ** (0.75 * model.salience[n] - 1)
+            amounts[n] = max(model.salience[n] * math.sqrt(count) * dilution, ordinary)
+        logit = machine.bias[0] + sum(machine.weights[n] * amount for n, amount in amounts.items())
+        for (a, first), (b, second) in combinations(amounts.items(), 2):
+            logit += machine.factors[:, a] @ machine.factors[:, b] * first * second
+        return 1 / (1 + math.exp(-logit))
+
+    unseen = ["", "Snarg", prose("a", 60), f"{prose('b', 400)} blorf zorbians", "gribbles… quellites quellites"]
+    assert model.score(pa.array(unseen)) == pytest.approx(list(map(plain_score, unseen)), rel=1e-3)
+
+
 def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     examples = [(n, prose(n, 40) + f" {INSULTS[n % 3]} snarg!" * (n % 4 == 0)) for n in range(100, 400)]
     labels = [(n, int(n % 4 == 0)) for n, _ in examples] + [(None, 1), (1, None), (101, 1), (101, 0), (999, 1)]
@@ -67,6 +94,14 @@ def test_held_out_toxic_documents_rank_high_and_clean_ones_stay(spark, sample_di
     assert np.mean(toxic[:, None] > clean) > 0.9 and np.mean(clean < 0.5) > 0.97
 
 
+def test_with_thousands_of_labels_most_held_out_toxic_documents_are_flagged(spark, sample_dir):
+    larger_dir = f"{sample_dir}/../sf0.1"
+    scored = queries.document_toxicity(spark, larger_dir).where("held_out")
+    judged = scored.join(spark.read.parquet(f"{larger_dir}/labels.parquet"), "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     rows = [(prose((name, n), 60, syllables), name) for name, syllables in LANGUAGES.items() for n in range(40)]
@@ -74,6 +109,24 @@ def language_model(spark):
     return language_id.train_language_id(literal_rows(spark, rows, "text string, lang string"))
 
 
+def test_a_prediction_is_the_softmax_of_a_plain_mean_over_n_grams(language_model):
+    def bucket(ngram):
+        hashed = 1
+        for character in ngram:
+            hashed = (hashed + ord(character)) * int(GOLDEN_GAMMA) % 2**64
+        return (hashed >> 64 - language_id.BUCKET_BITS) + 1
+
+    texts = ["Ta", "tare, Schö!", prose(1, 300, LANGUAGES["bb"]), "ми tami ми"]
+    for text, language, score, _ in zip(texts, *language_model.predict(pa.array(texts)), strict=True):
+        words, sizes = [f"\0{word}\0" for word in re.findall(r"\w+", text.lower())], range(1, language_id.MAX_NGRAM + 1)
+        ngrams = [word[at : at + n] for word in words for n in sizes for at in range(len(word) - n + 1)]
+        mean = np.mean([language_model.embeddings[:, bucket(ngram)] for ngram in ngrams if ngram != "\0"], axis=0)
+        scale, growth, _ = language_model.calibration
+        logits = mean @ language_model.weights * scale * min(len(words), language_id.CALIBRATION_WORDS) ** growth
+        assert language == language_model.languages[logits.argmax()]
+        assert score == pytest.approx(1 / np.exp(logits - logits.max()).sum(), rel=1e-3)
+
+
 def test_scores_are_calibrated_and_accepted_predictions_precise(language_model):
     truths = np.array([*LANGUAGES] * 500)
     texts = pa.array([prose(n, 1 + n % 2, LANGUAGES[name]) for n, name in enumerate(truths)])

@@ -85,8 +85,8 @@ def test_nulls_ties_repeats_and_turnless_conversations_have_their_place(spark):
     rows = [
         *[(1, None, None, None), (1, 0, "user", long), (1, 1, "assistant", "same"), (1, 1, "assistant", "same")],
         *[(2, -(2**63), "user", long), (2, None, "", ""), (2, 5, "b", "z"), (2, 5, "assistant", "same")],
-        *[(3, 0, "", ""), (3, 1, "user", f"{long}."), (4, 0, "a:b", "c"), (5, 0, "a", "b:c"), (None, 0, "user", "lost")],
-        *[(-(2**63), 0, "user", "💊"), (2**63 - 1, 2**63 - 1, "user", "💊")],
+        *[(3, 0, "", ""), (3, 1, "user", f"{long}."), (4, 0, "a:b", "c"), (5, 0, "a", "b:c")],
+        *[(None, 0, "user", "lost"), (-(2**63), 0, "user", "💊"), (2**63 - 1, 2**63 - 1, "user", "💊")],
     ]
     listed = literal_rows(spark, [(1,), (9,), (9,), (10,), (None,)], "conv_id int")
     expected = plain_nodes(plain_conversations(rows) | {9: [], 10: []})

@@ -50,7 +50,7 @@ def test_selection_finds_what_sorting_does_and_each_round_discards_a_quarter(spa
     keys = sorted([(chance.randrange(-9, 9), chance.randrange(-(2**63), 2**63)) for _ in range(400)] + [(0, 0)] * 200)
     table, sizes, choose = literal_rows(spark, keys, "a long, b long").coalesce(2), [], selection.weighted_median
     monkeypatch.setattr(selection, "KEYS_PER_PART", 50)
-    monkeypatch.setattr(selection, "weighted_median", lambda parts: sizes.append(selection._size(parts)) or choose(parts))
+    monkeypatch.setattr(selection, "weighted_median", lambda some: sizes.append(selection._size(some)) or choose(some))
     for rank in (1, 77, 300, 600):
         sizes.clear()
         assert selection.key_at_rank(table, rank) == keys[rank - 1]

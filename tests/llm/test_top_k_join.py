@@ -17,7 +17,7 @@ SMALL_TILES = Layout(tile_bytes=4000)
 
 
 def plain_top_k(asked, data, k, exclude_own_id=True):
-    asked, data = ([(n, v) for n, v in rows if n is not None and v is not None and None not in v] for rows in (asked, data))
+    asked, data = ([row for row in rows if None not in row and None not in row[1]] for rows in (asked, data))
     found = Counter()
     for query_id, query in asked:
         others = [(n, vector) for n, vector in data if n != query_id or not exclude_own_id]
@@ -43,7 +43,8 @@ def dealt(monkeypatch):
 def test_clustered_data_goes_only_to_the_groups_that_need_it(spark, dealt):
     chance = np.random.default_rng(1)
     centres = 1000 * np.vstack([np.eye(6), -np.eye(6)])
-    rows = list(enumerate((centres[chance.integers(0, 12, 1500)] + chance.normal(0, 6, (1500, 6))).astype(int).tolist()))
+    vectors = centres[chance.integers(0, 12, 1500)] + chance.normal(0, 6, (1500, 6))
+    rows = list(enumerate(vectors.astype(int).tolist()))
     assert joined(spark, rows[::3], rows, 4, layout=SMALL_TILES) == plain_top_k(rows[::3], rows, 4)
     # The 500 queries fill ten blocks or more, so without bounds each vector would be copied ten times.
     assert dealt[0].where("NOT is_query").count() < 3 * len(rows)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from channelmart.llm import queries
+from channelmart.llm import queries, url_filter
 from channelmart.llm.url_filter import ALLOW, BLOCK, RuleBook, UrlRule, UrlVocabulary, filter_urls
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
@@ -68,7 +68,21 @@ def test_hits_equal_a_search_for_whole_words(location):
     assert UrlVocabulary(strict=[], soft={}).search(location) == ([], [], 0)
 
 
-def test_every_sample_page_gets_a_verdict(spark, sample_dir):
+def plain_judgement(url):
+    host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+    host = host.lower()
+    fitting = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one.host}") and path.startswith(one.path)]
+    if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
+        return host, path, rule.name, rule.verdict
+    words = f" {' '.join(re.findall(r'[0-9]+|[^\W0-9_]+', host + path.lower()))} "
+    weights = [weight for term, weight in url_filter.SOFT_TERMS.items() if f" {term} " in words]
+    is_blocked = any(f" {term} " in words for term in url_filter.STRICT_TERMS) or sum(weights) >= 1.5
+    return host, path, None, BLOCK if is_blocked else ALLOW
+
+
+def test_every_sample_page_gets_the_verdict_of_a_plain_loop(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir)
-    assert judged.count() == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
+    pages = values(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "url")
+    expected = [(page_id, *plain_judgement(url)) for page_id, url in pages]
+    assert values(judged, "page_id", "host", "path", "rule", "verdict") == expected
     assert set(values(judged.where("rule IS NULL"), "verdict")) == {ALLOW, BLOCK}
