@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 MAX_LABEL_WORDS = 5
 
+# How strongly the markup suggests that an element is *furniture*: a menu, advert, comment or the like.
+NO_HINT, TITLED_SECTION, DOUBTFUL_HINT, PLAIN_HINT = range(4)
+
 # HTML elements by what they do to the flow of text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tr".split())
@@ -25,12 +28,15 @@ _ENDS["tr"] = ("td", "th", "tr")
 _ARTICLE_HINTS = frozenset("article main post entry story".split())
 _HEADER_HINTS = frozenset("header masthead topbar".split())
 _FURNITURE_TAGS = frozenset("nav menu footer aside dialog".split())
-_FURNITURE_HINT = re.compile(
-    r"(top|main|sub|site)?(nav|navbar|navigation|menu|footer|foot)|breadcrumbs?|crumbs?|pagination|pager|toc|toolbar|"
-    r"sidebar|side|aside|rail|widgets?|complementary|contentinfo|copyright|legal|disclaimer|skip|"
-    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|dialog|"
-    r"form|search|login|signup|subscribe|newsletter|share|sharing|social|related|recommended|popular|trending|tags|"
-    r"comments?|commentlist|reply|replies|respond|responses|discussion|feedback|byline|meta"
+_FURNITURE_NAME = re.compile(
+    r"(top|main|sub|site)?(nav|navbar|navigation|menu|footer)|breadcrumbs?|pagination|pager|toc|toolbar|sidebar|aside|"
+    r"widgets?|complementary|contentinfo|copyright|ads?|advert\w*|sponsor\w*|promos?|banner|cookies?|gdpr|popup|modal|"
+    r"dialog|form|login|signup|subscribe|newsletter|comments?|commentlist|byline"
+)
+# Words that name furniture, but also the subjects of articles and of their sections.
+_DOUBTFUL_NAME = re.compile(
+    r"foot|crumbs?|side|rail|legal|disclaimer|skip|promo\w+|consent|notices?|alert|overlay|search|share|sharing|social|"
+    r"related|recommended|popular|trending|tags|reply|replies|respond|responses|discussion|feedback|meta"
 )
 _HINT_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_STATE = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
@@ -51,10 +57,16 @@ class Features(NamedTuple):
 
     A *container* is the section that a paragraph stands in, and the *body* is the container that most looks like
     the article. A *card* is a container that opens with a short label or a link instead of a heading, as comments,
-    teasers and adverts do.
+    teasers and adverts do. ``furniture_hint`` is the strongest hint of any element around the block. The
+    container that follows the body may continue it, and its blocks have its length as ``sequel_words``.
     """
 
     link_density: float
+    words: int
+    previous_words: int
+    next_words: int
+    previous_link_density: float
+    next_link_density: float
     in_body: bool
     in_article: bool
     in_card: bool
@@ -62,33 +74,40 @@ class Features(NamedTuple):
     levels_below_body: int
     after_headline: bool
     is_heading: bool
-    words: int
-    previous_words: int
-    next_words: int
-    previous_link_density: float
-    next_link_density: float
+    furniture_hint: int
+    sequel_words: float
+    container_link_density: float
 
 
 class Element:
     def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None"):
         self.tag, self.parent = tag, parent
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        hints = {tag, *map(str.lower, _HINT_WORDS.findall(_DESCRIBES_STATE.sub("", names)))}
-        if tag in ("html", "body"):
-            hints = set()
+        hints = {tag, *_words_of(_DESCRIBES_STATE.sub("", names))} if tag not in ("html", "body") else set()
         is_hidden = tag in _UNSEEN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         self.is_hidden = bool(is_hidden or (parent and parent.is_hidden))
         self.in_article = bool(hints & _ARTICLE_HINTS or (parent and parent.in_article))
         is_page_header = bool(hints & _HEADER_HINTS) and not self.in_article
         self.may_wrap_article = not is_page_header and tag not in _FURNITURE_TAGS
-        self.is_furniture = is_page_header or any(map(_FURNITURE_HINT.fullmatch, hints))
-        self.holds_article = tag in ("h1", "main")
+        if is_page_header or any(map(_FURNITURE_NAME.fullmatch, hints)):
+            self.hint = PLAIN_HINT
+        else:
+            self.hint = DOUBTFUL_HINT if any(map(_DOUBTFUL_NAME.fullmatch, hints)) else NO_HINT
+        self.anchor = attributes.get("id", "")
         self.depth = parent.depth + 1 if parent else 0
         self.block_element = self if parent is None or tag in _BLOCKS else parent.block_element
+        # Names in program code describe its syntax.
+        is_inline = self.block_element is not self and self.block_element.tag != "pre"
+        self.is_insert = is_inline and (self.hint == PLAIN_HINT or parent.is_insert)
         self.container = self
+        self.opening: Block | None = None
         self.blocks = self.free_words = 0
 
 
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _HINT_WORDS.findall(name)]
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -108,8 +127,17 @@ class Block(NamedTuple):
         return self.plain_words <= MAX_LABEL_WORDS and not self.is_heading
 
 
+class _Run(NamedTuple):
+    text: str
+    element: Element
+    is_link: bool
+
+
 class _BlockParser:
-    """Forgives what browsers forgive: end tags that are missing, stray, or in the wrong order."""
+    """Forgives what browsers forgive: end tags that are missing, stray, or in the wrong order.
+
+    An *insert*, such as an advert in the middle of a sentence, becomes a block of its own after the one around it.
+    """
 
     def __init__(self):
         self.elements = [Element("html", {}, None)]
@@ -117,9 +145,7 @@ class _BlockParser:
         self._current = self.elements[0]
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._link: Element | None = None
-        self._runs: list[str] = []
-        self._holder: Element | None = None
-        self._link_words = 0
+        self._runs: list[_Run] = []
 
     def read(self, html: str) -> None:
         at = 0
@@ -159,17 +185,18 @@ class _BlockParser:
             self._end_block()
 
     def _add_text(self, written: str) -> None:
-        if self._current.is_hidden or not written:
-            return
-        self._runs.append(text := unescape(written))
-        if text.strip():
-            self._holder = self._current.block_element if self._holder else self._current
-            self._link_words += len(text.split()) if self._link else 0
+        if written and not self._current.is_hidden:
+            self._runs.append(_Run(unescape(written), self._current, self._link is not None))
 
     def _end_block(self) -> None:
-        if words := "".join(self._runs).split():
-            self.blocks.append(Block(" ".join(words), len(words), min(self._link_words / len(words), 1), self._holder))
-        self._runs, self._holder, self._link_words = [], None, 0
+        for is_insert in (False, True) if self._runs else ():
+            runs = [run for run in self._runs if run.element.is_insert == is_insert]
+            if words := "".join(run.text for run in runs).split():
+                holder, *others = (run.element for run in runs if run.text.strip())
+                density = min(sum(len(run.text.split()) for run in runs if run.is_link) / len(words), 1)
+                element = holder.block_element if others and not is_insert else holder
+                self.blocks.append(Block(" ".join(words), len(words), density, element))
+        self._runs = []
 
     def _close(self, element: Element) -> None:
         while self._current.depth >= element.depth:
@@ -180,15 +207,12 @@ class _BlockParser:
 
 
 def described_blocks(html: str) -> list[tuple[str, Features]]:
-    """A page's visible blocks in order, with references decoded and white space collapsed, and their features.
-
-    *Furniture*, which the markup itself calls a menu, advert, comment or the like, only serves as neighbours.
-    """
+    """All of a page's visible blocks and their features, with references decoded and white space collapsed."""
     parser = _BlockParser()
     parser.read(html)
     blocks = parser.blocks
     _settle_elements(parser.elements, blocks)
-    free = [block for block in blocks if not block.element.is_furniture]
+    free = [block for block in blocks if block.element.hint <= TITLED_SECTION]
     headlines = [block for block in free if block.element.block_element.tag == "h1"]
     headlines = [block for block in headlines if block.element.in_article or block.link_density < 1]
     headline = max(headlines, key=lambda block: (block.element.in_article, block.words > 3), default=None)
@@ -199,6 +223,7 @@ def described_blocks(html: str) -> list[tuple[str, Features]]:
     cards = {container for container, block in openings.items() if block.is_label}
     body = _find_body(own_words, cards, headline)
     levels = _levels_below(body, parser.elements)
+    sequel, link_densities = _container_after(levels, free), _link_densities(blocks)
 
     edge = Block("", 0, 0.0, parser.elements[0])
     described, after_headline = [], headline is None
@@ -222,39 +247,81 @@ def described_blocks(html: str) -> list[tuple[str, Features]]:
             next_words=following.words,
             previous_link_density=previous.link_density,
             next_link_density=following.link_density,
+            furniture_hint=element.hint,
+            sequel_words=own_words[sequel] if element.container is sequel else 0,
+            container_link_density=link_densities[element.container],
         )
-        if not element.is_furniture:
-            described.append((block.text, features))
+        described.append((block.text, features))
     return described
 
 
 def _settle_elements(elements: list[Element], blocks: list[Block]) -> None:
-    """Find each element's container, and pass furniture marks down. Parents come before their children.
-
-    An element that holds the headline and more text than the rest of the page wraps the article, whatever its name.
-    """
+    """Find each element's container, weigh its hint by what it holds, and pass that down. Parents come first."""
     for block in blocks:
         block.element.blocks += 1
         block.element.free_words += block.plain_words
-    root, *inner = elements
-    for element in reversed(inner):
+        element = block.element
+        while element and not element.opening:
+            element.opening, element = block, element.parent
+    for element in reversed(elements[1:]):
+        if element.hint and _is_titled_section(element):
+            element.hint = TITLED_SECTION
         element.parent.blocks += element.blocks
-        element.parent.holds_article |= element.holds_article
-        if not element.is_furniture:
+        if element.hint <= TITLED_SECTION:
             element.parent.free_words += element.free_words
-    wrappers = {None}
-    for element in inner:
-        if element.holds_article and element.may_wrap_article and element.free_words > root.free_words:
-            while element not in wrappers:
-                wrappers.add(element)
-                element = element.parent
-    for element in inner:
+    wrappers = _wrappers(elements)
+    for element in elements[1:]:
         is_wrapper = element in wrappers and element.may_wrap_article
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        element.hint = max(element.parent.hint, NO_HINT if is_wrapper else element.hint)
         if element.tag not in _SECTIONS or (element.blocks < 2 and element.tag not in ("article", "main")):
             element.container = element.parent.container
 
 
+def _is_titled_section(element: Element) -> bool:
+    """Whether a name may well be that of a subject: a doubtful one over a heading, or an anchor that spells it."""
+    if not element.opening or not element.opening.is_heading:
+        return element.hint == DOUBTFUL_HINT and element.tag in ("article", "section") and element.in_article
+    anchor = _words_of(element.anchor)
+    return element.hint == DOUBTFUL_HINT or (len(anchor) > 1 and anchor == _words_of(element.opening.text))
+
+
+def _wrappers(elements: list[Element]) -> set[Element | None]:
+    """What holds the article's title and more text than the rest of the page wraps it, whatever its name.
+
+    A lesser heading or an ``article`` counts as the title only where the rest of the page has nothing of the kind.
+    """
+    root, unhinted, lesser = elements[0], {None}, ("h2", "article")
+    for element in elements:
+        if element.parent in unhinted and element.hint <= TITLED_SECTION:
+            unhinted.add(element)
+    has_title = any(one.tag in ("h1", *lesser) and one.free_words for one in unhinted - {None})
+    holders, wrappers = set(), {None}
+    for element in reversed(elements[1:]):
+        if element in holders or element.tag in ("h1", "main") or (element.tag in lesser and not has_title):
+            holders.add(element.parent)
+            if element in wrappers or (element.may_wrap_article and element.free_words > root.free_words):
+                wrappers |= {element, element.parent}
+    return wrappers
+
+
+def _container_after(body: dict[Element, int], blocks: list[Block]) -> Element | None:
+    """The container in which the text goes on after the body's last block, links apart."""
+    sequel = None
+    for block in reversed(blocks):
+        if block.element in body:
+            return sequel
+        sequel = block.element.container if block.link_density < 1 else sequel
+    return None
+
+
+def _link_densities(blocks: list[Block]) -> dict[Element, float]:
+    words, plain_words = Counter(), Counter()
+    for block in blocks:
+        words[block.element.container] += block.words
+        plain_words[block.element.container] += block.plain_words
+    return {container: 1 - plain_words[container] / count for container, count in words.items()}
+
+
 def _find_body(own_words: Counter[Element], cards: set[Element], headline: Block | None) -> Element | None:
     """The container with the most text. Inner containers count half, cards hardly. Markup and headline add weight."""
     scores = own_words.copy()

@@ -1,7 +1,8 @@
 """Extracting the article from web pages by shallow features of their text blocks (Kohlschütter et al., 2010).
 
-A decision tree judges each block by its word count and link density, those of its neighbours, and its place in the
-markup. It is trained on a small table of pages whose main text is known.
+A decision tree judges every visible block by its word count and link density, those of its neighbours, and its place in
+the markup. What tags and names suggest is one more feature, and removes nothing by itself. The tree is trained on a
+small table of pages whose main text is known.
 """
 
 import re

@@ -50,6 +50,42 @@ def test_the_article_is_all_that_is_left(tree, layout, lengths):
     assert main_text_of(page, tree).split("\n") == [headline, *paragraphs]
 
 
+def test_names_that_only_sound_like_furniture_cost_no_article_text(tree):
+    anchors = ["side-effects", "discussion", "related-work", "cookie-dough"]
+    sections = "".join(f'<section id="{name}"><h2>{name}</h2><p>{LONG}</p><p>{PLAIN}</p></section>' for name in anchors)
+    page = f"<nav><ul>{MENU}</ul></nav><article><h1>Title</h1><p>{LONG}</p>{sections}</article><footer>{PLAIN}</footer>"
+    assert main_text_of(page, tree) == "\n".join(["Title", LONG, *(f"{name}\n{LONG}\n{PLAIN}" for name in anchors)])
+    for wrapper in ('<article class="post legal-news">', '<div class="content-sidebar-wrap">'):
+        page = f"<header><h1>Site</h1></header>{wrapper}<h2>Title</h2><p>{LONG}<p>{PLAIN}<aside>{LONG}</aside>"
+        assert main_text_of(page, tree) == f"Title\n{LONG}\n{PLAIN}"
+
+
+@pytest.mark.parametrize("rest", [(40,), (30, 50), (60, 4, 25)])
+def test_an_article_goes_on_in_a_second_nameless_box(tree, rest):
+    paragraphs = [prose(length, length) for length in rest]
+    page = f"<ul>{MENU}</ul><div><h1>Title</h1><p>{LONG}<p>{LONG}</div><div><p>{'<p>'.join(paragraphs)}</div>"
+    assert main_text_of(f"{page}<footer>{PLAIN}</footer>", tree).split("\n") == ["Title", LONG, LONG, *paragraphs]
+
+
+def test_an_advert_inside_a_sentence_goes_but_a_comment_in_code_stays(tree):
+    page = f'<article><p>{LONG} <span class="advert">Buy <b>now</b></span> {PLAIN}<pre>x <i class="comment"># y</i>'
+    assert main_text_of(page, tree) == f"{LONG} {PLAIN}\nx # y"
+
+
+def test_the_tree_alone_decides_and_needs_word_counts_and_link_densities(spark, tree):
+    def errors(judge):
+        return sum(judge(features) != (text in main.split("\n")) for blocks, main in pages for text, features in blocks)
+
+    def with_constant(*names):
+        return errors(lambda features: decision_tree.predict(tree, features._replace(**dict.fromkeys(names, 0))))
+
+    pages = [(described_blocks(page), main) for page, main in bundled_pages(spark).collect()]
+    assert with_constant("words", "previous_words", "next_words") > with_constant()
+    assert with_constant("link_density", "previous_link_density", "next_link_density") > with_constant()
+    assert errors(lambda _: True) > 10 * with_constant()
+    assert main_text_of("<nav>Menu</nav><div class=ad>Buy</div><footer>End</footer>", True) == "Menu\nBuy\nEnd"
+
+
 def test_a_label_before_links_goes_but_a_paragraph_before_them_stays(tree):
     page = f"<article><p>{LONG}</p><ul>{MENU}</ul><p>{PLAIN}</p><p>See also</p><ul>{MENU}</ul></article>"
     assert main_text_of(page, tree) == f"{LONG}\n{PLAIN}"
