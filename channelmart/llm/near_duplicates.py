@@ -8,11 +8,13 @@ are never listed. Instead it stays *open* while it holds more than one class, an
 2. Shingles that no other class has bound a document's similarity to all of them. That takes out the documents
    which only share boilerplate with their buckets, and the copies that were edited too much.
 3. The others are compared with a second pivot, the one with the least text of its own.
-4. What is still open is compared exhaustively, in tiles of bounded size that give only links between classes.
+4. What is still open is compared exhaustively, in tiles of bounded size that give only links between classes. The
+   buckets of all bands that hold much the same texts are pooled first, so that those travel and meet only once.
 
 No step loses a link that comparing all pairs of every bucket would need. Only candidates' texts are shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmart.llm import ragged
-from channelmart.llm.batches import Columns, map_batches, sliced, text_of
+from channelmart.llm.batches import Columns, map_batches, sliced, slices, text_of
 from channelmart.llm.joins import classes_of, join_summary, without_documents
+from channelmart.llm.overlap_index import OverlapIndex
 from channelmart.llm.probminhash import WeightedSets, band_keys, probability_jaccard, signatures
 from channelmart.operators.skew import Lookup
 from channelmart.session import shuffle_partitions
@@ -34,6 +37,8 @@ LINKS = "doc_id long, other long"
 BLOCK_BYTES = 4 << 20
 # A document counts as at least this large, which also bounds the number of documents in a block or tile.
 MIN_DOCUMENT_BYTES = 500
+# A pool is cut into more chunks than memory demands only to occupy the cluster, and never into smaller ones than this.
+MIN_CHUNK_BYTES = 64 << 10
 # Rounding must not decide a similarity that is exactly at the threshold.
 _TOLERANCE = 1e-9
 
@@ -47,7 +52,8 @@ class Similarity(NamedTuple):
     band_registers: int = 5
 
     def sets(self, texts: pa.Array | pa.ChunkedArray) -> WeightedSets:
-        return WeightedSets.of(texts if isinstance(texts, pa.Array) else texts.combine_chunks(), self.shingle_words)
+        texts = texts if isinstance(texts, pa.Array) else texts.combine_chunks()
+        return WeightedSets.joined([WeightedSets.of(texts[part], self.shingle_words) for part in slices(texts)])
 
     def is_reached(self, similarity: float) -> bool:
         return similarity >= self.threshold - _TOLERANCE
@@ -62,14 +68,15 @@ class Similarity(NamedTuple):
 
 
 def find_near_duplicates(
-    documents: DataFrame, similarity: Similarity | None = None, tile_bytes: int = 1 << 20
+    documents: DataFrame, similarity: Similarity | None = None, tile_bytes: int = 16 << 20
 ) -> DataFrame:
     """Give each row's ``doc_id``, the least id of its class as ``class_id``, and whether it is that one as ``kept``.
 
     Words are compared without case and punctuation, and a text shorter than a shingle is one shingle. A null text
     counts as empty, and a text without words is a duplicate only of equal texts. Rows with the same ``doc_id`` are
     one document, linked through any of its texts, and each gives a row. Rows without ``doc_id`` are not compared:
-    they have no class and are kept. An empty table gives no row. Other columns are ignored.
+    they have no class and are kept. Texts of any length are sketched and compared whole. An empty table gives no row.
+    Other columns are ignored.
     """
     similarity = similarity or Similarity()
     if not 0.01 <= similarity.threshold <= 1 or min(similarity[1:]) < 1:
@@ -155,7 +162,8 @@ def _with_class(rows: DataFrame, classes: Lookup) -> DataFrame:
 
 
 def _still_open(members: DataFrame, classes: Lookup) -> DataFrame:
-    return materialize(_in_mixed_groups(_with_class(members, classes), "bucket", "class_id"))
+    crowd = F.count("*").alias("crowd")
+    return materialize(_in_mixed_groups(_with_class(members, classes), "bucket", "class_id", crowd))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +225,7 @@ def _overlaps(documents: DataFrame, texts: DataFrame, similarity: Similarity) ->
         is_shared = pc.is_in(sets.hashes.view(np.int64), shared["shingle"]).to_numpy(zero_copy_only=False)
         masses = ragged.sums(sets.masses * is_shared, sets.bounds)
         counts = ragged.sums(is_shared.astype(np.int64), sets.bounds)
-        base_masses = sets.sizes * np.minimum.reduceat(sets.masses, sets.bounds[:-1])
+        base_masses = sets.sizes * sets.least_masses
         columns = {"mass": masses, "shared_shingles": counts, "shingles": sets.sizes, "base_mass": base_masses}
         return pa.table({"doc_id": block["doc_id"], "bytes": block["bytes"], **columns})
 
@@ -237,40 +245,66 @@ def _overlaps(documents: DataFrame, texts: DataFrame, similarity: Similarity) ->
     )
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """The members of each ``pool``. A bucket goes to the pool of the most crowded one that it shares a member with."""
+    home = F.max(F.struct("crowd", "bucket")).over(Window.partitionBy("doc_id"))
+    pooled = join_summary(members.withColumn("home", home), "bucket", "doc_id", [F.max("home")["bucket"].alias("pool")])
+    return pooled.select("pool", "doc_id", "class_id", "bytes").distinct()
+
+
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    """Cut each bucket into chunks and compare them two at a time. Its largest class is not compared with itself."""
-    by_class = members.groupBy("bucket", "class_id").agg(F.sum("bytes").alias("bytes"))
+    placed = _place_in_tiles(materialize(_pooled(members)), tile_bytes).join(texts.drop("bytes"), "doc_id")
+    dealt = placed.select("doc_id", "class_id", "text", F.inline("places"))
+    tiles = dealt.repartitionById(shuffle_partitions(members.sparkSession), "tile").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
+
+
+def _place_in_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """Cut each pool into chunks, and list the ``places`` of a member in the tiles that compare two chunks.
+
+    In a tile, the texts of one chunk probe an index of the other's. A pool's largest class is not compared with itself.
+    """
+    spread = math.isqrt(2 * shuffle_partitions(members.sparkSession))
+
+    def chunks(size: Column) -> Column:
+        return F.greatest(F.ceil(2 * size / tile_bytes), F.least(F.ceil(size / MIN_CHUNK_BYTES), F.lit(spread)))
+
+    by_class = members.groupBy("pool", "class_id").agg(F.sum("bytes").alias("bytes"))
     core = F.max(F.struct("bytes", "class_id"))
-    plans = by_class.groupBy("bucket").agg(
+    plans = by_class.groupBy("pool").agg(
         core["class_id"].alias("core"),
-        F.ceil(2 * core["bytes"] / tile_bytes).alias("core_chunks"),
-        F.ceil(2 * (F.sum("bytes") - core["bytes"]) / tile_bytes).alias("rest_chunks"),
+        chunks(core["bytes"]).alias("core_chunks"),
+        chunks(F.sum("bytes") - core["bytes"]).alias("rest_chunks"),
     )
     # The chunks of the largest class have negative numbers.
-    is_core, spread = F.col("class_id") == F.col("core"), F.xxhash64("doc_id")
-    chunk = F.when(is_core, -1 - F.pmod(spread, "core_chunks")).otherwise(F.pmod(spread, "rest_chunks"))
+    is_core, lot = F.col("class_id") == F.col("core"), F.xxhash64("doc_id")
+    chunk = F.when(is_core, -1 - F.pmod(lot, "core_chunks")).otherwise(F.pmod(lot, "rest_chunks"))
+
+    def place(other: Column) -> Column:
+        """A pool's tiles are numbered in a row, which deals them evenly. Two tiles with one number merely add work."""
+        probing, indexed = F.greatest(chunk, other), F.least(chunk, other)
+        number = F.shiftright(probing * (probing + 1), 1) + probing * F.col("core_chunks") + indexed
+        tile = F.pmod(F.hash("pool") + number, F.lit(2**31)).cast("int").alias("tile")
+        return F.struct(tile, (chunk == probing).alias("probes"), (chunk == indexed).alias("is_indexed"))
+
     partners = F.sequence(F.when(is_core, 0).otherwise(-F.col("core_chunks")), F.col("rest_chunks") - 1)
-    tiles = F.transform(partners, lambda other: F.xxhash64("bucket", F.least(chunk, other), F.greatest(chunk, other)))
-    planned = join_summary(members, "bucket", "doc_id", finish=lambda buckets: buckets.join(plans, "bucket"))
-    placed = planned.select("doc_id", "class_id", F.explode(tiles).alias("tile")).join(texts, "doc_id")
-    return placed.groupBy("tile").applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
+    planned = Lookup(plans, ["pool"]).join_to(members)
+    return planned.select("doc_id", "class_id", F.transform(partners, place).alias("places"))
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that join a tile's classes as far as its texts allow. One pass screens all of a text's pairs by excess."""
+    """Links that join a tile's classes as far as its texts allow. Counts of shared shingles screen the pairs."""
     sets, ids, classes = similarity.sets(tile["text"]), tile["doc_id"].to_numpy(), tile["class_id"].to_numpy().copy()
-    shingles = pc.dictionary_encode(sets.hashes).indices.to_numpy().astype(np.intp)
-    names, counts = np.unique(classes, return_counts=True)
+    indexed, sizes = np.flatnonzero(tile["is_indexed"]), sets.sizes
+    index, least_masses = OverlapIndex(sets, indexed), sets.least_masses
     links = []
-    for number in np.flatnonzero(classes != names[counts.argmax()]):
-        mass_by_shingle = np.zeros(len(shingles))
-        mass_by_shingle[shingles[sets.bounds[number] : sets.bounds[number + 1]]] = sets.one(number)[1]
-        found = mass_by_shingle[shingles]
-        own, theirs = ragged.sums(found, sets.bounds), ragged.sums(sets.masses * (found > 0), sets.bounds)
-        may_link = (own > 0) & (own + theirs <= (2 + similarity.max_excess) * own * theirs)
-        for other in np.flatnonzero(may_link & (classes != classes[number])):
-            is_apart = classes[other] != classes[number]
-            if is_apart and similarity.is_reached(probability_jaccard(sets.one(number), sets.one(other))):
+    for number in np.flatnonzero(tile["probes"]):
+        shared = index.shared_with(number)
+        own, theirs = (1 - (sizes[side] - shared) * least_masses[side] for side in (number, indexed))
+        others = indexed[(shared > 0) & (own + theirs <= (2 + similarity.max_excess) * own * theirs)]
+        while len(others := others[classes[others] != classes[number]]):
+            other, others = others[0], others[1:]
+            if similarity.is_reached(probability_jaccard(sets.one(number), sets.one(other))):
                 links.append((ids[number], ids[other]))
                 classes[classes == classes[other]] = classes[number]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["doc_id", "other"])

@@ -40,10 +40,20 @@ class WeightedSets(NamedTuple):
         weights, bounds = 1 + np.log(np.diff(runs)), np.searchsorted(runs, bounds)
         return cls(hashes[runs[:-1]], weights / np.repeat(ragged.sums(weights, bounds), np.diff(bounds)), bounds)
 
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        hashes, masses, sizes = zip(*((part.hashes, part.masses, part.sizes) for part in parts), strict=True)
+        return cls(np.concatenate(hashes), np.concatenate(masses), ragged.bounds_of(np.concatenate(sizes)))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @property
+    def least_masses(self) -> np.ndarray:
+        """The mass of each set's lightest shingle. That of an empty set means nothing."""
+        return np.minimum.reduceat(np.append(self.masses, 1), self.bounds[:-1])
+
     def one(self, number: int) -> WeightedSet:
         part = slice(self.bounds[number], self.bounds[number + 1])
         return self.hashes[part], self.masses[part]

@@ -9,9 +9,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from channelmart.llm import joins, near_duplicates, queries
 from channelmart.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from channelmart.llm.overlap_index import OverlapIndex
 from channelmart.llm.probminhash import WeightedSets, arrivals, probability_jaccard, signatures
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
@@ -103,6 +105,31 @@ def test_classes_equal_those_of_all_pairs_where_pivots_do_not_suffice(spark, mon
     assert calls
 
 
+def templated(count, values_per_slot):
+    """Made-up adverts: 300 words, of which every 25th is a slot."""
+    chance, words = random.Random(count), prose("advert", 300).split()
+    return [
+        " ".join(f"v{chance.randrange(values_per_slot)}" if at % 25 == 12 else word for at, word in enumerate(words))
+        for _ in range(count)
+    ]
+
+
+def test_the_overlap_index_counts_what_sets_share():
+    sets = WeightedSets.of(pa.array([*templated(30, 2), *TEXTS]), 5)
+    plain, indexed = [set(sets.one(number)[0]) for number in range(36)], np.arange(5, 34)
+    index = OverlapIndex(sets, indexed)
+    for number, shingles in enumerate(plain):
+        assert index.shared_with(number).tolist() == [len(shingles & plain[other]) for other in indexed]
+
+
+def test_texts_of_one_template_keep_all_links_and_are_not_copied_once_per_band(spark, monkeypatch):
+    rows, placed, place = list(enumerate(templated(250, 12))), [], near_duplicates._place_in_tiles
+    monkeypatch.setattr(near_duplicates, "_place_in_tiles", lambda *args: placed.append(place(*args)) or placed[-1])
+    found = values(find_near_duplicates(documents(spark, rows)), "doc_id", "class_id")
+    assert found == plain_classes(rows) and any(doc_id != class_id for doc_id, class_id in found)
+    assert placed[0].agg(F.sum(F.size("places"))).first()[0] < 7 * len(rows)
+
+
 def test_odd_rows_each_get_a_class_and_one_row_of_each_stays(spark):
     rows = documents(spark, [*ODD_ROWS, (9, "?!"), (10, edited(ODD_ROWS[5][1], 0, 100)), (None, None)])
     merged = {2: 1, 9: 4, 10: 6}
