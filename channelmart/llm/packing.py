@@ -6,7 +6,8 @@ counts ends up least. That keeps windows of many levels in stock, so most items
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched, pairwise
+from itertools import accumulate, batched, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from channelmart.llm.batches import Columns, map_batches, sliced, text_of
 from channelmart.llm.tokens import Encoder, Vocabulary
+from channelmart.session import shuffle_partitions
+
+DOCUMENTS_PER_SHARD = 8192
 
 SEQUENCES = """
     sequence_id long,
@@ -114,33 +118,48 @@ def pack_documents(
     end_id: int = 0,
     pad_id: int = 0,
     top_up: bool = True,
+    shards: int | None = None,
 ) -> DataFrame:
     """Tokenize ``text``, add ``end_id`` to each document, and give one row per sequence of at most ``size`` tokens.
 
     ``ids`` holds little-endian 32-bit integers. It is padded to ``size``, unless ``n_tokens`` is a power of two and
     the sequence can be batched with others of that length. ``pieces`` says where each run of ids comes from.
 
-    Every partition is tokenized and packed in one pass, so nothing is shuffled. Its documents arrive in the order
-    of a hash, which mixes lengths and lets a retried task give the same sequences. Which documents share a
-    sequence thus depends on the partitioning. With ``top_up``, the windows that are open at the end are merged by
-    cutting, and only a partition's last sequence has padding. Without it, only documents over ``size`` are cut.
+    With ``shards``, the documents are dealt by hash into that many, each of which is packed on its own. That mixes the
+    corpus and gives the same sequences on any cluster; see ``shard_count``. Otherwise every partition is a shard, which
+    shuffles nothing. A shard's documents arrive in the order of a hash, so a retried task gives the same sequences.
+    With ``top_up``, the windows that are open at the end are merged by cutting, and only a shard's last sequence has
+    padding. Without it, only documents over ``size`` are cut.
 
     A null or empty text is its end id alone. Repeated rows and rows without ``doc_id`` are packed like any other.
     An empty table gives no sequence. Other columns are ignored.
     """
-    if size < 1:
-        raise ValueError("a sequence must hold at least one token")
+    if size < 1 or (shards is not None and shards < 1):
+        raise ValueError("there must be at least one shard, and one token in a sequence")
     vocabulary.check_id(end_id)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        windows = pack(_tokenized(batches, Encoder(vocabulary), end_id), size, top_up)
-        rows = ((number, *_as_sequence(window, size, pad_id)) for number, window in enumerate(windows))
+        rows = (
+            ((shard << 32) + number, *_as_sequence(window, size, pad_id))
+            for shard, arrivals in groupby(_tokenized(batches, Encoder(vocabulary), end_id), itemgetter(0))
+            for number, window in enumerate(pack(map(itemgetter(1), arrivals), size, top_up))
+        )
         return (list(zip(*part, strict=True)) for part in batched(rows, max(_TOKENS_PER_BATCH // size, 1)))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    arrivals = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
-    sequence_id = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("sequence_id")
-    return map_batches(arrivals, pack_partition, SEQUENCES).withColumn("sequence_id", sequence_id)
+    if shards:
+        tasks = min(shards, max(texts.rdd.getNumPartitions(), shuffle_partitions(texts.sparkSession)))
+        dealt = texts.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(shards)))
+        dealt = dealt.repartitionById(tasks, "shard")
+    else:
+        dealt = texts.withColumn("shard", F.spark_partition_id())
+    ordered = dealt.sortWithinPartitions("shard", F.xxhash64("doc_id"), "doc_id", "text")
+    return map_batches(ordered, pack_partition, SEQUENCES)
+
+
+def shard_count(documents: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
+    """A number of shards that depends on nothing but the number of rows."""
+    return documents.count() // documents_per_shard + 1
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -151,11 +170,12 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(with_ids))
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
+def _tokenized(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, Piece]]:
     for batch in sliced(batches, "text"):
         ids, bounds = encoder.encode(batch["text"], end_id)
-        for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(bounds.tolist()), strict=True):
-            yield Piece(doc_id, 0, end - start, ids[start:end])
+        shards, doc_ids = batch["shard"].to_pylist(), batch["doc_id"].to_pylist()
+        for shard, doc_id, (start, end) in zip(shards, doc_ids, pairwise(bounds.tolist()), strict=True):
+            yield shard, Piece(doc_id, 0, end - start, ids[start:end])
 
 
 def _as_sequence(window: list[Piece], size: int, pad_id: int) -> tuple[int, bytes, list[tuple]]:

@@ -84,7 +84,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and give where each piece comes from and lies."""
-    pieces = packing.pieces_of(packing.pack_documents(_texts(spark, data_dir, "documents"), Vocabulary()))
+    documents = _table(spark, data_dir, "documents")
+    pieces = packing.pieces_of(packing.pack_documents(documents, Vocabulary(), shards=packing.shard_count(documents)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

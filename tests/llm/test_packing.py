@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from channelmart.llm import queries
+from channelmart.llm import packing, queries
 from channelmart.llm.packing import OpenWindows, Piece, pack, pack_documents, pieces_of
 from tests.builders import values
 from tests.comparison import physical_plan
@@ -72,6 +72,14 @@ def test_sequences_do_not_depend_on_row_order_and_are_padded_unless_a_power_of_t
     assert padding == {8: [], 10: [7] * 6, 11: [7] * 5}
 
 
+def test_with_shards_the_sequences_do_not_depend_on_partitions_or_tasks(spark, vocabulary, monkeypatch):
+    rows, results = [(n if n % 9 else None, prose(n, n)) for n in range(90)], []
+    for tasks in (2, 8):
+        monkeypatch.setattr(packing, "shuffle_partitions", lambda _, tasks=tasks: tasks)
+        results.append(values(pack_documents(documents(spark, rows).repartition(tasks), vocabulary, 128, shards=5)))
+    assert results[0] == results[1] and {row[0] >> 32 for row in results[0]} == set(range(5))
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir, ids_of):
     texts = values(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     ids = {doc_id: np.array([*ids_of(text), 0], "<u4") for doc_id, text in texts}
