@@ -72,7 +72,7 @@ def top_k_join(
         raise ValueError("scores could overflow; quantize the vectors with a smaller scale")
 
     sphere = voronoi.Sphere(max(of_data.dimensions, of_queries.dimensions, 1), of_data.norm)
-    pivots = _fit_pivots(vectors, sphere, min(math.isqrt(of_data.rows), layout.max_pivots))
+    pivots = _fit_pivots(vectors, of_data.rows + of_queries.rows, sphere, layout.max_pivots)
     placed = materialize(_place(vectors, sphere, pivots).withColumn("row", F.monotonically_increasing_id()))
     query_cells, data_cells, witnesses = _summarize(placed, len(pivots), k + exclude_own_id)
     bounds = voronoi.least_useful_distances(pivots, query_cells, witnesses, k + exclude_own_id)
@@ -94,10 +94,14 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     return complete.withColumn("is_query", F.lit(is_query))
 
 
-def _fit_pivots(vectors: DataFrame, sphere: voronoi.Sphere, count: int) -> np.ndarray:
-    """Pivots for the ``SAMPLE_PER_PIVOT * count`` vectors with the least hashes."""
-    hashed = vectors.withColumn("hash", F.xxhash64("vec_id", "is_query"))
-    sample = hashed.orderBy("hash").limit(SAMPLE_PER_PIVOT * count).toArrow()
+def _fit_pivots(vectors: DataFrame, rows: int, sphere: voronoi.Sphere, max_pivots: int) -> np.ndarray:
+    """Pivots for the vectors with the least hashes, ``SAMPLE_PER_PIVOT`` for each. Long vectors get fewer pivots."""
+    count = min(math.isqrt(rows), max_pivots, SCORES_PER_STEP // sphere.dimensions + 1)
+    lot = F.shiftrightunsigned(F.xxhash64("vec_id", "is_query"), 1)
+    # Only a few samples' worth of rows are ranked, however many tasks there are. Should none be left, one cell will do.
+    likely = vectors.where(lot <= 2.0**63 * 4 * SAMPLE_PER_PIVOT * count / rows)
+    if not (sample := likely.orderBy(lot).limit(SAMPLE_PER_PIVOT * count).toArrow()):
+        return np.zeros((1, sphere.dimensions + 1))
     return voronoi.choose_pivots(_on_sphere(sample, sphere), count)
 
 
@@ -105,7 +109,7 @@ def _place(vectors: DataFrame, sphere: voronoi.Sphere, pivots: np.ndarray) -> Da
     """Add each vector's ``cell`` and its ``distance`` from that cell's pivot."""
 
     def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        step = SCORES_PER_STEP // len(pivots)
+        step = SCORES_PER_STEP // max(pivots.shape) + 1
         for some in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
             distances = voronoi.distances(_on_sphere(pa.table(some), sphere), pivots)
             yield *some.columns, distances.argmin(axis=1), distances.min(axis=1)
