@@ -3,6 +3,9 @@
 Toxic and low-quality documents go first, as their filters need no shuffle. Of near duplicates the one with the
 least id stays, documents that quote the benchmark go, and the rest is tokenized and packed. Every stage takes a
 session, the documents that the one before kept, and the folder with the ``labels`` and ``benchmark`` tables.
+
+Every stage reads texts of any length whole and gives no row for an empty table. All but the last pass further columns
+through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from channelmart.llm.batches import kept_rows
 from channelmart.llm.decontamination import find_contamination
 from channelmart.llm.joins import without_documents
 from channelmart.llm.near_duplicates import drop_near_duplicates
-from channelmart.llm.packing import pack_documents, pieces_of
+from channelmart.llm.packing import pack_documents, pieces_of, shard_count
 from channelmart.llm.quality_rules import apply_quality_rules
 from channelmart.llm.tokens import Vocabulary
 from channelmart.llm.toxicity import score_toxicity, train_toxicity
@@ -21,30 +24,48 @@ from channelmart.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model, trained on the labelled documents, finds toxic. Without labels, all documents stay."""
+    """Drop what a model, trained on the labelled documents, finds toxic.
+
+    Each row is judged by its own text, so repeated rows stay or go together. A null text counts as empty, and is scored
+    as one without any term. Without labels, all documents stay.
+    """
     model = train_toxicity(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return kept_rows(spread_over_cores(docs), lambda texts: score_toxicity(texts, model).where("predicted = 0"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that any quality rule rejects, which includes null and empty ones."""
+    """Drop the documents that any quality rule rejects, which includes null and empty ones.
+
+    Each row is judged by its own text, so repeated rows stay or go together and a null id makes no difference.
+    """
     return kept_rows(spread_over_cores(docs), lambda texts: apply_quality_rules(texts).where("kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of exact and near duplicates."""
+    """Keep one row of each class of exact and near duplicates: that of the least id, and then of the least text.
+
+    Null and empty texts are copies of each other, and so are repeated rows. Rows without an id all stay.
+    """
     return drop_near_duplicates(spread_over_cores(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item. Rows with the same id go together."""
+    """Drop the documents that hold ten words in a row of a benchmark item.
+
+    Null and empty texts stay. Rows with the same id, or without one, stay or go together.
+    """
     found = find_contamination(spread_over_cores(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
     return without_documents(docs, found.where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 1,024 tokens, and give each piece with its place, ids and their checksum."""
-    return pieces_of(pack_documents(spread_over_cores(docs), Vocabulary())).withColumn("ids_crc32", F.crc32("ids"))
+    """Pack all rows into sequences of 1,024 tokens, and give each piece with its place, ids and their checksum.
+
+    A null or empty text is the end id alone, and a long one is cut. Repeated rows and rows without an id are packed
+    like any other. The sequences do not depend on the cluster.
+    """
+    sequences = pack_documents(docs, Vocabulary(), shards=shard_count(docs))
+    return pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
