@@ -40,5 +40,19 @@ def test_each_stage_removes_its_own_cases(spark, tables):
     assert set(values(pack(spark, docs, tables), "doc_id")) == set(left)
 
 
+@pytest.mark.parametrize(("name", "removed"), [("near_duplicates", [2, 8]), ("decontamination", [])])
+def test_a_later_filter_takes_null_and_empty_texts_on_its_own(spark, tables, name, removed):
+    docs = documents(spark, ODD_ROWS)
+    kept, left = dict(corpus_pipeline.STAGES)[name](spark, docs, tables), values(docs, "doc_id")
+    for doc_id in removed:
+        left.remove(doc_id)
+    assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == left
+
+
+def test_packing_on_its_own_gives_null_and_empty_texts_their_end_id(spark, tables):
+    pieces = corpus_pipeline.pack(spark, documents(spark, ODD_ROWS), tables)
+    assert values(pieces.where("doc_id IN (1, 2)"), "doc_id", "ids") == [(1, bytes(4)), (2, bytes(4))]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tables):
     assert corpus_pipeline.run(spark, tables).isEmpty()
