@@ -216,7 +216,24 @@ class PartitionedTable(Table):
         return rows.selectExpr(*[f"{self._derived.get(name, name)} AS {name}" for name in names])
 
     def write_parts(self, rows: DataFrame, watch: Watch = lambda rows: rows) -> list[str]:
-        written, layout = self.new_part(), self._next_layout(self.version())
+        return self._write_folders(rows, self._next_layout(self.version()), watch)
+
+    def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
+        super().commit(after, parts, {**(marks or {}), "layout": self._next_layout(after)})
+
+    def replace_folders(
+        self, after: Version, rows: DataFrame, values: Collection[int], marks: Marks | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the folders for ``values``, in the layout that the table has.
+
+        A folder without rows ends up empty.
+        """
+        kept, layout = [part for value, part in self.folders(after).items() if value not in values], self.layout(after)
+        written = self._write_folders(rows, layout) if values else []
+        super().commit(after, [*kept, *written], {**(marks or {}), "layout": layout})
+
+    def _write_folders(self, rows: DataFrame, layout: Layout, watch: Watch = lambda rows: rows) -> list[str]:
+        written = self.new_part()
         rows, path = self.as_stored(rows, layout), storage.qualified(self.spark, self.part_path(written))
         if layout.buckets:
             dealt = rows.repartition(layout.folders_by, F.pmod(F.hash(*self.bucket_by), F.lit(layout.buckets)))
@@ -230,18 +247,6 @@ class PartitionedTable(Table):
             writer.save(path, "parquet", partitionBy=layout.folders_by, **storage.TASK_SIDE_COMMIT)
         return [f"{written}/{name}" for name in storage.child_names(self.spark, path)]
 
-    def commit(self, after: Version, parts: Sequence[str], marks: Marks | None = None) -> None:
-        super().commit(after, parts, {**(marks or {}), "layout": self._next_layout(after)})
-
-    def replace_folders(
-        self, after: Version, rows: DataFrame, values: Collection[int], marks: Marks | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of the folders for ``values``; one without rows ends up empty."""
-        if after.parts and self._next_layout(after) != self.layout(after):
-            raise ValueError(f"{self.location} must be written in full to change its layout")
-        kept = [part for value, part in self.folders(after).items() if value not in values]
-        self.commit(after, [*kept, *(self.write_parts(rows) if values else [])], marks)
-
     def _next_layout(self, version: Version) -> Layout:
         return self.layout(version)._replace(**self._wanted)
 

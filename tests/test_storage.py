@@ -68,6 +68,15 @@ def test_replacing_days_leaves_other_files_alone(spark, tmp_path):
     assert before.items() <= files_under(tmp_path).items()
 
 
+def test_a_new_layout_waits_for_the_next_full_write(spark, tmp_path):
+    PartitionedTable(spark, str(tmp_path), FACTS, Layout("date_key")).replace(literal_rows(spark, [(1, 7)], FACTS))
+    table = PartitionedTable(spark, str(tmp_path), FACTS, Layout("date_key"), folders_by="id")
+    table.replace_folders(table.version(), literal_rows(spark, [(2, 8)], FACTS), [8])
+    assert list(table.folders(table.version())) == [7, 8]
+    table.replace(table.read())
+    assert list(table.folders(table.version())) == [1, 2] and values(table.read()) == [(1, 7), (2, 8)]
+
+
 def test_an_iteration_keeps_only_its_last_pass(spark):
     passes = scratch.Passes()
     first = passes.store(spark.range(3))
