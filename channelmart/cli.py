@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from channelmart import schemas
-from channelmart.errors import ChecksFailedError, StepFailedError, UnknownChannelError
+from channelmart.errors import ChecksFailedError, IncompleteExportError, StepFailedError, UnknownChannelError
 from channelmart.functions.boxes import MIN_CONFIDENCE
 from channelmart.functions.dates import utc_now
 from channelmart.operators import activity, quality, reports, search
@@ -241,7 +241,7 @@ COMMANDS: dict[str, tuple[Callable[[Arguments], Any], str]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a subcommand. Returns 1 for failed checks or steps, an unknown channel or a value out of bounds."""
+    """Run a subcommand. Returns 1 for failed checks or steps, an unfinished CSV, an unknown channel or a bad value."""
     parser = argparse.ArgumentParser(prog="channelmart", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True)
     for name, (job, option_names) in COMMANDS.items():
@@ -255,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("channelmart").setLevel(logging.INFO)
     try:
         result = arguments.job(arguments)
-    except (ChecksFailedError, StepFailedError, UnknownChannelError, ValueError) as error:
+    except (ChecksFailedError, IncompleteExportError, StepFailedError, UnknownChannelError, ValueError) as error:
         print(f"{arguments.command}: {error}", file=sys.stderr)
         return 1
     print(json.dumps(result, indent=2, ensure_ascii=False, default=lambda moment: moment.isoformat()))

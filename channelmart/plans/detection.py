@@ -68,7 +68,7 @@ def complete_run(stored: DataFrame, recorded: DataFrame, model: Model, output_pa
     missing = Lookup(stored.select("file_path").join(finished, "file_path", "left_anti"), ["file_path"])
     waiting = missing.join_to(stored.select("file_path", "content"), "left_semi")
     known = pictures.summarize(finished).join(stored, "file_path", "left_semi").withColumn("status", F.lit("recorded"))
-    with temporary_table(pictures.summarize(detect(waiting, model))) as retried:
+    with temporary_table(pictures.summarize(detect(waiting, model), rule=model.rule)) as retried:
         status = F.coalesce(F.substring_index("problem", ":", 1), F.lit("recovered"))
         rows = retried.select("file_path", status.alias("status"), *known.columns[1:-1]).unionByName(known)
         write_csv(rows, output_path, "file_path")

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listeners are sent a description of the plan after every stage, and the detailed one is slow to print.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -39,7 +39,8 @@ def detect_new_pictures(
     Unreadable files and those whose path names no post are listed in the table's quarantine.
     """
     found = detect(files.where(is_picture_file(F.col("file_path"))), model, min_confidence)
-    candidates = detection_rows.from_pictures(pictures.csv_rows(found, min_confidence), "modified_at", "problem")
+    summaries = pictures.csv_rows(found, min_confidence, model.rule)
+    candidates = detection_rows.from_pictures(summaries, "modified_at", "problem")
     _load_batches(candidates, loading.load_detections, table, checkpoint, loaded_at)
 
 

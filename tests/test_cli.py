@@ -5,6 +5,7 @@ import json
 import pytest
 
 from channelmart import cli
+from channelmart.plans.registry import PictureRegistry
 from channelmart.sources.warehouse import Warehouse
 from tests.builders import BOTTLE, CLASSES, bitmap, fetch, record, values, write_tables, write_tree
 
@@ -62,3 +63,24 @@ def test_a_nightly_run_is_followed_by_incremental_ones(spark, run, tmp_path):
     assert values(spark.table("marts.fct_messages"), "message_id") == [1, 2]
     assert values(stored.raw_detections.read(), "message_id") == [2]
     assert stored.raw_messages.quarantine.read().isEmpty()
+
+
+def test_a_tuned_model_serves_the_registry_and_renames_and_the_catalog_are_published(spark, run, tmp_path):
+    syrup = bitmap(9, 9, (0x6020A0, 1, 1, 6, 6))
+    outlined = {"file_path": "1.bmp", "fold": "train", "content": syrup, "drawn_boxes": [(80, "syrup", [1, 1, 6, 6])]}
+    crawl = [fetch(n, n % 3, ("old", "young")[n // 3], message_text="text") for n in range(6)]
+    tables = write_tables(tmp_path / "in", object_classes=CLASSES, goods_photos=[outlined], channel_posts=crawl)
+    pictures = write_tree(tmp_path / "images", {"old/1.jpg": syrup, "young/1.jpg": syrup})
+    warehouse = f"--warehouse {tmp_path}/w"
+    detector = f"--pictures {pictures} --classes {tables}/object_classes.parquet"
+
+    examples = f"--goods {tables}/goods_photos.parquet --labels {tables}/image_labels.parquet"
+    assert run(f"finetune {detector} {examples} --output {tmp_path}/tuned") == {"product_display": 3}
+    assert run(f"register-pictures {warehouse} {detector} --tuned {tmp_path}/tuned")["analysed"] == 1
+    registered = PictureRegistry(spark, f"{tmp_path}/w/pictures").pictures.read()
+    assert values(registered, "file_count", "detected_class", "image_category") == [(2, "syrup", "product_display")]
+
+    merged = run(f"merge-renames {warehouse} --crawls {tables}/channel_posts.parquet")
+    assert merged == {"posts": 3, "seen_under_several_names": 3}
+    dictionary = run(f"catalog {warehouse} --grain day --buckets 2")
+    assert len(dictionary) == 37 and {entry["row_count"] for entry in dictionary} == {2, 4018, 6, 0}
