@@ -32,10 +32,11 @@ def detect_to_csv(
 
     A picture whose path names no post is skipped. One that is unreadable or makes the detector fail keeps its row,
     with nothing detected. All are counted in the result, and listed beside the CSV in ``output_path + "_problems"``.
-    With a ``registry``, only pictures that are new to it are analysed. ``rule`` is by default the model's.
+    With a ``registry``, only the pictures that are new to it or made the detector fail are analysed. ``rule`` is by
+    default the model's.
     """
     if registry:
-        analysis = registry.analyse(picture_root, model, min_confidence)
+        analysis = registry.analyse(picture_root, model, min_confidence, retry_errors=True)
         detections, savings = analysis.per_file(), analysis.counts
     else:
         stored = read_pictures(spark, picture_root).select("file_path", "content")
@@ -117,7 +118,7 @@ def load_tuned_model(spark: SparkSession, location: str) -> Model:
 
 def _with_source(goods: DataFrame, stored: DataFrame) -> DataFrame:
     stored = stored.withColumn("source", F.lit("store"))
-    return goods.withColumn("source", F.lit("goods")).unionByName(stored, allowMissingColumns=True)
+    return goods.select(F.lit("goods").alias("source"), "*").unionByName(stored, allowMissingColumns=True)
 
 
 def _test_accuracy(examples: DataFrame, model: Model, added: list[int]) -> DataFrame:
