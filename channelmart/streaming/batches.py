@@ -43,7 +43,11 @@ def watch_pictures(spark: SparkSession, root: str, folder: str, rescan: bool = F
 
 def _noted_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Spark's file stream always lists a whole tree and overlooks replaced files, so it reads only the notes."""
-    return files.load_contents(read_landing(spark, folder, NOTES, NOTES_PER_BATCH), root)
+    noted = read_landing(spark, folder, NOTES, NOTES_PER_BATCH)
+    # Until a file has been noted, the root need not exist. Later, a missing root fails the job rather than lose files.
+    if not storage.child_names(spark, folder, last=1):
+        return noted.withColumn("content", F.lit(b""))
+    return files.load_contents(noted, root)
 
 
 def replay(rows: DataFrame, folder: str, batches: int) -> DataFrame:
