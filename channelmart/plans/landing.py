@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmart.functions import dates
@@ -31,7 +31,7 @@ def land_posts(
 ) -> dict[str, int]:
     """Merge each run's newest posts per channel into the lake, and return the overall counts.
 
-    Only the folders that the posts fall into are replaced. Unreadable files and keyless records stay where
+    Only the folders that the posts change are replaced. Unreadable files and keyless records stay where
     they are and are listed in ``landed/left_out``; without ``inspect_whole_lake``, other folders are not even
     read. ``landed/summary`` gets the counts per channel and overall. Records carry their precedence, so landing
     the same posts again changes nothing. See ``MessageLake`` for ``collector_files``.
@@ -49,7 +49,9 @@ def land_posts(
         left_out = collected.where(F.col("left_out").isNotNull())
         listed = left_out.select("file_path", "element_no", F.col("left_out").alias("reason"), "record_text")
         with temporary_table(merge_records(incoming, *present)) as merged:
-            lake.replace_folders(merged)
+            # The landed records are the last of those present.
+            is_news = F.col("won_from") < len(present)
+            lake.replace_folders(_of_folders_with(merged, is_news) if lake.has_landings() else merged)
             _, summary = run_together(
                 spark,
                 lambda: publish_json(listed, f"{lake.landed_folder}/left_out"),
@@ -58,6 +60,11 @@ def land_posts(
     return summary.where("is_overall").drop("channel_name", "is_overall").first().asDict()
 
 
+def _of_folders_with(records: DataFrame, condition: Column) -> DataFrame:
+    folders = Lookup(records.where(condition).select(*FOLDER_KEY).distinct(), FOLDER_KEY)
+    return folders.join_to(records, "left_semi")
+
+
 def _touched_or_left_out(lake: MessageLake, touched: DataFrame, inspect_whole_lake: bool) -> DataFrame:
     """The collectors' entries that a landing needs. Sound records of other folders are dropped as they are read."""
     if not inspect_whole_lake:
@@ -87,19 +94,20 @@ def fetched_records(
 def merge_records(incoming: DataFrame, *present: DataFrame) -> DataFrame:
     """The winning record per day, folder and id, with whether it ``was_fetched`` now and ``was_present`` before.
 
-    A fetch that is there already stays as it is, so landing it again does not undo a correction made since.
+    ``won_from`` numbers the winner's table, from 0 for ``incoming``. A record that is there already stays as it is, so
+    landing a fetch again does not undo a correction made since.
     """
-    candidates = incoming.select(*RECORD_COLUMNS, F.lit(True).alias("is_incoming"))
-    for records in present:
-        candidates = candidates.union(records.dropna(subset=list(RECORD_KEY)).select(*RECORD_COLUMNS, F.lit(False)))
-    precedence = F.col("origin").dropFields("beats_files_until"), ~F.col("is_incoming")
-    record = F.struct("origin", "record_text").alias("record")
+    source = F.col("won_from")
+    candidates = incoming.select(*RECORD_COLUMNS, F.lit(0).alias("won_from"))
+    for number, records in enumerate(present, start=1):
+        candidates = candidates.union(records.dropna(subset=list(RECORD_KEY)).select(*RECORD_COLUMNS, F.lit(number)))
+    precedence = F.col("origin").dropFields("beats_files_until").alias("precedence")
     merged = candidates.groupBy(*RECORD_KEY).agg(
-        F.max(F.struct(*precedence, record)).getField("record").alias("winner"),
-        F.max("is_incoming").alias("was_fetched"),
-        F.max(~F.col("is_incoming")).alias("was_present"),
+        F.max(F.struct(precedence, source, "origin", "record_text")).alias("winner"),
+        F.max(source == 0).alias("was_fetched"),
+        F.max(source > 0).alias("was_present"),
     )
-    return merged.select(*RECORD_KEY, "winner.*", "was_fetched", "was_present")
+    return merged.select(*RECORD_KEY, "winner.*", "was_fetched", "was_present").drop("precedence")
 
 
 def _summary(merged: DataFrame, left_out: DataFrame, touched: DataFrame) -> DataFrame:

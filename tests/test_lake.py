@@ -96,6 +96,10 @@ def test_a_stopped_landing_changes_nothing_and_a_rerun_finishes_it(spark, tmp_pa
     assert MessageLake(spark, root).landed_records().count() == 3
     assert MessageLake(spark, root).unused_files().count() == 2
 
+    written = files_under(tmp_path / "landed/records")
+    assert landing.land_posts(second, root)["total_messages"] == 2
+    assert files_under(tmp_path / "landed/records") == written
+
 
 def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lake(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lake, "RECORDS_PER_FILE", 7)
@@ -248,6 +252,15 @@ def test_loading_a_missing_lake_creates_an_empty_table(spark, tmp_path):
     assert table.exists()
 
 
+def test_a_lake_that_does_not_exist_yet_can_be_watched(spark, tmp_path):
+    table = RawMessages(spark, str(tmp_path / "raw"))
+    for expected in ([], [1]):
+        arriving = batches.watch_lake(spark, f"{tmp_path}/lake", f"{tmp_path}/noted")
+        raw_tables.ingest_lake_files(arriving, table, f"{tmp_path}/checkpoint")
+        assert values(table.read(), "message_id") == expected
+        write_tree(tmp_path / "lake", {"a.json": [record(1)]})
+
+
 def test_compaction_copies_records_unchanged_and_lists_the_rest(spark, tmp_path):
     records = [record(1, views=12.0, note="💊"), record(1, views=12.0, note="💊"), {}, record("x", views=2**70)]
     sources = {"2025-07-01/a.json": [*records, 17], "2025-07-01/b.json": "[", "loose.json": [record(2)], "c.txt": ""}
