@@ -58,7 +58,7 @@ def test_a_rerun_after_the_upsert_overwrote_the_evidence_gives_the_same_merged_f
         channel_posts=fetched("b", [1, 2, 3], "2025-07-09", views=5) + fetched("b", [5], "2025-07-30", views=5),
         recrawl_posts=[
             *fetched("a", [1, 2], "2025-07-20", message_text="edited"),
-            *fetched("b", [3], "2025-07-21", posted=None),
+            *fetched("b", [3], "2025-07-21", posted_at=None),
             *fetched("b", [5], "2025-07-22", views=9),
         ],
     )
