@@ -4,7 +4,8 @@ import glob
 import json
 import shutil
 import time
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,16 @@ def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lak
     assert MessageLake(spark, str(tmp_path)).unused_files().isEmpty()
 
 
+def test_the_sparse_days_of_late_posts_are_spread_over_the_tasks(spark, tmp_path):
+    days = [*range(200), *[day for day in range(200, 280) for _ in range(20)]]
+    fetches = [fetch(n, n, posted=str(date(2024, 1, 1) + timedelta(day))) for n, day in enumerate(days)]
+    records = landing.fetched_records(frame(spark, "channel_posts", fetches), limit=len(fetches))
+    MessageLake(spark, str(tmp_path)).replace_folders(records)
+
+    per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("landed/records/*/*/*/part-*"))
+    assert per_task.total() == 280 and max(per_task.values()) < 280 / 3
+
+
 def test_each_task_puts_its_own_folders_in_place_and_a_failed_landing_shows_none(spark, tmp_path, monkeypatch):
     @F.udf("string")
     def fail_last(line):
