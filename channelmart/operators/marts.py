@@ -77,6 +77,33 @@ def channel_dimension(staged: DataFrame) -> DataFrame:
     return channels.select(surrogate_key("channel_name").alias("channel_key"), "*")
 
 
+def revised_channels(dimension: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The channel dimension after some staged posts were removed and others added. Channels without posts drop out.
+
+    Counts are always right. A channel that lost a post on its first or last day, and gained none that reaches as far,
+    ``needs_recount``: only its other posts can tell that date.
+    """
+    sides = (
+        dimension.withColumn("side", F.lit("stored"))
+        .unionByName(channel_dimension(removed).withColumn("side", F.lit("removed")))
+        .unionByName(channel_dimension(added).withColumn("side", F.lit("added")))
+    )
+
+    def of(side: str, name: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(name)))
+
+    ends, needs_recount = [], F.lit(False)
+    for name, outermost in {"first_message_date": F.least, "last_message_date": F.greatest}.items():
+        end = outermost(of("stored", name), of("added", name))
+        needs_recount |= end.eqNullSafe(of("removed", name)) & ~end.eqNullSafe(of("added", name))
+        ends.append(end.alias(name))
+    total = F.sum(F.when(F.col("side") == "removed", -1).otherwise(1) * F.col("total_messages"))
+    channels = sides.groupBy("channel_key", "channel_name").agg(
+        *ends, total.alias("total_messages"), needs_recount.alias("needs_recount")
+    )
+    return channels.where(F.col("total_messages") > 0)
+
+
 def date_dimension(spark: SparkSession, calendar: DayRange = CALENDAR) -> DataFrame:
     """One row per calendar day, with ISO week numbers and weekdays."""
     offsets = spark.range(0, (calendar.last - calendar.first).days + 1, numPartitions=1)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from channelmart.operators import audits, marts, quality
 from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS, Check, RowTally
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
+from channelmart.sources.keyed import Rewritten
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import Marks, PartitionedTable
+from channelmart.sources.tables import Marks, PartitionedTable, Version
 from channelmart.sources.warehouse import FACT_KEY, Warehouse
 
 GLOBAL_IDS = ("message_id",)
@@ -42,8 +43,11 @@ def store_marts(warehouse: Warehouse, models: Sequence[str], checks: Sequence[Ch
     failures of the row rules among ``checks``, which are counted on the way.
     """
     warehouse.raw_messages.create_if_absent()
-    tally, built_from = RowTally(checks), {"messages_version": warehouse.raw_messages.version().number}
-    contents = {name: warehouse.derive(name) for name in MESSAGE_MODELS if name in models and name in warehouse.marts}
+    # Updates add to these marts, which must therefore hold exactly the version that they name.
+    current = warehouse.raw_messages.version()
+    tally, built_from = RowTally(checks), {"messages_version": current.number}
+    stored = [name for name in MESSAGE_MODELS if name in models and name in warehouse.marts]
+    contents = {name: warehouse.derive(name, warehouse.raw_messages.read_parts(current.parts)) for name in stored}
     _commit_marts(warehouse, _write_marts(warehouse, contents, tally), built_from)
     for name in set(IMAGE_MODELS) & set(models):
         warehouse.raw_detections.create_if_absent()
@@ -145,22 +149,27 @@ def publish_clean_marts(warehouse: Warehouse, now: datetime | None = None) -> Da
 def update_message_fact(warehouse: Warehouse) -> DataFrame:
     """Apply the loads since the last build to the message fact, replacing only the folders that they touch.
 
-    A post touches the day that it is on and the day that it was on. Only the loaded rows and those days' folders are
-    read in full. The channel dimension is rebuilt, so that new channels have their keys. Returns each touched
-    day's rows and views before and after.
+    A post touches the day that it is on and the day that it was on. The raw slices that the loads rewrote tell both,
+    and how the channel dimension changes, so the rest of history is not scanned. If their earlier files are gone, the
+    fact's keys are scanned and the dimension is rebuilt. Returns each touched day's rows and views before and after.
     """
     fact, raw = warehouse.marts["fct_messages"], warehouse.raw_messages
-    since, built_from = _built_from(fact, "messages_version"), {"messages_version": raw.version().number}
-    old, loaded = fact.read(), raw.read_since(since)
-    warehouse.marts["dim_channels"].replace(warehouse.derive("dim_channels"))
-    is_touched = _replace_posts(fact, loaded, warehouse.derive("fct_messages", loaded), built_from)
+    since, current = _built_from(fact, "messages_version"), raw.version()
+    rewritten_since = cache(lambda number: raw.rewritten_between(raw.version(number), current))
+    old, loaded = set(fact.version().parts), raw.read_since(since)
+    # After a stop, the dimension may be ahead of the fact.
+    channels_since = warehouse.marts["dim_channels"].version().marks.get("messages_version") or 0
+    _update_channels(warehouse, current, rewritten_since(channels_since))
+    fresh, former = warehouse.derive("fct_messages", loaded), _former_posts(warehouse, rewritten_since(since))
+    is_touched = _replace_posts(fact, loaded, fresh, former, {"messages_version": current.number})
     warehouse.publish(["dim_channels", "fct_messages"])
 
-    def per_day(rows: DataFrame, suffix: str) -> DataFrame:
+    def per_day(parts: set[str], suffix: str) -> DataFrame:
         totals = F.count("*").alias(f"rows_{suffix}"), F.sum("views").alias(f"views_{suffix}")
-        return rows.where(is_touched).groupBy("date_key").agg(*totals)
+        return fact.read_parts(sorted(parts)).where(is_touched).groupBy("date_key").agg(*totals)
 
-    return per_day(old, "before").join(per_day(fact.read(), "after"), "date_key", "full").fillna(0)
+    new = set(fact.version().parts)
+    return per_day(old - new, "before").join(per_day(new - old, "after"), "date_key", "full").fillna(0)
 
 
 def update_image_fact(
@@ -178,7 +187,9 @@ def update_image_fact(
     posts, pictures = (table.read_since(_built_from(fact, mark)).select(*POST_KEY) for mark, table in sources.items())
     with temporary_table(posts.union(pictures).distinct()) as loaded:
         fresh = marts.image_fact(detections.lookup(loaded), warehouse.derive("fct_messages", messages.lookup(loaded)))
-        _replace_posts(fact, loaded, fresh, built_from)
+        earlier = messages.version(_built_from(fact, "messages_version"))
+        former = _former_posts(warehouse, messages.rewritten_between(earlier, messages.version()))
+        _replace_posts(fact, loaded, fresh, former, built_from)
     warehouse.publish(IMAGE_MODELS)
     return check_warehouse(warehouse, IMAGE_MODELS, now, message_identity, raise_on_failure=False)
 
@@ -198,13 +209,36 @@ def _built_from(fact: PartitionedTable, mark: str) -> int:
     return version
 
 
-def _replace_posts(fact: PartitionedTable, posts: DataFrame, fresh: DataFrame, marks: Marks) -> Column:
-    """Swap a fact's rows of some posts for ``fresh`` ones, and return the test for the days that this touched."""
+def _update_channels(warehouse: Warehouse, current: Version, rewritten: Rewritten | None) -> None:
+    """Bring the channel dimension to a version of the raw messages, from what was rewritten if that is known."""
+    dimension, raw = warehouse.marts["dim_channels"], warehouse.raw_messages
+    built_from = {"messages_version": current.number}
+    if rewritten is None:
+        dimension.replace(warehouse.derive("dim_channels", raw.read_parts(current.parts)), built_from)
+        return
+    with temporary_table(marts.revised_channels(dimension.read(), *map(marts.stage_messages, rewritten))) as revised:
+        settled = revised.where(~F.col("needs_recount")).drop("needs_recount")
+        recounted = warehouse.derive("dim_channels", raw.lookup(revised.where("needs_recount"), current))
+        dimension.replace(settled.unionByName(recounted), built_from)
+
+
+def _former_posts(warehouse: Warehouse, rewritten: Rewritten | None) -> DataFrame | None:
+    return None if rewritten is None else warehouse.derive("fct_messages", rewritten.retired)
+
+
+def _replace_posts(
+    fact: PartitionedTable, posts: DataFrame, fresh: DataFrame, former: DataFrame | None, marks: Marks
+) -> Column:
+    """Swap a fact's rows of some posts for ``fresh`` ones, and return the test for the days that this touched.
+
+    ``former`` gives the earlier day of every post that may have left it. Without that, the fact itself is searched.
+    """
     current = fact.version()
     layout, keys = fact.layout(current), posts.select("message_id", surrogate_key("channel_name").alias("channel_key"))
     fresh = fact.as_stored(fresh, layout)
     old = fact.read_parts(current.parts).select(*fresh.columns) if current.parts else fresh.limit(0)
-    moved = old.join(keys, list(FACT_KEY), "left_semi").unionByName(fresh)
+    were_on = (old if former is None else former).join(keys, list(FACT_KEY), "left_semi").select("date_key")
+    moved = fact.as_stored(fresh.unionByName(were_on, allowMissingColumns=True), layout)
     # At most one row per calendar day.
     folders = dict(moved.select("date_key", F.col(layout.folders_by).alias("folder")).distinct().collect())
     kept = old.where(F.col(layout.folders_by).isin(set(folders.values()))).join(keys, list(FACT_KEY), "left_anti")

@@ -45,6 +45,13 @@ def post_ranges(age: str = "written_in") -> KeyRanges:
     return KeyRanges("channel_name", "message_id", age)
 
 
+class Rewritten(NamedTuple):
+    """The rows of the slices that some writes ``retired`` and ``added``. A row that was only copied is in both."""
+
+    retired: DataFrame
+    added: DataFrame
+
+
 class _Touched(NamedTuple):
     """The ``parts`` that a batch must rewrite, their number of ``rows``, and how many of those it ``replaces``."""
 
@@ -89,9 +96,21 @@ class KeyedTable(PartitionedTable):
         rows = self.read_parts([part for part in self.version().parts if part not in earlier])
         return rows.where(F.coalesce("written_in", F.lit(1)) > number).select(*self.schema.names)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+    def rewritten_between(self, earlier: Version, later: Version) -> Rewritten | None:
+        """What tells two versions apart. The slices that both have are not opened.
+
+        None if that cannot be known: the earlier data was adopted, or some of its files have been removed since.
+        """
+        retired, added = sorted(set(earlier.parts) - set(later.parts)), sorted(set(later.parts) - set(earlier.parts))
+        if "rows" not in earlier.marks or not all(storage.exists(self.spark, self.part_path(part)) for part in retired):
+            return None
+        rewritten = Rewritten(self.read_parts(retired), self.read_parts(added))
+        before, after = run_together(self.spark, rewritten.retired.count, rewritten.added.count)
+        return rewritten if after - before == later.marks["rows"] - earlier.marks["rows"] else None
+
+    def lookup(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in the key columns that it has, from their slices."""
-        current, shared = self.version(), [name for name in self.key if name in keys.columns]
+        current, shared = version or self.version(), [name for name in self.key if name in keys.columns]
         stored = self.read_parts(self._parts_in_range(current, keys) if self.is_sliced(current) else current.parts)
         return stored.select(*self.schema.names).join(keys.select(*shared).distinct(), shared, "left_semi")
 
