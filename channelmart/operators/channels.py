@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelmart.functions import dates
-from channelmart.operators.activity import totals, views_per_message
+from channelmart.operators.activity import TOTALS, totals, views_per_message
 from channelmart.operators.marts import post_day
 from channelmart.operators.skew import Lookup, exact_median, task_salt, with_running_sum
 from channelmart.sources.scratch import materialize
@@ -64,14 +64,27 @@ def picture_reliance(posts: DataFrame, min_posts: int = 20, max_usual_score: flo
 
 
 def behavior_profile(posts: DataFrame) -> DataFrame:
-    """Each channel's regularity, silences, timing, content and reach."""
+    """Each channel's regularity, silences, timing, content and reach.
+
+    The posts are read once, into each channel's totals per day, per hour of the day and per number of views.
+    """
+    grains = {"day": post_day(), "hour": F.hour("message_timestamp"), "reach": F.col("views")}
+    grouped = posts.withColumns(grains).groupingSets([[*CHANNEL, grain] for grain in grains], *CHANNEL, *grains)
+    content = F.count_if("has_image").alias("pictures"), F.sum("message_length").alias("characters")
+    summary = materialize(grouped.agg(*totals(), *content))
+    days, hours, reaches = (summary.dropna(subset=grain) for grain in grains)
+    on_weekends = F.when(dates.is_weekend(F.col("day")), F.col("message_count")).otherwise(0)
+    per_post = {"weekend_share": on_weekends, "image_share": "pictures", "avg_length": "characters"}
     forward_rate = F.when(F.col("total_views") > 0, F.col("total_forwards") / F.col("total_views"))
     return (
-        posts.groupBy("channel_name")
-        .agg(*totals(), *content_habits())
-        .join(_rhythm(posts), CHANNEL)
-        .join(_peak_hours(posts), CHANNEL)
-        .join(exact_median(_view_histogram(posts), CHANNEL, "views", "posts"), CHANNEL)
+        days.groupBy("channel_name")
+        .agg(
+            *[F.sum(name).alias(name) for name in TOTALS],
+            *[(F.sum(amount) / F.sum("message_count")).alias(name) for name, amount in per_post.items()],
+        )
+        .join(_rhythm(days), CHANNEL)
+        .join(_peak_hours(hours), CHANNEL)
+        .join(exact_median(reaches, CHANNEL, "reach", "message_count"), CHANNEL)
         .select(
             "channel_name",
             "message_count",
@@ -136,15 +149,13 @@ def _view_histogram(posts: DataFrame) -> DataFrame:
     return posts.groupBy("channel_name", "views").agg(F.count("*").alias("posts"))
 
 
-def _rhythm(posts: DataFrame) -> DataFrame:
+def _rhythm(days: DataFrame) -> DataFrame:
     """Streaks and silences. The window holds a channel's posting days, which the calendar bounds."""
     by_day = Window.partitionBy("channel_name").orderBy("day")
     silence = F.datediff("day", F.lag("day").over(by_day)) - 1
     streak_start = F.max(F.when(~F.col("silence").eqNullSafe(0), F.col("day"))).over(by_day)
     return (
-        posts.select("channel_name", post_day().alias("day"))
-        .distinct()
-        .withColumn("silence", silence)
+        days.withColumn("silence", silence)
         .withColumn("streak", F.datediff("day", streak_start) + 1)
         .groupBy("channel_name")
         .agg(
@@ -155,6 +166,6 @@ def _rhythm(posts: DataFrame) -> DataFrame:
     )
 
 
-def _peak_hours(posts: DataFrame) -> DataFrame:
-    hours = posts.groupBy("channel_name", F.hour("message_timestamp").alias("hour")).count()
-    return hours.groupBy("channel_name").agg(F.min_by("hour", F.struct(-F.col("count"), "hour")).alias("peak_hour"))
+def _peak_hours(hours: DataFrame) -> DataFrame:
+    busiest = F.min_by("hour", F.struct(-F.col("message_count"), "hour"))
+    return hours.groupBy("channel_name").agg(busiest.alias("peak_hour"))

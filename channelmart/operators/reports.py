@@ -54,17 +54,17 @@ def message_search(
     limit: int = search.DEFAULT_LIMIT,
     channel_name: str | None = None,
 ) -> DataFrame:
-    """The newest posts that contain a keyword, and the number of all that do."""
+    """The newest posts that contain a keyword, and the number of all that do. The texts are read once."""
     matches = search.matching_posts(posts, query, channel_name)
-    hits = search.newest_matches(matches, limit)
     if channel_name:
         require_channel(channels, channel_name)
-    return hits.agg(_in_order(*hits.columns).alias("messages")).select(
+    hits = search.newest_with_total(matches, limit)
+    return hits.select(
         F.lit(query).alias("query"),
         F.lit(limit).alias("limit"),
         F.lit(channel_name or None).cast("string").alias("channel_filter"),
-        search.count_matches(matches).scalar().alias("total_found"),
-        "messages",
+        F.coalesce(F.max("total_found"), F.lit(0)).alias("total_found"),
+        _in_order(*hits.drop("total_found").columns).alias("messages"),
     )
 
 

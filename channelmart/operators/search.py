@@ -37,8 +37,16 @@ def matching_posts(posts: DataFrame, query: str, channel_name: str | None = None
 def newest_matches(matches: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The newest of the matching posts, each with ``hit_rank`` and the start of its text."""
     require_between("limit", limit, 1, MAX_LIMIT)
-    shown = matches.select(*POST_KEY, "message_timestamp", _excerpt(), "views", "forwards", "has_image")
-    return top_rows(shown, _newest_first(), limit, "hit_rank")
+    return top_rows(_as_hits(matches), _newest_first(), limit, "hit_rank")
+
+
+def newest_with_total(matches: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Like ``newest_matches``, with the number of all matches as ``total_found``, from a single scan."""
+    require_between("limit", limit, 1, MAX_LIMIT)
+    hits = _as_hits(matches)
+    one_search = hits.withColumn("request_id", F.lit(0))
+    ranked = top_with_count(one_search, ["request_id"], _IS_DESCENDING, limit, "hit_rank", "total_found")
+    return ranked.select("hit_rank", *hits.columns, "total_found")
 
 
 def count_matches(matches: DataFrame) -> DataFrame:
@@ -106,6 +114,10 @@ def rank_by_relevance(posts: DataFrame, query: str, limit: int = DEFAULT_LIMIT)
     return top_rows(scored, [F.round("score", 9).desc(), "channel_name", "message_id"], limit, "hit_rank")
 
 
+def _as_hits(matches: DataFrame) -> DataFrame:
+    return matches.select(*POST_KEY, "message_timestamp", _excerpt(), "views", "forwards", "has_image")
+
+
 def _criteria() -> list[Column]:
     """What a search looks for and where; the empty scope is all channels."""
     return [F.lower("search_text").alias("keyword"), F.coalesce("channel_name", F.lit("")).alias("scope")]

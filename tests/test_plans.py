@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from channelmart.queries import analyses, collection, lake, pictures, quality, reports, warehouse
+from channelmart.operators.channels import behavior_profile
+from channelmart.operators.reports import message_search
+from channelmart.queries import analyses, collection, inputs, lake, pictures, quality, reports, warehouse
 from tests.comparison import physical_plan
 
 
@@ -55,3 +57,16 @@ def test_nothing_is_shuffled(spark, sample_dir, query):
 @pytest.mark.parametrize("query", [lake.read_message_lake, lake.parse_raw_messages, lake.merge_message_lake])
 def test_the_lake_is_cut_and_parsed_without_python(spark, sample_dir, query):
     assert not re.search("Python|MapInArrow|MapInPandas", physical_plan(query(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("report", [behavior_profile, lambda posts: message_search(posts, posts, "zelvarin")])
+def test_a_report_reads_each_post_once(spark, sample_dir, report):
+    posts, reads = inputs.posts(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    assert report(posts.mapInArrow(count_reads, posts.schema)).collect()
+    assert reads.value == posts.count()
