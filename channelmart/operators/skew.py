@@ -110,13 +110,7 @@ def with_previous(
     position = F.struct(*order)
     bits = min((CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length(), MAX_CUT_BITS)
     cuts = _choose_cuts(rows if positions is None else positions, keys, position, most=2**bits - 1)
-
-    # A binary search for the number of cuts before the row.
-    blocked = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("block", F.lit(0))
-    for bit in reversed(range(bits)):
-        further = F.col("block") + 2**bit
-        is_past = F.get("cuts", further - 1) < position
-        blocked = blocked.withColumn("block", F.when(is_past, further).otherwise(F.col("block")))
+    blocked = _with_cuts_before(rows, cuts, keys, position, bits)
 
     shifts = F.when(F.get("cuts", F.col("block")) == position, F.lit([0, 1])).otherwise(F.lit([0]))
     previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "block").orderBy(*order))
@@ -129,6 +123,25 @@ def with_previous(
     )
 
 
+def with_block(rows: DataFrame, keys: Sequence[str], position: Column, cut_at: DataFrame, bits: int) -> DataFrame:
+    """Add ``block``: how many rows of ``cut_at`` lie before the row's ``position`` in its group.
+
+    Fewer than two to the power of ``bits`` cuts are broadcast. Any further ones are ignored, which makes blocks larger.
+    """
+    cuts = _gather_cuts(cut_at.select(*keys, position.alias("cut")), keys, most=2**bits - 1)
+    return _with_cuts_before(rows, cuts, keys, position, bits).drop("cuts")
+
+
+def _with_cuts_before(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], position: Column, bits: int) -> DataFrame:
+    """Add the group's ``cuts``, and as ``block`` the number of them before the row, found by a binary search."""
+    blocked = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("block", F.lit(0))
+    for bit in reversed(range(bits)):
+        further = F.col("block") + 2**bit
+        is_past = F.get("cuts", further - 1) < position
+        blocked = blocked.withColumn("block", F.when(is_past, further).otherwise(F.col("block")))
+    return blocked
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column, most: int) -> DataFrame:
     """Each group's sorted ``cuts``, at most ``most`` over all groups.
 
@@ -136,6 +149,10 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], position: Column, most: i
     """
     spacing = 2 * rows.count() // most + 1
     chosen = rows.select(*keys, position.alias("cut")).where(F.xxhash64(*keys, "cut") % spacing == 0).distinct()
+    return _gather_cuts(chosen, keys, most)
+
+
+def _gather_cuts(chosen: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
     bounded = chosen.orderBy(*keys, "cut").limit(most)
     return bounded.groupBy(*keys).agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
 
