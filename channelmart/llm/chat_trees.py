@@ -4,11 +4,12 @@ A tree is one training example. Its turns are laid out depth first, each of them
 
 - ``ids``; ``positions``, which a token would have in its conversation alone; and ``loss_mask``;
 - ``turns``: each turn's tokens from ``start`` up to ``end``; how many conversations it is ``shared_by``, to weigh
-  its loss; and ``attends``, the intervals of tokens that make up its ancestors and itself. A token may attend to
-  what lies in those intervals and does not come after it;
+  its loss; ``attends``, the intervals of tokens that make up its ancestors and itself; and ``prefix_id``, a digest of
+  those tokens. A token may attend to what lies in those intervals and does not come after it;
 - ``conversations``: each ``conv_id`` with the number of its ``last_turn``.
 """
 
+import hashlib
 from collections.abc import Collection, Iterable, Iterator
 from itertools import takewhile
 
@@ -22,19 +23,24 @@ from channelmart.llm import ragged
 from channelmart.llm.batches import SLICE_BYTES, Columns, map_batches, text_of
 from channelmart.llm.chat_template import ChatTemplate, Turn
 from channelmart.llm.tokens import Encoder, Vocabulary
+from channelmart.operators.skew import with_block
 
 TREES = """
     tree_id long,
     ids array<int>,
     positions array<int>,
     loss_mask array<boolean>,
-    turns array<struct<start: int, end: int, shared_by: int, attends: array<struct<start: int, end: int>>>>,
+    turns array<struct<
+        start: int, end: int, shared_by: int, attends: array<struct<start: int, end: int>>, prefix_id: binary
+    >>,
     conversations array<struct<conv_id: long, last_turn: int>>
 """
 CONVERSATIONS = """
     conv_id long, tree_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
 """
 _TREES_PER_BATCH = 64
+# A cut between blocks holds the hashes of so many turns. With fewer than 2 ** _CUT_BITS cuts, that is under 6 MB.
+_CUT_TURNS, _CUT_BITS = 16, 15
 
 
 class Tree:
@@ -72,12 +78,17 @@ def build_chat_trees(
     trained_roles: Collection[str] = ("assistant",),
     max_characters: int = 32_000,
     max_conversations: int = 1024,
+    block_conversations: int = 8192,
 ) -> DataFrame:
     """Merge rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees. Only trained roles' texts get loss.
 
-    Conversations are sorted by their turns, which brings those with common beginnings together. The sort is by
-    range, so even one beginning that most conversations share is dealt over many tasks. A new tree starts rather
-    than let one outgrow either limit; a single longer conversation stays whole in a tree of its own.
+    Conversations are sorted by their turns, which brings those with common beginnings together. Those with one first
+    turn are cut into blocks, so even a beginning that most conversations share is dealt over many tasks. A block has
+    about ``block_conversations``, or more where the table is so large that the cuts could not be broadcast. Cuts are
+    chosen by a hash of ``conv_id``, so the same rows give the same trees however they are partitioned.
+
+    A new tree starts with each block, and rather than let one outgrow either limit; a single longer conversation stays
+    whole in a tree of its own. ``token_sharing`` counts the tokens that new trees repeat.
 
     A null role or text counts as empty. Turns are ordered by ``turn``, nulls last, then by role and text, and a
     repeated row is a turn each time. Rows without ``conv_id`` form one conversation. An empty table gives no
@@ -87,7 +98,8 @@ def build_chat_trees(
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
     conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("turns"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
-    ordered = conversations.withColumn("path", path).orderBy("path", "conv_id")
+    spacing = max(block_conversations, (2 * turns.count() >> _CUT_BITS) + 1)
+    ordered = _in_sorted_blocks(conversations.withColumn("path", path), spacing)
 
     def lay_out_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, waiting, characters = Encoder(vocabulary), [], 0
@@ -100,7 +112,7 @@ def build_chat_trees(
         if waiting:
             yield _lay_out(waiting, encoder, template, trained_roles)
 
-    return map_batches(ordered.select("conv_id", "turns.role", "turns.text"), lay_out_trees, TREES)
+    return map_batches(ordered.select("conv_id", "block", "turns.role", "turns.text"), lay_out_trees, TREES)
 
 
 def read_chat_trees(trees: DataFrame, vocabulary: Vocabulary, template: ChatTemplate) -> DataFrame:
@@ -120,13 +132,38 @@ def read_chat_trees(trees: DataFrame, vocabulary: Vocabulary, template: ChatTemp
     return map_batches(needed, unfold_trees, CONVERSATIONS)
 
 
+def token_sharing(trees: DataFrame) -> DataFrame:
+    """One row: the ``unshared_tokens`` of all conversations laid out alone, and the trees' ``emitted_tokens``.
+
+    Of those, ``repeated_tokens`` are what trees without limits would have saved as well. No trees give zeros.
+    """
+    tokens = (F.col("end") - F.col("start")).cast("long")
+    prefixes = trees.select(F.inline("turns")).groupBy("prefix_id").agg(
+        F.sum(tokens * F.col("shared_by")).alias("unshared_tokens"),
+        F.sum(tokens).alias("emitted_tokens"),
+        (F.sum(tokens) - F.max(tokens)).alias("repeated_tokens"),
+    )
+    return prefixes.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in prefixes.columns[1:]])
+
+
+def _in_sorted_blocks(conversations: DataFrame, spacing: int) -> DataFrame:
+    """Deal out conversations in blocks of one first turn, each sorted by ``path``. One in ``spacing`` ends a block."""
+    position = F.struct(F.slice("path", 1, _CUT_TURNS).alias("path"), "conv_id")
+    placed = conversations.withColumns({"opening": F.col("path")[0], "position": position})
+    cut_at = placed.where(F.xxhash64("conv_id") % spacing == 0)
+    blocked = with_block(placed, ["opening"], F.col("position"), cut_at, _CUT_BITS)
+    return blocked.repartition("opening", "block").sortWithinPartitions("opening", "block", "path", "conv_id")
+
+
 def _grow_trees(batches: Iterable[pa.RecordBatch], max_characters: int, max_conversations: int) -> Iterator[Tree]:
-    tree = Tree()
+    tree, block = Tree(), None
     for row in (row for batch in batches for row in batch.to_struct_array()):
         turns = list(map(Turn, row["role"].as_py(), row["text"].as_py()))
         shared = tree.shared_turns(turns)
         characters = tree.characters + sum(len(turn.text) for turn in turns[shared:])
-        if tree.turns and (not shared or characters > max_characters or len(tree.conversations) >= max_conversations):
+        is_full = characters > max_characters or len(tree.conversations) >= max_conversations
+        earlier_block, block = block, row["block"].as_py()
+        if tree.turns and (is_full or not shared or block != earlier_block):
             yield tree
             tree = Tree()
         tree.add(row["conv_id"].as_py(), turns)
@@ -143,22 +180,25 @@ def _lay_out(trees: list[Tree], encoder: Encoder, template: ChatTemplate, traine
         own = bounds[first : first + 3 * len(tree.turns) + 1]
         first += 3 * len(tree.turns)
         is_trained = [flag for turn in tree.turns for flag in (False, turn.role in trained_roles, False)]
-        positions, turns = _place_turns(tree, (own[::3] - own[0]).tolist())
-        tokens = ids[own[0] : own[-1]].astype(np.int32), positions, np.repeat(is_trained, np.diff(own))
+        own_ids = ids[own[0] : own[-1]].astype(np.int32)
+        positions, turns = _place_turns(tree, own_ids, (own[::3] - own[0]).tolist())
+        tokens = own_ids, positions, np.repeat(is_trained, np.diff(own))
         rows.append((tree.conversations[0][0], *tokens, turns, tree.conversations))
     return list(zip(*rows, strict=True))
 
 
-def _place_turns(tree: Tree, bounds: list[int]) -> tuple[np.ndarray, list[tuple]]:
+def _place_turns(tree: Tree, ids: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, list[tuple]]:
     """The tokens' positions and the tree's ``turns``. Intervals that touch are joined, so a chain needs only one."""
     attends: list[list[tuple[int, int]]] = []
+    prefix_ids: list[bytes] = []
     for parent, start, end in zip(tree.parents, bounds, bounds[1:], strict=False):
-        above = [] if parent is None else attends[parent]
+        above, parent_id = ([], b"") if parent is None else (attends[parent], prefix_ids[parent])
+        prefix_ids.append(hashlib.blake2b(ids[start:end], digest_size=16, salt=parent_id).digest())
         touches = above and above[-1][1] == start
         attends.append([*above[:-1], (above[-1][0], end)] if touches else [*above, (start, end)])
     lengths = np.diff(bounds)
     depths = np.array([sum(end - start for start, end in intervals) for intervals in attends])
-    turns = list(zip(bounds[:-1], bounds[1:], tree.shared_by, attends, strict=True))
+    turns = list(zip(bounds[:-1], bounds[1:], tree.shared_by, attends, prefix_ids, strict=True))
     return ragged.ranges(depths - lengths, lengths).astype(np.int32), turns
 
 

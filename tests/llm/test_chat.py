@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from channelmart.llm.chat_template import OTHER_CONTROL_STRINGS, ChatTemplate, Turn
-from channelmart.llm.chat_trees import build_chat_trees, read_chat_trees
+from channelmart.llm.chat_trees import build_chat_trees, read_chat_trees, token_sharing
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
 from tests.llm.corpora import prose, with_clashing_columns
@@ -67,6 +67,41 @@ def test_a_crowded_beginning_is_spread_over_trees_of_bounded_size(spark, vocabul
     assert sum(size for size, _ in sizes) == 300 and all(size <= 50 and turns <= 11 for size, turns in sizes)
 
 
+def crowded_talks():
+    """One system turn for all. A third are copies of a conversation that is longer than a cut between blocks."""
+    chance = random.Random(1)
+    answers = [["Yes"] * 20 if n % 3 == 0 else chance.choices(["Yes", "No", ""], k=n % 5) for n in range(300)]
+    return {n: [Turn("system", "Be brief."), *(Turn("user", text) for text in said)] for n, said in enumerate(answers)}
+
+
+def test_the_same_rows_give_the_same_trees_however_they_are_partitioned(spark, vocabulary):
+    talks, results = crowded_talks(), []
+    rows = [(conv_id, at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)]
+    for partitions in (1, 7):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        turns = table(session, rows).repartition(partitions)
+        trees = build_chat_trees(turns, vocabulary, TEMPLATE, block_conversations=20)
+        results.append(sorted(trees.collect()))
+    assert results[0] == results[1]
+    assert max(len(tree.conversations) for tree in results[0]) < 100
+    assert values(read_chat_trees(trees, vocabulary, TEMPLATE), "conv_id", "turns") == list(talks.items())
+
+
+def test_repeated_tokens_are_what_one_unlimited_tree_would_save(spark, vocabulary, ids_of):
+    talks = crowded_talks()
+    rows = [(conv_id, at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)]
+    beginnings = [tuple(turns[: at + 1]) for turns in talks.values() for at in range(len(turns))]
+    size = {turns: sum(len(ids_of(part)) for part in TEMPLATE.parts(turns[-1])) for turns in set(beginnings)}
+    trees = build_chat_trees(table(spark, rows), vocabulary, TEMPLATE, max_conversations=30, block_conversations=50)
+    emitted, least = sum(map(len, values(trees, "ids"))), sum(size.values())
+
+    assert emitted > least
+    assert values(token_sharing(trees)) == [(sum(map(size.get, beginnings)), emitted, emitted - least)]
+    assert values(token_sharing(trees.limit(0))) == [(0, 0, 0)]
+
+
 def test_odd_rows_are_read_back_in_a_defined_order(spark, vocabulary):
     long = prose("long", 30_000)
     rows = [(1, None, "assistant", "last\\"), (1, 0, None, None), (1, 1, "user", "tied"), (1, 1, "assistant", "💊</s>")]
