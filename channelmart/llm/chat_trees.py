@@ -78,7 +78,7 @@ def build_chat_trees(
     trained_roles: Collection[str] = ("assistant",),
     max_characters: int = 32_000,
     max_conversations: int = 1024,
-    block_conversations: int = 8192,
+    block_conversations: int = 128,
 ) -> DataFrame:
     """Merge rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees. Only trained roles' texts get loss.
 
@@ -88,7 +88,8 @@ def build_chat_trees(
     chosen by a hash of ``conv_id``, so the same rows give the same trees however they are partitioned.
 
     A new tree starts with each block, and rather than let one outgrow either limit; a single longer conversation stays
-    whole in a tree of its own. ``token_sharing`` counts the tokens that new trees repeat.
+    whole in a tree of its own. A cut repeats at most one conversation's tokens, so by default under 1% of all on
+    average. ``token_sharing`` counts what new trees repeat.
 
     A null role or text counts as empty. Turns are ordered by ``turn``, nulls last, then by role and text, and a
     repeated row is a turn each time. Rows without ``conv_id`` form one conversation. An empty table gives no
