@@ -17,12 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from channelmart.llm import ragged
 from channelmart.llm.batches import SLICE_BYTES, Columns, map_batches, text_of
 from channelmart.llm.chat_template import ChatTemplate, Turn
-from channelmart.llm.tokens import Encoder, Vocabulary
+from channelmart.llm.tokens import Decoder, Encoder, Vocabulary
 from channelmart.operators.skew import with_block
 
 TREES = """
@@ -121,13 +120,13 @@ def read_chat_trees(trees: DataFrame, vocabulary: Vocabulary, template: ChatTemp
 
     All of it is decoded from the ids, attention intervals and mask, so the tokenizer must be a lossless one.
     """
+    decoder = Decoder(vocabulary)
 
     def unfold_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer = vocabulary.tokenizer()
         for batch in batches:
             for start in range(0, len(batch), _TREES_PER_BATCH):
                 part = batch[start : start + _TREES_PER_BATCH].to_struct_array()
-                yield list(zip(*(row for tree in part for row in _unfold(tree, tokenizer, template)), strict=True))
+                yield list(zip(*(row for tree in part for row in _unfold(tree, decoder, template)), strict=True))
 
     needed = trees.select("tree_id", "ids", "loss_mask", "turns", "conversations")
     return map_batches(needed, unfold_trees, CONVERSATIONS)
@@ -203,13 +202,12 @@ def _place_turns(tree: Tree, ids: np.ndarray, bounds: list[int]) -> tuple[np.nda
     return ragged.ranges(depths - lengths, lengths).astype(np.int32), turns
 
 
-def _unfold(tree: pa.StructScalar, tokenizer: Tokenizer, template: ChatTemplate) -> Iterator[tuple]:
+def _unfold(tree: pa.StructScalar, decoder: Decoder, template: ChatTemplate) -> Iterator[tuple]:
     ids, loss_mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("ids", "loss_mask"))
     decoded: dict[int, tuple] = {}
     for conv_id, last_turn in (conversation.values() for conversation in tree["conversations"].as_py()):
         if last_turn not in decoded:
             seen = np.concatenate([np.arange(*span.values()) for span in tree["turns"][last_turn]["attends"].as_py()])
-            formatted = tokenizer.decode(ids[seen].tolist(), skip_special_tokens=False)
-            trained = tokenizer.decode(ids[seen[loss_mask[seen]]].tolist(), skip_special_tokens=False)
+            formatted, trained = decoder.decode(ids[seen]), decoder.decode(ids[seen[loss_mask[seen]]])
             decoded[last_turn] = formatted, template.parse(formatted), template.unescape(trained)
         yield conv_id, tree["tree_id"].as_py(), *decoded[last_turn]

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -93,6 +94,28 @@ class Encoder:
         return ragged.to_arrow(ids, np.searchsorted(ragged.bounds_of(self._vocabulary.token_bytes[ids]), bounds))
 
 
+class Decoder:
+    """Gives the text that some ids stand for, special tokens included. It can be sent along with a job's tasks.
+
+    The ids of a byte-level tokenizer are looked up in a table of their bytes. Others go through the tokenizer.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        definition = json.loads(vocabulary.definition)
+        is_plain = vocabulary.token_bytes is not None and (definition["decoder"] or {}).get("type") == "ByteLevel"
+        self._vocabulary = vocabulary
+        self._spellings = _spellings(definition, vocabulary.size) if is_plain else None
+
+    def decode(self, ids: np.ndarray) -> str:
+        if self._spellings is None:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return ragged.from_arrow(self._spellings.take(ids))[0].tobytes().decode(errors="replace")
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return self._vocabulary.tokenizer()
+
+
 class _ChunkCache:
     """The ids of chunks met before. A chunk of up to 15 bytes is its own key, and has one slot that it can be in."""
 
@@ -139,6 +162,16 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _spellings(definition: dict, size: int) -> pa.Array:
+    """Each id's bytes. A byte-level vocabulary writes the unprintable ones, in order, as the letters from U+0100 on."""
+    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+    as_byte = dict(enumerate(unprintable, start=256))
+    vocabulary = definition["model"]["vocab"].items()
+    spelled = {number: token.translate(as_byte).encode("latin-1", "replace") for token, number in vocabulary}
+    spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return pa.array([spelled.get(number, b"") for number in range(size)], pa.large_binary())
+
+
 def _token_bytes(definition: dict, size: int) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is a plain byte-level one."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]

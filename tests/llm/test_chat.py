@@ -1,13 +1,16 @@
 """The chat template and prefix trees, by exact round trips. All conversations are made up."""
 
+import json
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from channelmart.llm.chat_template import OTHER_CONTROL_STRINGS, ChatTemplate, Turn
 from channelmart.llm.chat_trees import build_chat_trees, read_chat_trees, token_sharing
+from channelmart.llm.tokens import Decoder, Vocabulary
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
 from tests.llm.corpora import prose, with_clashing_columns
@@ -34,6 +37,16 @@ def test_markers_that_cannot_be_escaped_are_refused(end):
         ChatTemplate(end=end)
 
 
+@pytest.mark.parametrize("changes", [{}, {"decoder": None}])
+def test_ids_decode_as_the_tokenizer_decodes_them(vocabulary, tmp_path, changes):
+    (path := tmp_path / "tokenizer.json").write_text(json.dumps(json.loads(vocabulary.definition) | changes))
+    changed = Vocabulary(str(path))
+    decoder, tokenizer = Decoder(changed), changed.tokenizer()
+    every_id = np.random.default_rng(0).permutation(changed.size)
+    for ids in (every_id[:0], *np.array_split(every_id, 500), np.array(tokenizer.encode("💊 é\0\n<|endoftext|>").ids)):
+        assert decoder.decode(ids) == tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_a_tree_shows_each_conversation_exactly_its_own_tokens(spark, vocabulary, ids_of):
     chance, roles = random.Random(0), ["user", "assistant"] * 3
     talks = {
