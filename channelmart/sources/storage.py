@@ -14,6 +14,12 @@ TASK_SIDE_COMMIT = {
     "mapreduce.fileoutputcommitter.task.cleanup.enabled": "true",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# Writer options for output whose first partition column is the task's number. Each task's tree is then moved as a
+# whole, however many folders it has, and an attempt that is lost leaves nothing among them.
+WHOLE_TASK_COMMIT = {
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def literal(path: str) -> str:

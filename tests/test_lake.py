@@ -65,7 +65,7 @@ def test_landing_merges_with_the_lake_and_keeps_what_it_cannot_read(spark, tmp_p
     assert sorted(row["reason"] for row in stored_json(tmp_path / "landed/left_out")) == ["invalid_json", "missing_key"]
     assert {row["channel_name"] for row in stored_json(tmp_path / "landed/summary")} == {"*a*", "alpha", None}
 
-    (file,) = tmp_path.glob("landed/records/*/day=2025-07-01/channel=_a_/part-*")
+    (file,) = tmp_path.glob("landed/records/*/task=*/day=2025-07-01/channel=_a_/part-*")
     written = [json.loads(line)["record"] for line in file.read_text(encoding="utf-8").splitlines()]
     assert [entry["message_id"] for entry in written] == [1, 2, 9]
     assert written[1]["image_path"] == "data/raw/images/_a_/2.jpg"
@@ -108,7 +108,7 @@ def test_a_crowded_folder_is_split_into_sorted_files_and_no_name_escapes_the_lak
     fetches = [fetch(n, n) for n in reversed(ids)] + [fetch(-1, 1, ".."), fetch(-2, 1, "a\0b"), fetch(-3, 1, "é 5%+")]
     landing.land_posts(frame(spark, "channel_posts", fetches), str(tmp_path))
 
-    written = tmp_path.glob("landed/records/*/day=2025-07-01/channel=alpha/part-*")
+    written = tmp_path.glob("landed/records/*/task=*/day=2025-07-01/channel=alpha/part-*")
     ranges = sorted([json.loads(line)["message_id"] for line in file.read_text().splitlines()] for file in written)
     assert [n for part in ranges for n in part] == ids and max(map(len, ranges)) == 7
     assert {file.parent.parent.name for file in tmp_path.rglob("part-*.txt")} == {"day=2025-07-01"}
@@ -122,27 +122,36 @@ def test_the_sparse_days_of_late_posts_are_spread_over_the_tasks(spark, tmp_path
     records = landing.fetched_records(frame(spark, "channel_posts", fetches), limit=len(fetches))
     MessageLake(spark, str(tmp_path)).replace_folders(records)
 
-    per_task = Counter(file.name.split("-")[1] for file in tmp_path.glob("landed/records/*/*/*/part-*"))
+    written = list(tmp_path.glob("landed/records/*/task=*/*/*/part-*"))
+    per_task = Counter(file.name.split("-")[1] for file in written)
     assert per_task.total() == 280 and max(per_task.values()) < 280 / 3
+    # No two tasks share a tree, so the commit never has to merge folders.
+    assert all(file.parents[2].name == f"task={int(file.name.split('-')[1])}" for file in written)
 
+    two_days = records.where("lake_date IN ('2024-01-02', '2024-09-01')").select(*lake.FOLDER_KEY)
+    found = MessageLake(spark, str(tmp_path)).landed_records(two_days, verify=True)
+    assert found.count() == 21 and sum("/landed/records/" in path for path in found.inputFiles()) == 2
+
+
+def test_each_task_commits_its_own_tree_and_a_failed_landing_leaves_none(spark, tmp_path, monkeypatch):
+    committed = "landed/records/*/_temporary/0/task_*/task=*/day=*/channel=*/part-*"
 
-def test_each_task_puts_its_own_folders_in_place_and_a_failed_landing_shows_none(spark, tmp_path, monkeypatch):
     @F.udf("string")
     def fail_last(line):
         # Stands in for a task that is lost after the other tasks have finished.
         if "last" in line:
             deadline = time.time() + 60
-            while not glob.glob(f"{tmp_path}/landed/records/*/day=*/channel=*/part-*") and time.time() < deadline:
+            while not glob.glob(f"{tmp_path}/{committed}") and time.time() < deadline:
                 time.sleep(0.1)
-            raise RuntimeError("lost")
+            raise RuntimeError(f"lost after {len(glob.glob(f'{tmp_path}/{committed}'))} committed")
         return line
 
     records = landing.fetched_records(frame(spark, "channel_posts", [fetch(1, 1), fetch(2, 1, "last")]))
     kind, sort = type(records), type(records).sortWithinPartitions
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost after 1 committed"):
         patch.setattr(kind, "sortWithinPartitions", lambda *by: sort(*by).withColumn("line", fail_last("line")))
         MessageLake(spark, str(tmp_path)).replace_folders(records)
-    assert [file.parent.name for file in tmp_path.glob("landed/records/*/day=*/*/part-*")] == ["channel=alpha"]
+    assert not files_under(tmp_path / "landed/records")
     assert MessageLake(spark, str(tmp_path)).landed_records().isEmpty()
 
 
