@@ -51,6 +51,7 @@ OPTIONS = {
     "now": {"type": datetime.fromisoformat, "help": "time of the run, in UTC (default: now)"},
     "ids-per-channel": {"action": "store_true", "help": "require ids to be unique only within a channel"},
     "report-only": {"action": "store_true", "help": "go on after failed checks"},
+    "rewrite-all": {"action": "store_true", "help": "load unchanged rows too, and rebuild every mart"},
     "first-run": {"type": date.fromisoformat},
     "last-run": {"type": date.fromisoformat},
     "top": {"type": int, "default": 10, "help": "number of terms"},
@@ -73,6 +74,7 @@ def run_nightly(arguments: Arguments) -> Any:
         arguments.min_confidence,
         _identity(arguments),
         stop_on_failed_checks=not arguments.report_only,
+        rewrite_all=arguments.rewrite_all,
     )
     return nightly.refresh_warehouse(_warehouse(arguments), locations, _model(arguments), arguments.now, options)
 
@@ -217,7 +219,7 @@ _DETECTION = "pictures csv classes weights tuned min-confidence"
 _CHECKS = "warehouse now ids-per-channel report-only"
 
 COMMANDS: dict[str, tuple[Callable[[Arguments], Any], str]] = {
-    "nightly": (run_nightly, f"{_CHECKS} buckets grain {_LANDING} {_DETECTION}"),
+    "nightly": (run_nightly, f"{_CHECKS} rewrite-all buckets grain {_LANDING} {_DETECTION}"),
     "land": (land, _LANDING),
     "load": (load, "warehouse lake now"),
     "ingest": (ingest, "warehouse lake rescan now"),

@@ -1,7 +1,7 @@
 """Building, checking and publishing the marts."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import cache, partial
 
@@ -14,9 +14,9 @@ from channelmart.operators import audits, marts, quality
 from channelmart.operators.quality import ALL_MODELS, IMAGE_MODELS, MESSAGE_MODELS, Check, RowTally
 from channelmart.schemas import POST_KEY
 from channelmart.session import run_together
-from channelmart.sources.keyed import Rewritten
+from channelmart.sources.keyed import KeyedTable, Rewritten
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import Marks, PartitionedTable, Version
+from channelmart.sources.tables import Marks, PartitionedTable, Table, Version
 from channelmart.sources.warehouse import FACT_KEY, Warehouse
 
 GLOBAL_IDS = ("message_id",)
@@ -45,7 +45,7 @@ def store_marts(warehouse: Warehouse, models: Sequence[str], checks: Sequence[Ch
     warehouse.raw_messages.create_if_absent()
     # Updates add to these marts, which must therefore hold exactly the version that they name.
     current = warehouse.raw_messages.version()
-    tally, built_from = RowTally(checks), {"messages_version": current.number}
+    tally, built_from = RowTally(checks), {"messages_version": current.number, "calendar": _calendar(warehouse)}
     stored = [name for name in MESSAGE_MODELS if name in models and name in warehouse.marts]
     contents = {name: warehouse.derive(name, warehouse.raw_messages.read_parts(current.parts)) for name in stored}
     _commit_marts(warehouse, _write_marts(warehouse, contents, tally), built_from)
@@ -153,15 +153,9 @@ def update_message_fact(warehouse: Warehouse) -> DataFrame:
     and how the channel dimension changes, so the rest of history is not scanned. If their earlier files are gone, the
     fact's keys are scanned and the dimension is rebuilt. Returns each touched day's rows and views before and after.
     """
-    fact, raw = warehouse.marts["fct_messages"], warehouse.raw_messages
-    since, current = _built_from(fact, "messages_version"), raw.version()
-    rewritten_since = cache(lambda number: raw.rewritten_between(raw.version(number), current))
-    old, loaded = set(fact.version().parts), raw.read_since(since)
-    # After a stop, the dimension may be ahead of the fact.
-    channels_since = warehouse.marts["dim_channels"].version().marks.get("messages_version") or 0
-    _update_channels(warehouse, current, rewritten_since(channels_since))
-    fresh, former = warehouse.derive("fct_messages", loaded), _former_posts(warehouse, rewritten_since(since))
-    is_touched = _replace_posts(fact, loaded, fresh, former, {"messages_version": current.number})
+    fact = warehouse.marts["fct_messages"]
+    old = set(fact.version().parts)
+    is_touched = _apply_to_message_marts(warehouse)
     warehouse.publish(["dim_channels", "fct_messages"])
 
     def per_day(parts: set[str], suffix: str) -> DataFrame:
@@ -180,20 +174,35 @@ def update_image_fact(
     A post's new counts or day update its row, and losing its date or picture deletes it. Only the folders that
     such rows enter or leave are replaced.
     """
-    fact = warehouse.marts["fct_image_detections"]
-    messages, detections = warehouse.raw_messages, warehouse.raw_detections
-    sources = {"messages_version": messages, "detections_version": detections}
-    built_from = {mark: table.version().number for mark, table in sources.items()}
-    posts, pictures = (table.read_since(_built_from(fact, mark)).select(*POST_KEY) for mark, table in sources.items())
-    with temporary_table(posts.union(pictures).distinct()) as loaded:
-        fresh = marts.image_fact(detections.lookup(loaded), warehouse.derive("fct_messages", messages.lookup(loaded)))
-        earlier = messages.version(_built_from(fact, "messages_version"))
-        former = _former_posts(warehouse, messages.rewritten_between(earlier, messages.version()))
-        _replace_posts(fact, loaded, fresh, former, built_from)
+    _apply_to_image_fact(warehouse)
     warehouse.publish(IMAGE_MODELS)
     return check_warehouse(warehouse, IMAGE_MODELS, now, message_identity, raise_on_failure=False)
 
 
+def refresh_marts(
+    warehouse: Warehouse,
+    models: Sequence[str],
+    now: datetime,
+    message_identity: Sequence[str] = GLOBAL_IDS,
+    rebuild: bool = False,
+) -> CheckReport:
+    """Give ``MESSAGE_MODELS`` or ``IMAGE_MODELS`` the rows of a rebuild with the least writing; publish and check them.
+
+    Each mart notes the raw versions and the calendar that it reflects. While those stand, nothing is written, and
+    after loads only the folders that they touch. Marts are rebuilt on request, and if they are missing, hold selected
+    rows, need another calendar or layout, or rest on a raw table that has been replaced. The checks always cover all
+    rows, since their outcome depends on the time.
+    """
+    apply_loads = {MESSAGE_MODELS: _apply_to_message_marts, IMAGE_MODELS: _apply_to_image_fact}[tuple(models)]
+    stored = {name: table for name, table in warehouse.marts.items() if name in models}
+    if rebuild or not all(_can_take_loads(warehouse, table) for table in stored.values()):
+        return _build_and_check(warehouse, models, now, message_identity)
+    if any(_lacks_loads(warehouse, table) for name, table in stored.items() if name != "dim_dates"):
+        apply_loads(warehouse)
+    check = partial(check_warehouse, warehouse, models, now, message_identity, raise_on_failure=False)
+    return run_together(warehouse.spark, check, partial(warehouse.publish, models))[0]
+
+
 def freshness(warehouse: Warehouse) -> DataFrame:
     """How far each channel's published message facts lag behind the published raw table. Nothing is written."""
     names = "raw.messages", "staging.stg_messages", "marts.fct_messages"
@@ -209,6 +218,55 @@ def _built_from(fact: PartitionedTable, mark: str) -> int:
     return version
 
 
+def _sources(warehouse: Warehouse) -> dict[str, KeyedTable]:
+    """The raw tables, by the mark in which a mart notes their version."""
+    return {"messages_version": warehouse.raw_messages, "detections_version": warehouse.raw_detections}
+
+
+def _calendar(warehouse: Warehouse) -> list[str]:
+    return [str(day) for day in astuple(warehouse.calendar)]
+
+
+def _can_take_loads(warehouse: Warehouse, mart: Table) -> bool:
+    """Whether a mart differs from a rebuild only by the upserts made since it was written."""
+    version = mart.version()
+    if isinstance(mart, PartitionedTable) and not mart.has_wanted_layout(version):
+        return False
+    reflected = [(raw, version.marks[mark]) for mark, raw in _sources(warehouse).items() if mark in version.marks]
+    follows_raw = all(number is not None and raw.only_upserted_since(number) for raw, number in reflected)
+    return follows_raw and version.marks.get("calendar") == _calendar(warehouse)
+
+
+def _lacks_loads(warehouse: Warehouse, mart: Table) -> bool:
+    marks = mart.version().marks
+    return any(marks[mark] != raw.version().number for mark, raw in _sources(warehouse).items() if mark in marks)
+
+
+def _apply_to_message_marts(warehouse: Warehouse) -> Column:
+    """Bring the channel dimension and the message fact up to date, and return the test for the touched days."""
+    fact, raw = warehouse.marts["fct_messages"], warehouse.raw_messages
+    since, current = _built_from(fact, "messages_version"), raw.version()
+    rewritten_since = cache(lambda number: raw.rewritten_between(raw.version(number), current))
+    loaded = raw.read_since(since)
+    # After a stop, the dimension may be ahead of the fact.
+    channels_since = warehouse.marts["dim_channels"].version().marks.get("messages_version") or 0
+    _update_channels(warehouse, current, rewritten_since(channels_since))
+    fresh, former = warehouse.derive("fct_messages", loaded), _former_posts(warehouse, rewritten_since(since))
+    return _replace_posts(fact, loaded, fresh, former, {"messages_version": current.number})
+
+
+def _apply_to_image_fact(warehouse: Warehouse) -> None:
+    fact, sources = warehouse.marts["fct_image_detections"], _sources(warehouse)
+    messages, detections = warehouse.raw_messages, warehouse.raw_detections
+    built_from = {mark: table.version().number for mark, table in sources.items()}
+    posts, pictures = (table.read_since(_built_from(fact, mark)).select(*POST_KEY) for mark, table in sources.items())
+    with temporary_table(posts.union(pictures).distinct()) as loaded:
+        fresh = marts.image_fact(detections.lookup(loaded), warehouse.derive("fct_messages", messages.lookup(loaded)))
+        earlier = messages.version(_built_from(fact, "messages_version"))
+        former = _former_posts(warehouse, messages.rewritten_between(earlier, messages.version()))
+        _replace_posts(fact, loaded, fresh, former, built_from)
+
+
 def _update_channels(warehouse: Warehouse, current: Version, rewritten: Rewritten | None) -> None:
     """Bring the channel dimension to a version of the raw messages, from what was rewritten if that is known."""
     dimension, raw = warehouse.marts["dim_channels"], warehouse.raw_messages

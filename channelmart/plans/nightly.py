@@ -14,6 +14,7 @@ from channelmart.functions.dates import as_utc
 from channelmart.functions.paths import PICTURE_ROOT
 from channelmart.operators import detection_rows, lake_records
 from channelmart.operators.fetches import POSTS_PER_CHANNEL
+from channelmart.operators.quality import IMAGE_MODELS, MESSAGE_MODELS
 from channelmart.plans import builds, detection, landing, loading
 from channelmart.plans.registry import PictureRegistry
 from channelmart.sources import storage
@@ -50,6 +51,7 @@ class Options:
     message_identity: Sequence[str] = builds.GLOBAL_IDS
     stop_on_failed_checks: bool = True
     retry_delay_seconds: float = 60
+    rewrite_all: bool = False
 
 
 def refresh_warehouse(
@@ -61,8 +63,16 @@ def refresh_warehouse(
     that raises is retried twice before ``StepFailedError``. Failed checks are not retried: they raise
     ``ChecksFailedError`` ahead of all later steps, unless the options say only to report them. Pictures go through the
     warehouse's registry, so a night reads only new files and analyses only new contents.
+
+    After the first night, only raw rows that differ are written, so ``loaded_at`` tells when a row last changed, and
+    only the folders of the facts that those touch. With ``rewrite_all``, every row is loaded and every mart rebuilt.
     """
     spark, options = warehouse.spark, options or Options()
+    only_changes = not options.rewrite_all
+
+    def refresh_marts(models: Sequence[str]) -> Counts:
+        report = builds.refresh_marts(warehouse, models, run_time, options.message_identity, options.rewrite_all)
+        return {"checks": report.checks, "failed_checks": report.failed_checks}
 
     def land_posts() -> Counts:
         fetches = read_parquet(spark, locations.exported_posts, schemas.CHANNEL_POSTS)
@@ -79,12 +89,12 @@ def refresh_warehouse(
 
     def load_messages() -> Counts:
         entries = MessageLake(spark, locations.lake_root, locations.collector_files).current_entries()
-        counts = loading.load_messages(lake_records.with_typed_fields(entries), warehouse.raw_messages, run_time)
-        return {"messages_loaded": counts["messages_loaded"], "errors": counts["errors"]}
+        typed = lake_records.with_typed_fields(entries)
+        counts = loading.load_messages(typed, warehouse.raw_messages, run_time, only_changes=only_changes)
+        return {name: counts[name] for name in ("messages_loaded", "errors", "rows_changed") if name in counts}
 
     def build_message_marts() -> Counts:
-        report = builds.build_message_marts(warehouse, now=run_time, message_identity=options.message_identity)
-        return {"checks": report.checks, "failed_checks": report.failed_checks}
+        return refresh_marts(MESSAGE_MODELS)
 
     def detect_objects() -> Counts:
         registry = PictureRegistry(spark, warehouse.picture_registry)
@@ -93,13 +103,11 @@ def refresh_warehouse(
         )
 
     def load_detections() -> Counts:
-        rows = read_csv(spark, locations.detections_csv)
-        return loading.load_detections(detection_rows.from_pictures(rows), warehouse.raw_detections, run_time)
+        candidates = detection_rows.from_pictures(read_csv(spark, locations.detections_csv))
+        return loading.load_detections(candidates, warehouse.raw_detections, run_time, only_changes=only_changes)
 
     def build_image_mart() -> Counts:
-        # Whether failed checks stop the run was decided from its own log.
-        report = builds.build_image_mart(warehouse, run_time, options.message_identity, ignore_failed_checks=True)
-        return {"checks": report.checks, "failed_checks": report.failed_checks}
+        return refresh_marts(IMAGE_MODELS)
 
     log = _RunLog(warehouse, run_time)
     acceptable = {"finished"} if options.stop_on_failed_checks else {"finished", "checks_failed"}

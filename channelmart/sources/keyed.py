@@ -11,7 +11,7 @@ New keys therefore rewrite nothing but a last, half-empty slice, and a day's edi
 is found wherever it lies, so an upsert may change a row's age.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from channelmart.session import run_together
 from channelmart.sources import storage
 from channelmart.sources.scratch import temporary_table
-from channelmart.sources.tables import Layout, Marks, PartitionedTable, Version
+from channelmart.sources.tables import JSON_OPTIONS, Layout, Marks, PartitionedTable, Version
 
 # A slice holds this share of the table, within bounds that keep its files at a useful size.
 SLICE_SHARE = 1 / 30
@@ -88,7 +88,7 @@ class KeyedTable(PartitionedTable):
 
     def is_sliced(self, version: Version) -> bool:
         """Whether a version is stored as the next write would store it. Adopted data is not."""
-        return "rows" in version.marks and self.layout(version) == self._next_layout(version)
+        return "rows" in version.marks and self.has_wanted_layout(version)
 
     def read_since(self, number: int) -> DataFrame:
         """The rows written after a version. The slices that it already had are not opened."""
@@ -114,8 +114,26 @@ class KeyedTable(PartitionedTable):
         stored = self.read_parts(self._parts_in_range(current, keys) if self.is_sliced(current) else current.parts)
         return stored.select(*self.schema.names).join(keys.select(*shared).distinct(), shared, "left_semi")
 
+    def without_stored(self, rows: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
+        """Leave out the rows that are stored already, with equal values in all columns but ``ignoring``.
+
+        Upserting the rest spares every slice in which nothing changes. Of the stored rows, only keys and fingerprints
+        are shuffled. Nothing is left out ahead of an upsert that must copy the whole table anyway; see ``is_sliced``.
+        """
+        if not self.is_sliced(current := self.version()):
+            return rows
+        compared = [F.col(field.name).cast(field.dataType) for field in self.schema if field.name not in ignoring]
+        fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*compared), JSON_OPTIONS), 256)).alias("fingerprint")
+        stored = self.read_parts(self._parts_in_range(current, rows)).select(*self.key, fingerprint)
+        return rows.select("*", fingerprint).join(stored, stored.columns, "left_anti").select(*rows.columns)
+
+    def only_upserted_since(self, number: int) -> bool:
+        """Whether all writes after a version were upserts, and none replaced the table whole."""
+        return self.version().marks.get("replaced_in", 0) <= number
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         current, count = self.version(), rows.count()
+        marks = {**(marks or {}), "replaced_in": current.number + 1}
         self._rewrite(current, current.parts, self._stamped(rows, current), count, count, marks)
 
     def upsert(

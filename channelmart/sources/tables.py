@@ -205,6 +205,9 @@ class PartitionedTable(Table):
     def layout(self, version: Version) -> Layout:
         return Layout(*version.marks.get("layout", self._default))
 
+    def has_wanted_layout(self, version: Version) -> bool:
+        return self.layout(version) == self._next_layout(version)
+
     def folders(self, version: Version) -> dict[int, str]:
         """The part that holds each value of the layout's column."""
         return {int(part.rpartition("=")[2]): part for part in version.parts}

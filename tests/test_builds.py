@@ -1,6 +1,7 @@
 """Checks, mart builds and the nightly run."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -172,7 +173,7 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
         ("load_detections", "finished"),
         ("build_image_mart", "finished"),
     ]
-    assert log[1]["counts"] == {"messages_loaded": 4, "errors": 2}
+    assert log[1]["counts"] == {"messages_loaded": 4, "errors": 2, "rows_changed": 4}
     reasons = values(warehouse.raw_messages.quarantine.read(), "reject_reason")
     assert reasons == ["invalid_json", "missing_key"]
     assert all(map(os.path.exists, values(warehouse.posts().where("has_image"), "image_path")))
@@ -183,14 +184,23 @@ def test_the_nightly_run_stops_retries_and_resumes(night, monkeypatch):
 def test_later_nights_take_in_a_correction_and_keep_it_but_analyse_no_picture_again(spark, night):
     warehouse, locations, model, _ = night
     options, (model, calls) = nightly.Options(message_identity=builds.IDS_PER_CHANNEL), builders.counting(spark, model)
-    exports = []
+    exports, changes, versions = [], [], []
     for days, views in enumerate([5, 99, 99]):
         log = nightly.refresh_warehouse(warehouse, locations, model, NOW + timedelta(days), options)
         assert values(warehouse.posts().where("message_id = 7"), "views") == [views]
         assert values(warehouse.images(), "image_category", "views") == [("promotional", views)]
         assert calls.value == 1 and log[3]["counts"]["files_read"] == (0 if days else 2)
         exports.append(values(read_csv(spark, locations.detections_csv)))
+        changes.append([log[step]["counts"]["rows_changed"] for step in (1, 4)])
+        tables = [*warehouse.tables().values(), warehouse.raw_messages.quarantine]
+        versions.append([table.version() for table in tables])
+        assert [log[step]["counts"]["checks"] for step in (2, 5)] == [21, 6]
         if not days:
             correction = record(7, views=99, image_path="7.jpg")
             builders.write_tree(Path(locations.lake_root), {"fixes/2025-07-01/alpha.json": [correction]})
     assert len(exports[0]) == 2 and exports == [exports[0]] * 3
+    assert changes == [[4, 2], [1, 0], [0, 0]] and versions[0] != versions[1] == versions[2]
+
+    nightly.refresh_warehouse(warehouse, locations, model, NOW + timedelta(3), replace(options, rewrite_all=True))
+    assert set(values(warehouse.raw_messages.read(), "loaded_at")) == {NOW + timedelta(3)}
+    assert not any(table.version() in versions[2] for table in warehouse.tables().values())
