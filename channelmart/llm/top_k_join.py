@@ -1,6 +1,6 @@
 """Each query's exact highest inner products, by a Voronoi k-nearest-neighbour join.
 
-1. Every query and data vector goes to the cell of its nearest pivot.
+1. Every query and data vector goes to the cell of its nearest pivot, and a stray query to that pivot's outer cell.
 2. Summaries of the cells bound how far a query's neighbours can be; see ``voronoi``.
 3. Neighbouring query cells form groups, and a data vector is copied only to the groups that may need it.
 4. A group's work is cut into tiles of bounded size. Each is solved by matrix products, and the winners are merged.
@@ -26,7 +26,7 @@ from channelmart.session import run_together, shuffle_partitions
 from channelmart.sources.datasets import literal_rows
 from channelmart.sources.scratch import materialize
 
-# The table of bounds has a value for each pair of pivots and travels to every task: 8 MB at most.
+# The table of bounds has two values for each pair of pivots and travels to every task: 16 MB at most.
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 8
 # Tasks multiply as many vectors at once as give a matrix of this many scores or distances.
@@ -112,7 +112,8 @@ def _place(vectors: DataFrame, sphere: voronoi.Sphere, pivots: np.ndarray) -> Da
         step = SCORES_PER_STEP // max(pivots.shape) + 1
         for some in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
             distances = voronoi.distances(_on_sphere(pa.table(some), sphere), pivots)
-            yield *some.columns, distances.argmin(axis=1), distances.min(axis=1)
+            is_outer = some["is_query"].to_numpy(zero_copy_only=False) & (distances.min(axis=1) > voronoi.INNER_RADIUS)
+            yield *some.columns, distances.argmin(axis=1) + len(pivots) * is_outer, distances.min(axis=1)
 
     schema = "vec_id long, vector array<long>, is_query boolean, cell int, distance double"
     return map_batches(vectors, find_cells, schema)
@@ -126,7 +127,7 @@ def _summarize(placed: DataFrame, pivots: int, neighbours: int) -> tuple[voronoi
     cells, members = run_together(placed.sparkSession, extents.collect, nearest.collect)
     of_queries, of_data = ([cell[1:] for cell in cells if cell.is_query == side] for side in (True, False))
     witnesses = {member.vec_id: (member.cell, member.distance) for member in members}
-    return voronoi.Cells.of(of_queries, pivots), voronoi.Cells.of(of_data, pivots), list(witnesses.values())
+    return voronoi.Cells.of(of_queries, 2 * pivots), voronoi.Cells.of(of_data, pivots), list(witnesses.values())
 
 
 def _deal_tiles(
@@ -136,9 +137,9 @@ def _deal_tiles(
 
     A group's tiles form a grid: its queries are dealt into blocks, and the data that it needs into slices. Both are
     dealt by row, so even a cell of identical vectors is divided. A cell has a *route* for each group that it serves,
-    which makes at most one for each pair of pivots.
+    which makes at most two for each pair of pivots.
     """
-    spark, groups = placed.sparkSession, voronoi.group_cells(queries.sizes, tile_rows)
+    spark, groups = placed.sparkSession, voronoi.group_cells(queries, data, bounds, tile_rows)
     least_slices = math.ceil(spark.sparkContext.defaultParallelism / math.ceil(queries.sizes.sum() / tile_rows))
     routes, tiles = [], 0
     for cells in groups:

@@ -9,6 +9,9 @@ from typing import NamedTuple, Self
 import numpy as np
 
 REFINEMENTS = 5
+# A cell's bounds are only as tight as its farthest query allows. Queries beyond this distance from their pivot
+# therefore form a second, outer cell, which is numbered after all the inner ones.
+INNER_RADIUS = 0.5
 # Distances on the sphere are off by about 1e-7 at most. Bounds are widened by more, so that rounding loses no tie.
 _SLACK = 1e-5
 
@@ -43,14 +46,14 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 class Cells(NamedTuple):
-    """For each pivot, how many points are nearest to it and how far the farthest of them is."""
+    """For each cell, how many points it has and how far from its pivot the farthest of them is."""
 
     sizes: np.ndarray
     radii: np.ndarray
 
     @classmethod
-    def of(cls, summaries: list[tuple[int, int, float]], pivots: int) -> Self:
-        cells = cls(np.zeros(pivots, np.int64), np.zeros(pivots))
+    def of(cls, summaries: list[tuple[int, int, float]], count: int) -> Self:
+        cells = cls(np.zeros(count, np.int64), np.zeros(count))
         for cell, size, radius in summaries:
             cells.sizes[cell], cells.radii[cell] = size, radius
         return cells
@@ -63,25 +66,31 @@ def least_useful_distances(
 
     ``witnesses`` are the cell and pivot distance of some data points. By the triangle inequality they prove that every
     query of a cell has enough ``neighbours`` within some reach. A point that lies closer to its pivot than the bound
-    is beyond that reach for all of them.
+    is beyond that reach for all of them. So is a whole cell, however wide, if the plane halfway between the two pivots
+    is; its bound is infinite.
     """
-    between = distances(pivots, pivots)
+    between = np.tile(distances(pivots, pivots), (2, 1))
     if len(witnesses) < neighbours:
         return np.full_like(between, -np.inf)
     cells, offsets = map(np.array, zip(*witnesses, strict=True))
     reaches = queries.radii + [np.partition(row[cells] + offsets, neighbours - 1)[neighbours - 1] for row in between]
-    return between - (queries.radii + reaches)[:, None] - _SLACK
+    horizons = (queries.radii + reaches)[:, None] + _SLACK
+    return np.where(between / 2 > horizons, np.inf, between - horizons)
 
 
-def group_cells(sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Runs of occupied cells that hold ``capacity`` points at most. A cell with more is a run of its own."""
+def group_cells(queries: Cells, data: Cells, bounds: np.ndarray, capacity: int) -> list[list[int]]:
+    """Runs of occupied cells that hold ``capacity`` queries at most. A cell with more is a run of its own.
+
+    A group is sent what any of its cells needs, so the cells that may need most of the data are kept together.
+    """
+    needs_most = 2 * ((data.radii >= bounds) @ data.sizes) > data.sizes.sum()
     groups, room = [], 0
-    for cell in np.flatnonzero(sizes).tolist():
-        if sizes[cell] > room:
+    for cell in sorted(np.flatnonzero(queries.sizes).tolist(), key=needs_most.__getitem__):
+        if queries.sizes[cell] > room:
             groups.append([])
             room = capacity
         groups[-1].append(cell)
-        room -= sizes[cell]
+        room -= queries.sizes[cell]
     return groups
 
 

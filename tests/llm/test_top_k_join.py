@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from channelmart.llm import queries, top_k_join
+from channelmart.llm import queries, top_k_join, voronoi
 from channelmart.llm.top_k_join import Layout, quantized
 from channelmart.sources.datasets import literal_rows
 from tests.builders import values
@@ -50,6 +50,32 @@ def test_clustered_data_goes_only_to_the_groups_that_need_it(spark, dealt):
     assert dealt[0].where("NOT is_query").count() < 3 * len(rows)
 
 
+def test_stray_vectors_do_not_spoil_the_bounds_of_the_clusters(spark, dealt):
+    chance = np.random.default_rng(3)
+    clustered = np.vstack([np.eye(16), -np.eye(16)])[chance.integers(0, 12, 1800)] + chance.normal(0, 0.004, (1800, 16))
+    vectors = np.vstack([clustered, chance.normal(0, 1, (200, 16))])
+    rows = list(enumerate((1000 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(int).tolist()))
+    assert joined(spark, rows[::4], rows, 4, layout=SMALL_TILES) == plain_top_k(rows[::4], rows, 4)
+    # The 500 queries fill twenty blocks or more, and a tenth of them are strays that need everything.
+    assert dealt[0].where("NOT is_query").count() < 7 * len(rows)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_bound_rules_out_a_true_neighbour(seed):
+    chance = np.random.default_rng(seed)
+    points = chance.integers(-20, 21, (400, 2)) / 5
+    asked, data, pivots = points[:150], points[100:], np.unique(points[::8], axis=0)
+    from_queries, from_data = voronoi.distances(asked, pivots), voronoi.distances(data, pivots)
+    offsets, cells, distances = from_queries.min(axis=1), from_data.argmin(axis=1), from_data.min(axis=1)
+    homes = from_queries.argmin(axis=1) + len(pivots) * (offsets > voronoi.INNER_RADIUS)
+    summaries = voronoi.Cells.of([(home, 1, offsets[homes == home].max()) for home in set(homes)], 2 * len(pivots))
+    bounds = voronoi.least_useful_distances(pivots, summaries, list(zip(cells, distances, strict=True)), 3)
+
+    apart, is_sent = voronoi.distances(asked, data), distances >= bounds[homes][:, cells]
+    assert is_sent[apart <= np.sort(apart, axis=1)[:, 2:3] + 1e-9].all()
+    assert np.isposinf(bounds[homes]).any() and is_sent.mean() < 0.5
+
+
 def test_a_third_of_the_rows_being_one_vector_ties_by_id_and_fills_no_tile(spark, dealt):
     chance = np.random.default_rng(2)
     vectors = (chance.integers(-3, 4, (600, 6)) * chance.integers(1, 9, (600, 1))).tolist() + [[20] * 6] * 300
