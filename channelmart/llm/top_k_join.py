@@ -31,6 +31,10 @@ MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 8
 # Tasks multiply as many vectors at once as give a matrix of this many scores or distances.
 SCORES_PER_STEP = 1 << 21
+# Up to this many neighbours, a pass over the scores for each is faster than sorting them.
+MAX_PASSES = 200
+# Below every score, and exact in each of the types that scores are computed in.
+_RULED_OUT = -3 * 2**61
 
 
 class Layout(NamedTuple):
@@ -79,8 +83,9 @@ def top_k_join(
     tile_rows = max(layout.tile_bytes // (8 * sphere.dimensions + 32), 1)
     tiles = _deal_tiles(placed, query_cells, data_cells, bounds, tile_rows)
 
-    # Doubles multiply far faster, and exactly while every partial sum fits in their 53 bits.
-    solver = _TileSolver(bounds, sphere.dimensions, np.float64 if max_score < 2**52 else np.int64, k, exclude_own_id)
+    # Floating-point numbers multiply far faster, and exactly while every partial sum fits in their 24 or 53 bits.
+    number_type = np.float32 if max_score < 2**23 else np.float64 if max_score < 2**52 else np.int64
+    solver = _TileSolver(bounds, sphere.dimensions, number_type, k, exclude_own_id)
     found = tiles.groupBy("tile").applyInArrow(lambda tile: solver.solve(tile), _TileSolver.RESULT)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -182,22 +187,29 @@ class _TileSolver(NamedTuple):
         found, step = [np.empty((4, 0), np.int64)], SCORES_PER_STEP // (len(data) + 1) + 1
         for some in (slice(start, start + step) for start in range(0, len(queries), step)):
             needed = np.flatnonzero(distances >= self.bounds[np.unique(query_cells[some])].min(axis=0)[cells])
-            scores = (asked[some] @ stored[needed].T).astype(np.int64, copy=False)
-            is_allowed = (query_ids[some, None] != ids[needed]) | (not self.exclude_own_id)
-            query, best = np.nonzero(_is_among_best(scores, is_allowed, self.k))
-            found.append([rows[some][query], query_ids[some][query], ids[needed[best]], scores[query, best]])
+            candidates, scores = ids[needed], asked[some] @ (stored[needed] if len(needed) < len(stored) else stored).T
+            if self.exclude_own_id:
+                firsts, ends = (candidates.searchsorted(query_ids[some], side) for side in ("left", "right"))
+                for query in np.flatnonzero(firsts < ends):
+                    scores[query, firsts[query] : ends[query]] = _RULED_OUT
+            columns, best = _take_best(scores, self.k)
+            query, _ = won = np.nonzero(best > _RULED_OUT)
+            found.append([rows[some][query], query_ids[some][query], candidates[columns[won]], best[won]])
         return pa.table(list(np.hstack(found)), names=["row", "query_id", "vec_id", "score"])
 
 
-def _is_among_best(scores: np.ndarray, is_allowed: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` highest allowed scores of each row, ties going to the earlier column."""
-    if scores.shape[1] <= k:
-        return is_allowed
-    scores = np.where(is_allowed, scores, np.iinfo(np.int64).min)
-    cutoffs = np.partition(scores, -k, axis=1)[:, -k, None]
-    is_above, is_tied = scores > cutoffs, scores == cutoffs
-    room = k - is_above.sum(axis=1, keepdims=True)
-    return is_allowed & (is_above | (is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= room)))
+def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``k`` highest scores, earlier columns first. Overwrites ``scores``."""
+    if k > MAX_PASSES:
+        columns = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return columns, np.take_along_axis(scores, columns, axis=1).astype(np.int64)
+    rows = np.arange(len(scores))
+    columns, best = np.empty((2, len(scores), min(k, scores.shape[1])), np.int64)
+    for place in range(columns.shape[1]):
+        columns[:, place] = scores.argmax(axis=1)
+        best[:, place] = scores[rows, columns[:, place]]
+        scores[rows, columns[:, place]] = _RULED_OUT
+    return columns, best
 
 
 def _on_sphere(rows: pa.Table, sphere: voronoi.Sphere) -> np.ndarray:

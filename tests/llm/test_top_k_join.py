@@ -84,13 +84,23 @@ def test_a_third_of_the_rows_being_one_vector_ties_by_id_and_fills_no_tile(spark
     assert max(values(dealt[0].groupBy("tile").count(), "count")) < 150
 
 
-@pytest.mark.parametrize(("k", "exclude_own_id"), [(2, True), (3, False), (50, True)])
+@pytest.mark.parametrize(("k", "exclude_own_id"), [(2, True), (3, False), (50, True), (500, True)])
 def test_odd_rows_have_the_neighbours_of_all_pairs(spark, k, exclude_own_id):
     rows = [(1, None), (2, []), (3, [0, 0]), (4, [1, None]), (None, [9, 9]), (5, [7, 1]), (5, [7, 1]), (5, [7, 2])]
     rows += [(6, [-1]), (7, [1] * 5000), (-(2**63), [2**30 + 1, 1]), (2**63 - 1, [2**30 + 1, 2])]
     assert joined(spark, rows, rows, k, exclude_own_id) == plain_top_k(rows, rows, k, exclude_own_id)
 
 
+@pytest.mark.parametrize("number_type", [np.float32, np.float64, np.int64])
+@pytest.mark.parametrize("k", [1, 7, top_k_join.MAX_PASSES + 1])
+@pytest.mark.parametrize("width", [0, 3, 500])
+def test_the_best_scores_of_a_tile_are_those_of_a_stable_sort(number_type, k, width):
+    scores = np.random.default_rng(k).integers(-9, 9, (6, width))
+    columns, best = top_k_join._take_best(scores.astype(number_type), k)
+    assert columns.tolist() == [sorted(range(width), key=(-row).__getitem__)[:k] for row in scores]
+    assert best.tolist() == [sorted(row, reverse=True)[:k] for row in scores.tolist()]
+
+
 def test_empty_tables_and_a_lone_row_give_nothing_and_overflow_is_refused(spark):
     one = [(1, [1, 2])]
     assert not joined(spark, one, [], 5) and not joined(spark, [], one, 5) and not joined(spark, one, one, 5)
