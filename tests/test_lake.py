@@ -1,6 +1,7 @@
 """Landing, loading and compacting a lake of real files. The damaged files are made up."""
 
 import glob
+import hashlib
 import json
 import shutil
 import time
@@ -14,6 +15,7 @@ from channelmart.operators import lake_records
 from channelmart.plans import catch_up, compaction, landing, loading
 from channelmart.queries import lake as lake_queries
 from channelmart.sources import lake, storage
+from channelmart.sources.files import write_lines
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.tables import Table
 from channelmart.sources.warehouse import WHOLE_FILE, RawMessages
@@ -155,6 +157,49 @@ def test_each_task_commits_its_own_tree_and_a_failed_landing_leaves_none(spark,
     assert MessageLake(spark, str(tmp_path)).landed_records().isEmpty()
 
 
+def test_tasks_write_and_read_the_same_tree_as_the_text_source(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake, "RECORDS_PER_FILE", 2)
+    names = ["..", "a\0b", "é 5%+", "_a", "x=#'{[]^}", "ሰ" * 40, "", hashlib.md5(b"").hexdigest()]
+    fetches = [fetch(n, n, message_text="ሰላም\r\n\u2028") for n in range(5)]
+    fetches += [fetch(-n, 1, name) for n, name in enumerate(names, start=1)]
+    records = landing.fetched_records(frame(spark, "channel_posts", fetches)).select(*lake.RECORD_COLUMNS)
+    trees = []
+    for few_folders in (100, 0):
+        monkeypatch.setattr(lake, "FEW_FOLDERS", few_folders)
+        root = tmp_path / f"lake {few_folders}%"
+        MessageLake(spark, str(root)).replace_folders(records)
+        written = root.glob("landed/records/*/task=*/*/*/part-*")
+        trees.append(sorted((file.parts[-3:-1], file.read_bytes()) for file in written))
+
+        monkeypatch.setattr(lake, "FEW_FOLDERS", 0)
+        MessageLake(spark, str(root)).replace_folders(records.where("folder = ''"))
+        assert Counter(MessageLake(spark, str(root)).landed_records().collect()) == Counter(records.collect())
+    # The last two names share a directory.
+    assert trees[0] == trees[1] and len(trees[0]) == 3 + len(names) - 1
+
+
+def test_a_lake_of_many_folders_has_one_file_in_each_and_is_listed_by_tasks(spark, tmp_path):
+    fetches = [fetch(n, 1, f"channel {n}") for n in range(600)]
+    records = landing.fetched_records(frame(spark, "channel_posts", fetches))
+    stored = MessageLake(spark, str(tmp_path / "lake"))
+    stored.replace_folders(records)
+    assert sum(path.is_file() for path in (tmp_path / "lake/landed/records").rglob("*")) == 600
+    found = stored.landed_records()
+    assert found.count() == 600 and not any("/landed/records/" in path for path in found.inputFiles())
+
+    shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("channel=channel 7"))
+    with pytest.raises(FileNotFoundError):
+        MessageLake(spark, str(tmp_path / "damaged")).landed_records(records.where("folder < 'channel 8'"), verify=True)
+
+
+def test_a_task_that_fails_midway_puts_no_lines_in_place(spark, tmp_path):
+    line = "if(id < 25000, 'made up', raise_error('lost')) AS line"
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("0 AS task", "id DIV 1000 AS day", line)
+    with pytest.raises(Exception, match="lost"):
+        write_lines(rows, ["task", "day"], storage.OwnFolder(spark, str(tmp_path)), 1000)
+    assert not list(tmp_path.glob("*/task=*"))
+
+
 def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1)]), str(tmp_path / "lake"))
     shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.txt"))
