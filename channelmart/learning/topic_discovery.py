@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import text
 from channelmart.learning.saved_models import save_model
+from channelmart.learning.topic_fitting import fit_in_blocks
 from channelmart.learning.training_data import with_words, word_counter
 from channelmart.session import run_together
 from channelmart.sources.datasets import literal_rows
@@ -35,6 +36,9 @@ LDA_SETTINGS = {
     "optimizeDocConcentration": False,
 }
 
+# Up to this many posts, Spark's own fitter takes only seconds, and it needs no Python workers.
+FEW_POSTS = 20_000
+
 # A word in a larger share of posts than this says nothing about their topic.
 MAX_POST_SHARE = 0.25
 
@@ -55,12 +59,12 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS, bucke
     Words are hashed, so all of them count, and every iteration reads every post. Each post is assigned its
     strongest topic, with that topic's weight in it. A topic is named after the words of its likeliest buckets.
     """
-    spark = posts.sparkSession
+    spark, post_count = posts.sparkSession, posts.count()
     terms = with_words(posts).select(*FACT_KEY, F.array_distinct(F.filter("words", text.is_term)).alias("terms"))
     described = [(NO_TOPIC, "no topic", [])]
     with temporary_table(terms.select(F.explode("terms").alias("word")).groupBy("word").count()) as uses:
         # There can be no more of these than a few times the words of an average post.
-        is_everywhere = F.col("count") > MAX_POST_SHARE * posts.count()
+        is_everywhere = F.col("count") > MAX_POST_SHARE * post_count
         stop_words = [row.word for row in uses.where(is_everywhere).collect()]
         if uses.where(~is_everywhere).isEmpty():
             weight = F.lit(None).cast("double").alias("topic_weight")
@@ -70,7 +74,8 @@ def discover_topics(posts: DataFrame, location: str, topics: int = TOPICS, bucke
             remover = StopWordsRemover(inputCol="terms", outputCol="words", stopWords=stop_words, caseSensitive=True)
             counter = word_counter(buckets, binary=True)
             with temporary_table(counter.transform(remover.transform(terms)).drop("terms", "words")) as counted:
-                lda = LDA(k=topics, seed=SEED, **LDA_SETTINGS).fit(counted)
+                estimator = LDA(k=topics, seed=SEED, **LDA_SETTINGS)
+                lda = fit_in_blocks(estimator, counted) if post_count > FEW_POSTS else estimator.fit(counted)
                 assignments, _, named = run_together(
                     spark,
                     lambda: publish(_strongest_topics(lda.transform(counted)), f"{location}/message_topics"),
