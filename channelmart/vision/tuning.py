@@ -11,7 +11,6 @@ A tuned model is a small table: the base model's ``class_id``, ``class_name`` an
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from channelmart.sources.tables import Table
 from channelmart.vision.colour_model import ColourDetector
 from channelmart.vision.decoding import decode_bitmap
 from channelmart.vision.inference import Box, Model, collect_classes, fingerprint_of
-from channelmart.vision.regions import unknown_regions
+from channelmart.vision.regions import FEATURES, SPANS, Regions, unknown_regions
 
 SMOOTHING = 0.01
 REGIONS_PER_BATCH = 2000
@@ -57,7 +56,7 @@ def tune_classes(examples: DataFrame, base_classes: DataFrame) -> DataFrame:
 
     described = {class_id: (name or f"class {class_id}", None) for class_id, name in drawn}
     described |= {class_id: (name, rgb) for class_id, name, rgb in base} | {None: ("background", None)}
-    learned = _fit_classifier(usable, sorted(dict(drawn)), np.array([rgb for *_, rgb in base]))
+    learned = _fit_classifier(usable, sorted(dict(drawn)), np.sort([rgb for *_, rgb in base]))
     rows = [(class_id, *known, *learned.get(class_id, (None, None))) for class_id, known in described.items()]
     return literal_rows(examples.sparkSession, rows, _TUNED_CLASSES)
 
@@ -75,17 +74,20 @@ class TunedDetector:
 
     def __init__(self, classes: Sequence[tuple]):
         base = [row[:3] for row in classes if row[2] is not None]
-        self._base, self._known_colours = ColourDetector(base), np.array([rgb for *_, rgb in base])
+        self._base, self._known_colours = ColourDetector(base), np.sort([rgb for *_, rgb in base])
         self._learned = [row for row in classes if row[3] is not None]
         self._priors, self._likelihoods = (np.array([row[column] for row in self._learned]) for column in (3, 4))
 
     def __call__(self, pixels: np.ndarray, min_confidence: float) -> Iterator[Box]:
         yield from self._base(pixels, min_confidence)
-        for region in unknown_regions(pixels, self._known_colours) if self._learned else ():
-            scores = self._priors + (self._likelihoods * region.features()).sum(axis=1)
-            class_id, class_name, *_ = self._learned[scores.argmax()]
+        if not self._learned:
+            return
+        regions = unknown_regions(pixels, self._known_colours)
+        for bbox, numbers, weights in zip(regions.bboxes.tolist(), *regions.features(), strict=True):
+            scores = self._priors + (self._likelihoods.take(numbers, axis=1) * weights).sum(axis=1)
+            class_id, class_name, *_ = self._learned[best := scores.argmax()]
             if class_id is not None:
-                yield Box(class_id, class_name, float(1 / np.exp(scores - scores.max()).sum()), region.bbox)
+                yield Box(class_id, class_name, float(1 / np.exp(scores - scores[best]).sum()), bbox)
 
 
 def _fit_classifier(usable: DataFrame, class_ids: list[int], known_colours: np.ndarray) -> dict[int | None, tuple]:
@@ -98,23 +100,48 @@ def _fit_classifier(usable: DataFrame, class_ids: list[int], known_colours: np.n
     best = F.array_max(F.transform("drawn", overlap))
     number = F.array_position(F.lit(class_ids).cast("array<int>"), best["class_id"])
     label = F.when(best["share"] >= MIN_OVERLAP, number).otherwise(0).alias("label")
-    schema = f"drawn {usable.schema['drawn'].dataType.simpleString()}, bbox ARRAY<DOUBLE>, features ARRAY<DOUBLE>"
-    regions = usable.mapInArrow(partial(_describe_regions, known_colours), schema)
-    with temporary_table(regions.select(label, "features")) as examples:
-        if not (labels := sorted(label for (label,) in examples.select("label").distinct().collect())):
+    described = "bbox ARRAY<DOUBLE>, feature ARRAY<INT>, weight ARRAY<DOUBLE>"
+    schema = f"drawn {usable.schema['drawn'].dataType.simpleString()}, {described}"
+    regions = usable.mapInArrow(partial(_describe_regions, known_colours), schema).select(label, "feature", "weight")
+    weights = regions.select("label", F.inline(F.arrays_zip("feature", "weight")))
+    with temporary_table(weights.groupBy("label", "feature").agg(F.sum("weight").alias("weight"))) as sums:
+        if not (labels := sorted(label for (label,) in sums.select("label").distinct().collect())):
             return {}
-        fitted = NaiveBayes(smoothing=SMOOTHING).fit(examples.withColumn("features", array_to_vector("features")))
+        fitted = NaiveBayes(smoothing=SMOOTHING, weightCol="regions").fit(_as_examples(sums))
     parameters = zip(fitted.pi.toArray().tolist(), fitted.theta.toArray().tolist(), strict=True)
     return dict(zip(([None, *class_ids][label] for label in labels), parameters, strict=True))
 
 
+def _as_examples(sums: DataFrame) -> DataFrame:
+    """Two weighted rows per label: one region with all of its features, and the other ``regions`` with none.
+
+    Naive Bayes sees only a label's sums and its number of regions, so it learns the same as from a row for each.
+    """
+    per_label = sums.groupBy("label").agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "weight"))).alias("sums"),
+        F.sum(F.when(F.col("feature") >= SPANS, F.col("weight"))).alias("flags"),
+    )
+    rows = per_label.select("*", F.posexplode(F.array(F.lit(1.0), F.col("flags") - 1)).alias("row", "regions"))
+
+    def weight(feature: Column) -> Column:
+        return F.coalesce(F.when(F.col("row") == 0, F.col("sums")[feature]), F.lit(0.0))
+
+    features = array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), weight))
+    return rows.select("label", "regions", features.alias("features"))
+
+
 def _describe_regions(known_colours: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        regions = (
-            (row, region.bbox, region.features())
-            for row, content in enumerate(batch["content"])
-            for region in unknown_regions(decode_bitmap(content.as_py()), known_colours)
-        )
-        for some in batched(regions, REGIONS_PER_BATCH):
-            rows, corners, features = map(list, zip(*some, strict=True))
-            yield pa.record_batch({"drawn": batch["drawn"].take(rows), "bbox": corners, "features": features})
+        rows, found = [], []
+        for row, content in enumerate(batch["content"]):
+            found.append(unknown_regions(decode_bitmap(content.as_py()), known_colours))
+            rows += [row] * len(found[-1].spans)
+            if rows and (len(rows) >= REGIONS_PER_BATCH or row == len(batch) - 1):
+                regions = Regions(*map(np.concatenate, zip(*found, strict=True)))
+                columns = batch["drawn"].take(rows), *map(_as_lists, (regions.bboxes, *regions.features()))
+                yield pa.record_batch(list(columns), ["drawn", "bbox", "feature", "weight"])
+                rows, found = [], []
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())

@@ -2,12 +2,14 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from channelmart.plans import detection
 from channelmart.queries import pictures
 from channelmart.vision import tuning
 from channelmart.vision.decoding import decode_bitmap
+from channelmart.vision.regions import FEATURES, SPANS, unknown_regions
 from tests.builders import CLASSES, PERSON, bitmap, frame, values, write_tables
 
 PURPLE, YELLOW, TEAL = 0x6020A0, 0xE0D020, 0x10A0A0
@@ -39,6 +41,23 @@ def test_a_class_is_learned_in_two_packs_and_any_shade_and_named_by_its_boxes(sp
         ]
 
 
+def test_all_regions_of_a_picture_are_described_at_once_by_nine_features_each():
+    shapes = (0x202020, 0, 0, 6, 6), (0x604020, 0, 2, 2, 6), (0x684020, 2, 2, 4, 6), (PERSON, 4, 2, 6, 6)
+    pixels = decode_bitmap(bitmap(6, 6, *shapes, (TEAL, 5, 5, 6, 6)))
+    regions = unknown_regions(pixels, np.array([PERSON]))
+    assert regions.bboxes.tolist() == [[0, 0, 6, 2], [0, 2, 4, 6]]
+    assert regions.colours.tolist() == [[32, 32, 32], [100, 64, 32]]
+
+    (numbers, weights), dense = regions.features(), np.zeros((2, FEATURES))
+    np.put_along_axis(dense, numbers, weights, axis=1)
+    assert numbers.shape == (2, 9)
+    assert [{number: row[number] for number in np.flatnonzero(row)} for row in dense] == [
+        {81 + 9 + 1: 1, SPANS: 1},
+        {3 * 81 + 2 * 9 + 1: 0.875, 4 * 81 + 2 * 9 + 1: 0.125, SPANS + 1: 1},
+    ]
+    assert unknown_regions(pixels[2:5, 4:], np.array([PERSON])).features()[0].shape == (0, 9)
+
+
 def test_other_folds_never_reach_the_model(spark, tmp_path):
     goods = [{"file_path": "1.bmp", "fold": "test", **photo(PURPLE, [(80, "syrup", [1, 1, 6, 6])])}]
     found = pictures.finetune_detector(spark, write_tables(tmp_path, goods_photos=goods, object_classes=CLASSES))
