@@ -116,6 +116,13 @@ def test_query_matches_its_sql_with_one_slice_or_tiny_ones(spark, awkward_dir, m
     assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", ["write_message_lake"])
+def test_query_matches_its_sql_when_tasks_write_and_read_the_lake(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("channelmart.sources.lake.FEW_FOLDERS", 0)
+    query, sql = QUERIES[name]
+    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
+
+
 def test_after_freeing_each_table_stores_just_its_rows(spark, awkward_dir):
     report = warehouse.reclaim_warehouse_storage(spark, awkward_dir)
     assert assert_matches_sql(report.drop("bytes_freed"), warehouse.RECLAIMED_TABLES_SQL, awkward_dir) == 6
