@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from channelmart.functions import boxes
 from channelmart.functions.boxes import DEFAULT_RULE
-from channelmart.learning.saved_models import save_classifier
+from channelmart.learning.saved_models import load_model, save_accuracy, save_model
 from channelmart.learning.training_data import in_stable_order, word_counter
 from channelmart.session import run_together
 from channelmart.sources.scratch import temporary_table
@@ -30,8 +30,13 @@ def learn_categories(detections: DataFrame, labels: DataFrame, model_path: str)
     by_rule = DEFAULT_RULE.category(boxes.confident_boxes(F.col("boxes"))).alias("rule_category")
     with temporary_table(pictures.select("file_path", "words", by_rule).join(judged, "file_path")) as labelled:
         model = _train(labelled.where(F.col("fold") == "train"))
+        if model is not None:
+            save_model(detections.sparkSession, model, model_path)
+            # A freshly fitted model holds its session in its training summary, and a session cannot be sent to tasks
+            # once it has observed metrics. The saved model has no summary.
+            model = load_model(detections.sparkSession, model_path)
         guesses = {"accuracy": F.col("predicted_category"), "rule_accuracy": F.col("rule_category")}
-        save_classifier(model, model_path, _predict(labelled, model), "label_category", **guesses)
+        save_accuracy(model_path, _predict(labelled, model), "label_category", **guesses)
     return _predict(pictures, model).drop("boxes", "words").join(judged, "file_path", "left")
 
 

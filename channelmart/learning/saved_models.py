@@ -30,13 +30,17 @@ def save_classifier(
     model: PipelineModel | None, location: str, scored: DataFrame, label: str, **predictions: Column
 ) -> None:
     """Save a classifier, if one was learned, and the accuracy of each prediction on the test fold of ``scored``."""
-    shares = [F.avg(guess.eqNullSafe(F.col(label)).cast("int")).alias(name) for name, guess in predictions.items()]
-    accuracy = scored.where(F.col("fold") == "test").agg(F.count("*").alias("test_rows"), *shares)
-    writes = [partial(publish_json, accuracy, f"{location}/accuracy")]
+    writes = [partial(save_accuracy, location, scored, label, **predictions)]
     if model is not None:
         writes.append(partial(save_model, scored.sparkSession, model, location))
     run_together(scored.sparkSession, *writes)
 
 
+def save_accuracy(location: str, scored: DataFrame, label: str, **predictions: Column) -> None:
+    shares = [F.avg(guess.eqNullSafe(F.col(label)).cast("int")).alias(name) for name, guess in predictions.items()]
+    accuracy = scored.where(F.col("fold") == "test").agg(F.count("*").alias("test_rows"), *shares)
+    publish_json(accuracy, f"{location}/accuracy")
+
+
 def _versions(spark: SparkSession, location: str) -> Table:
     return Table(spark, f"{location}/model", StructType())

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from channelmart.functions.keys import surrogate_key
@@ -159,3 +160,12 @@ def test_a_class_that_people_take_for_a_product_is_learned(spark, tmp_path):
     tables = frame(spark, "image_boxes", boxes), frame(spark, "image_labels", labels)
     picture_categories.learn_categories(*tables, str(tmp_path))
     assert reported_accuracy(tmp_path) == {"test_rows": 2, "accuracy": 1.0, "rule_accuracy": 0.5}
+
+
+def test_categories_are_learned_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    boxes = [{"file_path": str(n), "boxes": [box(n, 0.9)]} for n in (2, 40)]
+    labels = [{"file_path": str(n), "fold": "train", "category": f"kind {n}"} for n in (2, 40)]
+    tables = frame(spark, "image_boxes", boxes), frame(spark, "image_labels", labels)
+    found = picture_categories.learn_categories(*tables, str(tmp_path))
+    assert values(found, "file_path", "predicted_category") == [("2", "kind 2"), ("40", "kind 40")]
