@@ -116,7 +116,7 @@ def test_query_matches_its_sql_with_one_slice_or_tiny_ones(spark, awkward_dir, m
     assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", ["write_message_lake"])
+@pytest.mark.parametrize("name", ["write_message_lake", "refresh_warehouse"])
 def test_query_matches_its_sql_when_tasks_write_and_read_the_lake(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("channelmart.sources.lake.FEW_FOLDERS", 0)
     query, sql = QUERIES[name]
