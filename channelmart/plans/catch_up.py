@@ -29,6 +29,8 @@ def catch_up(
     there are. They are then upserted one by one. A run's log entry is part of its commit and is copied to the
     log afterwards, so a run that stops in between is neither lost nor counted twice. A run always replaces the
     stored rows, so separate calls should also be made in date order.
+
+    Rows that a later run will replace are stored apart, so the rest of the table is not copied for every run.
     """
     spark, log_folder = table.spark, f"{table.location}/runs"
     storage.make_folder(spark, log_folder)
@@ -46,7 +48,7 @@ def catch_up(
 
 
 def _apply_runs(prepared: DataFrame, table: RawMessages, log_folder: str) -> None:
-    stored = table.read()
+    stored, run = table.read(), F.col("run_date")
     changes, (table_rows, table_views) = run_together(
         table.spark,
         _changes_per_run(prepared, stored).collect,
@@ -61,7 +63,8 @@ def _apply_runs(prepared: DataFrame, table: RawMessages, log_folder: str) -> Non
             "table_rows": table_rows,
             "table_views": table_views,
         }
-        table.upsert(prepared.where(F.col("run_date") == change.run_date), {"last_run": entry})
+        tonight, later = prepared.where(run == change.run_date), prepared.where(run > change.run_date)
+        table.upsert(tonight, {"last_run": entry}, due=later)
         _log_last_run(table, log_folder)
 
 

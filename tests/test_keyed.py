@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from channelmart.plans.catch_up import catch_up
 from channelmart.sources import keyed
 from channelmart.sources.datasets import literal_rows, table_path
 from channelmart.sources.keyed import KeyedTable, KeyRanges
 from channelmart.sources.warehouse import RawDetections, RawMessages
 from channelmart.streaming.activity import state_table
-from tests.builders import values
+from tests.builders import fetch, frame, message, values, write_tables
 from tests.comparison import physical_plan, scans_in
 
 PAIRS = "id INT, text STRING"
@@ -71,3 +72,16 @@ def test_new_keys_in_every_channel_write_just_themselves(spark, sample_dir, tmp_
     table.replace(stored)
     newest = stored.groupBy("channel_name").agg((F.max("message_id") + 1).alias("message_id"))
     assert rows_written(table, stored.limit(0).unionByName(newest, allowMissingColumns=True)) == newest.count()
+
+
+def test_catching_up_on_edits_all_over_history_copies_the_table_once(spark, tmp_path):
+    table = RawMessages(spark, str(tmp_path / "raw"))
+    stored = write_tables(tmp_path / "in", raw_messages=[message(n, views=0) for n in range(2000)])
+    table.adopt(table_path(stored, "raw_messages"))
+    edits = [(n, night) for night in range(1, 5) for n in (0, *range(night, 2000, 50))]
+    fetches = [fetch(at, n, views=night, fetched=f"2025-07-1{night}") for at, (n, night) in enumerate(edits)]
+
+    log = catch_up(frame(spark, "channel_posts", fetches), table)
+    assert values(log, "inserted", "replaced", "table_rows") == [(0, 41, 2000)] * 4
+    assert values(table.read(), "message_id", "views") == sorted((dict.fromkeys(range(2000), 0) | dict(edits)).items())
+    assert table.stored_rows().count() < 1.5 * 2000
