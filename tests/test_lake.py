@@ -11,11 +11,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from channelmart.operators import lake_records
+from channelmart.operators import lake_records, skew
 from channelmart.plans import catch_up, compaction, landing, loading
 from channelmart.queries import lake as lake_queries
 from channelmart.sources import lake, storage
-from channelmart.sources.files import write_lines
+from channelmart.sources.files import read_lines, write_lines
 from channelmart.sources.lake import MessageLake
 from channelmart.sources.tables import Table
 from channelmart.sources.warehouse import WHOLE_FILE, RawMessages
@@ -200,6 +200,33 @@ def test_a_task_that_fails_midway_puts_no_lines_in_place(spark, tmp_path):
     assert not list(tmp_path.glob("*/task=*"))
 
 
+def test_folders_that_span_batches_are_written_and_read_whole(spark, tmp_path):
+    place = ["0 AS task", "id DIV 12000 AS day", "id DIV 7000 AS channel"]
+    rows, target = spark.range(0, 25_000, 1, 1), storage.OwnFolder(spark, str(tmp_path))
+    write_lines(rows.selectExpr(*place, "string(id) AS line"), ["task", "day", "channel"], target, 4000)
+
+    written = sorted(tmp_path.glob("*/task=0/day=*/channel=*/part-*"))
+    assert [len(file.read_text().splitlines()) for file in written] == [n * 1000 for n in (4, 3, 4, 1, 2, 4, 3, 3, 1)]
+    assert not any(file.stat().st_mode & 0o111 for file in written)
+    (written[0].parent / "notes.txt").write_text("no record")
+    folders = {(str(file.parent), file.parent.name) for file in written}
+    lines = read_lines(spark.createDataFrame(list(folders), "file_path STRING, name STRING"), target.path)
+    assert values(lines.selectExpr("int(value)", "name")) == [(n, f"channel={n // 7000}") for n in range(25_000)]
+
+
+def test_the_summary_parses_only_records_that_were_there_before(spark, tmp_path, monkeypatch):
+    root = write_tree(tmp_path, {"2025-07-01/alpha.json": [record(9, "former name", image_path="9.jpg")]})
+    guarded = F.when(F.col("record_text").contains("just fetched"), F.raise_error(F.lit("parsed again")))
+    parsed = guarded.otherwise(lake_records.parsed_record())
+    monkeypatch.setattr(lake_records, "parsed_record", lambda: parsed)
+    fetches = [fetch(n, n, message_text="just fetched", media=(kind, None)) for n, kind in enumerate(["photo", "poll"])]
+    landing.land_posts(frame(spark, "channel_posts", fetches), root)
+
+    summary = stored_json(tmp_path / "landed/summary")
+    counts = {row["channel_name"]: (row["total_messages"], row["images"]) for row in summary}
+    assert counts == {"alpha": (2, 1), "former name": (1, 0), None: (3, 1)}
+
+
 def test_a_lost_landed_file_fails_the_next_landing(spark, tmp_path):
     landing.land_posts(frame(spark, "channel_posts", [fetch(1, 1)]), str(tmp_path / "lake"))
     shutil.copytree(tmp_path / "lake", tmp_path / "damaged", ignore=shutil.ignore_patterns("*.txt"))
@@ -273,6 +300,20 @@ def test_the_limit_keeps_each_runs_greatest_ids(spark):
     assert values(kept, "origin.fetch_id") == [2, 3, 4, 5, 6]
 
 
+def test_only_runs_beyond_the_limit_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def recording(ids, *arguments):
+        ranked.extend(values(ids, "channel_name", "message_id"))
+        return skew.top_per_group(ids, *arguments)
+
+    monkeypatch.setattr("channelmart.operators.fetches.top_per_group", recording)
+    fetches = [fetch(n, n, channel) for n, channel in enumerate("aaabbc")]
+    kept = landing.fetched_records(frame(spark, "channel_posts", fetches), limit=2)
+    assert values(kept, "message_id") == [1, 2, 3, 4, 5]
+    assert ranked == [("a", 0), ("a", 1), ("a", 2)]
+
+
 def test_a_load_quarantines_the_bad_and_upserts_the_rest(spark, tmp_path):
     root = write_tree(
         tmp_path / "lake",
